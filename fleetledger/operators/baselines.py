@@ -19,7 +19,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9}
 SATURDAY = 5
 
 
-def in_time_order(keys: Sequence[str]) -> WindowSpec:
+def in_time_order(keys: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("hour_index")
 
 
@@ -60,6 +60,14 @@ def from_origins(series: DataFrame, keys: Sequence[str], origin: Column) -> Data
     return stepwise.withColumns({name: F.first(name).over(since_origin) for name in (NAIVE, MOVING_AVERAGE)})
 
 
+def from_regular_origins(series: DataFrame, keys: Sequence[str], horizon: int = HOURS_PER_DAY) -> DataFrame:
+    """``from_origins`` at every multiple of ``horizon``, for the hours that all baselines can forecast."""
+    if not 0 < horizon <= HOURS_PER_WEEK:
+        raise ValueError("beyond a week, the weekly baseline would read hours after the origin")
+    origin = F.col("hour_index") - F.pmod("hour_index", F.lit(horizon))
+    return from_origins(series, keys, origin).dropna(subset=list(BASELINES))
+
+
 def beyond_the_end(series: DataFrame, keys: Sequence[str], horizon: int = HOURS_PER_DAY) -> DataFrame:
     """Each baseline's forecast of the ``horizon`` hours after the series end; null where history is too short."""
     origin = F.least("hour_index", F.col("series_end") + 1)
@@ -102,11 +110,8 @@ def score_one_hour_ahead(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rolling_origin_backtest(series: DataFrame, keys: Sequence[str], horizon: int = HOURS_PER_DAY) -> DataFrame:
     """Score the baselines from every multiple of ``horizon`` that has a week behind it and the horizon ahead."""
-    if not 0 < horizon <= HOURS_PER_WEEK:
-        raise ValueError("beyond a week, the weekly baseline would read hours after the origin")
-    origin = F.col("hour_index") - F.pmod("hour_index", F.lit(horizon))
-    forecasts = from_origins(series, keys, origin).where(F.col(SEASONAL_NAIVE).isNotNull())
-    return score_models(forecasts, [*keys, "origin_hour"]).where(F.col("n_hours") == horizon).drop("n_hours")
+    scores = score_models(from_regular_origins(series, keys, horizon), [*keys, "origin_hour"])
+    return scores.where(F.col("n_hours") == horizon).drop("n_hours")
 
 
 def forecast_features(series: DataFrame, keys: Sequence[str], horizon: int = HOURS_PER_DAY) -> DataFrame:

@@ -6,14 +6,14 @@ its length, so a window over one series is small however busy its key is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import HOUR, HOURLY, each_between, period_ceiling, period_floor
-from fleetledger.functions.measures import total_hours
+from fleetledger.functions.measures import labelled, total_hours
 from fleetledger.operators.events import distinct_events, event_tokens, serving_events
 from fleetledger.operators.pricing import newest_quotes
-from fleetledger.operators.usage import gpu_type_label, period_usage
+from fleetledger.operators.usage import period_usage
 from fleetledger.session import materialize
 
 SPOT_SERIES_KEY = ["instance_type", "cloud_region"]
@@ -48,15 +48,15 @@ def fill_gaps(sparse: DataFrame, keys: Sequence[str], index: str = "hour_index")
     return dense.select(*keys, index, *filled, "series_start", "series_end")
 
 
-def demand_series(hourly_usage: DataFrame, key: Column | str, measure: str = "allocated") -> DataFrame:
+def demand_series(hourly_usage: DataFrame, key: str, measure: str = "allocated") -> DataFrame:
     """Hourly demand ``y`` in GPU-hours for each value of ``key``; pass ``measure='used'`` for real use."""
-    sparse = hourly_usage.groupBy(key, "hour_index").agg(total_hours(measure).alias("y"))
-    return fill_gaps(sparse, sparse.columns[:1])
+    sparse = hourly_usage.groupBy(labelled(key).alias(key), "hour_index").agg(total_hours(measure).alias("y"))
+    return fill_gaps(sparse, [key])
 
 
-def gpu_demand_series(tasks: DataFrame, instances: DataFrame) -> DataFrame:
-    """Hourly allocated GPU-hours for each GPU type that tasks ask for."""
-    return demand_series(period_usage(tasks, instances, HOURLY), gpu_type_label())
+def gpu_demand_series(tasks: DataFrame, instances: DataFrame, key: str = "gpu_type") -> DataFrame:
+    """Hourly allocated GPU-hours for each value of the task column ``key``."""
+    return demand_series(period_usage(tasks, instances, HOURLY), key)
 
 
 def token_demand_series(events: DataFrame) -> DataFrame:

@@ -3,12 +3,21 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetledger.functions.measures import percent
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a model's weights, as a frame that needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -25,6 +34,12 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
+def sum_by(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add up ``measures`` over the rows that agree in all other columns."""
+    keys = [name for name in rows.columns if name not in measures]
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+
 def share_of_total(grouped: DataFrame, measure: str) -> Column:
     """Each row's ``measure`` as a percentage of its sum over ``grouped``.
 

@@ -23,7 +23,8 @@ from fleetledger.sources.lake import Lake
 from fleetledger.sources.tables import Table, days_in
 
 
-def _usage_table(gold: Lake) -> Table:
+def usage_table(gold: Lake) -> Table:
+    """The hourly usage fact, in which single days can be replaced."""
     return gold.table("fct_gpu_usage_hourly", "day_index")
 
 
@@ -31,7 +32,7 @@ def fct_gpu_usage_hourly(spark: SparkSession, folder: str, out: str | None = Non
     """Store allocated and used GPU-hours for every instance and clock hour, partitioned by day."""
     lake = Lake(spark, folder)
     fact = hourly_usage_fact(lake.tasks, lake.instances, lake.sensors)
-    return _usage_table(output_lake(spark, out, "gold")).replace(fact).read()
+    return usage_table(output_lake(spark, out, "gold")).replace(fact).read()
 
 
 def backfill_usage(spark: SparkSession, folder: str, out: str, first_day: int, last_day: int) -> DataFrame:
@@ -45,7 +46,7 @@ def backfill_usage(spark: SparkSession, folder: str, out: str, first_day: int, l
     lake = Lake(spark, folder)
     in_range = clip_to_range(lake.instances, first_day * DAY, (last_day + 1) * DAY)
     fact = hourly_usage_fact(lake.tasks, in_range, lake.sensors)
-    return daily_totals(_usage_table(Lake(spark, out)).replace_days(fact, range(first_day, last_day + 1)).read())
+    return daily_totals(usage_table(Lake(spark, out)).replace_days(fact, range(first_day, last_day + 1)).read())
 
 
 def gated_daily_publish(spark: SparkSession, folder: str, out: str | None = None, refresh: bool = False) -> DataFrame:
@@ -56,7 +57,7 @@ def gated_daily_publish(spark: SparkSession, folder: str, out: str | None = None
     rebuilds and judges all days anew, and withdraws those that no longer pass.
     """
     lake, gold = Lake(spark, folder), output_lake(spark, out, "gold")
-    usage, verdict_log = _usage_table(gold), gold.table("daily_verdicts")
+    usage, verdict_log = usage_table(gold), gold.table("daily_verdicts")
     settled = set()
     if verdict_log.exists() and not refresh:
         settled = usage.days() & days_in(verdict_log.read().where("published"), "day_index")

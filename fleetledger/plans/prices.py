@@ -61,14 +61,13 @@ def merge_spot_history(spark: SparkSession, folder: str, out: str | None = None)
     def dated(ticks: DataFrame) -> DataFrame:
         return ticks.withColumn("effective_day", period_floor("effective_at", DAY))
 
-    def merged(*ticks: DataFrame) -> DataFrame:
-        return dated(winning_ticks(union_all(ticks), SPOT_SERIES_KEY))
+    def winners(ticks: DataFrame) -> DataFrame:
+        return dated(winning_ticks(ticks, SPOT_SERIES_KEY))
 
-    delivered = price_feeds.usable(entries)
+    delivered = dated(price_feeds.usable(entries)).drop("source_file")
     if history.exists():
-        days = days_in(dated(delivered), "effective_day")
-        history.replace_days(merged(delivered, history.read(days)), days)
+        history.merge(delivered, days_in(delivered, "effective_day"), winners)
     else:
         collected = [lake.quotes.where(F.col("market") == "spot")] if lake.has("price_quotes") else []
-        history.replace(merged(delivered, *collected))
+        history.replace(winners(union_all([delivered, *collected])))
     return history.read().drop("effective_day")

@@ -14,7 +14,8 @@ A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,10 +71,6 @@ class Table:
         """The days that hold rows; none before the first write."""
         return self.contents().days if self.exists() else set()
 
-    def last_label(self) -> str | None:
-        """The label of the latest write, by which a repeated stream batch is recognised."""
-        return self.contents().label if self.exists() else None
-
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The published rows, of all days or of some."""
         contents = self.contents()
@@ -134,6 +131,30 @@ class Table:
         self.publish(self.stage(rows), replacing=())
         return self
 
+    def create_if_absent(self, schema: StructType | str) -> "Table":
+        if not self.exists():
+            self.publish(Contents([], (StructType.fromDDL(schema) if isinstance(schema, str) else schema).json()))
+        return self
+
+    def merge(
+        self, changes: DataFrame, days: Collection[int], combine: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> bool:
+        """Rewrite the ``days`` that ``changes`` touch as ``combine`` of their stored rows and the changes.
+
+        Nothing happens, and the result is false, if the last write had the same ``label``.
+        """
+        if not days or (label is not None and label == self.contents().label):
+            return False
+        stored = self.read(days)
+        self.replace_days(combine(stored.unionByName(changes)).select(*stored.columns), days, label)
+        return True
+
+    def compact(self, busy_days: Collection[int] = (), min_writes: int = 32) -> None:
+        """Rewrite as one each day that many appends have scattered, except those still being added to."""
+        writes = Counter(map(_day_of, self.contents().folders))
+        if days := {day for day, n in writes.items() if n >= min_writes and day not in busy_days}:
+            self.replace_days(self.read(days), days, self.contents().label)
+
     def _last_pointer(self) -> str | None:
         return self.folder.last_name(f"{_POINTERS}/*.json")
 
