@@ -4,7 +4,7 @@ Spark's casts and parsers are forgiving: they take ``NaN``, ``1d`` and `` 7`` fo
 whatever follows a JSON value. These expressions give null instead, so that damage is reported.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ UTC_TIME = DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?+(?:Z|\+00:00)"
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _TEXT_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
 _NUMBER_FIELD = rf'(?:{DECIMAL}|"(?:{DECIMAL})?+")?+'
+_PLAIN_TEXT_FIELD = r"[\--~]*"
+_PLAIN_NUMBER_FIELD = r"[0-9]*(?:\.[0-9]+)?"
 
 CSV_OPTIONS = {"escape": '"', "nullValue": "", "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,9 +34,14 @@ def lines_of(text: Column | str) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def csv_record_pattern(is_number: Iterable[bool]) -> str:
-    """A pattern for a CSV record with exactly these fields, whose number fields are decimal or empty."""
-    return ",".join(_NUMBER_FIELD if number else _TEXT_FIELD for number in is_number)
+def csv_record_pattern(is_number: Sequence[bool]) -> str:
+    """A pattern for a CSV record with exactly these fields, whose number fields are decimal or empty.
+
+    The first alternative adds nothing to the second. It covers most records and is quicker to match.
+    """
+    plain = ",".join(_PLAIN_NUMBER_FIELD if number else _PLAIN_TEXT_FIELD for number in is_number)
+    general = ",".join(_NUMBER_FIELD if number else _TEXT_FIELD for number in is_number)
+    return f"{plain}|{general}"
 
 
 def csv_fields(line: Column, padded: bool = False) -> Column:

@@ -27,6 +27,13 @@ from fleetledger.sources.folders import Folder
 
 _WRITE = "write_id"
 _POINTERS = "_published"
+# Names of single instances hardly repeat, so building dictionaries of them is time lost.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary#inst_name": "false",
+    "parquet.enable.dictionary#worker_name": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -96,11 +103,11 @@ class Table:
         """Write rows without showing them to readers, so that they can be checked first."""
         name = f"{_WRITE}=w{uuid.uuid4().hex}"
         if self.day_column is None:
-            rows.write.parquet(self.folder / name, compression="zstd")
+            rows.write.options(**_PARQUET_OPTIONS).parquet(self.folder / name)
             return Contents([name], rows.schema.json(), label)
         # Rebalancing gathers each day into few files and splits a day that is too large for one task.
         by_day = rows.hint("rebalance", self.day_column)
-        by_day.write.partitionBy(self.day_column).parquet(self.folder / name, compression="zstd")
+        by_day.write.options(**_PARQUET_OPTIONS).partitionBy(self.day_column).parquet(self.folder / name)
         days = self.folder.names(f"{name}/{self.day_column}=*")
         return Contents([f"{name}/{day}" for day in days], rows.schema.json(), label)
 

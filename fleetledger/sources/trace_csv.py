@@ -20,7 +20,7 @@ MALFORMED = "malformed"
 
 
 def _is_well_formed(feed: str) -> Column:
-    return matches(F.col("line"), csv_record_pattern(field.dataType == NUMBER for field in TRACE_SCHEMAS[feed]))
+    return matches(F.col("line"), csv_record_pattern([field.dataType == NUMBER for field in TRACE_SCHEMAS[feed]]))
 
 
 def _by_feed(feeds: Collection[str], value: Callable[[str], Column]) -> Column:
@@ -28,8 +28,13 @@ def _by_feed(feeds: Collection[str], value: Callable[[str], Column]) -> Column:
 
 
 def _parsed(lines: DataFrame, feed: str, *carried: Column | str) -> DataFrame:
-    record = F.from_csv("line", TRACE_SCHEMAS[feed].simpleString(), CSV_OPTIONS)
-    return lines.select(F.inline(F.array(record)), *carried)
+    """Type well-formed lines. One without quotes is simply split, which is quicker than the CSV parser."""
+    schema, has_quotes = TRACE_SCHEMAS[feed], F.col("line").contains('"')
+    texts = [F.nullif(F.get("fields", i), F.lit("")) for i in range(len(schema))]
+    split = F.struct(*[text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)])
+    record = F.when(F.col("fields").isNull(), F.from_csv("line", schema.simpleString(), CSV_OPTIONS)).otherwise(split)
+    lines = lines.withColumn("fields", F.when(~has_quotes, F.split("line", ",")))
+    return lines.withColumn("record", record).select("record.*", *carried)
 
 
 def read_trace_csv(spark: SparkSession, feed: str, path: str) -> DataFrame:

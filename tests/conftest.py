@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from fleetledger.session import build_session
+from tests.clusters import CATALOG, SETTINGS, unruly_cluster, worked_example
+from tests.support import write_lake
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +43,19 @@ def small_sample(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_sample(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def worked(tmp_path_factory) -> str:
+    return write_lake(tmp_path_factory.mktemp("worked"), **worked_example())
+
+
+@pytest.fixture(scope="session")
+def unruly(tmp_path_factory) -> str:
+    return write_lake(tmp_path_factory.mktemp("unruly"), **unruly_cluster())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A site that has its settings and catalog, but no data yet."""
+    return write_lake(tmp_path_factory.mktemp("empty"), cost_settings=SETTINGS, gpu_catalog=CATALOG)

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
+import csv
 import hashlib
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -12,7 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetledger.sources.schemas import SCHEMAS
+from fleetledger.sources.schemas import MANIFEST_SCHEMA, SCHEMAS
+from fleetledger.sources.tables import Table
 
 
 def at(text: str) -> datetime:
@@ -26,11 +29,12 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
 
 
-def write_lake(folder: Path, **tables: list[dict]) -> str:
-    """Write all declared tables, empty unless rows are given, and return the folder."""
+def write_lake(folder: Path, **tables: list[dict] | None) -> str:
+    """Write the declared tables, empty unless rows are given and absent for None, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.pop(name, [])), folder / f"{name}.parquet")
+        if (rows := tables.pop(name, [])) is not None:
+            pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)
 
@@ -45,6 +49,35 @@ def landed(file_name: str, feed: str, body: str | None, collected: str = "2024-0
     return dict(file_name=file_name, feed=feed, collected_at=at(collected), listed_sha256=digest, body=body)
 
 
+def unpack(folder: Path, files: list[dict]) -> str:
+    """Write rows of ``landed_files`` as loose files with a manifest, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    with open(folder / "manifest.csv", "w", newline="", encoding="utf-8") as text:
+        manifest = csv.DictWriter(text, MANIFEST_SCHEMA.names, extrasaction="ignore")
+        manifest.writeheader()
+        manifest.writerows(files)
+    for file in files:
+        if file["body"] is not None:
+            (folder / file["file_name"]).write_bytes(file["body"].encode())
+    return str(folder)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_publishing(monkeypatch, table_name: str, after: int = 0) -> None:
+    """Stop a job when it has written rows for a table and is about to show them, after so many successes."""
+    publish, attempts = Table.publish, itertools.count()
+
+    def interrupted(table, staged, replacing=None):
+        if table.folder.path.endswith(f"/{table_name}") and staged.folders and next(attempts) >= after:
+            raise Stopped(f"stopped at {table_name}")
+        publish(table, staged, replacing)
+
+    monkeypatch.setattr(Table, "publish", interrupted)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
