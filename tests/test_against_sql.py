@@ -1,12 +1,13 @@
 """Every result that SQL can state must equal that statement, on ordinary data and on the worst that is allowed."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from fleetledger.cli import commands
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = commands()
 STATEMENTS = {
@@ -23,6 +24,7 @@ ORDERED = {
     "waste_by_gpu_type",
     "waste_by_status",
 }
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,9 @@ def comparisons(request, spark):
     """Run the selected cases side by side; on data this small, each leaves most cores idle."""
 
     def compare(folder: str, name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name], ordered=name in ORDERED)
+        result = QUERIES[name](spark, folder)
+        assert_matches_sql(result, folder, STATEMENTS[name], ordered=name in ORDERED)
+        assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:
