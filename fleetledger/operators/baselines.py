@@ -1,7 +1,7 @@
 """Forecasts that need no training, and the means to judge any forecast.
 
 These are the yardstick: a learned model is only deployed where it clearly beats the weekly baseline.
-Every function takes gap-free hourly series from ``operators.series`` and the columns that key them.
+A ``series`` is a set of gap-free hourly series from ``operators.series``, told apart by ``keys``.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK
-from fleetledger.functions.measures import is_true
+from fleetledger.functions.measures import is_true, or_zero
 from fleetledger.functions.scores import coverage, pinball_loss, wape
+from fleetledger.operators.series import with_span
 
 NAIVE, SEASONAL_NAIVE, MOVING_AVERAGE = "naive", "seasonal_naive_168h", "moving_average_24h"
 BASELINES = (NAIVE, SEASONAL_NAIVE, MOVING_AVERAGE)
 QUANTILES = {"p50": 0.5, "p90": 0.9}
 SATURDAY = 5
+# Each baseline is the mean of the hours from this near to this far before its target.
+_HOURS_BACK = {NAIVE: (1, 1), SEASONAL_NAIVE: (HOURS_PER_WEEK, HOURS_PER_WEEK), MOVING_AVERAGE: (1, HOURS_PER_DAY)}
 
 
 def in_time_order(keys: Sequence[Column | str]) -> WindowSpec:
@@ -103,9 +106,26 @@ def score_models(forecasts: DataFrame, keys: Sequence[str], models: Sequence[str
     return forecasts.groupBy(*keys).agg(F.array(*scores).alias("scores")).select(*keys, F.inline("scores"))
 
 
-def score_one_hour_ahead(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Score the baselines on the hours after the first week, which all of them can forecast."""
-    return score_models(one_hour_ahead(series, keys).where(F.col(SEASONAL_NAIVE).isNotNull()), keys)
+def score_one_hour_ahead(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each baseline's WAPE on the hours after the first week, from ``hourly_demand`` with its gaps unfilled.
+
+    Most keys are idle most of the time. In an idle hour the error is the forecast itself, so those errors
+    add up to all that is forecast minus what is forecast for busy hours, and no idle hour need be built.
+    """
+    y, hour, order = F.col("y"), F.col("hour_index"), in_time_order(keys)
+    first, last = F.col("series_start") + HOURS_PER_WEEK, F.col("series_end")
+    forecasts, scores = {}, []
+    for name, (nearest, farthest) in _HOURS_BACK.items():
+        width = farthest - nearest + 1
+        forecasts[name] = or_zero(F.sum(y).over(order.rangeBetween(-farthest, -nearest))) / width
+        hours_fed = F.greatest(F.least(hour + farthest, last) - F.greatest(hour + nearest, first) + 1, F.lit(0))
+        when_busy = F.when(hour >= first, F.abs(y - F.col(name)) - F.col(name)).otherwise(0)
+        error = F.greatest(F.sum(y * hours_fed / width + when_busy), F.lit(0.0))
+        ratio = F.try_divide(error, F.sum(F.when(hour >= first, y)))
+        scores.append(F.struct(F.lit(name).alias("model_name"), ratio.alias("wape")))
+    busy_hours = with_span(demand).where(first <= last).withColumns(forecasts)
+    by_key = busy_hours.groupBy(*keys, (last - first + 1).alias("n_hours")).agg(F.array(*scores).alias("scores"))
+    return by_key.select("*", F.inline("scores")).select(*keys, "model_name", "n_hours", "wape")
 
 
 def rolling_origin_backtest(series: DataFrame, keys: Sequence[str], horizon: int = HOURS_PER_DAY) -> DataFrame:

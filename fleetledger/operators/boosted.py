@@ -6,6 +6,7 @@ same hour in earlier weeks. Spark's trees have no quantile loss, so P50 and P90
 residual quantiles to the prediction, which is the shift that minimises its pinball loss.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -40,6 +41,7 @@ ADOPTION_RATIO = 0.95
 FEATURES = ("usual_for_weekday_and_hour", "gap_to_usual_for_hour", "gap_to_last_week", "hour_of_day", "day_of_week")
 TREE_SETTINGS = {"maxIter": 8, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 100, "seed": 1}
 _WEEKS_AVERAGED, _DAYS_AVERAGED = 8, 28
+_EXAMPLES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -94,13 +96,17 @@ def forecast_weeks(series: DataFrame, keys: Sequence[str], holdouts: Sequence[in
     Each week has a model of its own that saw only earlier hours. Series under four weeks are left out.
     """
     spark = series.sparkSession
-    examples = materialize(_examples(series, keys, holdouts).hint("rebalance", *keys))
+    examples = materialize(_examples(series, keys, holdouts))
 
     def learn(holdout: int) -> tuple[DataFrame, list[tuple]]:
         own = examples.where(F.col("holdout_hours") == holdout)
-        if own.where(_is_known()).isEmpty():
+        known = own.where(_is_known())
+        partitions = math.ceil(known.count() / _EXAMPLES_PER_TASK)
+        if partitions == 0:
             return own.withColumn("prediction", F.lit(0.0)).where(F.lit(False)), []
-        model = GBTRegressor(**TREE_SETTINGS).fit(own.where(_is_known()))
+        # The trees sample rows to place their splits; a fixed layout makes that repeatable.
+        laid_out = known.repartition(partitions, *keys).sortWithinPartitions(*keys, "hour_index")
+        model = GBTRegressor(**TREE_SETTINGS).fit(laid_out)
         weights = model.featureImportances.toArray().tolist()
         return model.transform(own), [(holdout, name, weight) for name, weight in zip(FEATURES, weights)]
 

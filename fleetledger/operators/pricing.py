@@ -40,27 +40,18 @@ def winning_ticks(quotes: DataFrame, series: Sequence[str]) -> DataFrame:
 def price_intervals(quotes: DataFrame) -> DataFrame:
     """Every winning quote with ``[valid_from, valid_to)``; the last of a series is open.
 
-    One series may hold most of the quotes, so ticks are ordered within their hour, and the last tick of
-    an hour gets its successor from a table with one row per series and hour.
+    One series may hold most of the quotes, so it is never sorted whole. Ticks are ordered within their
+    hour, and only the first and last of each hour are then ordered across the series.
     """
-    quotes = quotes.withColumn("hour", period_floor("effective_at", HOUR))
-    series_hour = [*PRICE_SERIES_KEY, "hour"]
-    hours = quotes.groupBy(*series_hour).agg(F.min("effective_at").alias("first_tick"))
-    successors = hours.select(
-        *series_hour, F.lead("first_tick").over(Window.partitionBy(*PRICE_SERIES_KEY).orderBy("hour")).alias("successor")
-    )
-    next_in_hour = F.lead("effective_at").over(Window.partitionBy(*series_hour).orderBy("effective_at"))
-    return (
-        winning_ticks(quotes, series_hour)
-        .join(successors, series_hour)
-        .select(
-            *PRICE_SERIES_KEY,
-            F.col("effective_at").alias("valid_from"),
-            F.coalesce(next_in_hour, "successor").alias("valid_to"),
-            "usd_per_gpu_hour",
-            "collected_at",
-        )
+    start = F.col("effective_at")
+    in_hour = Window.partitionBy(*PRICE_SERIES_KEY, period_floor(start, HOUR)).orderBy(start)
+    ticks = winning_ticks(quotes, PRICE_SERIES_KEY).withColumns(
+        {"previous_in_hour": F.lag(start).over(in_hour), "next_in_hour": F.lead(start).over(in_hour)}
     )
+    is_inner = F.col("previous_in_hour").isNotNull() & F.col("next_in_hour").isNotNull()
+    across_hours = Window.partitionBy(*PRICE_SERIES_KEY, F.when(is_inner, start)).orderBy(start)
+    valid_to = F.coalesce("next_in_hour", F.lead(start).over(across_hours)).alias("valid_to")
+    return ticks.select(*PRICE_SERIES_KEY, start.alias("valid_from"), valid_to, "usd_per_gpu_hour", "collected_at")
 
 
 @dataclass(frozen=True)

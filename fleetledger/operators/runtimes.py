@@ -6,8 +6,9 @@ and tasks that start at or after it are predicted. No later end time reaches a p
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +17,13 @@ from fleetledger.functions.measures import labelled, or_zero
 from fleetledger.operators.intervals import duration, is_completed
 from fleetledger.operators.joins import lookup_join
 from fleetledger.operators.quantiles import exact_quantiles
-from fleetledger.operators.summaries import share_of_total
 from fleetledger.session import materialize
 
 MIN_GROUP_TASKS = 5
 # An input value's effect is halved when this many tasks have it, and fades further when it is rarer.
 SHRINKAGE_TASKS = 10.0
-MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 20
+TRAIT_SLOTS = 512
+_OWNER = ["team", "user_name"]
 
 
 def history_before(tasks: DataFrame, cut: float) -> DataFrame:
@@ -60,10 +61,10 @@ def median_runtimes(tasks: DataFrame, cut: float, min_tasks: int = MIN_GROUP_TAS
     return known.select("job_name", role, basis.alias("basis"), predicted.alias("predicted_hours"), "actual_hours")
 
 
-def _inputs() -> dict[str, Column]:
-    """What the model sees of a task, all as categories. Sizes fall into classes that double in width."""
+def _traits() -> dict[str, Column]:
+    """What the regression sees of a task, all as categories. Sizes fall into classes that double in width."""
+    names = {name: F.col(name) for name in ("task_name", "gpu_type", "workload")}
     sizes = {name: F.ceil(F.log2(name)) for name in ("inst_num", "plan_gpu", "plan_cpu", "plan_mem")}
-    names = {name: F.col(name) for name in ("task_name", "gpu_type", "team", "user_name", "workload")}
     calendar = {
         "time_of_day": F.floor(F.pmod("start_time", F.lit(DAY)) / (6 * HOUR)),
         "day_of_week": F.pmod(F.floor(F.col("start_time") / DAY), F.lit(DAYS_PER_WEEK)),
@@ -71,57 +72,82 @@ def _inputs() -> dict[str, Column]:
     return names | sizes | calendar
 
 
-def _terms() -> Column:
-    return F.array(*[F.concat(F.lit(f"{name}="), labelled(value.cast("string"))) for name, value in _inputs().items()])
+def _slots() -> dict[str, Column]:
+    return {name: F.pmod(F.hash(F.lit(name), value), F.lit(TRAIT_SLOTS)) for name, value in _traits().items()}
+
+
+def _shrunk(residual_sum: Column, n_tasks: Column) -> Column:
+    return or_zero(residual_sum / (n_tasks + SHRINKAGE_TASKS))
 
 
 @dataclass(frozen=True)
 class RuntimeModel:
-    """A ridge regression of log run time: each input value multiplies the run time by a factor of its own.
+    """Log run time as a sum of effects, so that each input multiplies the run time by a factor of its own.
 
-    Values are hashed into a bounded number of slots. So no list of users or teams is gathered or joined,
-    and a value that was never seen simply has no effect. Without history every task is given one hour.
+    A task's traits get theirs from a ridge regression over a fixed number of hashed slots. Teams and users
+    are too many for that: theirs are shrunken means of what the traits leave unexplained, kept in tables.
+    A value that was never seen has no effect, and without any history every task is given one hour.
     """
 
-    hasher: HashingTF
-    regression: LinearRegressionModel | None
+    intercept: float
+    weights: list[float]
+    teams: DataFrame
+    users: DataFrame
 
     @classmethod
     def fit(cls, history: DataFrame) -> "RuntimeModel":
-        """Learn from ``history_before`` of tasks that carry their ``team``, ``user_name`` and ``workload``."""
-        n_tasks = history.count()
-        slots = 1 << min(max(n_tasks.bit_length() + 2, MIN_SLOT_BITS), MAX_SLOT_BITS)
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
-        if n_tasks == 0:
-            return cls(hasher, None)
-        examples = hasher.transform(history.select(_terms().alias("terms"), F.log("actual_hours").alias("label")))
-        ridge = LinearRegression(
-            regParam=SHRINKAGE_TASKS / n_tasks, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
-        )
-        return cls(hasher, ridge.fit(examples))
-
-    def _with_log_hours(self, rows: DataFrame) -> DataFrame:
-        if self.regression is None:
-            return rows.withColumn("prediction", F.lit(0.0)).drop("terms")
-        return self.regression.transform(self.hasher.transform(rows)).drop("terms", "features")
+        """Learn, in two passes, from ``history_before`` of tasks with ``team``, ``user_name`` and ``workload``."""
+        intercept, weights = _fit_traits(history)
+        residual = F.log("actual_hours") - intercept - sum(_trait_effects(weights).values())
+        by_user = history.withColumn("residual", residual).groupBy(*_OWNER)
+        users = materialize(by_user.agg(F.count("*").alias("user_tasks"), F.sum("residual").alias("user_residual")))
+        team_effect = _shrunk(F.sum("user_residual"), F.sum("user_tasks")).alias("team_effect")
+        return cls(intercept, weights, users.groupBy("team").agg(team_effect), users)
+
+    def _with_effects(self, tasks: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        known = lookup_join(tasks, self.teams, ["team"], "left")
+        known = lookup_join(known, self.users, _OWNER, "left", keys_like=tasks)
+        team, n_tasks = or_zero("team_effect"), F.col("user_tasks")
+        user = _shrunk(F.col("user_residual") - n_tasks * team, n_tasks)
+        return known, _trait_effects(self.weights) | {"team": team, "user_name": user}
 
     def predict(self, tasks: DataFrame) -> DataFrame:
         """Add ``predicted_hours``, the typical run time: half of such tasks run longer."""
-        scored = self._with_log_hours(tasks.withColumn("terms", _terms()))
-        return scored.withColumn("predicted_hours", F.exp("prediction")).drop("prediction")
+        known, effects = self._with_effects(tasks)
+        return known.select(*tasks.columns, F.exp(self.intercept + sum(effects.values())).alias("predicted_hours"))
 
-    def log_spread(self) -> float:
+    def log_spread(self, history: DataFrame) -> float:
         """The standard deviation of log run times around their predictions."""
-        return self.regression.summary.rootMeanSquaredError if self.regression else 0.0
+        miss = F.log(F.col("actual_hours") / F.col("predicted_hours"))
+        return self.predict(history).agg(or_zero(F.stddev_pop(miss))).first()[0]
 
     def importances(self, history: DataFrame) -> DataFrame:
         """Per input, how far it moves the log predictions across ``history``, and its share of all inputs."""
-        values = history.select(F.posexplode(_terms()).alias("position", "term")).groupBy("position", "term").count()
-        effects = self._with_log_hours(values.withColumn("terms", F.array("term")))
-        mean, mean_square = (F.sum(F.col("count") * F.col("prediction") ** power) / F.sum("count") for power in (1, 2))
-        spread = F.sqrt(F.greatest(mean_square - mean**2, F.lit(0.0))).alias("effect_spread")
-        by_input = effects.groupBy(F.lit(list(_inputs()))[F.col("position")].alias("feature")).agg(spread)
-        return by_input.withColumn("importance", or_zero(share_of_total(by_input, "effect_spread") / 100))
+        known, effects = self._with_effects(history)
+        spreads = known.agg(*[or_zero(F.stddev_pop(effect)).alias(name) for name, effect in effects.items()])
+        by_input = spreads.withColumn("all", sum(map(F.col, effects))).unpivot("all", None, "feature", "effect_spread")
+        return by_input.withColumn("importance", or_zero(F.try_divide("effect_spread", "all"))).drop("all")
+
+
+def _fit_traits(history: DataFrame) -> tuple[float, list[float]]:
+    """The intercept, and a weight for each slot."""
+    n_tasks = history.count()
+    if n_tasks == 0:
+        return 0.0, [0.0] * TRAIT_SLOTS
+    slots = F.array(*_slots().values()).cast("array<string>")
+    counter = CountVectorizerModel.from_vocabulary([str(slot) for slot in range(TRAIT_SLOTS)], "slots", "features")
+    examples = counter.transform(history.select(slots.alias("slots"), F.log("actual_hours").alias("label")))
+    # A trace of L1 selects the solver that copes with unused slots.
+    ridge = LinearRegression(
+        regParam=SHRINKAGE_TASKS / n_tasks, elasticNetParam=0.01, standardization=False, solver="normal"
+    )
+    model = ridge.fit(examples)
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
+def _trait_effects(weights: list[float]) -> dict[str, Column]:
+    table = F.lit(np.array(weights))
+    return {name: table[slot] for name, slot in _slots().items()}
 
 
 def compare_with_median(predictions: DataFrame, history: DataFrame) -> DataFrame:

@@ -24,23 +24,19 @@ def _by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def fill_gaps(sparse: DataFrame, keys: Sequence[str], index: str = "hour_index") -> DataFrame:
-    """Give every key all periods from the first to the last of any key, with 0 in the gaps.
+def with_span(sparse: DataFrame, index: str = "hour_index") -> DataFrame:
+    """Add ``series_start`` and ``series_end``, the first and the last period of any key."""
+    sparse = materialize(sparse)
+    first, last = (sparse.agg(bound(index)).scalar() for bound in (F.min, F.max))
+    return sparse.withColumns({"series_start": first, "series_end": last})
 
-    ``sparse`` has one row per key and period. The result also has the span, as ``series_start`` and
-    ``series_end``.
-    """
+
+def fill_gaps(sparse: DataFrame, keys: Sequence[str], index: str = "hour_index") -> DataFrame:
+    """Give every key all periods of ``with_span``, with 0 in the gaps. ``sparse`` has one row per key and period."""
     values = [name for name in sparse.columns if name not in (*keys, index)]
-    sparse = materialize(sparse)
     in_order = Window.partitionBy(*keys).orderBy(index)
-    known = _by_series(sparse, keys).select(
-        *keys,
-        *values,
-        F.col(index).alias("known_at"),
-        F.lag(index).over(in_order).alias("previous_at"),
-        F.lead(index).over(in_order).alias("next_at"),
-        sparse.agg(F.min(index)).scalar().alias("series_start"),
-        sparse.agg(F.max(index)).scalar().alias("series_end"),
+    known = _by_series(with_span(sparse, index), keys).withColumns(
+        {"known_at": F.col(index), "previous_at": F.lag(index).over(in_order), "next_at": F.lead(index).over(in_order)}
     )
     first = F.when(F.col("previous_at").isNull(), F.col("series_start")).otherwise(F.col("known_at"))
     dense = known.withColumn(index, each_between(first, F.coalesce(F.col("next_at") - 1, "series_end")))
@@ -48,15 +44,14 @@ def fill_gaps(sparse: DataFrame, keys: Sequence[str], index: str = "hour_index")
     return dense.select(*keys, index, *filled, "series_start", "series_end")
 
 
-def demand_series(hourly_usage: DataFrame, key: str, measure: str = "allocated") -> DataFrame:
-    """Hourly demand ``y`` in GPU-hours for each value of ``key``; pass ``measure='used'`` for real use."""
-    sparse = hourly_usage.groupBy(labelled(key).alias(key), "hour_index").agg(total_hours(measure).alias("y"))
-    return fill_gaps(sparse, [key])
+def hourly_demand(hourly_usage: DataFrame, key: str, measure: str = "allocated") -> DataFrame:
+    """GPU-hours ``y`` per value of ``key`` and hour that has any; pass ``measure='used'`` for real use."""
+    return hourly_usage.groupBy(labelled(key).alias(key), "hour_index").agg(total_hours(measure).alias("y"))
 
 
 def gpu_demand_series(tasks: DataFrame, instances: DataFrame, key: str = "gpu_type") -> DataFrame:
-    """Hourly allocated GPU-hours for each value of the task column ``key``."""
-    return demand_series(period_usage(tasks, instances, HOURLY), key)
+    """Gap-free hourly allocated GPU-hours for each value of the task column ``key``."""
+    return fill_gaps(hourly_demand(period_usage(tasks, instances, HOURLY), key), [key])
 
 
 def token_demand_series(events: DataFrame) -> DataFrame:

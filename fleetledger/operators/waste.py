@@ -26,6 +26,8 @@ from fleetledger.operators.usage import clipped_duration, gpu_type_label, is_cen
 from fleetledger.session import materialize
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
+_FATES = ("n_no_start", "n_no_end", "n_no_duration", "n_no_sensor", "n_counted")
+
 
 def _waste_measures() -> list[Column]:
     allocated, used = F.sum("allocated"), F.sum("used")
@@ -147,12 +149,12 @@ def cpu_memory_waste(matches: DataFrame) -> DataFrame:
     )
 
 
-def waste_with_disclosure(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Waste by the task columns ``keys``, with how many instances the figure leaves out for each reason.
+def task_usage_with_exclusions(tasks: DataFrame, instances: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Like ``task_usage``, but for all instances, with how many of each task's ``n`` met which fate.
 
-    Every instance counts under the first reason that applies, so the counts add up to ``n``.
+    An instance counts under the first fate that applies, so the counts add up to ``n``. A task without a
+    run stays, with an ``allocated`` of 0.
     """
-    fates = ["n_no_start", "n_no_end", "n_no_duration", "n_no_sensor", "n_counted"]
     fate = (
         F.when(F.col("start_time").isNull(), "n_no_start")
         .when(is_censored(), "n_no_end")
@@ -160,29 +162,36 @@ def waste_with_disclosure(tasks: DataFrame, instances: DataFrame, sensors: DataF
         .when(~F.col("has_sensor"), "n_no_sensor")
         .otherwise("n_counted")
     )
-    judged = with_readings(instances.select(*INSTANCE_KEY, "start_time", "end_time"), sensors).withColumn("fate", fate)
-    counted_seconds = F.when(F.col("fate") == "n_counted", duration())
+    lifetimes = instances.select(*INSTANCE_KEY, "start_time", "end_time")
+    judged = with_readings(lifetimes, sensors).withColumn("fate", fate)
+    seconds = F.when(is_completed(), duration())
     per_task = judged.groupBy(*TASK_KEY).agg(
         F.count("*").alias("n"),
         F.count_if("has_sensor").alias("n_monitored"),
-        *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
-        F.sum(counted_seconds).alias("seconds"),
-        total(counted_seconds * F.col("gpu_wrk_util")).alias("used"),
+        *[F.count_if(F.col("fate") == name).alias(name) for name in _FATES],
+        total(seconds).alias("allocated"),
+        total(F.when(F.col("has_sensor"), seconds)).alias("monitored"),
+        total(seconds * F.col("gpu_wrk_util")).alias("used"),
+    )
+
+    def if_requested(amount: Column) -> Column:
+        return F.when(F.col("plan_gpu") > 0, amount).otherwise(0)
+
+    return per_task.join(tasks, TASK_KEY, "left").withColumns(
+        {
+            "n_no_request": F.col("n") - if_requested(F.col("n")),
+            **{name: if_requested(F.col(name)) for name in (*_FATES, "used")},
+            **{name: if_requested(F.col(name) * F.col("plan_gpu")) for name in ("allocated", "monitored")},
+        }
     )
 
-    def requested(amount: Column) -> Column:
-        return total(F.when(F.col("plan_gpu") > 0, amount))
 
+def waste_with_disclosure(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Waste from ``task_usage_with_exclusions``, with the instances that it leaves out for each reason."""
     n = total("n")
-    return (
-        per_task.join(tasks.select(*TASK_KEY, "plan_gpu", *[key for key in keys if key not in TASK_KEY]), TASK_KEY, "left")
-        .groupBy(*[labelled(key).alias(key) for key in keys])
-        .agg(
-            n.alias("n"),
-            (n - requested(F.col("n"))).alias("n_no_request"),
-            *[requested(F.col(name)).alias(name) for name in fates],
-            percent(n - requested(F.col("n_counted")), n).alias("excluded_pct"),
-            percent(F.sum("n_monitored"), n).alias("sensor_coverage_pct"),
-            waste_ratio(requested(F.col("used")), requested(F.col("seconds") * F.col("plan_gpu"))).alias("waste_ratio"),
-        )
+    return usage.groupBy(*[labelled(key).alias(key) for key in keys]).agg(
+        *[total(name).alias(name) for name in ("n", "n_no_request", *_FATES)],
+        percent(n - F.sum("n_counted"), n).alias("excluded_pct"),
+        percent(F.sum("n_monitored"), n).alias("sensor_coverage_pct"),
+        waste_ratio(F.sum("used"), F.sum("monitored")).alias("waste_ratio"),
     )

@@ -1,24 +1,23 @@
 """What GPU time costs, who spends it, and what could be saved."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.errors import QualityGateError
 from fleetledger.functions.clock import DAILY, HOURLY
-from fleetledger.functions.measures import total
 from fleetledger.operators import cost, pricing
 from fleetledger.operators.owners import with_owner
 from fleetledger.operators.quality import against_capacity
 from fleetledger.operators.summaries import side_by_side
 from fleetledger.operators.usage import gpu_hours_by, period_usage, task_usage
-from fleetledger.operators.waste import waste_with_disclosure
+from fleetledger.operators.waste import task_usage_with_exclusions, waste_with_disclosure
 from fleetledger.operators.workloads import classify_tasks
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
-from fleetledger.session import materialize, run_together
+from fleetledger.session import materialize
 from fleetledger.sources.lake import Lake
+from fleetledger.sources.schemas import TASK_KEY
 
 log = logging.getLogger(__name__)
 
@@ -33,25 +32,24 @@ def showback_report(
     with ``strict`` it raises ``QualityGateError`` and nothing is published.
     """
     lake, store = Lake(spark, folder), output_lake(spark, out, "showback")
-    priced = price_book(lake, region).with_rates(task_usage(classify_tasks(lake.tasks), lake.instances, lake.sensors))
-    job_costs = with_owner(cost.cost_by(priced, "job_name", "workload_class"), lake.jobs, lake.tags)
-    table, exclusions = store.table("showback_report"), waste_with_disclosure(lake.tasks, lake.instances, lake.sensors, [])
-    staged, exclusions = run_together(spark, [partial(table.stage, cost.showback(job_costs)), partial(materialize, exclusions)])
-
-    report = table.rows_of(staged)
-    grand_total = report.where(F.col("report_level") == "total").agg(total("allocated_gpu_hours").alias("allocated_gpu_hours"))
-    capacity = against_capacity(grand_total, lake.instances, lake.machines).withColumnRenamed("passed", "within_capacity")
-    notes = store.table("showback_disclosure")
-    staged_notes = notes.stage(side_by_side(exclusions, capacity))
-    disclosure = notes.rows_of(staged_notes).first()
-    if not disclosure.within_capacity:
-        complaint = f"the report allocates {disclosure.cap_ratio:.2f} times what the fleet could supply"
+    tasks = classify_tasks(lake.tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", "workload_class")
+    usage = materialize(task_usage_with_exclusions(tasks, lake.instances, lake.sensors))
+
+    capacity = against_capacity(gpu_hours_by(usage), lake.instances, lake.machines)
+    disclosure = materialize(side_by_side(waste_with_disclosure(usage, []), capacity))
+    if not (notes := disclosure.first()).passed:
+        complaint = f"the report allocates {notes.cap_ratio:.2f} times what the fleet could supply"
         if strict:
             raise QualityGateError(complaint)
         log.warning(complaint)
-    notes.publish(staged_notes)
-    table.publish(staged)
-    return report
+
+    priced = price_book(lake, region).with_rates(usage.where(F.col("allocated") > 0))
+    job_costs = with_owner(cost.cost_by(priced, "job_name", "workload_class"), lake.jobs, lake.tags)
+    tables = {
+        "showback_disclosure": disclosure.withColumnRenamed("passed", "within_capacity"),
+        "showback_report": cost.showback(job_costs),
+    }
+    return store.store_all(tables)["showback_report"]
 
 
 def waste_cost_daily(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:

@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOUR, HOURS_PER_WEEK, period_start, trace_timestamp
+from fleetledger.functions.clock import HOUR, HOURLY, HOURS_PER_WEEK, period_start, trace_timestamp
 from fleetledger.operators import baselines, boosted
 from fleetledger.operators.baselines import BASELINES, MOVING_AVERAGE, NAIVE, SEASONAL_NAIVE
 from fleetledger.operators.owners import with_owner
-from fleetledger.operators.series import SPOT_SERIES_KEY, gpu_demand_series, spot_price_series, token_demand_series
+from fleetledger.operators.series import (
+    SPOT_SERIES_KEY,
+    gpu_demand_series,
+    hourly_demand,
+    spot_price_series,
+    token_demand_series,
+)
 from fleetledger.operators.summaries import stack_summaries
+from fleetledger.operators.usage import period_usage
 from fleetledger.plans.context import output_lake
 from fleetledger.session import materialize
 from fleetledger.sources.lake import Lake
@@ -40,8 +47,8 @@ def baseline_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 def team_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the baselines on every team's hourly demand, to see whose demand is predictable."""
     lake = Lake(spark, folder)
-    series = gpu_demand_series(with_owner(lake.tasks, lake.jobs, lake.tags), lake.instances, "team")
-    return baselines.score_one_hour_ahead(series, ["team"]).select("team", "model_name", "n_hours", "wape")
+    hourly = period_usage(with_owner(lake.tasks, lake.jobs, lake.tags), lake.instances, HOURLY)
+    return baselines.score_one_hour_ahead(hourly_demand(hourly, "team"), ["team"])
 
 
 def forecast_features(spark: SparkSession, folder: str) -> DataFrame:

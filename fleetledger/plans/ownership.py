@@ -9,7 +9,7 @@ from fleetledger.operators import ownership
 from fleetledger.operators.baselines import forecast_quantiles
 from fleetledger.operators.pricing import MARKETS, PriceBook
 from fleetledger.operators.procurement import cheapest_mix, owned_rate
-from fleetledger.operators.series import demand_series
+from fleetledger.operators.series import fill_gaps, hourly_demand
 from fleetledger.operators.usage import gpu_type_label, period_usage, task_usage
 from fleetledger.operators.workloads import classify_tasks
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
@@ -129,7 +129,7 @@ def procurement_mix(spark: SparkSession, folder: str, region: str = HOME_REGION)
         .groupBy(gpu_type_label(), "hour_index")
         .agg(*[total(name).alias(name) for name in ("allocated", "used", "on_spot")])
     )
-    forecast = forecast_quantiles(demand_series(hourly, "gpu_type"), ["gpu_type"])
+    forecast = forecast_quantiles(fill_gaps(hourly_demand(hourly, "gpu_type"), ["gpu_type"]), ["gpu_type"])
     shares = hourly.groupBy("gpu_type").agg((F.sum("on_spot") / F.sum("allocated")).alias("spot_share"))
     terms = site.prices.with_rates(ownership.annual_tco(site.fleets(hourly)), MARKETS).join(shares, "gpu_type")
     rates = [owned_rate().alias("owned_krw"), *[f"{market}_krw" for market in MARKETS]]

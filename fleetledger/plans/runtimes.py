@@ -49,7 +49,9 @@ def spot_interruption_loss(spark: SparkSession, folder: str, region: str = HOME_
     """
     lake = Lake(spark, folder)
     tasks, prices = _as_submitted(classify_tasks(lake.tasks), lake), price_book(lake, region)
-    model = runtimes.RuntimeModel.fit(runtimes.history_before(tasks, cut))
+    history = runtimes.history_before(tasks, cut)
+    model = runtimes.RuntimeModel.fit(history)
     submitted = runtimes.submitted_from(spot_risk.with_workers(tasks, lake.instances), cut).where(F.col("plan_gpu") > 0)
     exposed = prices.with_rates(model.predict(submitted), ("on_demand", "spot"))
-    return spot_risk.interruption_loss(exposed.join(spot_risk.interruption_rates(prices), "gpu_type", "left"), model.log_spread())
+    exposed = exposed.join(spot_risk.interruption_rates(prices), "gpu_type", "left")
+    return spot_risk.interruption_loss(exposed, model.log_spread(history))

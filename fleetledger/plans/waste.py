@@ -68,7 +68,8 @@ def cpu_memory_waste(spark: SparkSession, folder: str) -> DataFrame:
 def waste_with_disclosure(spark: SparkSession, folder: str) -> DataFrame:
     """Report waste per workload class, with how much of the class the figure leaves out and why."""
     lake = Lake(spark, folder)
-    return waste.waste_with_disclosure(classify_tasks(lake.tasks), lake.instances, lake.sensors, ["workload_class"])
+    per_task = waste.task_usage_with_exclusions(classify_tasks(lake.tasks), lake.instances, lake.sensors)
+    return waste.waste_with_disclosure(per_task, ["workload_class"])
 
 
 def waste_cube(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,9 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise FleetLedgerError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fleetledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetledger-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -58,9 +57,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps survive the loss of an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, so that later steps survive the loss of an executor.
+
+    Unlike a checkpoint, Parquet lets those steps prune columns, and tells Spark the rows' true size.
+    """
+    folder = new_work_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
