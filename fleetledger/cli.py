@@ -23,7 +23,7 @@ from fleetledger.plans import (
     runtimes,
     waste,
 )
-from fleetledger.session import build_session
+from fleetledger.session import build_session, work_scope
 from fleetledger.streaming import metering, quotes, trace
 from fleetledger.streaming.batches import StreamOptions
 
@@ -37,7 +37,7 @@ def _utc_moment(text: str) -> datetime:
 
 
 _OPTIONS = {
-    "out": dict(help="folder for the stored tables"),
+    "out": dict(help="folder for the stored tables; without it they aren't kept"),
     "force": dict(action="store_true", help="rebuild tables that are already finished"),
     "refresh": dict(action="store_true", help="rebuild and judge days that are already published"),
     "strict": dict(action=argparse.BooleanOptionalAction, default=True, help="fail on bad input (the default)"),
@@ -94,13 +94,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     command, save, rows = commands()[options.pop("command")], options.pop("save", None), options.pop("rows")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    try:
-        result = command(build_session(), **options)
-    except FleetLedgerError as error:
-        print(f"error: {error}", file=sys.stderr)
-        return 1
-    if save:
-        result.write.parquet(save, compression="zstd")
-    else:
-        result.show(rows, truncate=False)
+    spark = build_session()
+    with work_scope(spark):
+        try:
+            result = command(spark, **options)
+        except FleetLedgerError as error:
+            print(f"error: {error}", file=sys.stderr)
+            return 1
+        if save:
+            result.write.parquet(save, compression="zstd")
+        else:
+            result.show(rows, truncate=False)
     return 0

@@ -45,6 +45,11 @@ HOURLY = Period("hour_index", HOUR)
 DAILY = Period("day_index", DAY)
 
 
+def day_of_hour() -> Column:
+    """The ``day_index`` to which a row's ``hour_index`` belongs."""
+    return F.floor(F.col(HOURLY.column) / HOURS_PER_DAY)
+
+
 def trace_timestamp(seconds: Column, origin: datetime = TRACE_ORIGIN) -> Column:
     """The instant that lies ``seconds`` after the trace's origin."""
     return F.timestamp_micros(F.rint(seconds * MICROS).cast("long") + round(origin.timestamp() * MICROS))

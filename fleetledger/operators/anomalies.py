@@ -64,5 +64,6 @@ def score_hourly_costs(
     schema = StructType([series.schema[name] for name in columns]).add("residual_krw", DoubleType())
     residuals = padded.groupBy(*keys, "block").applyInPandas(decompose, schema)
     whole = Window.partitionBy(*keys)
-    centred, deviation = F.col("residual_krw") - F.avg("residual_krw").over(whole), F.stddev_samp("residual_krw").over(whole)
+    centred = F.col("residual_krw") - F.avg("residual_krw").over(whole)
+    deviation = F.stddev_samp("residual_krw").over(whole)
     return residuals.withColumn("z_score", F.when(deviation >= MIN_DEVIATION_KRW, F.try_divide(centred, deviation)))

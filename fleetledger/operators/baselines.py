@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK
+from fleetledger.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, day_of_hour
 from fleetledger.functions.measures import is_true, or_zero
 from fleetledger.functions.scores import coverage, pinball_loss, wape
 from fleetledger.operators.series import with_span
@@ -32,7 +32,7 @@ def hour_of_day() -> Column:
 
 def day_of_week() -> Column:
     """0 is Monday, the day on which the trace begins."""
-    return F.pmod(F.floor(F.col("hour_index") / HOURS_PER_DAY), F.lit(DAYS_PER_WEEK))
+    return F.pmod(day_of_hour(), F.lit(DAYS_PER_WEEK))
 
 
 def trailing(aggregate: Callable[[str], Column], hours: int, lag: int, keys: Sequence[str]) -> Column:
@@ -80,15 +80,11 @@ def beyond_the_end(series: DataFrame, keys: Sequence[str], horizon: int = HOURS_
 def extend(series: DataFrame, hours: int) -> DataFrame:
     """Append ``hours`` future hours, whose ``y`` is null, to every series."""
     hour, end = F.col("hour_index"), F.col("series_end")
-    longer = series.withColumn("hour_index", F.explode(F.sequence(hour, F.when(hour == end, end + hours).otherwise(hour))))
+    until = F.when(hour == end, end + hours).otherwise(hour)
+    longer = series.withColumn("hour_index", F.explode(F.sequence(hour, until)))
     return longer.withColumn("y", F.when(hour <= end, F.col("y")))
 
 
-def by_model(forecasts: DataFrame, keys: Sequence[str], models: Sequence[str] = BASELINES) -> DataFrame:
-    """Turn one forecast column per model into rows of ``model_name`` and ``forecast``."""
-    return forecasts.unpivot([*keys, "hour_index", "y"], list(models), "model_name", "forecast")
-
-
 def score_models(forecasts: DataFrame, keys: Sequence[str], models: Sequence[str] = BASELINES) -> DataFrame:
     """One row per key and model with its totals and WAPE. All models are scored on the same hours."""
     y = F.col("y")
@@ -190,7 +186,9 @@ def score_quantiles(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def forecast_drift(series: DataFrame, keys: Sequence[str], backtest_weeks: int = 2, tolerance: float = 1.2) -> DataFrame:
+def forecast_drift(
+    series: DataFrame, keys: Sequence[str], backtest_weeks: int = 2, tolerance: float = 1.2
+) -> DataFrame:
     """At the end of each day, the weekly baseline's WAPE over the past week against that of its first weeks."""
     order, age = in_time_order(keys), F.col("hour_index") - F.col("series_start")
     deployed_at = (1 + backtest_weeks) * HOURS_PER_WEEK
@@ -208,7 +206,7 @@ def forecast_drift(series: DataFrame, keys: Sequence[str], backtest_weeks: int =
     )
     return scored.where((hour_of_day() == HOURS_PER_DAY - 1) & (age >= deployed_at + HOURS_PER_WEEK - 1)).select(
         *keys,
-        F.floor(F.col("hour_index") / HOURS_PER_DAY).alias("day_index"),
+        day_of_hour().alias("day_index"),
         "backtest_wape",
         "recent_wape",
         is_true(F.col("recent_wape") > tolerance * F.col("backtest_wape")).alias("drifted"),

@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
@@ -115,12 +116,13 @@ def forecast_weeks(series: DataFrame, keys: Sequence[str], holdouts: Sequence[in
     shifts = F.percentile(residual, list(QUANTILES.values())).over(Window.partitionBy(*keys, "holdout_hours"))
 
     def quantile(position: int) -> Column:
-        return F.col("scale") * F.expm1(F.greatest(F.col("usual") + F.col("prediction") + F.col("shifts")[position], F.lit(0.0)))
+        level = F.col("usual") + F.col("prediction") + F.col("shifts")[position]
+        return F.col("scale") * F.expm1(F.greatest(level, F.lit(0.0)))
 
     forecasts = union_all(predictions).withColumn("shifts", shifts).where(~_is_known())
     return LearnedForecasts(
         forecasts.select(*keys, "hour_index", "y", *[quantile(i).alias(name) for i, name in enumerate(QUANTILES)]),
-        small_frame(spark, [row for rows in importances for row in rows], "holdout_hours long, feature string, importance double"),
+        small_frame(spark, list(chain(*importances)), "holdout_hours long, feature string, importance double"),
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOUR, HOURS_PER_DAY, period_floor, period_start
+from fleetledger.functions.clock import HOUR, day_of_hour, period_floor, period_start
 from fleetledger.functions.measures import device_hours, total_hours
 from fleetledger.operators.events import distinct_events, event_tokens, serving_events
 from fleetledger.operators.pricing import PriceBook
@@ -106,8 +106,10 @@ def daily_cost_by_market(hourly_usage: DataFrame, prices: PriceBook) -> DataFram
     """What each day's allocation would have cost in each market, at the prices in force hour by hour."""
     markets = ("spot", "on_demand", "reserved")
     hourly = hourly_usage.groupBy(gpu_type_label(), "hour_index").agg(F.sum("allocated").alias("allocated"))
-    day = F.floor(F.col("hour_index") / HOURS_PER_DAY).alias("day_index")
-    costs = [device_hours(F.sum(F.col("allocated") * F.col(f"{market}_krw"))).alias(f"{market}_krw") for market in markets]
+    day = day_of_hour().alias("day_index")
+    costs = [
+        device_hours(F.sum(F.col("allocated") * F.col(f"{market}_krw"))).alias(f"{market}_krw") for market in markets
+    ]
     return (
         prices.with_rates_in_force(hourly, markets)
         .groupBy(day, "gpu_type")
@@ -123,7 +125,9 @@ def cost_per_1k_tokens(events: DataFrame, prices: PriceBook) -> DataFrame:
     """Serving cost per thousand tokens, by service and hour. Unpriced events are left out, tokens and all."""
     metered = serving_events(events).where(F.col("gpu_seconds") >= 0)
     hour_start = period_start(period_floor("event_time", HOUR), HOUR).alias("hour_start")
-    once = distinct_events(metered, "service_name", hour_start, "gpu_type", "gpu_seconds", event_tokens().alias("tokens"))
+    once = distinct_events(
+        metered, "service_name", hour_start, "gpu_type", "gpu_seconds", event_tokens().alias("tokens")
+    )
     tokens, cost = F.sum("tokens"), F.sum(F.col("gpu_seconds") * F.col("on_demand_krw")) / HOUR
     return (
         prices.with_rates(once, how="inner")

@@ -74,7 +74,9 @@ def machine_dimension(machines: DataFrame, instances: DataFrame) -> DataFrame:
 
 def gpu_type_dimension(machines: DataFrame, tasks: DataFrame, prices: PriceBook) -> DataFrame:
     """Every GPU type that is installed or asked for. Types come from the data, not from the catalog."""
-    mentions = stack_summaries({"machine": machines.select("gpu_type", "cap_gpu"), "task": tasks.select("gpu_type")}, "kind")
+    mentions = stack_summaries(
+        {"machine": machines.select("gpu_type", "cap_gpu"), "task": tasks.select("gpu_type")}, "kind"
+    )
     observed = (
         mentions.where(F.col("gpu_type").isNotNull())
         .groupBy("gpu_type")

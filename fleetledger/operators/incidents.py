@@ -26,6 +26,8 @@ HELD_OUT_SHARE = 0.25
 MIN_EARLIER_DAYS = 3
 # Tukey's "far out": this many interquartile ranges above the upper quartile.
 FENCE = 3.0
+# A missed incident is taken to cost twice as much as a false alarm.
+ALARM_PROBABILITY = 1 / 3
 # The rule's limits count as shown if it finds less than this share of at least this many incidents.
 MIN_INCIDENTS, SUFFICIENT_RECALL = 5, 0.8
 # And the learned detector must raise the F1 score by this much to be worth its complexity.
@@ -49,7 +51,8 @@ def _signals() -> dict[str, Column]:
 
     def against_usual(amount: Column) -> Column:
         level = F.log1p(amount)
-        return (level - F.avg(level).over(earlier)) / F.greatest(F.stddev_samp(level).over(earlier), F.lit(_MIN_LOG_DEVIATION))
+        deviation = F.greatest(F.stddev_samp(level).over(earlier), F.lit(_MIN_LOG_DEVIATION))
+        return (level - F.avg(level).over(earlier)) / deviation
 
     def against_mean(amount: Column) -> Column:
         return F.log1p(amount / (1 + F.avg(amount).over(earlier)))
@@ -72,40 +75,39 @@ def _far_out(amount: str, among: Column) -> Column:
     return is_true(F.col(amount) > quartiles[1] + FENCE * (quartiles[1] - quartiles[0]))
 
 
-def _labelled_days(scored_days: DataFrame, confirmed: DataFrame | None) -> DataFrame:
+def _stands_out(among: Column) -> Column:
+    return _far_out("cost_krw", among) | _far_out("waste_cost_krw", among)
+
+
+def _labelled_days(scored_days: DataFrame, signals: dict[str, Column], confirmed: DataFrame | None) -> DataFrame:
     span = F.col("series_end") - F.col("series_start") + 1
-    held_out, anytime = F.col("held_out"), F.lit(True)
-    days = (
-        scored_days.where(F.col("cost_krw") > 0)
-        .withColumn("held_out", F.col("day_index") > F.col("series_end") - F.floor(span * HELD_OUT_SHARE))
-        .withColumns(
-            {
-                "signals": F.array(*_signals().values()),
-                "has_history": F.row_number().over(Window.partitionBy("team").orderBy("day_index")) > MIN_EARLIER_DAYS,
-                "cost_far_out": _far_out("cost_krw", anytime),
-                # The hindsight behind a training label ends where the held-out days begin.
-                "incident": F.when(held_out, _far_out("cost_krw", anytime) | _far_out("waste_cost_krw", anytime)).otherwise(
-                    _far_out("cost_krw", ~held_out) | _far_out("waste_cost_krw", ~held_out)
-                ),
-                "rule_flagged": is_true(F.abs("z_score") > Z_LIMIT),
-            }
-        )
+    earlier_days = F.row_number().over(Window.partitionBy("team").orderBy("day_index")) - 1
+    days = scored_days.where(F.col("cost_krw") > 0).withColumns(
+        {
+            **signals,
+            "has_history": earlier_days >= MIN_EARLIER_DAYS,
+            "held_out": F.col("day_index") > F.col("series_end") - F.floor(span * HELD_OUT_SHARE),
+            "cost_far_out": _far_out("cost_krw", among=F.lit(True)),
+            "rule_flagged": is_true(F.abs("z_score") > Z_LIMIT),
+        }
     )
     if confirmed is None:
-        return days
+        # The hindsight behind a training label ends where the held-out days begin.
+        held_out = F.col("held_out")
+        return days.withColumn("incident", F.when(held_out, _stands_out(F.lit(True))).otherwise(_stands_out(~held_out)))
     known = confirmed.select("team", "day_index", F.lit(True).alias("incident")).distinct()
-    return days.drop("incident").join(known, ["team", "day_index"], "left").withColumn("incident", is_true(F.col("incident")))
+    return days.join(known, ["team", "day_index"], "left").withColumn("incident", is_true(F.col("incident")))
 
 
-def _fit(days: DataFrame) -> tuple[list[float], float]:
+def _fit(days: DataFrame, signals: list[str]) -> tuple[dict[str, float], float]:
     """The signals' weights and the intercept. With nothing to tell apart, the model never raises an alarm."""
     examples = days.where(F.col("has_history") & ~F.col("held_out")).select(
-        array_to_vector(F.col("signals")).alias("features"), F.col("incident").cast("double").alias("label")
+        array_to_vector(F.array(*signals)).alias("features"), F.col("incident").cast("double").alias("label")
     )
     if not examples.agg(F.min("label") < F.max("label")).first()[0]:
-        return [0.0] * len(_signals()), float("-inf")
+        return dict.fromkeys(signals, 0.0), float("-inf")
     model = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(examples)
-    return model.coefficients.toArray().tolist(), model.intercept
+    return dict(zip(signals, model.coefficients.toArray().tolist())), model.intercept
 
 
 def _evaluate(judged: DataFrame) -> DataFrame:
@@ -130,27 +132,30 @@ def detect_incidents(scored_days: DataFrame, confirmed: DataFrame | None = None)
     ``scored_days`` is ``score_daily_costs`` by ``team``, with ``waste_cost_krw``, ``allocated_gpu_hours``
     and ``n_jobs``. ``confirmed`` may list real incidents by ``team`` and ``day_index``.
     """
-    days = materialize(_labelled_days(scored_days, confirmed).hint("rebalance", "team"))
-    names, (weights, intercept) = list(_signals()), _fit(days)
-    contributions = [F.col("signals")[i] * weight for i, weight in enumerate(weights)]
-    strongest = F.greatest(*[F.struct(part.alias("part"), F.lit(name).alias("name")) for part, name in zip(contributions, names)])
-    judged = days.withColumn(
-        "probability", F.when(F.col("has_history"), 1 / (1 + F.exp(-intercept - sum(contributions))))
-    ).withColumn("learned_flagged", is_true(F.col("probability") > 0.5))
-
+    signals = _signals()
+    days = materialize(_labelled_days(scored_days, signals, confirmed).hint("rebalance", "team"))
+    weights, intercept = _fit(days, list(signals))
+    contributions = {name: F.col(name) * weight for name, weight in weights.items()}
+    probability = F.when(F.col("has_history"), 1 / (1 + F.exp(-intercept - sum(contributions.values()))))
+    judged = days.withColumns({"probability": probability, "learned_flagged": is_true(probability > ALARM_PROBABILITY)})
     evaluation = materialize(_evaluate(judged))
+
     rule, learned = F.col("rule_flagged"), F.col("learned_flagged")
+    ranked = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in contributions.items()]
     blind_spot = (
         F.when(F.col("z_score").isNull(), "day_not_scored")
         .when(F.col("cost_far_out"), "hidden_by_other_outliers")
         .otherwise("total_cost_looks_ordinary")
     )
-    anomalies = judged.where(rule | learned).withColumn("learned_adopted", evaluation.select("adopted").scalar()).select(
-        *["team", "day_index", "cost_krw", "waste_cost_krw", "z_score", "rule_flagged", "probability", "learned_flagged"],
-        F.when(learned, strongest["name"]).alias("main_signal"),
+    anomalies = judged.where(rule | learned).select(
+        *["team", "day_index", "cost_krw", "waste_cost_krw", "z_score", rule, "probability", learned],
+        F.when(learned, F.greatest(*ranked)["name"]).alias("main_signal"),
         F.when(~rule, blind_spot).alias("rule_blind_spot"),
         "held_out",
-        "learned_adopted",
-        (rule | F.col("learned_adopted")).alias("alert"),
+        evaluation.select("adopted").scalar().alias("learned_adopted"),
+    )
+    return Detection(
+        anomalies.withColumn("alert", rule | F.col("learned_adopted")),
+        evaluation,
+        small_frame(days.sparkSession, list(weights.items()), "signal string, weight double"),
     )
-    return Detection(anomalies, evaluation, small_frame(days.sparkSession, list(zip(names, weights)), "signal string, weight double"))

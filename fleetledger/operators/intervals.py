@@ -26,7 +26,10 @@ def clip_to_range(rows: DataFrame, start: float, end: float) -> DataFrame:
     """The parts of completed intervals that lie within ``[start, end)``. The filter reaches the scan."""
     overlapping = completed(rows).where((F.col("end_time") > float(start)) & (F.col("start_time") < float(end)))
     return overlapping.withColumns(
-        {"start_time": F.greatest("start_time", F.lit(float(start))), "end_time": F.least("end_time", F.lit(float(end)))}
+        {
+            "start_time": F.greatest("start_time", F.lit(float(start))),
+            "end_time": F.least("end_time", F.lit(float(end))),
+        }
     )
 
 

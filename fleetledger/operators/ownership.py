@@ -154,12 +154,16 @@ def breakeven_months(priced_fleets: DataFrame) -> DataFrame:
 
 def at_utilizations(fleets: DataFrame, assumed: Mapping[str, float] = ASSUMED_UTILIZATIONS) -> DataFrame:
     """Each fleet as measured, and again at each assumed utilization, named in ``scenario``."""
-    levels = F.create_map(F.lit("measured"), "fleet_utilization", *[F.lit(part) for pair in assumed.items() for part in pair])
+    levels = F.create_map(
+        F.lit("measured"), "fleet_utilization", *[F.lit(part) for pair in assumed.items() for part in pair]
+    )
     others = [name for name in fleets.columns if name != "fleet_utilization"]
     return fleets.select(*others, F.explode(levels).alias("scenario", "fleet_utilization"))
 
 
-def _sweep(fleets: DataFrame, columns: Mapping[str, str | None], rate: Column, multipliers: Sequence[float]) -> DataFrame:
+def _sweep(
+    fleets: DataFrame, columns: Mapping[str, str | None], rate: Column, multipliers: Sequence[float]
+) -> DataFrame:
     """Recompute the break-even with one parameter at a time scaled; ``columns`` says what each one scales."""
     cases = (
         breakeven_utilization(fleets.withColumn("rate_krw", rate), "rate_krw")

@@ -74,7 +74,8 @@ def _overflow_by_capacity(hours: DataFrame) -> DataFrame:
 
     def excess(kind: str) -> Column:
         above = F.when(F.col("kind") == kind, F.col("level"))
-        return F.greatest(or_zero(F.sum(above).over(from_top)) - F.count(above).over(from_top) * F.col("level"), F.lit(0.0))
+        demanded, hours_above = or_zero(F.sum(above).over(from_top)), F.count(above).over(from_top)
+        return F.greatest(demanded - hours_above * F.col("level"), F.lit(0.0))
 
     swept = hours.select("*", F.inline(F.array_distinct(F.array(*marks)))).withColumns(
         {

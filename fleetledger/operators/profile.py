@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from fleetledger.functions.clock import DAY, HOUR
 from fleetledger.functions.measures import PERCENT_PER_DEVICE, or_zero, percent, tally, total
@@ -17,6 +17,7 @@ from fleetledger.operators.summaries import (
     side_by_side,
     stack_summaries,
     top_k,
+    union_all,
 )
 from fleetledger.operators.usage import is_censored
 from fleetledger.sources.schemas import INSTANCE_KEY
@@ -147,7 +148,9 @@ def sensor_coverage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def approx_sensor_coverage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
     """Coverage per role from HyperLogLog sketches, which spares the shuffle of every key."""
-    keys = stack_summaries({"instance": instances.select(*INSTANCE_KEY), "sensor": sensors.select(*INSTANCE_KEY)}, "side")
+    keys = stack_summaries(
+        {"instance": instances.select(*INSTANCE_KEY), "sensor": sensors.select(*INSTANCE_KEY)}, "side"
+    )
 
     def estimate(side: str) -> Column:
         key = F.when((F.col("side") == side) & F.col("worker_name").isNotNull(), F.xxhash64("job_name", "worker_name"))
@@ -171,37 +174,40 @@ def join_fanout_audit(instances: DataFrame, sensors: DataFrame) -> DataFrame:
     return side_by_side(sensors.agg(_n().alias("sensor_rows")), pairs)
 
 
+def _cell(number: int, field: StructField) -> Column:
+    """A column's value as ``text`` or ``value``, under the column's number, which is cheaper to shuffle than a name."""
+    is_numeric = isinstance(field.dataType, NumericType)
+    text = (F.lit(None) if is_numeric else F.col(field.name)).cast("string").alias("text")
+    value = (F.col(field.name) if is_numeric else F.lit(None)).cast("double").alias("value")
+    return F.struct(F.lit(number).alias("number"), text, value)
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Fill rate, exact cardinality and numeric range of every column, from one scan of each table."""
-    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
-
-    def cell(number: int, field) -> Column:
-        is_numeric = isinstance(field.dataType, NumericType)
-        text, value = (F.lit(None), F.col(field.name)) if is_numeric else (F.col(field.name), F.lit(None))
-        return F.struct(F.lit(number).alias("number"), text.cast("string").alias("text"), value.cast("double").alias("value"))
-
-    cells = None
-    for table, rows in tables.items():
-        own = rows.select(F.inline(F.array(*[cell(i, field) for i, (name, field) in enumerate(columns) if name == table])))
-        cells = own if cells is None else cells.unionByName(own)
-    counts = cells.groupBy("number", "text", "value").agg(_n().alias("n"))
-    # A row of weight 0 for each column keeps the columns of an empty table in the result.
-    placeholders = counts.sparkSession.range(0, len(columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("number"), F.lit(0).alias("n")
-    )
+    table_names, column_names, cells = [], [], []
+    for name, rows in tables.items():
+        numbered = enumerate(rows.schema, start=len(column_names))
+        cells.append(rows.select(F.inline(F.array(*[_cell(number, field) for number, field in numbered]))))
+        table_names += [name] * len(rows.columns)
+        column_names += rows.columns
+
+    counts = union_all(cells).groupBy("number", "text", "value").agg(_n().alias("n"))
+    # A row without a count for each column keeps the columns of an empty table in the result.
+    all_columns = counts.sparkSession.range(0, len(column_names), numPartitions=1).toDF("number")
     is_null = F.col("text").isNull() & F.col("value").isNull()
-    profiled = counts.unionByName(placeholders, allowMissingColumns=True).groupBy("number").agg(
-        F.sum("n").alias("n"),
-        total(F.when(is_null, F.col("n"))).alias("n_null"),
-        F.count_if(~is_null).alias("n_distinct"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return profiled.select(
-        F.lit([table for table, _ in columns])[F.col("number")].alias("tbl"),
-        F.lit([field.name for _, field in columns])[F.col("number")].alias("column_name"),
-        "n",
-        "n_null",
-        percent(F.col("n") - F.col("n_null"), F.col("n")).alias("filled_pct"),
-        *["n_distinct", "min_value", "max_value"],
+    n, n_null = total("n"), total(F.when(is_null, F.col("n")))
+    return (
+        union_all([counts, all_columns])
+        .groupBy("number")
+        .agg(
+            F.lit(table_names)[F.col("number")].alias("tbl"),
+            F.lit(column_names)[F.col("number")].alias("column_name"),
+            n.alias("n"),
+            n_null.alias("n_null"),
+            percent(n - n_null, n).alias("filled_pct"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+        .drop("number")
     )

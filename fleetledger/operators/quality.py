@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import product
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
@@ -126,26 +127,23 @@ def against_capacity(allocation: DataFrame, instances: DataFrame, machines: Data
     return _judge_capacity(_with_capacity(allocation, instances, machines))
 
 
-def physical_cap_by_policy(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, machines: DataFrame) -> DataFrame:
+def physical_cap_by_policy(
+    tasks: DataFrame, instances: DataFrame, sensors: DataFrame, machines: DataFrame
+) -> DataFrame:
     """``against_capacity`` under both policies for unfinished instances, for all and for monitored ones."""
     started = instances.where(F.col("start_time").isNotNull()).select(*INSTANCE_KEY, "start_time", "end_time")
     timed = with_readings(started, sensors).withColumns({"exclude": duration(), "clip": clipped_duration(instances)})
     populations = {"all": F.lit(True), "monitored": F.col("has_sensor")}
-    cases = {f"{policy}_{population}": (policy, population) for policy in ("exclude", "clip") for population in populations}
-    per_task = timed.groupBy(*TASK_KEY).agg(
-        *[
-            F.sum(F.when(populations[population] & (F.col(policy) > 0), F.col(policy))).alias(case)
-            for case, (policy, population) in cases.items()
-        ]
-    )
-    totals = per_task.join(gpu_requests(tasks), TASK_KEY).agg(
-        *[total_hours(F.col(case) * F.col("plan_gpu")).alias(case) for case in cases]
-    )
-    rows = [
-        F.struct(F.lit(policy).alias("policy"), F.lit(population).alias("population"), F.col(case).alias("allocated_gpu_hours"))
-        for case, (policy, population) in cases.items()
-    ]
-    return _judge_capacity(_with_capacity(totals, instances, machines).select(F.inline(F.array(*rows)), "capacity_gpu_hours"))
+    task_seconds, cases = [], []
+    for policy, population in product(("exclude", "clip"), populations):
+        name, counted = f"{policy}_{population}", populations[population] & (F.col(policy) > 0)
+        task_seconds.append(F.sum(F.when(counted, F.col(policy))).alias(name))
+        allocation = total_hours(F.col(name) * F.col("plan_gpu")).alias("allocated_gpu_hours")
+        cases.append(F.struct(F.lit(policy).alias("policy"), F.lit(population).alias("population"), allocation))
+
+    per_task = timed.groupBy(*TASK_KEY).agg(*task_seconds)
+    totals = per_task.join(gpu_requests(tasks), TASK_KEY).agg(F.array(*cases).alias("cases"))
+    return _judge_capacity(_with_capacity(totals, instances, machines).select(F.inline("cases"), "capacity_gpu_hours"))
 
 
 def daily_verdicts(fact: DataFrame, jobs: DataFrame, machines: DataFrame) -> DataFrame:
@@ -241,7 +239,9 @@ def check_data_contract(rows: DataFrame, schema: StructType, key: Sequence[str])
     """
     declared, found = ({field.name: field.dataType for field in fields} for fields in (schema, rows.schema))
     schema_faults = sum(declared.get(name) != found.get(name) for name in declared.keys() | found.keys())
-    rows = rows.select(*[F.col(name) if name in found else F.lit(None).cast(kind).alias(name) for name, kind in declared.items()])
+    rows = rows.select(
+        *[F.col(name) if name in found else F.lit(None).cast(kind).alias(name) for name, kind in declared.items()]
+    )
 
     n = F.count("*")
     sparse_columns = reduce(add, [(n - F.count(name) > n * MAX_NULL_SHARE).cast("long") for name in declared])

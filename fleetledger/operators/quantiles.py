@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import is_small
 from fleetledger.session import materialize
 
 
@@ -14,12 +15,20 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     """One row per group that has values: its keys, ``n_values`` and a column for each named quantile.
 
     Quantile q is interpolated at zero-based position q × (n - 1) of the sorted non-null values, as the
-    built-in ``percentile`` does. That function gathers all of a group's distinct values in one task.
-    Here equal values are counted, the counts are cut into sorted slices of even size, and only the
-    slices that hold a wanted position are ranked.
+    built-in ``percentile`` does. That function gathers all of a group's distinct values in one task, so
+    it serves only for input that is proven small.
     """
+    present = rows.where(F.col(value).isNotNull())
+    if not is_small(rows):
+        return _sliced_quantiles(present, keys, value, quantiles)
+    found = [F.percentile(value, q).alias(name) for name, q in quantiles.items()]
+    return present.groupBy(*keys).agg(F.count("*").alias("n_values"), *found).where(F.col("n_values") > 0)
+
+
+def _sliced_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Count equal values, cut the counts into sorted slices of even size, and rank only the slices that matter."""
     group = F.struct(*keys) if keys else F.lit(0)
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
     # The cuts between slices come from a sample, so they are fixed before two steps rely on them.
     sliced = materialize(
         counts.repartitionByRange(*keys, value).select(

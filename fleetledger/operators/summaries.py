@@ -15,7 +15,8 @@ from fleetledger.functions.measures import percent
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as a model's weights, as a frame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOURLY, HOURS_PER_DAY, Period
+from fleetledger.functions.clock import HOURLY, Period, day_of_hour
 from fleetledger.functions.measures import device_hours, is_true, labelled, or_zero, total, total_hours
 from fleetledger.operators.intervals import completed, duration, fold_spans, is_completed, split_by_period, unfold_spans
 from fleetledger.operators.joins import lookup_join
@@ -177,7 +177,7 @@ def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame
     ).select(
         *INSTANCE_KEY,
         "hour_index",
-        F.floor(F.col("hour_index") / HOURS_PER_DAY).alias("day_index"),
+        day_of_hour().alias("day_index"),
         *["gpu_type", "allocated_gpu_hours", "used_gpu_hours", "has_sensor", "over_request"],
     )
 

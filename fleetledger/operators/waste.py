@@ -10,16 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import HOUR
-from fleetledger.functions.measures import (
-    PERCENT_PER_DEVICE,
-    device_hours,
-    is_true,
-    labelled,
-    percent,
-    total,
-    total_hours,
-    waste_ratio,
-)
+from fleetledger.functions.measures import device_hours, devices, is_true, labelled, percent, total, waste_ratio
 from fleetledger.operators.intervals import completed, duration, is_completed
 from fleetledger.operators.summaries import order_by_measure, share_of_total
 from fleetledger.operators.usage import clipped_duration, gpu_type_label, is_censored, with_gpu_time, with_readings
@@ -74,7 +65,8 @@ def _largest_first(groups: DataFrame, key: str, **places: int) -> DataFrame:
 
 def waste_by_role(usage: DataFrame, min_gpu_hours: float = 100) -> DataFrame:
     """Waste per role, for roles with enough GPU time for the ratio to mean something."""
-    return _largest_first(waste_by(usage, ["task_name"]).where(F.col("allocated_gpu_hours") > min_gpu_hours), "task_name")
+    roles = waste_by(usage, ["task_name"])
+    return _largest_first(roles.where(F.col("allocated_gpu_hours") > min_gpu_hours), "task_name")
 
 
 def waste_by_gpu_type(usage: DataFrame) -> DataFrame:
@@ -88,8 +80,8 @@ def waste_by_status(usage: DataFrame) -> DataFrame:
 
 
 def waste_by_request_size(usage: DataFrame) -> DataFrame:
-    request = F.col("plan_gpu")
-    size = F.when(request < PERCENT_PER_DEVICE, "fractional").when(request == PERCENT_PER_DEVICE, "whole").otherwise("multi")
+    gpus = devices("plan_gpu")
+    size = F.when(gpus < 1, "fractional").when(gpus == 1, "whole").otherwise("multi")
     allocated = F.col("allocated_gpu_hours")
     pct_of_type = percent(allocated, F.sum(allocated).over(Window.partitionBy("gpu_type")))
     return waste_by(usage, [gpu_type_label(), size.alias("request_size")]).select(
@@ -195,3 +187,9 @@ def waste_with_disclosure(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
         percent(F.sum("n_monitored"), n).alias("sensor_coverage_pct"),
         waste_ratio(F.sum("used"), F.sum("monitored")).alias("waste_ratio"),
     )
+
+
+def with_disclosure(report: DataFrame, disclosure: DataFrame) -> DataFrame:
+    """Put the excluded share and the coverage of a one-row ``waste_with_disclosure`` on every row of a report."""
+    shares = ("excluded_pct", "sensor_coverage_pct")
+    return report.withColumns({name: disclosure.select(name).scalar() for name in shares})

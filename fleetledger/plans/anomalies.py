@@ -35,10 +35,13 @@ def cost_anomalies_stl(spark: SparkSession, folder: str, region: str = HOME_REGI
     """Flag unusual hours of each GPU type's cost, by what remains after a seasonal-trend decomposition."""
     lake = Lake(spark, folder)
     priced = price_book(lake, region).with_rates(gpu_demand_series(lake.tasks, lake.instances), how="inner")
-    return outliers(score_hourly_costs(priced.withColumn("cost_krw", F.col("y") * F.col("on_demand_krw")), ["gpu_type"]))
+    costs = priced.withColumn("cost_krw", F.col("y") * F.col("on_demand_krw"))
+    return outliers(score_hourly_costs(costs, ["gpu_type"]))
 
 
-def learned_cost_anomalies(spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION) -> DataFrame:
+def learned_cost_anomalies(
+    spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION
+) -> DataFrame:
     """Store the team-days that the residual rule or a learned detector flags, with the reason for each.
 
     ``detector_evaluation`` records how far the rule falls short and whether the detector was adopted, and
@@ -52,5 +55,9 @@ def learned_cost_anomalies(spark: SparkSession, folder: str, out: str | None = N
         *[F.sum(name).alias(name) for name in ("cost_krw", "waste_cost_krw", "allocated_gpu_hours")],
     )
     found = detect_incidents(_scored(team_days), lake.read("cost_incidents") if lake.has("cost_incidents") else None)
-    tables = {"detector_evaluation": found.evaluation, "detector_weights": found.weights, "cost_anomalies": found.anomalies}
+    tables = {
+        "detector_evaluation": found.evaluation,
+        "detector_weights": found.weights,
+        "cost_anomalies": found.anomalies,
+    }
     return output_lake(spark, out, "anomalies").store_all(tables)["cost_anomalies"]

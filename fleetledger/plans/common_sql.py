@@ -85,9 +85,11 @@ RUNS = f"(SELECT *, (end_time - start_time) / 3600 AS hours, {_GPU_HOURS} FROM {
 def pieces(intervals: str, index: str, seconds: int) -> str:
     """One row per completed interval and period, with the ``hours`` of overlap."""
     return f"""(
-        SELECT *, (least(end_time, ({index} + 1) * {seconds}) - greatest(start_time, {index} * {seconds})) / 3600 AS hours
+        SELECT *, (least(end_time, ({index} + 1) * {seconds}) - greatest(start_time, {index} * {seconds})) / 3600
+            AS hours
         FROM (
-            SELECT *, unnest(range(floor(start_time / {seconds})::BIGINT, ceil(end_time / {seconds})::BIGINT)) AS {index}
+            SELECT *, unnest(range(floor(start_time / {seconds})::BIGINT, ceil(end_time / {seconds})::BIGINT))
+                AS {index}
             FROM {intervals} WHERE end_time > start_time
         )
     )"""

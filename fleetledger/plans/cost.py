@@ -12,7 +12,7 @@ from fleetledger.operators.owners import with_owner
 from fleetledger.operators.quality import against_capacity
 from fleetledger.operators.summaries import side_by_side
 from fleetledger.operators.usage import gpu_hours_by, period_usage, task_usage
-from fleetledger.operators.waste import task_usage_with_exclusions, waste_with_disclosure
+from fleetledger.operators.waste import task_usage_with_exclusions, waste_with_disclosure, with_disclosure
 from fleetledger.operators.workloads import classify_tasks
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
 from fleetledger.session import materialize
@@ -27,9 +27,9 @@ def showback_report(
 ) -> DataFrame:
     """Store what each team's workloads and jobs cost and wasted, with subtotals, as ``showback_report``.
 
-    ``showback_disclosure`` goes with it: the share of instances that the waste figures leave out, the
-    sensor coverage, and the report's total set against physical capacity. An impossible total is logged;
-    with ``strict`` it raises ``QualityGateError`` and nothing is published.
+    Every stored row states the share of instances that the waste figures leave out and the sensor coverage.
+    ``showback_disclosure`` has the reasons, and the total set against physical capacity. An impossible
+    total is logged; with ``strict`` it raises ``QualityGateError`` and nothing is published.
     """
     lake, store = Lake(spark, folder), output_lake(spark, out, "showback")
     tasks = classify_tasks(lake.tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", "workload_class")
@@ -47,9 +47,9 @@ def showback_report(
     job_costs = with_owner(cost.cost_by(priced, "job_name", "workload_class"), lake.jobs, lake.tags)
     tables = {
         "showback_disclosure": disclosure.withColumnRenamed("passed", "within_capacity"),
-        "showback_report": cost.showback(job_costs),
+        "showback_report": with_disclosure(cost.showback(job_costs), disclosure),
     }
-    return store.store_all(tables)["showback_report"]
+    return store.store_all(tables)["showback_report"].drop("excluded_pct", "sensor_coverage_pct")
 
 
 def waste_cost_daily(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:

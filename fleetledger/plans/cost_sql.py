@@ -31,7 +31,8 @@ TOP_WASTEFUL_JOBS = f"""
 IDLE_GPU_SAVINGS = f"""
     SELECT team, if(task_name = 'ps', 'no_gpu_for_ps', 'stop_idle_notebook') AS advice, count(*) AS n_runs,
         sum(allocated) AS freed_gpu_hours, coalesce(sum(allocated * rate), 0) AS saving_krw
-    FROM {RUNS} WHERE task_name = 'ps' OR (task_name = 'JupyterTask' AND gpu_wrk_util < plan_gpu / 20) GROUP BY team, advice
+    FROM {RUNS} WHERE task_name = 'ps' OR (task_name = 'JupyterTask' AND gpu_wrk_util < plan_gpu / 20)
+    GROUP BY team, advice
 """
 
 
@@ -72,7 +73,8 @@ MAP_GPU_GENERATION = f"""
         WHERE cases.gpu_type <> 'MISC' OR misc_strategy <> 'exclude'
     )
     SELECT scenario, misc_strategy,
-        CASE WHEN apart THEN 'MISC' WHEN rental IS NULL OR factor IS NULL THEN '<NULL>' ELSE rental END AS target_instance,
+        CASE WHEN apart THEN 'MISC' WHEN rental IS NULL OR factor IS NULL THEN '<NULL>' ELSE rental END
+            AS target_instance,
         sum(hours) AS trace_gpu_hours,
         sum(if(apart OR rental IS NULL OR factor IS NULL, hours, hours / factor)) AS mapped_gpu_hours
     FROM looked_up GROUP BY ALL

@@ -133,7 +133,8 @@ def select_model(spark: SparkSession, folder: str, out: str | None = None) -> Da
         "model_decisions": boosted.select_model(backtest, _TYPE),
     }
     wapes = [f"wape_{name}" for name in (NAIVE, MOVING_AVERAGE, SEASONAL_NAIVE, boosted.LEARNED)]
-    return output_lake(spark, out, "selection").store_all(tables)["model_decisions"].select("gpu_type", *wapes, "adopted_model")
+    decisions = output_lake(spark, out, "selection").store_all(tables)["model_decisions"]
+    return decisions.select("gpu_type", *wapes, "adopted_model")
 
 
 def demand_forecast_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -146,7 +147,9 @@ def demand_forecast_run(spark: SparkSession, folder: str, out: str | None = None
     learned = boosted.forecast_weeks(series, _TYPE, [HOURS_PER_WEEK, 0])
     backtest = materialize(boosted.weekly_backtest(series, _TYPE, learned.forecasts))
     decisions = boosted.select_model(backtest, _TYPE)
-    baseline_coverage = _held_out_scores(series, _TYPE).select("gpu_type", F.col("p90_coverage").alias("baseline_p90_coverage"))
+    baseline_coverage = _held_out_scores(series, _TYPE).select(
+        "gpu_type", F.col("p90_coverage").alias("baseline_p90_coverage")
+    )
 
     candidates = {
         boosted.LEARNED: learned.forecasts.where(F.col("y").isNull()),

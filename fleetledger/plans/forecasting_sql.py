@@ -18,7 +18,8 @@ _SPOT = f"""(
     WITH ticks AS (SELECT *, epoch_us(effective_at) AS at_us FROM {WINNING_QUOTES} WHERE market = 'spot'),
     grid AS (
         SELECT {_SPOT_KEY}, unnest(range(
-            ceil(min(at_us) / 3600e6)::BIGINT, (SELECT floor(max(at_us) / 3600e6)::BIGINT + 1 FROM ticks))) AS hour_index
+            ceil(min(at_us) / 3600e6)::BIGINT,
+                (SELECT floor(max(at_us) / 3600e6)::BIGINT + 1 FROM ticks))) AS hour_index
         FROM ticks GROUP BY {_SPOT_KEY}
     )
     SELECT {_SPOT_KEY}, hour_index, usd_per_gpu_hour AS y, effective_at, max(hour_index) OVER () AS hi
@@ -67,7 +68,8 @@ def _quantiles(rows: str, key: str, holdout: int) -> str:
 def _held_out_scores(rows: str, key: str) -> str:
     return f"""
         SELECT {key}, sum(abs(y - p50)) / nullif(sum(y), 0) AS wape, avg(abs(y - p50) / 2) AS pinball_p50,
-            avg(if(y > p90, 0.9 * (y - p90), 0.1 * (p90 - y))) AS pinball_p90, avg((y - p90 <= 1e-9)::INT) AS p90_coverage
+            avg(if(y > p90, 0.9 * (y - p90), 0.1 * (p90 - y))) AS pinball_p90,
+                avg((y - p90 <= 1e-9)::INT) AS p90_coverage
         FROM {_quantiles(rows, key, 168)} GROUP BY {key}
     """
 
@@ -88,7 +90,8 @@ TEAM_BASELINE_SCORES = f"""
 """
 
 FORECAST_FEATURES = f"""
-    SELECT gpu_type, hour_index, y, lag(y, 24) OVER w AS lag_24, lag(y, 48) OVER w AS lag_48, lag(y, 168) OVER w AS lag_168,
+    SELECT gpu_type, hour_index, y, lag(y, 24) OVER w AS lag_24, lag(y, 48) OVER w AS lag_48,
+        lag(y, 168) OVER w AS lag_168,
         {_over_hours('avg', 47, 24)} AS mean_24, {_over_hours('max', 47, 24)} AS max_24,
         {_over_hours('avg', 191, 24)} AS mean_168, {_over_hours('stddev_samp', 191, 24)} AS std_168,
         hour(hour_start) AS hour_of_day, isodow(hour_start) - 1 AS day_of_week, isodow(hour_start) > 5 AS is_weekend

@@ -86,7 +86,8 @@ def _within_days(days: set[int]) -> Column:
 def fct_job_cost(spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION) -> DataFrame:
     """Store each job's GPU-hours, cost and wasted cost, with its team."""
     lake = Lake(spark, folder)
-    costs = cost_by(price_book(lake, region).with_rates(task_usage(lake.tasks, lake.instances, lake.sensors)), "job_name")
+    priced = price_book(lake, region).with_rates(task_usage(lake.tasks, lake.instances, lake.sensors))
+    costs = cost_by(priced, "job_name")
     fact = with_owner(costs, lake.jobs, lake.tags).select("job_name", "team", *costs.columns[1:])
     return output_lake(spark, out, "gold").store("fct_job_cost", fact)
 
@@ -94,7 +95,8 @@ def fct_job_cost(spark: SparkSession, folder: str, out: str | None = None, regio
 def dim_machine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store each machine's type and capacity, and when it was seen at work."""
     lake = Lake(spark, folder)
-    return output_lake(spark, out, "gold").store("dim_machine", dimensions.machine_dimension(lake.machines, lake.instances))
+    machines = dimensions.machine_dimension(lake.machines, lake.instances)
+    return output_lake(spark, out, "gold").store("dim_machine", machines)
 
 
 def dim_gpu_type(spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION) -> DataFrame:
@@ -106,7 +108,8 @@ def dim_gpu_type(spark: SparkSession, folder: str, out: str | None = None, regio
 
 def dim_workload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store every observed combination of role, workload class and spot eligibility."""
-    return output_lake(spark, out, "gold").store("dim_workload", dimensions.workload_dimension(Lake(spark, folder).tasks))
+    workloads = dimensions.workload_dimension(Lake(spark, folder).tasks)
+    return output_lake(spark, out, "gold").store("dim_workload", workloads)
 
 
 def dim_price_point(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -122,6 +125,9 @@ def publish_gold(
     If a blocking check fails, ``QualityGateError`` is raised and the published tables stay as they were.
     """
     quality_gate(spark, folder, out, as_of, strict=True)
-    builds = {job.__name__: partial(job, spark, folder, out) for job in (fct_gpu_usage_hourly, dim_machine, dim_workload, dim_price_point)}
+    builds = {
+        job.__name__: partial(job, spark, folder, out)
+        for job in (fct_gpu_usage_hourly, dim_machine, dim_workload, dim_price_point)
+    }
     builds |= {job.__name__: partial(job, spark, folder, out, region) for job in (fct_job_cost, dim_gpu_type)}
     return table_row_counts(dict(zip(builds, run_together(spark, builds.values()))))

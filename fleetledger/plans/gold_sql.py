@@ -16,7 +16,8 @@ GATED_DAILY_PUBLISH = f"""
     FROM (
         SELECT day_index, sum(allocated) AS allocated_gpu_hours, sum(used) AS used_gpu_hours,
             sum(allocated) / (SELECT 24 * sum(cap_gpu) FROM machine_specs HAVING sum(cap_gpu) > 0) AS cap_ratio,
-            count(DISTINCT (job_name, task_name)) FILTER (job_name NOT IN (SELECT job_name FROM trace_jobs)) AS orphan_tasks
+            count(DISTINCT (job_name, task_name)) FILTER (job_name NOT IN (SELECT job_name FROM trace_jobs))
+                AS orphan_tasks
         FROM {RUN_DAYS} GROUP BY day_index
     )
 """
@@ -52,7 +53,8 @@ DIM_GPU_TYPE = f"""
 """
 
 DIM_WORKLOAD = f"""
-    SELECT task_name, workload_class, spot_eligible, count(*) AS n_tasks, coalesce(sum(requested_gpus), 0) AS requested_gpus
+    SELECT task_name, workload_class, spot_eligible, count(*) AS n_tasks,
+        coalesce(sum(requested_gpus), 0) AS requested_gpus
     FROM {CLASSES} GROUP BY task_name, workload_class, spot_eligible
 """
 

@@ -2,8 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from fleetledger.errors import DeliveryError, QualityGateError
 from fleetledger.functions.measures import or_zero, total
 from fleetledger.operators.dimensions import instances_in_context, standardize
 from fleetledger.operators.profile import table_row_counts
-from fleetledger.operators.summaries import union_all
+from fleetledger.operators.summaries import sum_by, union_all
 from fleetledger.plans.context import output_lake
 from fleetledger.session import run_together
 from fleetledger.sources.delivery import OK, open_delivery
@@ -92,30 +91,34 @@ def bronze_ingest(
     Finished tables are skipped unless ``force`` is set.
     """
     bronze = output_lake(spark, out, "bronze")
-    feeds = _load_feeds(folder, bronze, TRACE_FEEDS, force, strict)
+    return _ingest_stats(bronze, _load_feeds(folder, bronze, TRACE_FEEDS, force, strict))
 
-    def contents(feed: str) -> DataFrame:
-        null_cells = reduce(add, [F.col(name).isNull().cast("long") for name in TRACE_SCHEMAS[feed].names])
-        return bronze.table(feed).read().select(F.lit(feed).alias("feed"), null_cells.alias("null_cells"))
 
-    files = bronze.read(FILE_VERDICTS).select("feed", "verdict", "size_bytes", F.lit(None).cast("long").alias("null_cells"))
-    stored_bytes = F.lit(0)
-    for feed in feeds:
-        stored_bytes = F.when(F.col("feed") == feed, bronze.table(feed).stored_bytes()).otherwise(stored_bytes)
+def _ingest_stats(bronze: Lake, feeds: Sequence[str]) -> DataFrame:
+    """Files, rows and sizes per feed. Rows and nulls are counted in the stored tables, not on the way in."""
     loaded = F.col("verdict") == OK
-    return (
-        union_all([files, *map(contents, feeds)])
-        .groupBy("feed")
-        .agg(
+    files = bronze.read(FILE_VERDICTS).groupBy("feed")
+    parts = [
+        files.agg(
             F.count_if(loaded).alias("files_loaded"),
             F.count_if(~loaded).alias("files_rejected"),
-            F.count("null_cells").alias("n_rows"),
-            total("null_cells").alias("null_cells"),
+            F.lit(0).alias("n_rows"),
+            F.lit(0).alias("null_cells"),
             (total(F.when(loaded, F.col("size_bytes"))) / BYTES_PER_MB).alias("csv_mb"),
+            F.lit(0.0).alias("parquet_mb"),
+        )
+    ]
+    for feed in feeds:
+        table, columns = bronze.table(feed), TRACE_SCHEMAS[feed].names
+        stored = table.read().agg(
+            F.lit(feed).alias("feed"),
+            F.count("*").alias("n_rows"),
+            total(sum(F.col(name).isNull().cast("int") for name in columns)).alias("null_cells"),
+            F.lit(table.stored_bytes() / BYTES_PER_MB).alias("parquet_mb"),
         )
-        .withColumn("parquet_mb", stored_bytes / BYTES_PER_MB)
-        .withColumn("size_ratio", or_zero(F.try_divide("parquet_mb", "csv_mb")))
-    )
+        parts.append(stored)
+    stats = sum_by(union_all(parts), measures=parts[0].columns[1:])
+    return stats.withColumn("size_ratio", or_zero(F.try_divide("parquet_mb", "csv_mb")))
 
 
 def bronze_task_rows(

@@ -99,7 +99,9 @@ def performance_factor_sweep(spark: SparkSession, folder: str, region: str = HOM
     return sweep.select("gpu_type", "multiplier", "perf_scaling_factor", "rate_krw", *_VERDICT, "flips")
 
 
-def rent_or_own_report(spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION) -> DataFrame:
+def rent_or_own_report(
+    spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION
+) -> DataFrame:
     """Store the final answer per GPU type, with the break-even as a range and what could overturn it.
 
     The report goes to ``rent_or_own_report``, and the settings and hardware figures behind it to

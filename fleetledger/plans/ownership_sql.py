@@ -59,7 +59,8 @@ ANNUAL_TCO = f"""
 """
 
 BREAKEVEN_UTILIZATION = f"""
-    SELECT gpu_type, gpu_count, fleet_utilization, tco_krw, rate AS on_demand_krw, breakeven, verdict FROM {_judged(_FLEETS)}
+    SELECT gpu_type, gpu_count, fleet_utilization, tco_krw, rate AS on_demand_krw, breakeven, verdict
+    FROM {_judged(_FLEETS)}
 """
 
 _CLASS_FLEETS = _with_inputs(
@@ -97,7 +98,8 @@ _LOADS = f"""(
 )"""
 
 BREAKEVEN_MONTHS = f"""
-    SELECT gpu_type, scenario, fleet_utilization AS utilization, min(month_number) FILTER (own_is_cheaper) AS breakeven_month
+    SELECT gpu_type, scenario, fleet_utilization AS utilization,
+        min(month_number) FILTER (own_is_cheaper) AS breakeven_month
     FROM {_curves(_LOADS)} GROUP BY ALL
 """
 
@@ -141,7 +143,8 @@ RENT_OR_OWN_REPORT = f"""
     FROM {_judged(_FLEETS)}
     JOIN (
         SELECT gpu_type, min(breakeven) AS breakeven_low, max(breakeven) AS breakeven_high,
-            coalesce(string_agg(DISTINCT parameter_name, ',' ORDER BY parameter_name) FILTER (flips), '') AS flip_parameters
+            coalesce(string_agg(DISTINCT parameter_name, ',' ORDER BY parameter_name) FILTER (flips), '')
+                AS flip_parameters
         FROM ({SENSITIVITY_SWEEP}) GROUP BY gpu_type
     ) USING (gpu_type)
     LEFT JOIN (FROM ({BREAKEVEN_MONTHS}) WHERE scenario = 'measured') USING (gpu_type)
@@ -165,7 +168,8 @@ PROCUREMENT_MIX = f"""
     ), mixes AS (
         SELECT gpu_type, spot_share, owned_gpus, capacity - owned_gpus AS reserved_gpus, firm AS on_demand_gpu_hours,
             uncovered - firm AS spot_gpu_hours,
-            168 * (owned_gpus * owned + reserved_gpus * reserved) + firm * on_demand + spot_gpu_hours * spot AS total_cost_krw
+            168 * (owned_gpus * owned + reserved_gpus * reserved) + firm * on_demand + spot_gpu_hours * spot
+                AS total_cost_krw
         FROM (SELECT *, unnest(range(0, capacity + 1, gpus_per_node)) AS owned_gpus FROM overflow)
         QUALIFY total_cost_krw <= min(total_cost_krw) OVER (PARTITION BY gpu_type) + 0.001
     )

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from fleetledger.functions.clock import DAY, period_floor
 from fleetledger.operators.pricing import winning_ticks
 from fleetledger.operators.series import SPOT_SERIES_KEY
-from fleetledger.operators.summaries import union_all
+from fleetledger.operators.summaries import stack_summaries, union_all
 from fleetledger.plans.context import output_lake
 from fleetledger.session import materialize, run_together
 from fleetledger.sources import price_feeds
 from fleetledger.sources.assumptions import Assumptions
 from fleetledger.sources.delivery import open_delivery
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.schemas import LINEAGE_COLUMNS
-from fleetledger.sources.tables import days_in
+from fleetledger.sources.schemas import LINEAGE_COLUMNS, SCHEMAS
 
 
 def _load_new_files(entries: DataFrame, store: Lake, name: str) -> DataFrame:
@@ -37,7 +36,9 @@ def load_price_lists(spark: SparkSession, folder: str, out: str | None = None) -
     return _load_new_files(entries, output_lake(spark, out, "prices"), "list_prices")
 
 
-def load_rate_cards(spark: SparkSession, folder: str, out: str | None = None, usd_krw: float | None = None) -> DataFrame:
+def load_rate_cards(
+    spark: SparkSession, folder: str, out: str | None = None, usd_krw: float | None = None
+) -> DataFrame:
     """Add hand-collected KRW rate cards to ``rate_card_prices``, in the same form as cloud list prices.
 
     The exchange rate comes from the folder's ``cost_settings`` unless ``usd_krw`` is given.
@@ -66,8 +67,30 @@ def merge_spot_history(spark: SparkSession, folder: str, out: str | None = None)
 
     delivered = dated(price_feeds.usable(entries)).drop("source_file")
     if history.exists():
-        history.merge(delivered, days_in(delivered, "effective_day"), winners)
+        history.merge(delivered, winners)
     else:
         collected = [lake.quotes.where(F.col("market") == "spot")] if lake.has("price_quotes") else []
         history.replace(winners(union_all([delivered, *collected])))
     return history.read().drop("effective_day")
+
+
+def refresh_price_quotes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Add all three price feeds of a delivery to ``price_quotes``, the table from which costs are computed.
+
+    The quotes stored in ``out`` are extended; a first run starts from those in ``folder``. Each distinct
+    observation is kept once, so a rerun adds nothing.
+    """
+    lake, store, delivery = Lake(spark, folder), output_lake(spark, out, "prices"), open_delivery(spark, folder)
+    feeds = {
+        "price_list": price_feeds.read_price_lists(delivery),
+        "rate_card": price_feeds.read_rate_cards(delivery, Assumptions.read(lake.settings)["usd_krw"]),
+        "spot_history": price_feeds.read_spot_extracts(delivery).withColumn("market", F.lit("spot")),
+    }
+    entries, columns = materialize(stack_summaries(feeds, "source_name")), SCHEMAS["price_quotes"].names
+    store.table("price_quotes_problems").replace(price_feeds.problems(entries))
+
+    delivered, quotes = price_feeds.usable(entries).select(*columns), store.table("price_quotes")
+    if quotes.exists():
+        return quotes.append(delivered.distinct().join(quotes.read(), columns, "left_anti")).read()
+    collected = [lake.quotes] if lake.has("price_quotes") else []
+    return quotes.replace(union_all([delivered, *collected]).distinct()).read()

@@ -17,7 +17,8 @@ def _number(text: str) -> str:
 
 LOAD_PRICE_LISTS = f"""
     SELECT * FROM (
-        SELECT product ->> 'instance_type' AS instance_type, term ->> 'market' AS market, document ->> 'region' AS cloud_region,
+        SELECT product ->> 'instance_type' AS instance_type, term ->> 'market' AS market,
+            document ->> 'region' AS cloud_region,
             {_time("term ->> 'effective'")} AS effective_at,
             {_number("term ->> 'usd_per_hour'")} / {_number("product ->> 'gpus'")} AS usd_per_gpu_hour,
             file_name AS source_file, {utc('collected_at')} AS collected_at
@@ -38,7 +39,8 @@ MERGE_SPOT_HISTORY = f"""
         UNION ALL
         SELECT tick ->> 'instance_type', tick ->> 'region', {_time("tick ->> 'effective'")},
             {_number("tick ->> 'usd_per_gpu_hour'")}, {utc('collected_at')}
-        FROM (SELECT collected_at, try_cast(unnest(string_split(body, chr(10))) AS JSON) AS tick FROM {_intact('spot_history')})
+        FROM (SELECT collected_at, try_cast(unnest(string_split(body, chr(10))) AS JSON)
+            AS tick FROM {_intact('spot_history')})
     ) WHERE COLUMNS(*) IS NOT NULL AND usd_per_gpu_hour > 0
     QUALIFY row_number() OVER (
         PARTITION BY instance_type, cloud_region, effective_at ORDER BY collected_at DESC, usd_per_gpu_hour DESC) = 1

@@ -25,7 +25,8 @@ def _distinct_keys(table: str) -> str:
 TABLE_ROW_COUNTS = " UNION ALL ".join(f"SELECT '{table}' AS tbl, count(*) AS n FROM {table}" for table in TRACE_SCHEMAS)
 
 OBSERVATION_WINDOW = f"""
-    SELECT min(start_time) AS min_start, max(end_time) AS max_end, {rounded('(max_end - min_start) / 86400', 2)} AS span_days
+    SELECT min(start_time) AS min_start, max(end_time) AS max_end,
+        {rounded('(max_end - min_start) / 86400', 2)} AS span_days
     FROM trace_instances
 """
 

@@ -44,7 +44,9 @@ def quality_gate(
     recorded = table.rows_of(staged).drop("as_of")
 
     failures = recorded.where(~F.col("passed")).collect()
-    complaint = "; ".join(f"{row.check_name} is {row.observed:g}, above {row.threshold:g} ({row.severity})" for row in failures)
+    complaint = "; ".join(
+        f"{row.check_name} is {row.observed:g}, above {row.threshold:g} ({row.severity})" for row in failures
+    )
     if strict and any(not row.gate_open for row in failures):
         raise QualityGateError(complaint)
     if failures:
@@ -80,5 +82,7 @@ def censored_group_flags(spark: SparkSession, folder: str) -> DataFrame:
 def data_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check the seven trace tables against their declared columns, types, fill rates and keys."""
     trace = Lake(spark, folder).trace(as_found=True, lineage=False)
-    checks = {name: quality.check_data_contract(rows, TRACE_SCHEMAS[name], TRACE_KEYS[name]) for name, rows in trace.items()}
+    checks = {
+        name: quality.check_data_contract(rows, TRACE_SCHEMAS[name], TRACE_KEYS[name]) for name, rows in trace.items()
+    }
     return stack_summaries(checks, "tbl")

@@ -16,7 +16,8 @@ PHYSICAL_CAP_CHECK = " UNION ALL ".join(
     f"""SELECT *, if(capacity_gpu_hours > 0, allocated_gpu_hours / capacity_gpu_hours, NULL) AS cap_ratio,
             (cap_ratio > 1.05) IS NOT TRUE AS passed
         FROM (
-            SELECT '{policy}' AS policy, '{population}' AS population, {_allocation(end, members)} AS allocated_gpu_hours,
+            SELECT '{policy}' AS policy, '{population}' AS population,
+                {_allocation(end, members)} AS allocated_gpu_hours,
                 (SELECT sum(cap_gpu) FROM machine_specs) * {ELAPSED_HOURS} AS capacity_gpu_hours
             FROM {LAUNCHES}
         )"""
@@ -35,7 +36,8 @@ QUALITY_GATE = f"""
             UNION ALL SELECT 'pct_instances_without_sensor_data', 100 - {COVERAGE_PCT}, 65, 'warn'
             UNION ALL SELECT 'allocated_gpu_hours_vs_physical_cap', cap_ratio, 1.05, 'fail'
                 FROM ({PHYSICAL_CAP_CHECK}) WHERE policy = 'exclude' AND population = 'all'
-            UNION ALL SELECT 'pct_workload_tag_filled', 100 * avg((workload IS NOT NULL)::INT), NULL, 'info' FROM group_tags
+            UNION ALL SELECT 'pct_workload_tag_filled', 100 * avg((workload IS NOT NULL)::INT), NULL, 'info'
+                FROM group_tags
             UNION ALL SELECT 'price_data_freshness_hours', {_PRICE_AGE}, 48, 'fail' FROM price_quotes
             UNION ALL SELECT 'orphan_task_without_job', count(*), 0, 'fail'
                 FROM trace_tasks ANTI JOIN trace_jobs USING (job_name)

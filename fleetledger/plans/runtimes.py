@@ -33,7 +33,9 @@ def predict_runtime(spark: SparkSession, folder: str, out: str | None = None, cu
     tasks = _as_submitted(lake.tasks, lake)
     history = runtimes.history_before(tasks, cut)
     model = runtimes.RuntimeModel.fit(history)
-    predictions = model.predict(runtimes.submitted_from(tasks, cut)).select(*TASK_KEY, "predicted_hours", "actual_hours")
+    predictions = model.predict(runtimes.submitted_from(tasks, cut)).select(
+        *TASK_KEY, "predicted_hours", "actual_hours"
+    )
     tables = {
         "runtime_errors": runtimes.compare_with_median(predictions, history),
         "runtime_importances": model.importances(history),
@@ -42,7 +44,9 @@ def predict_runtime(spark: SparkSession, folder: str, out: str | None = None, cu
     return output_lake(spark, out, "runtimes").store_all(tables)["runtime_predictions"]
 
 
-def spot_interruption_loss(spark: SparkSession, folder: str, region: str = HOME_REGION, cut: float = RUNTIME_CUT) -> DataFrame:
+def spot_interruption_loss(
+    spark: SparkSession, folder: str, region: str = HOME_REGION, cut: float = RUNTIME_CUT
+) -> DataFrame:
     """Estimate how much work spot interruptions would destroy, and whether spot still pays, per workload class.
 
     Covers every GPU task submitted from ``cut`` on, at the run time predicted for it then.

@@ -14,6 +14,7 @@ RUNTIME_BASELINE = f"""
     FROM tasks
     LEFT JOIN (SELECT team, task_name, median(hours) AS of_team FROM history GROUP BY ALL HAVING count(*) >= 5)
         USING (team, task_name)
-    LEFT JOIN (SELECT task_name, median(hours) AS of_role FROM history GROUP BY ALL HAVING count(*) >= 5) USING (task_name)
+    LEFT JOIN (SELECT task_name, median(hours) AS of_role FROM history GROUP BY ALL HAVING count(*) >= 5)
+        USING (task_name)
     WHERE start_time >= 4320000
 """

@@ -82,7 +82,8 @@ def waste_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every task by its role and shape, size its request and say whether it may run on spot."""
-    return classify_tasks(Lake(spark, folder).tasks).select(*TASK_KEY, "workload_class", "spot_eligible", "requested_gpus")
+    tasks = classify_tasks(Lake(spark, folder).tasks)
+    return tasks.select(*TASK_KEY, "workload_class", "spot_eligible", "requested_gpus")
 
 
 def attribute_owner(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,5 +57,5 @@ class Assumptions:
 def team_budgets(settings: DataFrame) -> DataFrame:
     """One row per ``team`` that has a daily budget of its own, with its ``budget_krw``."""
     name = F.col("setting_name")
-    team = F.substr(name, F.lit(len(TEAM_BUDGET_PREFIX) + 1))
-    return settings.where(name.startswith(TEAM_BUDGET_PREFIX)).select(team.alias("team"), F.col("amount").alias("budget_krw"))
+    team = F.substr(name, F.lit(len(TEAM_BUDGET_PREFIX) + 1)).alias("team")
+    return settings.where(name.startswith(TEAM_BUDGET_PREFIX)).select(team, F.col("amount").alias("budget_krw"))

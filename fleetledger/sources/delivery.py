@@ -22,7 +22,7 @@ from fleetledger.functions.parsing import lines_of
 from fleetledger.operators.joins import broadcast_if_small, lookup_join
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.schemas import MANIFEST_SCHEMA
+from fleetledger.sources.schemas import MANIFEST_SCHEMA, SHEET_OPTIONS
 
 MANIFEST_FILE = "manifest.csv"
 OK = "ok"
@@ -75,7 +75,8 @@ def open_delivery(spark: SparkSession, path: str) -> Delivery:
 def numbered_lines(documents: DataFrame) -> DataFrame:
     """Split each ``body`` into its non-empty lines, with their numbers."""
     lines = documents.select(*FILE_COLUMNS, F.posexplode(lines_of("body")).alias("position", "line"))
-    return lines.where(F.col("line") != "").select(*FILE_COLUMNS, "line", (F.col("position") + 1).cast("long").alias("line_number"))
+    line_number = (F.col("position") + 1).cast("long").alias("line_number")
+    return lines.where(F.col("line") != "").select(*FILE_COLUMNS, "line", line_number)
 
 
 def _of_feeds(files: DataFrame, feeds: Collection[str] | None) -> DataFrame:
@@ -120,8 +121,7 @@ class LooseDelivery(Delivery):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._max_buffered_bytes = max_buffered_bytes
-        reader = spark.read.schema(MANIFEST_SCHEMA).option("timeZone", "UTC")
-        self._manifest = reader.csv(self._folder / MANIFEST_FILE, header=True, escape='"', mode="FAILFAST")
+        self._manifest = spark.read.schema(MANIFEST_SCHEMA).options(**SHEET_OPTIONS).csv(self._folder / MANIFEST_FILE)
 
     def _scan(self, reader: DataFrameReader, feeds: Collection[str] | None) -> DataFrame:
         """The folder's rows with their ``file_name``. Files outside the feeds' range of names aren't opened."""
@@ -155,7 +155,10 @@ class LooseDelivery(Delivery):
         rows = self._scan(self._spark.read.format("text").option("lineSep", "\n"), feeds)
         text = F.col("value")
         line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")
-        lines = _number_rows(rows).select("file_name", line, "line_number") if numbered else rows.select("file_name", line)
+        if numbered:
+            lines = _number_rows(rows).select("file_name", line, "line_number")
+        else:
+            lines = rows.select("file_name", line)
         listed = _of_feeds(self._manifest, feeds).select(*FILE_COLUMNS)
         return lookup_join(lines.where(F.col("line") != ""), listed, ["file_name"])
 
@@ -166,7 +169,8 @@ def _number_rows(rows: DataFrame) -> DataFrame:
     splits = placed.groupBy("file_name", "split_start").agg(F.max("place").alias("last_place"), F.count("*").alias("n"))
     through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = splits.select("file_name", "split_start", (through_split - F.col("last_place")).alias("offset"))
-    return placed.join(offsets, ["file_name", "split_start"]).withColumn("line_number", F.col("place") + F.col("offset"))
+    located = placed.join(offsets, ["file_name", "split_start"])
+    return located.withColumn("line_number", F.col("place") + F.col("offset"))
 
 
 def _streamed_sha256(path: str) -> Column:

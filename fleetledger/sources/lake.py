@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.errors import MissingTableError
 from fleetledger.session import run_together
 from fleetledger.sources.folders import Folder
-from fleetledger.sources.schemas import LINEAGE_COLUMNS, SCHEMAS, TRACE_SCHEMAS
+from fleetledger.sources.schemas import HAND_KEPT_TABLES, LINEAGE_COLUMNS, SCHEMAS, SHEET_OPTIONS, TRACE_SCHEMAS
 from fleetledger.sources.tables import Table
 
 
@@ -19,8 +19,9 @@ def _input(name: str) -> cached_property:
 class Lake:
     """The tables in one folder.
 
-    A table is either plain Parquet at ``<name>.parquet``, a file or a folder, or one that a job of this
-    library published at ``<name>``. So every query runs on an export and on the Bronze layer alike.
+    A table is one that a job of this library published at ``<name>``, or else plain Parquet at
+    ``<name>.parquet``, a file or a folder. So every query runs on the Bronze layer and on an export alike.
+    The catalog and the settings may also be kept by hand, as ``<name>.csv`` with a header line.
     """
 
     jobs = _input("trace_jobs")
@@ -56,15 +57,22 @@ class Lake:
         return {name: table.read() for name, table in tables.items()}
 
     def has(self, name: str) -> bool:
-        return self.folder.has(f"{name}.parquet") or self.table(name).exists()
+        return self.table(name).exists() or self.folder.has(f"{name}.parquet") or self._has_sheet(name)
+
+    def _has_sheet(self, name: str) -> bool:
+        return name in HAND_KEPT_TABLES and self.folder.has(f"{name}.csv")
 
     def read(self, name: str, as_found: bool = False) -> DataFrame:
-        """Open a table with its declared schema, or with the schema of its files if ``as_found``."""
-        if not self.folder.has(f"{name}.parquet"):
-            return self.table(name).read()
-        if as_found or name not in SCHEMAS:
-            return self.spark.read.parquet(self.folder / f"{name}.parquet")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.folder / f"{name}.parquet")
+        """Open a table. Plain Parquet gets its declared schema, or that of its files if ``as_found``."""
+        table, reader = self.table(name), self.spark.read
+        if table.exists():
+            return table.read()
+        if self.folder.has(f"{name}.parquet"):
+            reader = reader if as_found or name not in SCHEMAS else reader.schema(SCHEMAS[name])
+            return reader.parquet(self.folder / f"{name}.parquet")
+        if self._has_sheet(name):
+            return reader.schema(SCHEMAS[name]).options(**SHEET_OPTIONS).csv(self.folder / f"{name}.csv")
+        raise MissingTableError(f"there is no table {name} in {self.folder.path}")
 
     def trace(self, as_found: bool = False, lineage: bool = True) -> dict[str, DataFrame]:
         """The seven trace tables by name, with or without Bronze's lineage columns. A missing one is an error."""

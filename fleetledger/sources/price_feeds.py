@@ -96,7 +96,7 @@ def read_rate_cards(delivery: Delivery, usd_krw: float) -> DataFrame:
 def read_spot_extracts(delivery: Delivery) -> DataFrame:
     """One entry per JSON line of the spot-price extracts. A bad line costs only itself."""
     intact = delivery.audit(["spot_history"]).where(F.col("verdict") == OK)
-    lines = delivery.lines(["spot_history"], numbered=True).join(intact, "file_name", "left_semi")
+    lines = delivery.lines(["spot_history"], numbered=True, spread=True).join(intact, "file_name", "left_semi")
     ticks = lines.withColumn("tick", json_object(F.col("line"), SPOT_TICK_FIELDS))
     values = {
         "instance_type": F.col("tick.instance_type"),
@@ -104,4 +104,5 @@ def read_spot_extracts(delivery: Delivery) -> DataFrame:
         "effective_at": utc_time(F.col("tick.effective")),
         "usd_per_gpu_hour": positive_number(F.col("tick.usd_per_gpu_hour")),
     }
-    return _entries(delivery, "spot_history", ticks, F.col("line_number"), F.when(F.col("tick").isNull(), "not_json"), values)
+    unreadable = F.when(F.col("tick").isNull(), "not_json")
+    return _entries(delivery, "spot_history", ticks, F.col("line_number"), unreadable, values)

@@ -109,6 +109,10 @@ SCHEMAS = {
 
 MANIFEST_SCHEMA = _schema(file_name=TEXT, feed=TEXT, collected_at=TIME, listed_sha256=TEXT)
 
+HAND_KEPT_TABLES = ("gpu_catalog", "cost_settings")
+# How those tables and the manifest are read from CSV: the header must name the declared columns in order.
+SHEET_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "mode": "FAILFAST", "timeZone": "UTC"}
+
 # Stamped on every loaded row, to say where it came from.
 LINEAGE_COLUMNS = ["source_file", "collected_at"]
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.errors import ConcurrentWriteError, MissingTableError
+from fleetledger.session import materialize
 from fleetledger.sources.folders import Folder
 
 _WRITE = "write_id"
@@ -95,9 +96,12 @@ class Table:
         return sum(self.folder.size(f"{name}/*.parquet") for name in self.contents().folders)
 
     def superseded(self) -> list[str]:
-        """The written folders that hold no published rows: replaced, abandoned or still being written."""
-        in_use = {name.partition("/")[0] for name in self.contents().folders}
-        return [self.folder / name for name in self.folder.names(f"{_WRITE}=*") if name not in in_use]
+        """The written folders that hold no published rows: replaced, held back or still being written."""
+        in_use = set(self.contents().folders)
+        writes_in_use = {name.partition("/")[0] for name in in_use}
+        unused = [name for name in self.folder.names(f"{_WRITE}=*") if name not in writes_in_use]
+        unused += [day for name in sorted(writes_in_use) for day in self._day_folders(name) if day not in in_use]
+        return [self.folder / name for name in unused]
 
     def stage(self, rows: DataFrame, label: str | None = None) -> Contents:
         """Write rows without showing them to readers, so that they can be checked first."""
@@ -108,8 +112,7 @@ class Table:
         # Rebalancing gathers each day into few files and splits a day that is too large for one task.
         by_day = rows.hint("rebalance", self.day_column)
         by_day.write.options(**_PARQUET_OPTIONS).partitionBy(self.day_column).parquet(self.folder / name)
-        days = self.folder.names(f"{name}/{self.day_column}=*")
-        return Contents([f"{name}/{day}" for day in days], rows.schema.json(), label)
+        return Contents(self._day_folders(name), rows.schema.json(), label)
 
     def publish(self, staged: Contents, replacing: Collection[int] | None = None) -> None:
         """Show staged rows in place of the given days, or of the whole table if ``replacing`` is None."""
@@ -144,17 +147,18 @@ class Table:
         return self
 
     def merge(
-        self, changes: DataFrame, days: Collection[int], combine: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> bool:
-        """Rewrite the ``days`` that ``changes`` touch as ``combine`` of their stored rows and the changes.
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> set[int]:
+        """Rewrite the days that ``changes`` touch as ``combine`` of their stored rows and the changes.
 
-        Nothing happens, and the result is false, if the last write had the same ``label``.
+        Returns those days. If the last write had the same ``label``, it isn't made a second time.
         """
-        if not days or (label is not None and label == self.contents().label):
-            return False
-        stored = self.read(days)
-        self.replace_days(combine(stored.unionByName(changes)).select(*stored.columns), days, label)
-        return True
+        changes = materialize(changes)
+        days = days_in(changes, self.day_column)
+        if days and (label is None or label != self.contents().label):
+            stored = self.read(days)
+            self.replace_days(combine(stored.unionByName(changes)).select(*stored.columns), days, label)
+        return days
 
     def compact(self, busy_days: Collection[int] = (), min_writes: int = 32) -> None:
         """Rewrite as one each day that many appends have scattered, except those still being added to."""
@@ -162,6 +166,9 @@ class Table:
         if days := {day for day, n in writes.items() if n >= min_writes and day not in busy_days}:
             self.replace_days(self.read(days), days, self.contents().label)
 
+    def _day_folders(self, write: str) -> list[str]:
+        return [f"{write}/{day}" for day in self.folder.names(f"{write}/*=*")]
+
     def _last_pointer(self) -> str | None:
         return self.folder.last_name(f"{_POINTERS}/*.json")
 

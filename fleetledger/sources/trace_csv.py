@@ -60,18 +60,26 @@ def read_feed(delivery: Delivery, feed: str, judged_files: DataFrame) -> DataFra
     return _parsed(lines, feed, F.col("file_name").alias("source_file"), "collected_at")
 
 
+def _first_bad_number(feed: str) -> Column:
+    """The name of the first number column whose entry in ``fields`` is neither empty nor a decimal number."""
+
+    def name_if_bad(text: Column, name: Column) -> Column:
+        return F.when(~matches(text, f"(?:{DECIMAL})?"), name)
+
+    names = [field.name if field.dataType == NUMBER else None for field in TRACE_SCHEMAS[feed]]
+    return F.get(F.array_compact(F.zip_with("fields", F.lit(names).cast("array<string>"), name_if_bad)), 0)
+
+
 def malformed_lines(delivery: Delivery, feeds: Collection[str] = TRACE_FEEDS) -> DataFrame:
     """Each bad record of the intact files, and what is wrong with it. Only bad lines are taken apart."""
     intact = delivery.audit(feeds).where(F.col("verdict") == OK)
     bad = delivery.lines(feeds, numbered=True).where(~_by_feed(feeds, _is_well_formed))
-
-    def first_bad_number(feed: str) -> Column:
-        names = F.array(*[F.lit(field.name if field.dataType == NUMBER else None) for field in TRACE_SCHEMAS[feed]])
-        faults = F.zip_with("fields", names.cast("array<string>"), lambda text, name: F.when(~matches(text, f"(?:{DECIMAL})?"), name))
-        return F.get(F.array_compact(faults), 0)
-
     n_fields, expected = F.size("fields").cast("long"), _by_feed(feeds, lambda feed: F.lit(len(TRACE_SCHEMAS[feed])))
-    reason = F.when(n_fields < expected, "too_few_fields").when(n_fields > expected, "too_many_fields").otherwise("bad_number")
+    reason = (
+        F.when(n_fields < expected, "too_few_fields")
+        .when(n_fields > expected, "too_many_fields")
+        .otherwise("bad_number")
+    )
     return (
         bad.join(intact, "file_name", "left_semi")
         .withColumn("fields", csv_fields(F.col("line")))
@@ -79,6 +87,6 @@ def malformed_lines(delivery: Delivery, feeds: Collection[str] = TRACE_FEEDS) ->
             *["file_name", "line_number", "feed"],
             n_fields.alias("n_fields"),
             reason.alias("reason"),
-            F.when(n_fields == expected, _by_feed(feeds, first_bad_number)).alias("column_name"),
+            F.when(n_fields == expected, _by_feed(feeds, _first_bad_number)).alias("column_name"),
         )
     )

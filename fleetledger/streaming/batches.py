@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from fleetledger.session import work_scope
 from fleetledger.sources.lake import Lake
 
 
@@ -33,8 +34,13 @@ def run_batches(
 
     The stream's progress is kept beside the tables that it feeds, so the two are moved or dropped together.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with work_scope(store.spark):
+            handle(batch, number)
+
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_and_tidy)
     query = writer.option("checkpointLocation", store.folder / f"_progress/{name}").start()
     try:
         query.awaitTermination()

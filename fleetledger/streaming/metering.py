@@ -15,10 +15,10 @@ from fleetledger.functions.clock import DAY, HOUR, HOURS_PER_DAY, period_floor
 from fleetledger.operators.events import ACCEPTED, SPEND_MEASURES, budget_overruns, event_outcome, spend_per_minute
 from fleetledger.operators.summaries import sum_by
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
-from fleetledger.session import materialize, run_together
+from fleetledger.session import run_together
 from fleetledger.sources.assumptions import DEFAULT_BUDGET, Assumptions, team_budgets
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.tables import Contents, Table, days_in
+from fleetledger.sources.tables import Contents, Table
 from fleetledger.streaming.batches import StreamOptions, run_batches
 
 _ARRIVAL = ["arrival_hour", "arrival_day"]
@@ -59,16 +59,16 @@ def stream_usage_ingest(
 ) -> DataFrame:
     """Store each metering event exactly once: in ``accepted_events``, or if late or invalid in ``set_aside_events``."""
     store, stream = output_lake(spark, out, "usage-ingest"), read_usage_stream(Lake(spark, folder), options)
-    accepted, set_aside = (
-        store.table(name, "arrival_day").create_if_absent(stream.schema) for name in ("accepted_events", "set_aside_events")
-    )
+    accepted = store.table("accepted_events", "arrival_day").create_if_absent(stream.schema)
+    set_aside = store.table("set_aside_events", "arrival_day").create_if_absent(stream.schema)
 
     def admit(ledger: Table, events: DataFrame) -> None:
         _record(ledger, _stage_unseen(ledger, events))
 
     def sort_out(batch: DataFrame, _: int) -> None:
         is_accepted = F.col("outcome") == ACCEPTED
-        run_together(spark, [partial(admit, accepted, batch.where(is_accepted)), partial(admit, set_aside, batch.where(~is_accepted))])
+        shares = [(accepted, batch.where(is_accepted)), (set_aside, batch.where(~is_accepted))]
+        run_together(spark, [partial(admit, ledger, events) for ledger, events in shares])
 
     run_batches(stream, store, "usage_ingest", sort_out, options)
     events = accepted.read().unionByName(set_aside.read())
@@ -94,9 +94,9 @@ def _track_spend(
     spend = store.table(name, "spend_day").create_if_absent(per_minute(accepted).schema)
 
     def count_in(new_events: DataFrame, batch_number: int) -> None:
-        added = materialize(per_minute(new_events))
-        days = days_in(added, "spend_day")
-        spend.merge(added, days, partial(sum_by, measures=SPEND_MEASURES), label=f"batch-{batch_number}")
+        days = spend.merge(
+            per_minute(new_events), partial(sum_by, measures=SPEND_MEASURES), label=f"batch-{batch_number}"
+        )
         if after_update and days:
             after_update(spend.read(days), batch_number)
 
@@ -132,7 +132,8 @@ def stream_burn_rate(
     copies are dropped in Spark's state store under a watermark, which saves recording every event.
     """
     store = output_lake(spark, out, "burn-rate")
-    return _track_spend(Lake(spark, folder), store, "burn_rate", region, options, redelivery_horizon).read().drop("spend_day")
+    spend = _track_spend(Lake(spark, folder), store, "burn_rate", region, options, redelivery_horizon)
+    return spend.read().drop("spend_day")
 
 
 def stream_budget_alerts(
@@ -154,13 +155,16 @@ def stream_budget_alerts(
     alerts = store.table("budget_alerts", "spend_day").create_if_absent(_ALERT_SCHEMA)
 
     def raise_alerts(spend: DataFrame, batch_number: int) -> None:
-        overruns = materialize(
-            budget_overruns(spend, budgets, default_budget).withColumns(
-                {"raised_in_batch": F.lit(batch_number).cast("long"), "spend_day": F.unix_date("budget_day").cast("long")}
-            )
+        label = f"batch-{batch_number}"
+        if alerts.contents().label == label:
+            return
+        overruns = (
+            budget_overruns(spend, budgets, default_budget)
+            .withColumn("raised_in_batch", F.lit(batch_number).cast("long"))
+            .withColumn("spend_day", period_floor("crossed_minute", DAY))
         )
-        days = days_in(overruns, "spend_day")
-        if alerts.merge(overruns, days, _one_alert_per_day, label=f"batch-{batch_number}") and notify:
+        days = alerts.merge(overruns, _one_alert_per_day, label)
+        if notify and days:
             notify(alerts.read(days).where(F.col("raised_in_batch") == batch_number))
 
     _track_spend(lake, store, "budget_spend", region, options, redelivery_horizon, raise_alerts)

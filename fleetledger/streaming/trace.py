@@ -3,17 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOURLY, HOURS_PER_DAY
+from fleetledger.functions.clock import HOURLY, day_of_hour
 from fleetledger.operators.intervals import completed
 from fleetledger.operators.summaries import sum_by
 from fleetledger.operators.usage import gpu_hours_by, gpu_type_label, period_usage
 from fleetledger.plans.context import output_lake
-from fleetledger.session import materialize
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import INSTANCE_KEY
-from fleetledger.sources.tables import days_in
 from fleetledger.streaming.batches import StreamOptions, run_batches
 
 _MEASURES = ["allocated_gpu_hours", "monitored_gpu_hours", "used_gpu_hours"]
@@ -34,16 +31,12 @@ def stream_hourly_usage(
     lake, store = Lake(spark, folder), output_lake(spark, out, "hourly-usage")
     stream = lake.stream("trace_instances", options.max_files_per_batch)
     stream = completed(stream).select(*INSTANCE_KEY, "start_time", "end_time")
-
-    def per_hour(instances: DataFrame) -> DataFrame:
-        hours = gpu_hours_by(period_usage(lake.tasks, instances, HOURLY, lake.sensors), gpu_type_label(), "hour_index")
-        return hours.withColumn("day_index", F.floor(F.col("hour_index") / HOURS_PER_DAY))
-
     table = store.table("hourly_usage", "day_index").create_if_absent(_SCHEMA)
 
     def add(batch: DataFrame, batch_number: int) -> None:
-        added = materialize(per_hour(batch))
-        table.merge(added, days_in(added, "day_index"), partial(sum_by, measures=_MEASURES), label=f"batch-{batch_number}")
+        hours = gpu_hours_by(period_usage(lake.tasks, batch, HOURLY, lake.sensors), gpu_type_label(), "hour_index")
+        dated = hours.withColumn("day_index", day_of_hour())
+        table.merge(dated, partial(sum_by, measures=_MEASURES), label=f"batch-{batch_number}")
 
     run_batches(stream, store, "hourly_usage", add, options)
     return table.read().drop("day_index")

@@ -128,7 +128,15 @@ def unruly_cluster() -> dict[str, list[dict]]:
     rng = random.Random(7)
     pick = rng.choice
     roles = ["worker", "ps", "PyTorchWorker", "tensorflow", "JupyterTask", "evaluator", "Worker", "worker ", "", "탐색"]
-    types, teams = ["FAST", "FAST", "SLOW", "SLOW", "MISC", "RARE", "fast", None], ["red", "Red", "blue", "", "😀", "～", None]
+    types, teams = ["FAST", "FAST", "SLOW", "SLOW", "MISC", "RARE", "fast", None], [
+        "red",
+        "Red",
+        "blue",
+        "",
+        "😀",
+        "～",
+        None,
+    ]
     hosts = ["m0", "m1", "m2", "m3", "m4", "m5"]
     tables = {name: [] for name in ("trace_jobs", "trace_tasks", "trace_instances", "trace_sensors", "group_tags")}
 
@@ -154,14 +162,22 @@ def unruly_cluster() -> dict[str, list[dict]]:
                 tables["trace_tasks"].append(task(job, role, *shape, status=pick(["Failed", "Running", None]), **sizes))
             for worker in [None] + [f"w{n}" for n in range(150 if number == 5 else rng.randint(1, 4))]:
                 place = dict(inst_id=tag, machine=pick(hosts + ["gone", None]))
-                launches = [instance(job, worker, *lifetime(submitted + pick([0, 59])), role, **place) for _ in range(2)]
+                launches = [
+                    instance(job, worker, *lifetime(submitted + pick([0, 59])), role, **place) for _ in range(2)
+                ]
                 tables["trace_instances"] += pick([launches[:1]] * 4 + [[], launches, launches[:1] * 3])
                 if worker and rng.random() < 0.6:
-                    more = dict(cpu_usage=pick([None, 250.5]), avg_mem=pick([None, 40.0]), inst_id=tag, machine=pick(hosts))
-                    tables["trace_sensors"].append(sensor(job, worker, pick([None, 0, 25, rng.uniform(0, 130)]), role, **more))
+                    more = dict(
+                        cpu_usage=pick([None, 250.5]), avg_mem=pick([None, 40.0]), inst_id=tag, machine=pick(hosts)
+                    )
+                    tables["trace_sensors"].append(
+                        sensor(job, worker, pick([None, 0, 25, rng.uniform(0, 130)]), role, **more)
+                    )
 
     def moment(days):
-        return at("2024-01-03") + timedelta(seconds=pick([rng.uniform(0, days * DAY), rng.randrange(days * 4) * 6 * HOUR]))
+        return at("2024-01-03") + timedelta(
+            seconds=pick([rng.uniform(0, days * DAY), rng.randrange(days * 4) * 6 * HOUR])
+        )
 
     quotes = [
         quote(rental, rng.uniform(0.2, 3), market, region=pick(["home-1", "home-1", "far-2"]))
@@ -183,11 +199,26 @@ def unruly_cluster() -> dict[str, list[dict]]:
         )
         for number in range(900)
     ]
-    capacities = [("FAST", 8), ("FAST", 4.5), ("SLOW", 2), ("MISC", 8), ("RARE", 2), (None, 2), ("CPU", 0), ("LOST", None)]
+    capacities = [
+        ("FAST", 8),
+        ("FAST", 4.5),
+        ("SLOW", 2),
+        ("MISC", 8),
+        ("RARE", 2),
+        (None, 2),
+        ("CPU", 0),
+        ("LOST", None),
+    ]
     return tables | dict(
         machine_specs=[dict(machine=f"m{n}", gpu_type=kind, cap_gpu=gpus) for n, (kind, gpus) in enumerate(capacities)],
         machine_metrics=[
-            dict(worker_name=f"w{n % 50}", machine=pick(hosts), start_time=start, end_time=end, machine_gpu=pick([None, 0, 310.5]))
+            dict(
+                worker_name=f"w{n % 50}",
+                machine=pick(hosts),
+                start_time=start,
+                end_time=end,
+                machine_gpu=pick([None, 0, 310.5]),
+            )
             for n, (start, end) in enumerate(lifetime(rng.randrange(30 * DAY)) for _ in range(80))
         ],
         price_quotes=quotes + quotes[::9],

@@ -17,6 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fleetledger.sources.schemas import MANIFEST_SCHEMA, SCHEMAS
 from fleetledger.sources.tables import Table
 
+# Makes any data count as large: nothing may be broadcast, and a handful of rows is a hot key.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.fleetledger.hotKeyRows": "3",
+}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -43,7 +50,9 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def landed(file_name: str, feed: str, body: str | None, collected: str = "2024-03-07", digest_of: str | None = None) -> dict:
+def landed(
+    file_name: str, feed: str, body: str | None, collected: str = "2024-03-07", digest_of: str | None = None
+) -> dict:
     """A row of ``landed_files``, listed with the digest of its body or of another text."""
     digest = hashlib.sha256((digest_of or body or "").encode()).hexdigest()
     return dict(file_name=file_name, feed=feed, collected_at=at(collected), listed_sha256=digest, body=body)
@@ -90,9 +99,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows, with every timestamp in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table.columns
-    ]
+    instant = pa.timestamp("us", "UTC")
+    columns = [column.cast(instant) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     return list(zip(*[column.to_pylist() for column in columns]))
 
 

@@ -24,7 +24,9 @@ def plain_residuals(cost: np.ndarray) -> np.ndarray:
     hours, trend = range(len(cost)), np.zeros(len(cost))
     for _ in range(5):
         rest = cost - trend
-        smooth = cycles = np.array([fitted(rest[hour % 24 :: 24], 13, hour // 24) for hour in range(-24, len(cost) + 24)])
+        smooth = cycles = np.array(
+            [fitted(rest[hour % 24 :: 24], 13, hour // 24) for hour in range(-24, len(cost) + 24)]
+        )
         for width in (24, 24, 3):
             smooth = np.lib.stride_tricks.sliding_window_view(smooth, width).mean(axis=1)
         seasonal = cycles[24:-24] - [fitted(smooth, 25, hour) for hour in hours]
@@ -61,7 +63,8 @@ def test_decomposing_in_blocks_equals_decomposing_whole(spark):
 
 
 def test_flat_and_short_series_are_not_scored(spark):
-    assert score_hourly_costs(hourly_costs(spark, flat=np.full(336, 1e6)), ["key"]).where("z_score IS NULL").count() == 336
+    flat = score_hourly_costs(hourly_costs(spark, flat=np.full(336, 1e6)), ["key"])
+    assert flat.where("z_score IS NULL").count() == 336
     assert score_hourly_costs(hourly_costs(spark, short=np.arange(335) % 5), ["key"]).isEmpty()
 
 
@@ -71,7 +74,9 @@ def team_days(spark, wasteful: set[tuple], spiking: set[tuple]):
     for day in [(f"t{team}", day) for team in range(30) for day in range(60)]:
         cost = rng.uniform(900, 1_100) * (8 if day in spiking else 1)
         rows.append((*day, 3, cost, cost * (0.95 if day in wasteful else rng.uniform(0.1, 0.2)), cost / 10))
-    schema = "team string, day_index long, n_jobs long, cost_krw double, waste_cost_krw double, allocated_gpu_hours double"
+    schema = """
+        team string, day_index long, n_jobs long, cost_krw double, waste_cost_krw double, allocated_gpu_hours double
+    """
     return score_daily_costs(fill_gaps(small_frame(spark, rows, schema), ["team"], "day_index"), ["team"])
 
 
@@ -80,8 +85,9 @@ INCIDENTS = {(f"t{team}", day) for team in range(30) for day in (10 + team, 46 +
 
 def test_the_detector_is_adopted_where_the_rule_is_blind(spark):
     found = detect_incidents(team_days(spark, wasteful=INCIDENTS, spiking=set()))
-    evaluation = found.evaluation.first()
-    assert (evaluation.incidents, evaluation.rule_recall, evaluation.combined_recall, evaluation.adopted) == (30, 0, 1, True)
+    assert_rows(
+        found.evaluation.select("incidents", "rule_recall", "combined_recall", "adopted"), [(30, 0.0, 1.0, True)]
+    )
     alerts = found.anomalies.where("alert AND NOT rule_flagged").collect()
     assert {(row.team, row.day_index) for row in alerts} == INCIDENTS
     assert all("waste" in row.main_signal and row.rule_blind_spot == "total_cost_looks_ordinary" for row in alerts)
@@ -91,7 +97,9 @@ def test_the_detector_is_not_adopted_where_the_rule_suffices(spark):
     spikes = {(f"t{team}", 20 + team if team < 15 else 46 + team % 10) for team in range(30)}
     confirmed = small_frame(spark, [*spikes, *spikes], "team string, day_index long")
     found = detect_incidents(team_days(spark, wasteful=set(), spiking=spikes), confirmed)
-    assert_rows(found.evaluation.select("incidents", "rule_recall", "rule_limits_shown", "adopted"), [(15, 1.0, False, False)])
+    assert_rows(
+        found.evaluation.select("incidents", "rule_recall", "rule_limits_shown", "adopted"), [(15, 1.0, False, False)]
+    )
     assert found.anomalies.where("alert AND NOT rule_flagged").isEmpty()
 
 

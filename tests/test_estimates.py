@@ -6,10 +6,11 @@ import pytest
 from fleetledger.operators.quantiles import exact_quantiles
 from fleetledger.operators.summaries import small_frame
 from fleetledger.plans import profile
-from tests.support import assert_rows, read_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, read_rows, settings
 
 
-def test_exact_quantiles_span_many_slices(spark):
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_exact_quantiles_equal_numpys(spark, size):
     rng = np.random.default_rng(0)
     groups = {
         "huge": rng.normal(size=6_000).tolist(),
@@ -19,9 +20,12 @@ def test_exact_quantiles_span_many_slices(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("no_values", None)]
     quantiles = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, size):
         found = exact_quantiles(small_frame(spark, rows, "key string, x double"), ["key"], "x", quantiles)
-        expected = [(key, len(values), *np.quantile(values, list(quantiles.values())).tolist()) for key, values in groups.items()]
+        expected = [
+            (key, len(values), *np.quantile(values, list(quantiles.values())).tolist())
+            for key, values in groups.items()
+        ]
         assert_rows(found, expected)
 
 

@@ -15,7 +15,17 @@ from fleetledger.sources.delivery import LooseDelivery
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import NUMBER, TRACE_SCHEMAS
 from fleetledger.sources.trace_csv import read_trace_csv
-from tests.support import Stopped, assert_rows, landed, read_rows, rows_of, settings, stop_before_publishing, unpack, write_lake
+from tests.support import (
+    Stopped,
+    assert_rows,
+    landed,
+    read_rows,
+    rows_of,
+    settings,
+    stop_before_publishing,
+    unpack,
+    write_lake,
+)
 
 # Made up for the test, and partly damaged on purpose.
 GOOD_TASKS = (
@@ -102,10 +112,15 @@ def test_bronze_holds_exactly_the_records_of_sound_files(spark, delivery, tmp_pa
         loaded = loadable(files, feed)
         records = [record for _, records in loaded for record in records]
         assert_rows(Lake(spark, str(tmp_path)).read(feed), records)
-        assert (row.files_loaded, row.files_rejected) == (len(loaded), sum(f["feed"] == feed for f in files) - len(loaded))
+        assert (row.files_loaded, row.files_rejected) == (
+            len(loaded),
+            sum(f["feed"] == feed for f in files) - len(loaded),
+        )
         assert (row.n_rows, row.null_cells) == (len(records), sum(record.count(None) for record in records))
         assert row.csv_mb == pytest.approx(sum(len(file["body"].encode()) for file, _ in loaded) / 1e6)
-        assert row.parquet_mb == pytest.approx(sum(p.stat().st_size for p in (tmp_path / feed).rglob("*.parquet")) / 1e6)
+        assert row.parquet_mb == pytest.approx(
+            sum(p.stat().st_size for p in (tmp_path / feed).rglob("*.parquet")) / 1e6
+        )
         assert row.size_ratio == pytest.approx(row.parquet_mb / row.csv_mb if row.csv_mb else 0)
     assert "tasks-lost.csv (missing)" in caplog.text
 

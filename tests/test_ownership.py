@@ -39,19 +39,26 @@ def test_a_close_call_names_what_would_overturn_it(spark, tmp_path):
     assert len(used) == 10 and "residual_value_ratio" not in used
 
 
+def search_all_mixes(demand, share, node, owned_rate, reserved_rate, on_demand_rate, spot_rate) -> tuple:
+    mixes = []
+    for owned, reserved in itertools.product(range(0, 41, node), range(41)):
+        on_demand = float(np.maximum((1 - share) * demand - owned - reserved, 0).sum())
+        spot = float(np.maximum(demand - owned - reserved, 0).sum()) - on_demand
+        committed = len(demand) * (owned * owned_rate + reserved * reserved_rate)
+        mixes.append(
+            (share, owned, reserved, on_demand, spot, committed + on_demand * on_demand_rate + spot * spot_rate)
+        )
+    least = min(mix[-1] for mix in mixes)
+    return next(mix for mix in mixes if mix[-1] <= least + 0.001)
+
+
 def test_the_cheapest_mix_equals_an_exhaustive_search(spark):
     """The price grid holds ties, and spot dearer than on-demand, which makes the cost curve non-convex."""
     rng, demands, terms, expected = np.random.default_rng(0), [], [], []
-    for number, case in enumerate(itertools.product([0.0, 0.4, 1.0], [1, 8], [1.0, 2.0], [1.0, 1.5], [2.0, 4.0], [1.0, 9.0])):
-        share, node, owned_rate, reserved_rate, on_demand_rate, spot_rate = case
+    cases = itertools.product([0.0, 0.4, 1.0], [1, 8], [1.0, 2.0], [1.0, 1.5], [2.0, 4.0], [1.0, 9.0])
+    for number, case in enumerate(cases):
         demand = rng.choice([0, 8, *rng.uniform(0, 30, 6)], size=12)
-        mixes = []
-        for owned, reserved in itertools.product(range(0, 41, node), range(41)):
-            firm, uncovered = (float(np.maximum(level - owned - reserved, 0).sum()) for level in ((1 - share) * demand, demand))
-            cost = 12 * (owned * owned_rate + reserved * reserved_rate) + firm * on_demand_rate + (uncovered - firm) * spot_rate
-            mixes.append((str(number), share, owned, reserved, firm, uncovered - firm, cost))
-        least = min(mix[-1] for mix in mixes)
-        expected.append(next(mix for mix in mixes if mix[-1] <= least + 0.001))
+        expected.append((str(number), *search_all_mixes(demand, *case)))
         demands += [(str(number), level) for level in demand.tolist()]
         terms.append((str(number), *case))
 

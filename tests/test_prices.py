@@ -6,20 +6,40 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetledger.plans import prices
+from fleetledger.operators.pricing import winning_ticks
+from fleetledger.plans import prices, prices_sql
 from fleetledger.sources.lake import Lake
 from tests.clusters import SETTINGS, quote
-from tests.support import Stopped, assert_rows, at, landed, read_rows, stop_before_publishing, unpack, write_lake
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    landed,
+    read_rows,
+    rows_of,
+    stop_before_publishing,
+    unpack,
+    write_lake,
+)
 
 
 def problems(spark, out, table: str) -> set[tuple]:
-    return {(row.source_file, row.position, row.problem) for row in Lake(spark, str(out)).read(f"{table}_problems").collect()}
+    return {
+        (row.source_file, row.position, row.problem)
+        for row in Lake(spark, str(out)).read(f"{table}_problems").collect()
+    }
 
 
 def price_list(*products: tuple) -> str:
     listed = [
-        {"instance_type": "a.big", "gpus": gpus, "terms": [{"market": "reserved", "effective": day, "usd_per_hour": usd}]}
+        {
+            "instance_type": "a.big",
+            "gpus": gpus,
+            "terms": [{"market": "reserved", "effective": day, "usd_per_hour": usd}],
+        }
         for gpus, day, usd in products
     ]
     return json.dumps({"note": {"ignored": [1]}, "region": "home-1", "products": listed}, indent=1)
@@ -103,12 +123,17 @@ def extract(name: str, collected: str, **price_by_day: str) -> dict:
 
 def test_spot_history_never_loses_a_tick_or_takes_an_older_collection(spark, tmp_path, monkeypatch):
     stored = [quote("a", 1.0, "spot", f"2024-01-0{day}", "2024-02-01") for day in (1, 2, 3)]
-    first = write_lake(tmp_path / "1", price_quotes=stored, landed_files=[extract("new", "2024-03-01", day2="0.5", day4="4")])
+    first = write_lake(
+        tmp_path / "1", price_quotes=stored, landed_files=[extract("new", "2024-03-01", day2="0.5", day4="4")]
+    )
     second = unpack(tmp_path / "2", [extract("old", "2024-02-01", day2="9", day3="3", day5="5", day6="-1")])
     out = str(tmp_path / "out")
 
     def history(folder: str) -> list[float]:
-        return [row.usd_per_gpu_hour for row in prices.merge_spot_history(spark, folder, out).orderBy("effective_at").collect()]
+        return [
+            row.usd_per_gpu_hour
+            for row in prices.merge_spot_history(spark, folder, out).orderBy("effective_at").collect()
+        ]
 
     assert history(first) == [1, 0.5, 1, 4]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -118,3 +143,19 @@ def test_spot_history_never_loses_a_tick_or_takes_an_older_collection(spark, tmp
     assert history(second) == [1, 0.5, 3, 4, 5]
     assert problems(spark, out, "spot_history") == {("old", 4, "no_valid_usd_per_gpu_hour"), ("old", 5, "not_json")}
     assert history(first) == [1, 0.5, 3, 4, 5]
+
+
+def test_refreshed_quotes_hold_every_feed_once_and_are_what_queries_read(spark, sample, tmp_path):
+    tables = {name: read_rows(sample, name) for name in ("landed_files", "price_quotes", "cost_settings")}
+    folder = write_lake(tmp_path, **tables)
+    quotes = prices.refresh_price_quotes(spark, folder, out=folder)
+    assert quotes.count() == quotes.distinct().count() == prices.refresh_price_quotes(spark, folder, folder).count()
+    assert Lake(spark, folder).quotes.count() == quotes.count()
+
+    collected = Lake(spark, sample).quotes
+    for feed, load in [("price_list", prices.load_price_lists), ("rate_card", prices.load_rate_cards)]:
+        loaded = load(spark, sample).withColumn("source_name", F.lit(feed)).select(*quotes.columns)
+        of_feed = F.col("source_name") == feed
+        assert_rows(quotes.where(of_feed), rows_of(collected.where(of_feed).union(loaded).distinct()))
+    ticks = winning_ticks(quotes.where("market = 'spot'"), ["instance_type", "cloud_region"])
+    assert_matches_sql(ticks, sample, prices_sql.MERGE_SPOT_HISTORY)

@@ -89,10 +89,14 @@ def test_showback_states_what_it_leaves_out(spark, worked, tmp_path):
     levels = report.groupBy("report_level").agg(F.sum("cost_krw"))
     assert_rows(levels, [(level, 14_000.0) for level in ("job", "workload", "team", "total")])
     notes = Lake(spark, str(tmp_path)).read("showback_disclosure").first()
-    assert (notes.excluded_pct, notes.sensor_coverage_pct, notes.cap_ratio, notes.within_capacity) == (60, 90, 0.5, True)
+    assert (notes.cap_ratio, notes.within_capacity) == (0.5, True)
+    stated = Lake(spark, str(tmp_path)).read("showback_report").select("excluded_pct", "sensor_coverage_pct")
+    assert_rows(stated.distinct(), [(60.0, 90.0)])
 
 
 def test_missing_extra_and_retyped_columns_break_the_data_contract(spark, worked):
     drifted = Lake(spark, worked).machines.withColumnRenamed("machine", "host").withColumn("cap_gpu", F.lit("8"))
     checks = check_data_contract(drifted, TRACE_SCHEMAS["machine_specs"], ["machine"])
-    assert_rows(checks, [("schema", 3, False), ("fill_rate", 3, False), ("key_filled", 2, False), ("key_unique", 0, True)])
+    assert_rows(
+        checks, [("schema", 3, False), ("fill_rate", 3, False), ("key_filled", 2, False), ("key_unique", 0, True)]
+    )

@@ -23,7 +23,9 @@ def test_predictions_beat_the_median_on_later_tasks(spark, request, tmp_path, da
         FROM trace_tasks
     """
     [(median, submitted)] = rows_of(run_sql(folder, facts))
-    learned, baseline = (float(np.log(guess / tasks.actual_hours).abs().mean()) for guess in (tasks.predicted_hours, median))
+    learned, baseline = (
+        float(np.log(guess / tasks.actual_hours).abs().mean()) for guess in (tasks.predicted_hours, median)
+    )
     assert len(tasks) == submitted and learned <= allowed * baseline
 
     stored = Lake(spark, str(tmp_path))
@@ -69,7 +71,9 @@ def test_expected_losses_agree_with_a_simulation(spark, rate, gang):
 
 
 def test_the_interruption_rate_counts_climbs_through_the_bid(spark, tmp_path):
-    ticks = [quote("fast.big", usd, "spot", f"2024-01-01T{hour:02}:00") for hour, usd in [(0, 1), (10, 5), (11, 1), (21, 1)]]
+    ticks = [
+        quote("fast.big", usd, "spot", f"2024-01-01T{hour:02}:00") for hour, usd in [(0, 1), (10, 5), (11, 1), (21, 1)]
+    ]
     prices = price_book(Lake(spark, write_lake(tmp_path, **PRICING | {"price_quotes": ticks})))
     assert_rows(spot_risk.interruption_rates(prices), [("FAST", 1 / 20)])
 
@@ -84,7 +88,9 @@ def test_only_distributed_roles_form_a_gang(spark, tmp_path):
 
 def test_distributed_training_loses_more_than_single_training(spark, sample):
     classes = {row.workload_class: row for row in runtimes.spot_interruption_loss(spark, sample).collect()}
-    [(submitted,)] = rows_of(run_sql(sample, f"SELECT count(*) FROM trace_tasks WHERE start_time >= {RUNTIME_CUT} AND plan_gpu > 0"))
+    [(submitted,)] = rows_of(
+        run_sql(sample, f"SELECT count(*) FROM trace_tasks WHERE start_time >= {RUNTIME_CUT} AND plan_gpu > 0")
+    )
     assert sum(row.n_tasks for row in classes.values()) == submitted
     assert classes["distributed_training"].interruption_chance > classes["single_training"].interruption_chance
     assert classes["single_training"].spot_pays

@@ -6,15 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup_join
-from fleetledger.plans import cost, gold, gold_sql, ingest, ingest_sql, runtimes, runtimes_sql, waste, waste_sql
-from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of, settings
-
-# Makes the sample count as large: nothing may be broadcast, and a handful of rows is a hot key.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.fleetledger.hotKeyRows": "3",
-}
+from fleetledger.plans import (
+    cost,
+    gold,
+    gold_sql,
+    ingest,
+    ingest_sql,
+    profile,
+    profile_sql,
+    runtimes,
+    runtimes_sql,
+    waste,
+    waste_sql,
+)
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, physical_plan, rows_of, settings
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
@@ -36,11 +41,12 @@ def test_identical_rows_of_a_hot_key_are_spread_over_partitions(spark, hot_key):
         (waste.waste_cube, waste_sql.WASTE_CUBE),
         (gold.fct_gpu_usage_hourly, gold_sql.FCT_GPU_USAGE_HOURLY),
         (ingest.silver_standardize, ingest_sql.SILVER_STANDARDIZE),
+        (profile.utilization_distribution, profile_sql.UTILIZATION_DISTRIBUTION),
         (runtimes.runtime_baseline, runtimes_sql.RUNTIME_BASELINE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_salted_joins_give_the_same_results(spark, unruly, query, sql):
+def test_the_ways_taken_for_large_data_give_the_same_results(spark, unruly, query, sql):
     with settings(spark, AS_IF_LARGE):
         assert_matches_sql(query(spark, unruly), unruly, sql)
 
@@ -57,6 +63,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample):
 def test_filters_and_column_choices_reach_the_scans(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(waste.waste_by_role(spark, sample))
-    read = {column for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    read = {
+        column for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)
+    }
     assert read == {"job_name", "task_name", "worker_name", "start_time", "end_time", "plan_gpu", "gpu_wrk_util"}
     assert "GreaterThan(plan_gpu,0.0)" in plan and "IsNotNull(end_time)" in plan

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.errors import ConcurrentWriteError, FleetLedgerError, MissingTableError
 from fleetledger.operators.summaries import small_frame, sum_by
-from fleetledger.session import shared_folder
+from fleetledger.session import materialize, run_together, shared_folder, work_scope
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.tables import Table
 from tests.support import assert_rows, physical_plan
@@ -48,8 +49,8 @@ def test_an_emptied_table_keeps_its_columns(table, rows):
 
 
 def test_a_merge_is_applied_once_per_label(table, rows):
-    applied = [table.merge(rows((1, 1)), [1], lambda both: sum_by(both, ["amount"]), label) for label in "aab"]
-    assert applied == [True, False, True]
+    for label in "aab":
+        assert table.merge(rows((1, 1)), lambda both: sum_by(both, ["amount"]), label) == {1}
     assert_rows(table.read([1]), [(1, 12)])
 
 
@@ -62,8 +63,10 @@ def test_compaction_keeps_the_rows_and_spares_busy_days(table, rows):
 
 def test_replaced_files_are_listed_but_not_deleted(table, rows):
     reader = table.read()
+    table.replace_days(rows(), [2])
+    assert "day=2" in [Path(path).name for path in table.superseded()]
     table.replace(rows((7, 70)))
-    assert [Path(path).is_dir() for path in table.superseded()] == [True]
+    assert [Path(path).is_dir() for path in table.superseded()] == [True, True]
     assert reader.count() == 3
 
 
@@ -94,3 +97,20 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(FleetLedgerError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_work_scope_removes_only_what_it_made(spark, rows):
+    def exists(frame) -> bool:
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    outside = materialize(rows((1, 1)))
+    with work_scope(spark):
+        [inside] = run_together(spark, [lambda: materialize(rows((2, 2)))])
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
+def test_settings_can_be_kept_as_csv(spark, tmp_path):
+    sheet = 'setting_name,amount,source_note,confidence,sensitivity\npue,1.5,"measured, in winter",low,false\n'
+    (tmp_path / "cost_settings.csv").write_text(sheet)
+    assert_rows(Lake(spark, str(tmp_path)).settings, [("pue", 1.5, "measured, in winter", "low", False)])
