@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.session import is_small, shuffle_partitions
+
 # A key is hot from this many rows on. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.fleetledger.hotKeyRows"
 HOT_KEY_ROWS = 250_000
@@ -15,16 +17,6 @@ _PROBE_HITS = 25
 _SALTS_PER_PARTITION = 4
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether all the data that ``lookup`` is read from is within the session's broadcast limit.
-
-    This bounds any frame with at most one row per source row. It uses file sizes and runs no job.
-    """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size())) <= limit
-
-
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``lookup`` for broadcast if its size is proven small; otherwise leave it to be shuffled.
 
@@ -33,6 +25,13 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
     return F.broadcast(lookup) if is_small(lookup if bounded_by is None else bounded_by) else lookup
 
 
+def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large lookup down to the keys of a few ``rows`` as it is scanned, so that it isn't shuffled whole."""
+    if is_small(lookup) or not is_small(rows):
+        return lookup
+    return lookup.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Estimate which keys are hot, as their hashes. The answer steers the work and never the result."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
@@ -58,7 +57,7 @@ def lookup_join(
     if not hot_keys:
         return rows.join(lookup, keys, how)
 
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*keys).isin(hot_keys)
     # The partition number parts exact copies. Row order plays no role, so a retried task salts alike.
     spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import HOURS_PER_MONTH, HOURS_PER_YEAR
+from fleetledger.functions.measures import or_zero
 from fleetledger.operators.fleet import fleet_capacity, with_fleet_utilization
 from fleetledger.operators.joins import broadcast_if_small
 from fleetledger.operators.pricing import GENERATIONS, PriceBook
@@ -42,7 +43,14 @@ ASSUMED_UTILIZATIONS = {"quarter": 0.25, "half": 0.5, "full": 1.0}
 
 def _with_cost_inputs(fleets: DataFrame, catalog: DataFrame, assumptions: Assumptions) -> DataFrame:
     amounts = {name: F.lit(assumptions[name]) for name in OWNERSHIP_ASSUMPTIONS}
-    return fleets.join(broadcast_if_small(catalog), "gpu_type").withColumns(amounts)
+    refinements = {"resale_share": F.lit(0.0), "overhead_kw": F.lit(0.0)}
+    return fleets.join(broadcast_if_small(catalog), "gpu_type").withColumns(amounts | refinements)
+
+
+def with_resale_and_overhead(fleets: DataFrame, assumptions: Assumptions) -> DataFrame:
+    """Count two things that the standard figures leave out: resale, and a node's power besides its GPUs."""
+    resale = F.lit(assumptions["residual_value_ratio"])
+    return fleets.withColumns({"resale_share": resale, "overhead_kw": or_zero("node_overhead_kw")})
 
 
 def installed_fleets(
@@ -78,9 +86,10 @@ def annual_tco(fleets: DataFrame) -> DataFrame:
     gpus, years, idle = F.col("gpu_count"), F.col("years"), F.col("idle_power_ratio")
     nodes = gpus / F.col("gpus_per_node")
     capital = nodes * F.col("capex_krw")
-    kilowatts = gpus * F.col("gpu_tdp_kw") * F.col("pue") * (idle + (1 - idle) * F.col("fleet_utilization"))
+    gpu_kilowatts = gpus * F.col("gpu_tdp_kw") * (idle + (1 - idle) * F.col("fleet_utilization"))
+    kilowatts = (gpu_kilowatts + nodes * F.col("overhead_kw")) * F.col("pue")
     components = {
-        "depreciation_krw": capital / years,
+        "depreciation_krw": capital * (1 - F.col("resale_share")) / years,
         "power_krw": kilowatts * HOURS_PER_YEAR * F.col("electricity_price_krw_per_kwh"),
         "maintenance_krw": capital * F.col("maintenance_rate_annual"),
         "labor_krw": gpus / F.col("gpus_per_engineer") * F.col("engineer_cost_annual_krw"),
@@ -103,7 +112,7 @@ def breakeven_utilization(fleets: DataFrame, rate: str = "on_demand_krw") -> Dat
 
 def _with_modern_rate(fleets: DataFrame, prices: PriceBook) -> DataFrame:
     modern = prices.rates(rental="modern_instance_type").withColumnRenamed("on_demand_krw", "modern_krw")
-    return fleets.join(modern, "gpu_type", "left")
+    return prices.attach(fleets, modern)
 
 
 def _modern_rate_per_old_hour() -> Column:

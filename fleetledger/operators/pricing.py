@@ -77,12 +77,15 @@ class PriceBook:
 
     def rates(self, markets: Sequence[str] = ("on_demand",), rental: str = "instance_type") -> DataFrame:
         """One row per quoted ``gpu_type`` with the newest ``<market>_krw`` of the catalog column ``rental``."""
-        rates = self._quotes_by_type(markets, rental).groupBy("gpu_type").agg(*self._newest_rates(markets))
-        return broadcast_if_small(rates, bounded_by=self.catalog)
+        return self._quotes_by_type(markets, rental).groupBy("gpu_type").agg(*self._newest_rates(markets))
+
+    def attach(self, rows: DataFrame, by_type: DataFrame, how: str = "left") -> DataFrame:
+        """Join a frame with at most one row per catalog type, whose size the catalog therefore bounds."""
+        return rows.join(broadcast_if_small(by_type, bounded_by=self.catalog), "gpu_type", how)
 
     def with_rates(self, rows: DataFrame, markets: Sequence[str] = ("on_demand",), how: str = "left") -> DataFrame:
         """Add the newest rates by ``gpu_type``. An inner join leaves out the types that have none."""
-        return rows.join(self.rates(markets), "gpu_type", how)
+        return self.attach(rows, self.rates(markets), how)
 
     def with_rates_in_force(
         self, hourly: DataFrame, markets: Sequence[str] = MARKETS, origin: datetime = TRACE_ORIGIN

@@ -7,8 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import is_small
-from fleetledger.session import materialize
+from fleetledger.session import is_small, materialize
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

@@ -14,14 +14,14 @@ from fleetledger.functions.measures import labelled, total_hours
 from fleetledger.operators.events import distinct_events, event_tokens, serving_events
 from fleetledger.operators.pricing import newest_quotes
 from fleetledger.operators.usage import period_usage
-from fleetledger.session import materialize
+from fleetledger.session import materialize, shuffle_partitions
 
 SPOT_SERIES_KEY = ["instance_type", "cloud_region"]
 
 
 def _by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A fixed partition count, because Spark would size partitions by the few rows before gaps are filled."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def with_span(sparse: DataFrame, index: str = "hour_index") -> DataFrame:

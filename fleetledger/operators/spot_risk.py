@@ -36,7 +36,7 @@ def interruption_rates(prices: PriceBook, bid_quantile: float = BID_QUANTILE) ->
     )
     rate = F.try_divide(F.count_if(F.col("was_affordable") & ~F.col("affordable")), F.count_if("was_affordable"))
     rates = hours.groupBy("instance_type").agg(rate.alias("interruptions_per_hour")).join(rentals, "instance_type")
-    return broadcast_if_small(rates.select("gpu_type", "interruptions_per_hour"), bounded_by=prices.catalog)
+    return rates.select("gpu_type", "interruptions_per_hour")
 
 
 def with_workers(classified_tasks: DataFrame, instances: DataFrame) -> DataFrame:

@@ -80,6 +80,12 @@ def forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
     return baselines.forecast_drift(_demand(spark, folder), _TYPE)
 
 
+def hourly_token_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn serving events into gap-free hourly series of token demand, one per service."""
+    series = token_demand_series(Lake(spark, folder).events)
+    return series.select("service_name", _utc_hour_start(), F.col("y").alias("tokens"))
+
+
 def forecast_token_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast next week's hourly P50 and P90 token demand for every service."""
     forecast = baselines.forecast_quantiles(token_demand_series(Lake(spark, folder).events), _SERVICE)

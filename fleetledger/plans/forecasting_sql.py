@@ -120,6 +120,8 @@ FORECAST_DRIFT = f"""
     )
 """
 
+HOURLY_TOKEN_SERIES = f"SELECT service_name, {_HOUR_START}, y::BIGINT AS tokens FROM {_TOKENS}"
+
 FORECAST_TOKEN_DEMAND = f"""
     SELECT service_name, {_HOUR_START}, baseline::BIGINT AS baseline_tokens, p50, p90
     FROM {_quantiles(_TOKENS, 'service_name', 0)}

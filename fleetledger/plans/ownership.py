@@ -56,6 +56,15 @@ def breakeven_utilization(spark: SparkSession, folder: str, region: str = HOME_R
     return judged.select(*_FLEET, "tco_krw", "on_demand_krw", *_VERDICT)
 
 
+def breakeven_with_resale(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
+    """Repeat the break-even with the hardware's resale value and each node's own power draw counted in."""
+    site = _Site(spark, folder, region)
+    standard = ownership.breakeven_utilization(site.priced_fleets())
+    standard = standard.withColumnsRenamed({name: f"standard_{name}" for name in _VERDICT})
+    refined = ownership.breakeven_utilization(ownership.with_resale_and_overhead(standard, site.assumptions))
+    return refined.select("gpu_type", "tco_krw", *_VERDICT, "standard_breakeven", "standard_verdict")
+
+
 def breakeven_by_workload(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Decide rent or own for each workload class, as if it had a fleet sized to its own peak."""
     site = _Site(spark, folder, region)
@@ -92,6 +101,17 @@ def sensitivity_sweep(spark: SparkSession, folder: str, region: str = HOME_REGIO
     return sweep.select("gpu_type", "parameter_name", "multiplier", "tco_krw", *_VERDICT, "flips")
 
 
+def sensitivity_range(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
+    """Show how far each uncertain assumption can move the break-even, and so which is worth pinning down first."""
+    site = _Site(spark, folder, region)
+    sweep = ownership.sensitivity_sweep(site.priced_fleets(), site.assumptions)
+    return ownership.sensitivity_range(sweep, ["gpu_type", "parameter_name"]).select(
+        *["gpu_type", "parameter_name", "breakeven_low", "breakeven_high"],
+        (F.col("breakeven_high") - F.col("breakeven_low")).alias("swing"),
+        (F.col("flip_parameters") != "").alias("flips"),
+    )
+
+
 def performance_factor_sweep(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Test whether the verdict against modern rentals survives if their speed-up is misjudged by up to 30%."""
     site = _Site(spark, folder, region)

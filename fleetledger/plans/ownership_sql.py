@@ -63,6 +63,18 @@ BREAKEVEN_UTILIZATION = f"""
     FROM {_judged(_FLEETS)}
 """
 
+BREAKEVEN_WITH_RESALE = f"""
+    SELECT gpu_type, refined AS tco_krw, refined / (rate * 8760 * gpu_count) AS breakeven,
+        if(fleet_utilization > refined / (rate * 8760 * gpu_count), 'own', 'rent') AS verdict,
+        standard.breakeven AS standard_breakeven, standard.verdict AS standard_verdict
+    FROM (
+        SELECT *, tco_krw + nodes * coalesce(node_overhead_kw, 0) * pue * 8760 * electricity_price_krw_per_kwh
+            - depreciation_krw * (SELECT amount FROM cost_settings WHERE setting_name = 'residual_value_ratio')
+            AS refined
+        FROM {_judged(_FLEETS)} WHERE rate IS NOT NULL
+    ) standard
+"""
+
 _CLASS_FLEETS = _with_inputs(
     f"""(
         SELECT workload_class, gpu_type, greatest(ceil(round(max(held), 6)), 1)::BIGINT AS gpu_count, sum(busy) AS used
@@ -126,6 +138,12 @@ SENSITIVITY_SWEEP = f"""
     FROM {_judged(_SWEPT)} WHERE verdict IS NOT NULL
 """
 
+SENSITIVITY_RANGE = f"""
+    SELECT gpu_type, parameter_name, min(breakeven) AS breakeven_low, max(breakeven) AS breakeven_high,
+        breakeven_high - breakeven_low AS swing, bool_or(flips) AS flips
+    FROM ({SENSITIVITY_SWEEP}) GROUP BY gpu_type, parameter_name
+"""
+
 _SPEEDS = f"""(
     SELECT * REPLACE (perf_scaling_factor * multiplier AS perf_scaling_factor,
         modern_rate / (perf_scaling_factor * multiplier) AS rate)

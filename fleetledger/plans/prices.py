@@ -30,6 +30,11 @@ def _load_new_files(entries: DataFrame, store: Lake, name: str) -> DataFrame:
     return table.read()
 
 
+def _exchange_rate(landing: Lake, store: Lake) -> float:
+    """The ``usd_krw`` of the settings that came with the delivery, or else of those kept with the prices."""
+    return Assumptions.read((landing if landing.has("cost_settings") else store).settings)["usd_krw"]
+
+
 def load_price_lists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Add delivered on-demand and reserved price documents to ``list_prices``, as USD per GPU-hour."""
     entries = price_feeds.read_price_lists(open_delivery(spark, folder))
@@ -41,11 +46,12 @@ def load_rate_cards(
 ) -> DataFrame:
     """Add hand-collected KRW rate cards to ``rate_card_prices``, in the same form as cloud list prices.
 
-    The exchange rate comes from the folder's ``cost_settings`` unless ``usd_krw`` is given.
+    The exchange rate comes from ``cost_settings`` unless ``usd_krw`` is given.
     """
-    usd_krw = usd_krw or Assumptions.read(Lake(spark, folder).settings)["usd_krw"]
+    store = output_lake(spark, out, "prices")
+    usd_krw = usd_krw or _exchange_rate(Lake(spark, folder), store)
     entries = price_feeds.read_rate_cards(open_delivery(spark, folder), usd_krw)
-    return _load_new_files(entries, output_lake(spark, out, "prices"), "rate_card_prices")
+    return _load_new_files(entries, store, "rate_card_prices")
 
 
 def merge_spot_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -83,7 +89,7 @@ def refresh_price_quotes(spark: SparkSession, folder: str, out: str | None = Non
     lake, store, delivery = Lake(spark, folder), output_lake(spark, out, "prices"), open_delivery(spark, folder)
     feeds = {
         "price_list": price_feeds.read_price_lists(delivery),
-        "rate_card": price_feeds.read_rate_cards(delivery, Assumptions.read(lake.settings)["usd_krw"]),
+        "rate_card": price_feeds.read_rate_cards(delivery, _exchange_rate(lake, store)),
         "spot_history": price_feeds.read_spot_extracts(delivery).withColumn("market", F.lit("spot")),
     }
     entries, columns = materialize(stack_summaries(feeds, "source_name")), SCHEMAS["price_quotes"].names

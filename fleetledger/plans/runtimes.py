@@ -57,5 +57,5 @@ def spot_interruption_loss(
     model = runtimes.RuntimeModel.fit(history)
     submitted = runtimes.submitted_from(spot_risk.with_workers(tasks, lake.instances), cut).where(F.col("plan_gpu") > 0)
     exposed = prices.with_rates(model.predict(submitted), ("on_demand", "spot"))
-    exposed = exposed.join(spot_risk.interruption_rates(prices), "gpu_type", "left")
+    exposed = prices.attach(exposed, spot_risk.interruption_rates(prices))
     return spot_risk.interruption_loss(exposed, model.log_spread(history))

@@ -12,14 +12,14 @@ from collections.abc import Collection
 from urllib.parse import quote, unquote
 
 import pandas as pd
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.errors import DeliveryError
 from fleetledger.functions.parsing import lines_of
 from fleetledger.operators.joins import broadcast_if_small, lookup_join
+from fleetledger.operators.summaries import small_frame
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import MANIFEST_SCHEMA, SHEET_OPTIONS
@@ -34,31 +34,31 @@ _LINES_PER_BLOCK = 2_048
 
 
 class Delivery(ABC):
-    """The files of one delivery. Each method can be limited to some feeds."""
+    """The files of one delivery. Each method is limited to some feeds, and *lines* are the non-empty ones."""
 
     @abstractmethod
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
         """The manifest with each file's ``size_bytes`` and ``actual_sha256``, null for a missing file."""
 
     @abstractmethod
-    def documents(self, feeds: Collection[str]) -> DataFrame:
-        """The manifest with each file's whole text in ``body``, for formats that can't be read by line."""
+    def _documents(self, feeds: Collection[str]) -> DataFrame:
+        """The manifest with each file's whole text in ``body``."""
 
     @abstractmethod
-    def lines(self, feeds: Collection[str], numbered: bool = False, spread: bool = False) -> DataFrame:
-        """``FILE_COLUMNS`` and ``line`` for each non-empty line, whether or not its file is intact.
+    def lines(self, feeds: Collection[str], only: DataFrame | None = None) -> DataFrame:
+        """``FILE_COLUMNS`` and ``line`` for all files, intact or not, or ``only`` for those named in a frame."""
 
-        ``numbered`` adds ``line_number``, from 1 and counting empty lines. ``spread`` asks that the lines
-        of a large file go to many tasks, which pays ahead of heavy work.
-        """
+    @abstractmethod
+    def intact_lines(self, feeds: Collection[str]) -> DataFrame:
+        """``lines`` of the files that pass the audit, with a ``line_number`` from 1 that counts empty lines."""
 
     def audit(self, feeds: Collection[str] | None = None) -> DataFrame:
         """One row per listed file with its size, digest and ``verdict``: missing, empty, mismatch or ok."""
         return _judged(self._digests(feeds)).select(*FILE_COLUMNS, "size_bytes", "actual_sha256", "verdict")
 
     def intact_documents(self, feeds: Collection[str]) -> DataFrame:
-        """``FILE_COLUMNS`` and ``body`` of the files that pass the audit."""
-        judged = _judged(self.documents(feeds).withColumns(_digest_of(F.col("body"))))
+        """``FILE_COLUMNS`` and ``body`` of the files that pass the audit, for formats that aren't line-based."""
+        judged = _judged(self._documents(feeds).withColumns(_digest_of(F.col("body"))))
         return judged.where(F.col("verdict") == OK).select(*FILE_COLUMNS, "body")
 
 
@@ -72,13 +72,6 @@ def open_delivery(spark: SparkSession, path: str) -> Delivery:
     raise DeliveryError(f"{path} holds neither {MANIFEST_FILE} nor a landed_files table")
 
 
-def numbered_lines(documents: DataFrame) -> DataFrame:
-    """Split each ``body`` into its non-empty lines, with their numbers."""
-    lines = documents.select(*FILE_COLUMNS, F.posexplode(lines_of("body")).alias("position", "line"))
-    line_number = (F.col("position") + 1).cast("long").alias("line_number")
-    return lines.where(F.col("line") != "").select(*FILE_COLUMNS, "line", line_number)
-
-
 def _of_feeds(files: DataFrame, feeds: Collection[str] | None) -> DataFrame:
     return files if feeds is None else files.where(F.col("feed").isin(list(feeds)))
 
@@ -103,73 +96,98 @@ class PackedDelivery(Delivery):
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
         return _of_feeds(self._files, feeds).withColumns(_digest_of(F.col("body")))
 
-    def documents(self, feeds: Collection[str]) -> DataFrame:
+    def _documents(self, feeds: Collection[str]) -> DataFrame:
         return _of_feeds(self._files, feeds)
 
-    def lines(self, feeds: Collection[str], numbered: bool = False, spread: bool = False) -> DataFrame:
-        lines = numbered_lines(self.documents(feeds))
-        if spread:
-            blocks = lines.withColumn("block", F.floor(F.col("line_number") / _LINES_PER_BLOCK))
-            lines = blocks.hint("rebalance", "file_name", "block").drop("block")
-        return lines if numbered else lines.drop("line_number")
+    def lines(self, feeds: Collection[str], only: DataFrame | None = None) -> DataFrame:
+        documents = self._documents(feeds)
+        if only is not None:
+            documents = documents.join(broadcast_if_small(only), "file_name", "left_semi")
+        return _split_into_lines(documents).drop("line_number")
+
+    def intact_lines(self, feeds: Collection[str]) -> DataFrame:
+        return _split_into_lines(self.intact_documents(feeds))
+
+
+def _split_into_lines(documents: DataFrame) -> DataFrame:
+    """A body is read by one task, so it is dealt out in blocks of lines before any of them is looked at."""
+    lines = F.col("lines")
+    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice(lines, start, _LINES_PER_BLOCK))
+    line_number = (F.col("block").cast("long") * _LINES_PER_BLOCK + F.col("position") + 1).alias("line_number")
+    return (
+        documents.where(F.col("body").isNotNull())
+        .withColumn("lines", lines_of("body"))
+        .select(*FILE_COLUMNS, F.posexplode(blocks).alias("block", "block_lines"))
+        .hint("rebalance", "file_name", "block")
+        .select(*FILE_COLUMNS, "block", F.posexplode_outer("block_lines").alias("position", "line"))
+        .where(F.col("line") != "")
+        .select(*FILE_COLUMNS, "line", line_number)
+    )
 
 
 class LooseDelivery(Delivery):
     """Files of any size in a folder. Line-based feeds are read in splits, many tasks to a file."""
 
     def __init__(self, spark: SparkSession, path: str, max_buffered_bytes: int = MAX_BUFFERED_BYTES):
-        self._spark = spark
-        self._folder = Folder(spark, path)
         self._max_buffered_bytes = max_buffered_bytes
-        self._manifest = spark.read.schema(MANIFEST_SCHEMA).options(**SHEET_OPTIONS).csv(self._folder / MANIFEST_FILE)
-
-    def _scan(self, reader: DataFrameReader, feeds: Collection[str] | None) -> DataFrame:
-        """The folder's rows with their ``file_name``. Files outside the feeds' range of names aren't opened."""
-        ranges = _of_feeds(self._manifest, feeds).agg(F.min("file_name"), F.max("file_name")).first()
-        encoded = F.col("_metadata.file_name")
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-        rows = reader.load(self._folder.path).where(name.between(*ranges))
-        return rows.withColumns({"file_name": name, "split_start": F.col("_metadata.file_block_start")})
+        self._bytes = spark.read.format("binaryFile").load(path)
+        self._text = spark.read.text(path, lineSep="\n")
+        # Scans name a file as its URI does. They yield no row for an empty file; only the listing shows it.
+        uri_names = [uri.rpartition("/")[2] for uri in self._bytes.inputFiles()]
+        listing = small_frame(spark, [(unquote(name), name) for name in uri_names], "file_name string, uri_name string")
+        manifest = spark.read.schema(MANIFEST_SCHEMA).options(**SHEET_OPTIONS).csv(Folder(spark, path) / MANIFEST_FILE)
+        self._files = manifest.join(listing, "file_name", "left")
 
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
-        files = self._scan(self._spark.read.format("binaryFile"), feeds)
-        fits = F.col("length") <= self._max_buffered_bytes
+        files = _of_feeds(self._files, feeds)
+        contents, fits = _rows_of(self._bytes, files), F.col("length") <= self._max_buffered_bytes
         size = F.col("length").alias("size_bytes")
-        buffered = files.where(fits).select("file_name", size, F.sha2("content", 256).alias("actual_sha256"))
-        streamed = files.where(~fits).select("file_name", size, _streamed_sha256("path").alias("actual_sha256"))
-        # A scan yields no row for an empty file, so only the listing tells it from a missing one.
-        names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-        listing = self._spark.createDataFrame(pa.table({"file_name": names})).withColumn("nothing", F.lit(""))
-        found = listing.join(buffered.unionByName(streamed), "file_name", "left").withColumns(
-            {name: F.coalesce(name, if_empty) for name, if_empty in _digest_of(F.col("nothing")).items()}
-        )
-        return _of_feeds(self._manifest, feeds).join(found.drop("nothing"), "file_name", "left")
-
-    def documents(self, feeds: Collection[str]) -> DataFrame:
-        files = self._scan(self._spark.read.format("binaryFile"), feeds)
-        bodies = files.select("file_name", F.col("content").cast("string").alias("body"))
-        return bodies.join(broadcast_if_small(_of_feeds(self._manifest, feeds)), "file_name")
-
-    def lines(self, feeds: Collection[str], numbered: bool = False, spread: bool = False) -> DataFrame:
-        rows = self._scan(self._spark.read.format("text").option("lineSep", "\n"), feeds)
-        text = F.col("value")
-        line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")
-        if numbered:
-            lines = _number_rows(rows).select("file_name", line, "line_number")
-        else:
-            lines = rows.select("file_name", line)
-        listed = _of_feeds(self._manifest, feeds).select(*FILE_COLUMNS)
-        return lookup_join(lines.where(F.col("line") != ""), listed, ["file_name"])
+        buffered = contents.where(fits).select("uri_name", size, F.sha2("content", 256).alias("actual_sha256"))
+        streamed = contents.where(~fits).select("uri_name", size, _streamed_sha256("path").alias("actual_sha256"))
+        if_empty = _digest_of(F.when(F.col("uri_name").isNotNull(), ""))
+        hashed = files.join(buffered.unionByName(streamed), "uri_name", "left")
+        return hashed.withColumns({name: F.coalesce(name, value) for name, value in if_empty.items()})
+
+    def _documents(self, feeds: Collection[str]) -> DataFrame:
+        files = _of_feeds(self._files, feeds)
+        bodies = _rows_of(self._bytes, files).select("uri_name", F.col("content").cast("string").alias("body"))
+        return bodies.join(broadcast_if_small(files), "uri_name")
+
+    def lines(self, feeds: Collection[str], only: DataFrame | None = None) -> DataFrame:
+        files = _of_feeds(self._files, feeds)
+        if only is not None:
+            files = files.join(only, "file_name", "left_semi")
+        return _as_lines(_rows_of(self._text, files), files)
+
+    def intact_lines(self, feeds: Collection[str]) -> DataFrame:
+        files = _of_feeds(self._files, feeds)
+        lines = _as_lines(_number_rows(_rows_of(self._text, files)), files, "line_number")
+        return lines.join(self.audit(feeds).where(F.col("verdict") == OK), "file_name", "left_semi")
+
+
+def _rows_of(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """A scan's rows with their ``uri_name``. Files whose names lie outside the range of ``files`` aren't opened."""
+    first, last = files.agg(F.min("uri_name"), F.max("uri_name")).first()
+    name = F.col("_metadata.file_name")
+    rows = scan.where(name.between(first, last))
+    return rows.withColumns({"uri_name": name, "split_start": F.col("_metadata.file_block_start")})
+
+
+def _as_lines(rows: DataFrame, files: DataFrame, *carried: str) -> DataFrame:
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")
+    lines = rows.where(~text.isin("", "\r")).select("uri_name", line, *carried)
+    return lookup_join(lines, files.select("uri_name", *FILE_COLUMNS), ["uri_name"]).drop("uri_name")
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:
     """Number each file's rows from their place in their split and the sizes of the splits before it."""
     placed = rows.withColumn("place", F.monotonically_increasing_id())
-    splits = placed.groupBy("file_name", "split_start").agg(F.max("place").alias("last_place"), F.count("*").alias("n"))
-    through_split = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = splits.select("file_name", "split_start", (through_split - F.col("last_place")).alias("offset"))
-    located = placed.join(offsets, ["file_name", "split_start"])
+    splits = placed.groupBy("uri_name", "split_start").agg(F.max("place").alias("last_place"), F.count("*").alias("n"))
+    through_split = F.sum("n").over(Window.partitionBy("uri_name").orderBy("split_start"))
+    offsets = splits.select("uri_name", "split_start", (through_split - F.col("last_place")).alias("offset"))
+    located = placed.join(offsets, ["uri_name", "split_start"])
     return located.withColumn("line_number", F.col("place") + F.col("offset"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.parsing import csv_fields, json_object, positive_number, utc_midnight, utc_time
 from fleetledger.operators.summaries import union_all
-from fleetledger.sources.delivery import OK, Delivery, numbered_lines
+from fleetledger.sources.delivery import OK, Delivery
 from fleetledger.sources.schemas import LINEAGE_COLUMNS
 
 PRICE_LIST_FIELDS = """
@@ -75,7 +75,7 @@ def read_price_lists(delivery: Delivery) -> DataFrame:
 
 def read_rate_cards(delivery: Delivery, usd_krw: float) -> DataFrame:
     """One entry per record of the hand-kept KRW rate cards, whose spaces, capitals and commas are forgiven."""
-    records = numbered_lines(delivery.intact_documents(["rate_card"])).where(F.col("line_number") > 1)
+    records = delivery.intact_lines(["rate_card"]).where(F.col("line_number") > 1)
     records = records.withColumn("fields", csv_fields(F.col("line"), padded=True))
     field = {name: F.get("fields", i) for i, name in enumerate(RATE_CARD_FIELDS)}
     krw_per_gpu_hour = positive_number(F.replace(field["krw_per_hour"], F.lit(","))) / positive_number(field["gpus"])
@@ -95,9 +95,7 @@ def read_rate_cards(delivery: Delivery, usd_krw: float) -> DataFrame:
 
 def read_spot_extracts(delivery: Delivery) -> DataFrame:
     """One entry per JSON line of the spot-price extracts. A bad line costs only itself."""
-    intact = delivery.audit(["spot_history"]).where(F.col("verdict") == OK)
-    lines = delivery.lines(["spot_history"], numbered=True, spread=True).join(intact, "file_name", "left_semi")
-    ticks = lines.withColumn("tick", json_object(F.col("line"), SPOT_TICK_FIELDS))
+    ticks = delivery.intact_lines(["spot_history"]).withColumn("tick", json_object(F.col("line"), SPOT_TICK_FIELDS))
     values = {
         "instance_type": F.col("tick.instance_type"),
         "cloud_region": F.col("tick.region"),

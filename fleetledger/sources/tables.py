@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.errors import ConcurrentWriteError, MissingTableError
-from fleetledger.session import materialize
+from fleetledger.session import is_small, materialize
 from fleetledger.sources.folders import Folder
 
 _WRITE = "write_id"
@@ -109,8 +109,11 @@ class Table:
         if self.day_column is None:
             rows.write.options(**_PARQUET_OPTIONS).parquet(self.folder / name)
             return Contents([name], rows.schema.json(), label)
-        # Rebalancing gathers each day into few files and splits a day that is too large for one task.
-        by_day = rows.hint("rebalance", self.day_column)
+        if is_small(rows):
+            by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
+        else:
+            # Rebalancing also gathers each day into few files, but splits one that is too large for a task.
+            by_day = rows.hint("rebalance", self.day_column)
         by_day.write.options(**_PARQUET_OPTIONS).partitionBy(self.day_column).parquet(self.folder / name)
         return Contents(self._day_folders(name), rows.schema.json(), label)
 

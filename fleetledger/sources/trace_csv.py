@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.measures import or_zero
 from fleetledger.functions.parsing import CSV_OPTIONS, DECIMAL, csv_fields, csv_record_pattern, matches
-from fleetledger.operators.joins import lookup_join
 from fleetledger.sources.delivery import OK, Delivery
 from fleetledger.sources.schemas import NUMBER, TRACE_SCHEMAS
 
@@ -56,7 +55,7 @@ def judge_files(delivery: Delivery, feeds: Collection[str] = TRACE_FEEDS) -> Dat
 def read_feed(delivery: Delivery, feed: str, judged_files: DataFrame) -> DataFrame:
     """The typed records of a feed's accepted files, stamped with ``source_file`` and ``collected_at``."""
     accepted = judged_files.where((F.col("feed") == feed) & (F.col("verdict") == OK)).select("file_name")
-    lines = lookup_join(delivery.lines([feed], spread=True), accepted, ["file_name"])
+    lines = delivery.lines([feed], only=accepted)
     return _parsed(lines, feed, F.col("file_name").alias("source_file"), "collected_at")
 
 
@@ -72,21 +71,16 @@ def _first_bad_number(feed: str) -> Column:
 
 def malformed_lines(delivery: Delivery, feeds: Collection[str] = TRACE_FEEDS) -> DataFrame:
     """Each bad record of the intact files, and what is wrong with it. Only bad lines are taken apart."""
-    intact = delivery.audit(feeds).where(F.col("verdict") == OK)
-    bad = delivery.lines(feeds, numbered=True).where(~_by_feed(feeds, _is_well_formed))
+    bad = delivery.intact_lines(feeds).where(~_by_feed(feeds, _is_well_formed))
     n_fields, expected = F.size("fields").cast("long"), _by_feed(feeds, lambda feed: F.lit(len(TRACE_SCHEMAS[feed])))
     reason = (
         F.when(n_fields < expected, "too_few_fields")
         .when(n_fields > expected, "too_many_fields")
         .otherwise("bad_number")
     )
-    return (
-        bad.join(intact, "file_name", "left_semi")
-        .withColumn("fields", csv_fields(F.col("line")))
-        .select(
-            *["file_name", "line_number", "feed"],
-            n_fields.alias("n_fields"),
-            reason.alias("reason"),
-            F.when(n_fields == expected, _by_feed(feeds, _first_bad_number)).alias("column_name"),
-        )
+    return bad.withColumn("fields", csv_fields(F.col("line"))).select(
+        *["file_name", "line_number", "feed"],
+        n_fields.alias("n_fields"),
+        reason.alias("reason"),
+        F.when(n_fields == expected, _by_feed(feeds, _first_bad_number)).alias("column_name"),
     )

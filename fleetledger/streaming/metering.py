@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import DAY, HOUR, HOURS_PER_DAY, period_floor
 from fleetledger.operators.events import ACCEPTED, SPEND_MEASURES, budget_overruns, event_outcome, spend_per_minute
+from fleetledger.operators.joins import broadcast_if_small
 from fleetledger.operators.summaries import sum_by
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
-from fleetledger.session import run_together
+from fleetledger.session import materialize, run_together
 from fleetledger.sources.assumptions import DEFAULT_BUDGET, Assumptions, team_budgets
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.tables import Contents, Table
@@ -85,11 +86,12 @@ def _track_spend(
     after_update: Callable[[DataFrame, int], None] | None = None,
 ) -> Table:
     """Keep the table ``name`` at each team's spend per minute, and show ``after_update`` the days that changed."""
-    prices = price_book(lake, region)
+    rates = broadcast_if_small(materialize(price_book(lake, region).rates()))
     accepted = read_usage_stream(lake, options).where(F.col("outcome") == ACCEPTED)
 
     def per_minute(events: DataFrame) -> DataFrame:
-        return spend_per_minute(prices.with_rates(events)).withColumn("spend_day", period_floor("minute_start", DAY))
+        minutes = spend_per_minute(events.join(rates, "gpu_type", "left"))
+        return minutes.withColumn("spend_day", period_floor("minute_start", DAY))
 
     spend = store.table(name, "spend_day").create_if_absent(per_minute(accepted).schema)
 
@@ -126,7 +128,7 @@ def stream_burn_rate(
     region: str = HOME_REGION,
     redelivery_horizon: str | None = None,
 ) -> DataFrame:
-    """Keep each team's GPU spend per minute current in ``burn_rate``.
+    """Keep each team's GPU spend per minute current in ``burn_rate``, at the rates known when the job starts.
 
     If the feed is known to be out of order by no more than ``redelivery_horizon``, such as ``"2 days"``,
     copies are dropped in Spark's state store under a watermark, which saves recording every event.

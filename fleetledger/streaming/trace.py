@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.clock import HOURLY, day_of_hour
 from fleetledger.operators.intervals import completed
+from fleetledger.operators.joins import narrowed_to
 from fleetledger.operators.summaries import sum_by
 from fleetledger.operators.usage import gpu_hours_by, gpu_type_label, period_usage
 from fleetledger.plans.context import output_lake
@@ -34,7 +35,8 @@ def stream_hourly_usage(
     table = store.table("hourly_usage", "day_index").create_if_absent(_SCHEMA)
 
     def add(batch: DataFrame, batch_number: int) -> None:
-        hours = gpu_hours_by(period_usage(lake.tasks, batch, HOURLY, lake.sensors), gpu_type_label(), "hour_index")
+        tasks, sensors = (narrowed_to(static, batch, "job_name") for static in (lake.tasks, lake.sensors))
+        hours = gpu_hours_by(period_usage(tasks, batch, HOURLY, sensors), gpu_type_label(), "hour_index")
         dated = hours.withColumn("day_index", day_of_hour())
         table.merge(dated, partial(sum_by, measures=_MEASURES), label=f"batch-{batch_number}")
 

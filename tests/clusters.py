@@ -48,7 +48,7 @@ def card(gpu_type, rental, modern=None, factor=None, per_node=2, capex=8_000_000
 
 
 CATALOG = [
-    card("FAST", "fast.big", "new.big", 2.0, per_node=4),
+    card("FAST", "fast.big", "new.big", 2.0, per_node=4) | dict(node_overhead_kw=0.5),
     card("SLOW", "slow.small", "new.big", 4.0),
     card("RARE", "never.quoted", "new.big"),
     card("MISC", "old.mixed", per_node=8),

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup_join
+from fleetledger.operators.joins import lookup_join, narrowed_to
 from fleetledger.plans import (
     cost,
     gold,
@@ -68,3 +68,9 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample):
     }
     assert read == {"job_name", "task_name", "worker_name", "start_time", "end_time", "plan_gpu", "gpu_wrk_util"}
     assert "GreaterThan(plan_gpu,0.0)" in plan and "IsNotNull(end_time)" in plan
+
+
+def test_a_large_table_is_narrowed_to_a_small_batch_but_not_to_a_large_one(spark):
+    large, small = spark.range(10_000_000), spark.range(5, 8)
+    assert_rows(narrowed_to(large, small, "id"), [(5,), (6,), (7,)])
+    assert narrowed_to(large, large, "id") is large
