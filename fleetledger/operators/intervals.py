@@ -74,10 +74,3 @@ def unfold_spans(spans: DataFrame, weights: Sequence[str], period: Period) -> Da
     parts = [f"{name}_{part}" for name in weights for part in ("first", "last", "between")]
     periods = spans.withColumn(period.column, F.explode(F.sequence("first_period", "last_period")))
     return periods.withColumns(amounts).drop("first_period", "last_period", *parts)
-
-
-def spread_over_periods(
-    rows: DataFrame, keys: Sequence[str], weights: Mapping[str, Column], period: Period
-) -> DataFrame:
-    """Weight × seconds of completed intervals by key and period, in pieces that are ready to be summed."""
-    return unfold_spans(fold_spans(rows, keys, weights, period), list(weights), period)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.session import is_small, shuffle_partitions
@@ -32,13 +32,16 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return lookup.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Estimate which keys are hot, as their hashes. The answer steers the work and never the result."""
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys that are hot in ``rows``; None if there are none.
+
+    They are estimated from a sample, which steers the work and never the result.
+    """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBE_HITS / threshold)
-    probe = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = probe.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+    fraction, key_hash = min(1.0, _PROBE_HITS / threshold), F.xxhash64(*keys)
+    probe = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    hottest = probe.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
 
 
 def lookup_join(
@@ -53,12 +56,11 @@ def lookup_join(
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot_keys = hot_key_hashes(rows if keys_like is None else keys_like, keys)
-    if not hot_keys:
+    is_hot = hot_key_test(rows if keys_like is None else keys_like, keys)
+    if is_hot is None:
         return rows.join(lookup, keys, how)
 
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
     # The partition number parts exact copies. Row order plays no role, so a retried task salts alike.
     spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -154,7 +154,9 @@ def approx_sensor_coverage(instances: DataFrame, sensors: DataFrame) -> DataFram
 
     def estimate(side: str) -> Column:
         key = F.when((F.col("side") == side) & F.col("worker_name").isNotNull(), F.xxhash64("job_name", "worker_name"))
-        return or_zero(F.hll_sketch_estimate(F.hll_sketch_agg(key, SKETCH_SIZE_BITS))).alias(f"{side}_keys")
+        sketch = F.hll_sketch_agg(key, SKETCH_SIZE_BITS)
+        # Only once a sketch has been merged is its estimate independent of the order of the rows.
+        return or_zero(F.hll_sketch_estimate(F.hll_union(sketch, sketch))).alias(f"{side}_keys")
 
     by_role = keys.groupBy("task_name").agg(
         F.count_if(F.col("side") == "instance").alias("instance_rows"), estimate("instance"), estimate("sensor")

@@ -6,7 +6,6 @@ and tasks that start at or after it are predicted. No later end time reaches a p
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -72,10 +71,6 @@ def _traits() -> dict[str, Column]:
     return names | sizes | calendar
 
 
-def _slots() -> dict[str, Column]:
-    return {name: F.pmod(F.hash(F.lit(name), value), F.lit(TRAIT_SLOTS)) for name, value in _traits().items()}
-
-
 def _shrunk(residual_sum: Column, n_tasks: Column) -> Column:
     return or_zero(residual_sum / (n_tasks + SHRINKAGE_TASKS))
 
@@ -90,26 +85,26 @@ class RuntimeModel:
     """
 
     intercept: float
-    weights: list[float]
+    trait_effects: dict[str, Column]
     teams: DataFrame
     users: DataFrame
 
     @classmethod
     def fit(cls, history: DataFrame) -> "RuntimeModel":
         """Learn, in two passes, from ``history_before`` of tasks with ``team``, ``user_name`` and ``workload``."""
-        intercept, weights = _fit_traits(history)
-        residual = F.log("actual_hours") - intercept - sum(_trait_effects(weights).values())
+        intercept, trait_effects = _fit_traits(history)
+        residual = F.log("actual_hours") - intercept - sum(trait_effects.values())
         by_user = history.withColumn("residual", residual).groupBy(*_OWNER)
         users = materialize(by_user.agg(F.count("*").alias("user_tasks"), F.sum("residual").alias("user_residual")))
         team_effect = _shrunk(F.sum("user_residual"), F.sum("user_tasks")).alias("team_effect")
-        return cls(intercept, weights, users.groupBy("team").agg(team_effect), users)
+        return cls(intercept, trait_effects, users.groupBy("team").agg(team_effect), users)
 
     def _with_effects(self, tasks: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         known = lookup_join(tasks, self.teams, ["team"], "left")
         known = lookup_join(known, self.users, _OWNER, "left", keys_like=tasks)
         team, n_tasks = or_zero("team_effect"), F.col("user_tasks")
         user = _shrunk(F.col("user_residual") - n_tasks * team, n_tasks)
-        return known, _trait_effects(self.weights) | {"team": team, "user_name": user}
+        return known, self.trait_effects | {"team": team, "user_name": user}
 
     def predict(self, tasks: DataFrame) -> DataFrame:
         """Add ``predicted_hours``, the typical run time: half of such tasks run longer."""
@@ -129,25 +124,22 @@ class RuntimeModel:
         return by_input.withColumn("importance", or_zero(F.try_divide("effect_spread", "all"))).drop("all")
 
 
-def _fit_traits(history: DataFrame) -> tuple[float, list[float]]:
-    """The intercept, and a weight for each slot."""
+def _fit_traits(history: DataFrame) -> tuple[float, dict[str, Column]]:
+    """The regression's intercept, and each trait's effect as an expression on a task."""
+    slots = {name: F.pmod(F.hash(F.lit(name), value), F.lit(TRAIT_SLOTS)) for name, value in _traits().items()}
     n_tasks = history.count()
     if n_tasks == 0:
-        return 0.0, [0.0] * TRAIT_SLOTS
-    slots = F.array(*_slots().values()).cast("array<string>")
-    counter = CountVectorizerModel.from_vocabulary([str(slot) for slot in range(TRAIT_SLOTS)], "slots", "features")
-    examples = counter.transform(history.select(slots.alias("slots"), F.log("actual_hours").alias("label")))
+        return 0.0, dict.fromkeys(slots, F.lit(0.0))
+    # Tasks with the same traits make one weighted example, so the regression's input grows slowly.
+    alike = history.groupBy(*[slot.alias(name) for name, slot in slots.items()])
+    examples = alike.agg(F.avg(F.log("actual_hours")).alias("label"), F.count("*").alias("n_tasks"))
+    encoder = CountVectorizerModel.from_vocabulary([str(slot) for slot in range(TRAIT_SLOTS)], "slots", "features")
+    ridge = LinearRegression(weightCol="n_tasks", regParam=SHRINKAGE_TASKS / n_tasks, standardization=False)
     # A trace of L1 selects the solver that copes with unused slots.
-    ridge = LinearRegression(
-        regParam=SHRINKAGE_TASKS / n_tasks, elasticNetParam=0.01, standardization=False, solver="normal"
-    )
-    model = ridge.fit(examples)
-    return model.intercept, model.coefficients.toArray().tolist()
-
-
-def _trait_effects(weights: list[float]) -> dict[str, Column]:
-    table = F.lit(np.array(weights))
-    return {name: table[slot] for name, slot in _slots().items()}
+    ridge.setElasticNetParam(0.01)
+    model = ridge.fit(encoder.transform(examples.withColumn("slots", F.array(*slots).cast("array<string>"))))
+    weights = F.lit(model.coefficients.toArray())
+    return model.intercept, {name: weights[slot] for name, slot in slots.items()}
 
 
 def compare_with_median(predictions: DataFrame, history: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.measures import devices, is_true, total
+from fleetledger.operators.intervals import completed, duration
 from fleetledger.operators.joins import broadcast_if_small
 from fleetledger.operators.pricing import PriceBook
 from fleetledger.operators.series import spot_price_series
-from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
+from fleetledger.sources.schemas import TASK_KEY
 
 BID_QUANTILE = 0.9
 SPOT_ATTEMPTS = 3
@@ -40,18 +41,20 @@ def interruption_rates(prices: PriceBook, bid_quantile: float = BID_QUANTILE) ->
 
 
 def with_workers(classified_tasks: DataFrame, instances: DataFrame) -> DataFrame:
-    """Add ``workers``, how many ran for the task in all, and ``gang``, how many must survive together.
+    """Add ``workers``, how many instances a task holds at once, and ``gang``, how many must survive together.
 
-    Elastic tasks go through many more workers than they hold at once, so the gang is at most ``inst_num``.
+    Elastic tasks stray far from ``inst_num``, so it stands in only where no instance has completed.
     """
-    launched = instances.select(*INSTANCE_KEY).distinct().groupBy(*TASK_KEY).agg(F.count("*").alias("workers"))
-    sized = classified_tasks.join(launched, TASK_KEY, "left").withColumn(
-        "workers", F.greatest(F.coalesce("workers", "inst_num"), F.lit(1.0))
-    )
+    mean_alive = F.sum(duration()) / (F.max("end_time") - F.min("start_time"))
+    observed = completed(instances).groupBy(*TASK_KEY).agg(mean_alive.alias("workers"))
+    workers = F.greatest(F.coalesce("workers", "inst_num"), F.lit(1.0))
     is_distributed = F.col("workload_class") == "distributed_training"
     partners = Window.partitionBy("job_name", F.when(~is_distributed, F.col("task_name")))
-    at_once = F.greatest(F.least("workers", "inst_num"), F.lit(1.0))
-    return sized.withColumn("gang", F.when(is_distributed, F.sum(at_once).over(partners)).otherwise(1.0))
+    return (
+        classified_tasks.join(observed, TASK_KEY, "left")
+        .withColumn("workers", workers)
+        .withColumn("gang", F.when(is_distributed, F.sum("workers").over(partners)).otherwise(1.0))
+    )
 
 
 def interruption_loss(tasks: DataFrame, log_spread: float, attempts: int = SPOT_ATTEMPTS) -> DataFrame:

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOURLY, Period, day_of_hour
+from fleetledger.functions.clock import HOUR, HOURLY, Period, day_of_hour
 from fleetledger.functions.measures import device_hours, is_true, labelled, or_zero, total, total_hours
 from fleetledger.operators.intervals import completed, duration, fold_spans, is_completed, split_by_period, unfold_spans
-from fleetledger.operators.joins import lookup_join
+from fleetledger.operators.joins import broadcast_if_small, hot_key_test, lookup_join
+from fleetledger.session import is_small
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
 _LIFETIME = [*INSTANCE_KEY, "start_time", "end_time"]
@@ -46,12 +47,13 @@ def clipped_duration(instances: DataFrame) -> Column:
     return F.coalesce("end_time", observation_end(instances)) - F.col("start_time")
 
 
-def with_readings(
-    instances: DataFrame, sensors: DataFrame, how: str = "left", keys_like: DataFrame | None = None
-) -> DataFrame:
+def _readings(sensors: DataFrame) -> DataFrame:
+    return sensors.select(*INSTANCE_KEY, "gpu_wrk_util", F.lit(True).alias("has_sensor"))
+
+
+def with_readings(instances: DataFrame, sensors: DataFrame, how: str = "left") -> DataFrame:
     """Add ``has_sensor`` and ``gpu_wrk_util`` to instances. An inner join keeps only monitored ones."""
-    readings = sensors.select(*INSTANCE_KEY, "gpu_wrk_util", F.lit(True).alias("has_sensor"))
-    matched = lookup_join(instances, readings, INSTANCE_KEY, how, keys_like)
+    matched = lookup_join(instances, _readings(sensors), INSTANCE_KEY, how)
     return matched.withColumn("has_sensor", is_true(F.col("has_sensor")))
 
 
@@ -163,22 +165,44 @@ def gpu_type_label() -> Column:
     return labelled("gpu_type").alias("gpu_type")
 
 
+def _level_hot_instances(lifetimes: DataFrame) -> DataFrame:
+    """Add a weight, ``copies``, and replace the many runs of a hot instance key by one weighted run per hour.
+
+    All the unnamed workers of a giant job share one key, for example.
+    """
+    single = lifetimes.withColumn("copies", F.lit(1.0))
+    is_hot = None if is_small(lifetimes) else hot_key_test(lifetimes, INSTANCE_KEY)
+    if is_hot is None:
+        return single
+    start = F.col("hour_index") * HOUR
+    hours = split_by_period(lifetimes.where(is_hot), HOURLY).withColumns(
+        {"start_time": start, "end_time": start + HOUR}
+    )
+    return single.where(~is_hot).unionByName(hours.groupBy(*_LIFETIME).agg((F.sum("seconds") / HOUR).alias("copies")))
+
+
 def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame) -> DataFrame:
     """Allocated and used GPU-hours per instance and clock hour. Unmonitored runs stay, as all are billed."""
     lifetimes = completed(instances).select(*_LIFETIME)
-    runs = lookup_join(lifetimes, gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type"), TASK_KEY)
+    requests = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type")
+    runs = lookup_join(_level_hot_instances(lifetimes), requests, TASK_KEY, keys_like=lifetimes)
     # Joining readings last leaves the rows partitioned by instance, so the hours need no shuffle to add up.
-    runs = with_readings(runs, sensors, keys_like=lifetimes)
-    flags = ["has_sensor", is_over_request().alias("over_request")]
-    hours = split_by_period(runs, HOURLY).groupBy(*INSTANCE_KEY, "hour_index", gpu_type_label(), *flags)
-    return hours.agg(
-        device_hours(F.sum(F.col("seconds") * F.col("plan_gpu"))).alias("allocated_gpu_hours"),
-        device_hours(F.sum(F.col("seconds") * F.col("gpu_wrk_util"))).alias("used_gpu_hours"),
-    ).select(
-        *INSTANCE_KEY,
-        "hour_index",
-        day_of_hour().alias("day_index"),
-        *["gpu_type", "allocated_gpu_hours", "used_gpu_hours", "has_sensor", "over_request"],
+    runs = runs.join(broadcast_if_small(_readings(sensors)), INSTANCE_KEY, "left")
+    seconds = F.col("seconds") * F.col("copies")
+    return (
+        split_by_period(runs, HOURLY)
+        .groupBy(*INSTANCE_KEY, "hour_index", "gpu_type", "plan_gpu", "gpu_wrk_util", "has_sensor")
+        .agg(F.sum(seconds).alias("seconds"))
+        .select(
+            *INSTANCE_KEY,
+            "hour_index",
+            day_of_hour().alias("day_index"),
+            gpu_type_label(),
+            device_hours(F.col("seconds") * F.col("plan_gpu")).alias("allocated_gpu_hours"),
+            device_hours(F.col("seconds") * F.col("gpu_wrk_util")).alias("used_gpu_hours"),
+            is_true(F.col("has_sensor")).alias("has_sensor"),
+            is_over_request().alias("over_request"),
+        )
     )
 
 

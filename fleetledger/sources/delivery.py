@@ -66,7 +66,7 @@ def open_delivery(spark: SparkSession, path: str) -> Delivery:
     """The delivery in a landing folder, in whichever form it has."""
     landing = Lake(spark, path)
     if landing.folder.has(MANIFEST_FILE):
-        return LooseDelivery(spark, path)
+        return LooseDelivery(spark, landing.folder.path)
     if landing.has("landed_files"):
         return PackedDelivery(landing.read("landed_files"))
     raise DeliveryError(f"{path} holds neither {MANIFEST_FILE} nor a landed_files table")

@@ -88,7 +88,8 @@ class Lake:
         """Open plain Parquet as a stream, which takes up the files that are added to its folder."""
         if not self.folder.has(f"{name}.parquet"):
             raise MissingTableError(f"there is no {name}.parquet in {self.folder.path}")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default a file is silently skipped if it is dated a week before the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source insists on a folder unless it is given a pattern, which may match a single file.

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from fleetledger.operators.profile import approx_sensor_coverage
 from fleetledger.operators.quantiles import exact_quantiles
 from fleetledger.operators.summaries import small_frame
 from fleetledger.plans import profile
-from tests.support import AS_IF_LARGE, assert_rows, read_rows, settings
+from fleetledger.session import materialize
+from fleetledger.sources.lake import Lake
+from tests.support import AS_IF_LARGE, assert_rows, read_rows, rows_of, settings
 
 
 @pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
@@ -54,3 +57,14 @@ def test_estimated_key_counts_are_within_five_percent(spark, request, data):
             named = [row for row in rows if row["task_name"] == role.task_name and row["worker_name"] is not None]
             exact = len({(row["job_name"], row["worker_name"]) for row in named})
             assert abs(role[column] - exact) <= (max(0.05 * exact, 2) if exact else 0)
+
+
+def test_repeating_or_reordering_rows_leaves_the_key_estimates_unchanged(spark, large_sample):
+    lake = Lake(spark, large_sample)
+    expected = rows_of(approx_sensor_coverage(lake.instances, lake.sensors).drop("instance_rows"))
+    for partitions in (1, 5):
+        mixed = [
+            rows.union(rows).repartition(partitions).sortWithinPartitions("worker_name")
+            for rows in (lake.instances, lake.sensors)
+        ]
+        assert_rows(approx_sensor_coverage(*map(materialize, mixed)).drop("instance_rows"), expected)

@@ -80,10 +80,10 @@ def test_the_interruption_rate_counts_climbs_through_the_bid(spark, tmp_path):
 
 def test_only_distributed_roles_form_a_gang(spark, tmp_path):
     tasks = [task("j", "worker", inst_num=4), task("j", "ps", None, inst_num=2), task("j", "evaluator", inst_num=3)]
-    launches = [instance("j", f"w{number // 2}", 0, 1) for number in range(20)]
+    launches = [instance("j", f"w{number}", number % 2, number % 2 + 1) for number in range(20)]
     lake = Lake(spark, write_lake(tmp_path, trace_tasks=tasks, trace_instances=launches))
     sized = spot_risk.with_workers(classify_tasks(lake.tasks), lake.instances).select("task_name", "workers", "gang")
-    assert_rows(sized, [("worker", 10.0, 6.0), ("ps", 2.0, 6.0), ("evaluator", 3.0, 1.0)])
+    assert_rows(sized, [("worker", 10.0, 12.0), ("ps", 2.0, 12.0), ("evaluator", 3.0, 1.0)])
 
 
 def test_distributed_training_loses_more_than_single_training(spark, sample):
