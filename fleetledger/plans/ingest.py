@@ -11,13 +11,14 @@ from fleetledger.errors import DeliveryError, QualityGateError
 from fleetledger.functions.measures import or_zero, total
 from fleetledger.operators.dimensions import instances_in_context, standardize
 from fleetledger.operators.profile import table_row_counts
-from fleetledger.operators.summaries import sum_by, union_all
+from fleetledger.operators.summaries import small_frame, sum_by, union_all
 from fleetledger.plans.context import output_lake
 from fleetledger.session import run_together
 from fleetledger.sources.delivery import OK, open_delivery
+from fleetledger.sources.folders import Folder
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import TRACE_SCHEMAS
-from fleetledger.sources.trace_csv import TRACE_FEEDS, judge_files, malformed_lines, read_feed
+from fleetledger.sources.trace_csv import TRACE_FEEDS, judge_files, malformed_lines, read_feed, read_trace_csv
 
 log = logging.getLogger(__name__)
 
@@ -65,19 +66,22 @@ def _load_feeds(folder: str, bronze: Lake, feeds: Sequence[str], force: bool, st
         settled = [verdicts.read().where(~F.col("feed").isin(pending))] if verdicts.exists() else []
         verdicts.replace(union_all([judge_files(delivery, pending), *settled]))
     files = verdicts.read().where(F.col("feed").isin(list(feeds)))
-    listed = files.agg(F.collect_set("feed")).first()[0]
+    sizes = files.groupBy("feed").agg(total("size_bytes"))
+    sizes, failures = run_together(bronze.spark, [sizes.collect, partial(_describe_failures, files)])
+    listed = [feed for feed, _ in sorted(sizes, key=lambda size: -size[1])]
 
     def load(feed: str) -> None:
         bronze.table(feed).replace(read_feed(delivery, feed, files))
 
     absent = [feed for feed in feeds if feed not in listed]
-    complaints = [_describe_failures(files), absent and f"feeds without files: {', '.join(absent)}"]
+    complaints = [failures, absent and f"feeds without files: {', '.join(absent)}"]
     if complaint := "; ".join(filter(None, complaints)):
         complaint += f"; every verdict is in {verdicts.folder.path}"
         if strict:
             raise DeliveryError(complaint)
         log.error(complaint)
-    run_together(bronze.spark, [partial(load, feed) for feed in pending if feed in listed])
+    # The largest feed goes first, so that the others fill in around it.
+    run_together(bronze.spark, [partial(load, feed) for feed in listed if feed in pending])
     return [feed for feed in feeds if feed in listed]
 
 
@@ -131,6 +135,28 @@ def bronze_task_rows(
     return read_feed(open_delivery(spark, folder), "trace_tasks", bronze.read(FILE_VERDICTS))
 
 
+def convert_csv_tables(spark: SparkSession, folder: str, out: str, force: bool = False) -> DataFrame:
+    """Convert a trusted export, one ``<table>.csv`` per trace table and no manifest, to Bronze in a single pass.
+
+    Parsing is as strict as in ``bronze_ingest``, but a bad line fails its table instead of setting a file
+    aside. A missing CSV is an error even if its table exists. Finished tables are skipped unless forced.
+    """
+    raw, bronze = Folder(spark, folder), Lake(spark, out)
+    if missing := [f"{feed}.csv" for feed in TRACE_FEEDS if not raw.has(f"{feed}.csv")]:
+        raise DeliveryError(f"{raw.path} lacks {', '.join(missing)}")
+    csv_bytes = {feed: raw.size(f"{feed}.csv") for feed in TRACE_FEEDS}
+
+    def convert(feed: str) -> tuple:
+        table = bronze.table(feed)
+        if force or not table.exists():
+            table.replace(read_trace_csv(spark, feed, raw / f"{feed}.csv"))
+        csv_mb, parquet_mb = csv_bytes[feed] / BYTES_PER_MB, table.stored_bytes() / BYTES_PER_MB
+        return feed, table.read().count(), csv_mb, parquet_mb, parquet_mb / csv_mb if csv_mb else 0.0
+
+    stats = run_together(spark, [partial(convert, feed) for feed in sorted(csv_bytes, key=csv_bytes.get, reverse=True)])
+    return small_frame(spark, stats, "feed string, n_rows long, csv_mb double, parquet_mb double, size_ratio double")
+
+
 def silver_standardize(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the seven trace tables in device units, whole counts and timestamps.
 

@@ -22,7 +22,7 @@ from fleetledger.operators.joins import broadcast_if_small, lookup_join
 from fleetledger.operators.summaries import small_frame
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.schemas import MANIFEST_SCHEMA, SHEET_OPTIONS
+from fleetledger.sources.schemas import FEEDS, MANIFEST_SCHEMA, SHEET_OPTIONS
 
 MANIFEST_FILE = "manifest.csv"
 OK = "ok"
@@ -34,7 +34,7 @@ _LINES_PER_BLOCK = 2_048
 
 
 class Delivery(ABC):
-    """The files of one delivery. Each method is limited to some feeds, and *lines* are the non-empty ones."""
+    """The files of one delivery. Each method is limited to some ``FEEDS``, and *lines* are the non-empty ones."""
 
     @abstractmethod
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
@@ -138,10 +138,20 @@ class LooseDelivery(Delivery):
         listing = small_frame(spark, [(unquote(name), name) for name in uri_names], "file_name string, uri_name string")
         manifest = spark.read.schema(MANIFEST_SCHEMA).options(**SHEET_OPTIONS).csv(Folder(spark, path) / MANIFEST_FILE)
         self._files = manifest.join(listing, "file_name", "left")
+        names = _of_feeds(self._files, FEEDS).groupBy("feed").agg(F.min("uri_name"), F.max("uri_name")).dropna()
+        self._name_ranges = {feed: (first, last) for feed, first, last in names.collect()}
+
+    def _rows_of(self, scan: DataFrame, feeds: Collection[str] | None) -> DataFrame:
+        """A scan's rows with their ``uri_name``. Files outside the feeds' range of names aren't opened."""
+        name = F.col("_metadata.file_name")
+        if feeds is not None:
+            bounds = [bound for feed in feeds for bound in self._name_ranges.get(feed, ())]
+            scan = scan.where(name.between(min(bounds, default=None), max(bounds, default=None)))
+        return scan.withColumns({"uri_name": name, "split_start": F.col("_metadata.file_block_start")})
 
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
         files = _of_feeds(self._files, feeds)
-        contents, fits = _rows_of(self._bytes, files), F.col("length") <= self._max_buffered_bytes
+        contents, fits = self._rows_of(self._bytes, feeds), F.col("length") <= self._max_buffered_bytes
         size = F.col("length").alias("size_bytes")
         buffered = contents.where(fits).select("uri_name", size, F.sha2("content", 256).alias("actual_sha256"))
         streamed = contents.where(~fits).select("uri_name", size, _streamed_sha256("path").alias("actual_sha256"))
@@ -151,29 +161,21 @@ class LooseDelivery(Delivery):
 
     def _documents(self, feeds: Collection[str]) -> DataFrame:
         files = _of_feeds(self._files, feeds)
-        bodies = _rows_of(self._bytes, files).select("uri_name", F.col("content").cast("string").alias("body"))
+        bodies = self._rows_of(self._bytes, feeds).select("uri_name", F.col("content").cast("string").alias("body"))
         return bodies.join(broadcast_if_small(files), "uri_name")
 
     def lines(self, feeds: Collection[str], only: DataFrame | None = None) -> DataFrame:
         files = _of_feeds(self._files, feeds)
         if only is not None:
             files = files.join(only, "file_name", "left_semi")
-        return _as_lines(_rows_of(self._text, files), files)
+        return _as_lines(self._rows_of(self._text, feeds), files)
 
     def intact_lines(self, feeds: Collection[str]) -> DataFrame:
         files = _of_feeds(self._files, feeds)
-        lines = _as_lines(_number_rows(_rows_of(self._text, files)), files, "line_number")
+        lines = _as_lines(_number_rows(self._rows_of(self._text, feeds)), files, "line_number")
         return lines.join(self.audit(feeds).where(F.col("verdict") == OK), "file_name", "left_semi")
 
 
-def _rows_of(scan: DataFrame, files: DataFrame) -> DataFrame:
-    """A scan's rows with their ``uri_name``. Files whose names lie outside the range of ``files`` aren't opened."""
-    first, last = files.agg(F.min("uri_name"), F.max("uri_name")).first()
-    name = F.col("_metadata.file_name")
-    rows = scan.where(name.between(first, last))
-    return rows.withColumns({"uri_name": name, "split_start": F.col("_metadata.file_block_start")})
-
-
 def _as_lines(rows: DataFrame, files: DataFrame, *carried: str) -> DataFrame:
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")

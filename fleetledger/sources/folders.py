@@ -33,9 +33,9 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def size(self, pattern: str) -> int:
-        """The bytes in the files that match a glob pattern."""
-        return sum(status.getLen() for status in self._files.globStatus(self._at(pattern)) or [])
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

@@ -107,6 +107,7 @@ SCHEMAS = {
     "cost_settings": _schema(setting_name=TEXT, amount=NUMBER, source_note=TEXT, confidence=TEXT, sensitivity=FLAG),
 }
 
+FEEDS = (*TRACE_SCHEMAS, "price_list", "rate_card", "spot_history")
 MANIFEST_SCHEMA = _schema(file_name=TEXT, feed=TEXT, collected_at=TIME, listed_sha256=TEXT)
 
 HAND_KEPT_TABLES = ("gpu_catalog", "cost_settings")

@@ -28,12 +28,13 @@ from fleetledger.sources.folders import Folder
 
 _WRITE = "write_id"
 _POINTERS = "_published"
-# Names of single instances hardly repeat, so building dictionaries of them is time lost.
+# Dictionaries of ids and measurements take much of a write's time and save little that zstd doesn't.
+_FEW_VALUED = ("task_name", "status", "gpu_type", "gpu_name", "market", "source_file", "collected_at", "hour_index")
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
-    "parquet.enable.dictionary#inst_name": "false",
-    "parquet.enable.dictionary#worker_name": "false",
+    "parquet.enable.dictionary": "false",
+    **{f"parquet.enable.dictionary#{column}": "true" for column in _FEW_VALUED},
 }
 
 
@@ -93,7 +94,7 @@ class Table:
         return reader.parquet(*[self.folder / name for name in contents.folders]).select(*schema.names)
 
     def stored_bytes(self) -> int:
-        return sum(self.folder.size(f"{name}/*.parquet") for name in self.contents().folders)
+        return sum(map(self.folder.size, self.contents().folders))
 
     def superseded(self) -> list[str]:
         """The written folders that hold no published rows: replaced, held back or still being written."""

@@ -152,7 +152,8 @@ def test_finished_tables_are_skipped_unless_forced_and_half_written_ones_redone(
     assert [load(1), load(2), load(2, force=True)] == [4, 4, 8]
 
 
-def test_tables_survive_the_trip_through_csv(spark, small_sample, tmp_path):
+@pytest.mark.parametrize("load", [ingest.bronze_ingest, ingest.convert_csv_tables])
+def test_tables_survive_the_trip_through_csv(spark, small_sample, tmp_path, load):
     def as_csv(name: str) -> str:
         text = io.StringIO()
         csv.writer(text).writerows(row.values() for row in read_rows(small_sample, name))
@@ -161,13 +162,20 @@ def test_tables_survive_the_trip_through_csv(spark, small_sample, tmp_path):
     raw = unpack(tmp_path / "raw", [landed(f"{name}.csv", name, as_csv(name)) for name in TRACE_SCHEMAS])
     bronze = str(tmp_path / "bronze")
     assert ingest.delivery_passed(ingest.verify_landed_files(spark, raw))
-    ingest.bronze_ingest(spark, raw, bronze, strict=True)
+    counts = load(spark, raw, bronze).select("feed", "n_rows")
+    assert_rows(counts, [(name, len(read_rows(small_sample, name))) for name in TRACE_SCHEMAS])
     for name, stored in Lake(spark, bronze).trace(lineage=False).items():
         assert_rows(stored, [tuple(row.values()) for row in read_rows(small_sample, name)])
     assert_rows(waste.waste_completed(spark, bronze), rows_of(waste.waste_completed(spark, small_sample)))
     assert quality.data_contract_check(spark, bronze).where("rule_name = 'schema' AND NOT passed").isEmpty()
 
 
+def test_an_export_must_be_complete(spark, tmp_path):
+    (tmp_path / "trace_jobs.csv").touch()
+    with pytest.raises(DeliveryError, match="lacks trace_tasks.csv"):
+        ingest.convert_csv_tables(spark, str(tmp_path), f"{tmp_path}/bronze")
+
+
 def test_plain_csv_is_read_strictly(spark, tmp_path):
     Path(tmp_path / "good.csv").write_text("m0,,1,2,3\n")
     Path(tmp_path / "bad.csv").write_text("m0,A,1,2,3\nm1,A,1,2\n")
