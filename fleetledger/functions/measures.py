@@ -23,6 +23,7 @@ def labelled(key: Column | str) -> Column:
 
 
 def or_zero(amount: Column | str) -> Column:
+    """An amount with 0 in place of null."""
     return F.coalesce(amount, F.lit(0))
 
 
@@ -37,6 +38,7 @@ def devices(percent: str) -> Column:
 
 
 def device_hours(percent_seconds: Column) -> Column:
+    """Percent-seconds as GPU-hours or core-hours."""
     return percent_seconds / PERCENT_SECONDS_PER_DEVICE_HOUR
 
 

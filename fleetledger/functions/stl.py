@@ -27,6 +27,7 @@ class Stl:
 
     @property
     def min_length(self) -> int:
+        """The shortest series in which every phase has more points than the seasonal window."""
         return (self.seasonal_window + 1) * self.period
 
     @property

@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(stl)
 
 
 def outliers(scored: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
+    """The rows whose ``z_score`` lies beyond the limit, on either side."""
     return scored.where(F.abs("z_score") > z_limit)
 
 

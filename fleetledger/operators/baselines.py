@@ -23,10 +23,12 @@ _HOURS_BACK = {NAIVE: (1, 1), SEASONAL_NAIVE: (HOURS_PER_WEEK, HOURS_PER_WEEK),
 
 
 def in_time_order(keys: Sequence[Column | str]) -> WindowSpec:
+    """A window over each series by hour."""
     return Window.partitionBy(*keys).orderBy("hour_index")
 
 
 def hour_of_day() -> Column:
+    """The UTC hour, from 0 to 23."""
     return F.pmod("hour_index", F.lit(HOURS_PER_DAY))
 
 
@@ -177,6 +179,7 @@ def forecast_quantiles(series: DataFrame, keys: Sequence[str], holdout_hours: in
 
 
 def score_quantiles(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The WAPE of ``p50``, the pinball loss of both quantiles, and the share of hours that ``p90`` covers."""
     y, p50, p90 = F.col("y"), F.col("p50"), F.col("p90")
     return forecasts.groupBy(*keys).agg(
         wape(y, p50).alias("wape"),

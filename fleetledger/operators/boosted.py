@@ -84,7 +84,12 @@ def _examples(series: DataFrame, keys: Sequence[str], holdouts: Sequence[int]) -
     usual = level("weekly")
     features = F.array(usual, level("daily") - usual, level("last_week") - usual, hour_of_day(), day_of_week())
     return hours.select(
-        *[*keys, "holdout_hours", "origin_hour", "hour_index", "y", "scale"],
+        *keys,
+        "holdout_hours",
+        "origin_hour",
+        "hour_index",
+        "y",
+        "scale",
         usual.alias("usual"),
         (level("y") - usual).alias("label"),
         array_to_vector(features).alias("features"),

@@ -95,6 +95,7 @@ def avoidable_usage(tasks: DataFrame, instances: DataFrame, sensors: DataFrame)
 
 
 def savings_by(priced_avoidable: DataFrame, *keys: str) -> DataFrame:
+    """Sum priced ``avoidable_usage`` per advice. Hours without a rate are freed but save nothing."""
     return priced_avoidable.groupBy(*keys, "advice").agg(
         F.sum("n_runs").alias("n_runs"),
         total_hours("allocated").alias("freed_gpu_hours"),

@@ -65,6 +65,7 @@ def instances_in_context(tasks: DataFrame, instances: DataFrame, sensors: DataFr
 
 
 def machine_dimension(machines: DataFrame, instances: DataFrame) -> DataFrame:
+    """Every listed machine with its capacity, and how often and when instances ran on it."""
     activity = instances.groupBy("machine").agg(
         F.count("*").alias("n_instances"), F.min("start_time").alias("first_start"), F.max("end_time").alias("last_end")
     )
@@ -91,6 +92,7 @@ def gpu_type_dimension(machines: DataFrame, tasks: DataFrame, prices: PriceBook)
 
 
 def workload_dimension(tasks: DataFrame) -> DataFrame:
+    """Tasks and requested GPUs per role and class. A role may fall into several classes."""
     return (
         classify_tasks(tasks)
         .groupBy("task_name", "workload_class", "spot_eligible")

@@ -25,10 +25,12 @@ def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def serving_events(events: DataFrame) -> DataFrame:
+    """The events of model serving that say when they happened."""
     return events.where(F.col("service_name").isNotNull() & F.col("event_time").isNotNull())
 
 
 def event_tokens() -> Column:
+    """Input and output tokens, unweighted; a missing count is 0."""
     return or_zero("input_tokens") + or_zero("output_tokens")
 
 

@@ -148,7 +148,14 @@ def detect_incidents(scored_days: DataFrame, confirmed: DataFrame | None = None)
         .otherwise("total_cost_looks_ordinary")
     )
     anomalies = judged.where(rule | learned).select(
-        *["team", "day_index", "cost_krw", "waste_cost_krw", "z_score", rule, "probability", learned],
+        "team",
+        "day_index",
+        "cost_krw",
+        "waste_cost_krw",
+        "z_score",
+        rule,
+        "probability",
+        learned,
         F.when(learned, F.greatest(*ranked)["name"]).alias("main_signal"),
         F.when(~rule, blind_spot).alias("rule_blind_spot"),
         "held_out",

@@ -14,6 +14,7 @@ def duration() -> Column:
 
 
 def is_completed() -> Column:
+    """Whether a row ends after it starts; null if either time is missing."""
     return F.col("end_time") > F.col("start_time")
 
 

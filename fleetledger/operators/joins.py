@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ HOT_KEY_ROWS = 250_000
 MAX_SALTED_KEYS = 1_000
 # The probe is just dense enough to meet a key at the threshold this many times.
 _PROBE_HITS = 25
-_SALTS_PER_PARTITION = 4
+_MAX_SALTS_PER_PARTITION = 4
 
 
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -32,16 +33,21 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return lookup.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys that are hot in ``rows``; None if there are none.
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key should be split: 1, or more the hotter it is. None if no key is hot.
 
-    They are estimated from a sample, which steers the work and never the result.
+    Hot keys are estimated by probing a sample, which steers the work and never the result.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction, key_hash = min(1.0, _PROBE_HITS / threshold), F.xxhash64(*keys)
-    probe = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(1.0, _PROBE_HITS / threshold)
+    probe = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash).count()
     hottest = probe.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    if not hottest:
+        return None
+    hashes, hits = np.array(hottest, dtype=np.int64).T
+    salts = F.map_from_arrays(F.lit(hashes), F.lit(hits.clip(max=_MAX_SALTS_PER_PARTITION * shuffle_partitions(spark))))
+    return F.when(key_hash.isin(hashes.tolist()), salts[key_hash]).otherwise(1)
 
 
 def lookup_join(
@@ -49,20 +55,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` (inner or left) to a table with one row per key, without a straggler for a hot key.
 
-    A small table is broadcast. Otherwise the rows of each hot key are salted across all partitions, and
-    only the lookup rows of those keys are repeated. ``keys_like`` is a frame with the same spread of
-    keys that is cheaper to scan than ``rows``.
+    A small table is broadcast. Otherwise the rows of each hot key are salted across partitions, and only
+    the lookup rows of those keys are repeated. ``keys_like`` is a frame with the same spread of keys that
+    is cheaper to scan than ``rows``.
     """
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    is_hot = hot_key_test(rows if keys_like is None else keys_like, keys)
-    if is_hot is None:
+    salts = salts_per_key(rows if keys_like is None else keys_like, keys)
+    if salts is None:
         return rows.join(lookup, keys, how)
-
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # The partition number parts exact copies. Row order plays no role, so a retried task salts alike.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -231,6 +231,13 @@ def rent_or_own(priced_fleets: DataFrame, assumptions: Assumptions) -> DataFrame
     )
     keys = ["gpu_type", "fleet_utilization", "payback_month", "monitored_share"]
     return sensitivity_range(sensitivity_sweep(fleets, assumptions), keys).select(
-        *["gpu_type", "fleet_utilization", "breakeven", "verdict", "breakeven_low", "breakeven_high"],
-        *["flip_parameters", "payback_month", "monitored_share"],
+        "gpu_type",
+        "fleet_utilization",
+        "breakeven",
+        "verdict",
+        "breakeven_low",
+        "breakeven_high",
+        "flip_parameters",
+        "payback_month",
+        "monitored_share",
     )

@@ -45,8 +45,13 @@ def cheapest_mix(demand: DataFrame, terms: DataFrame) -> DataFrame:
     )
     best = mixes.where(F.col("total_cost_krw") <= F.col("least_cost_krw") + COST_TOLERANCE_KRW)
     return top_k_per_group(best, ["gpu_type"], [F.asc("owned_gpus"), F.asc("reserved_gpus")], 1, "choice").select(
-        *["gpu_type", "spot_share", "owned_gpus", "reserved_gpus"],
-        *["on_demand_gpu_hours", "spot_gpu_hours", "total_cost_krw"],
+        "gpu_type",
+        "spot_share",
+        "owned_gpus",
+        "reserved_gpus",
+        "on_demand_gpu_hours",
+        "spot_gpu_hours",
+        "total_cost_krw",
     )
 
 

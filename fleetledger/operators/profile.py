@@ -37,6 +37,7 @@ def _percent_of_rows(part: Column) -> Column:
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table with its number of rows, repeats included."""
     return stack_summaries({name: rows.agg(_n().alias("n")) for name, rows in tables.items()}, "tbl")
 
 
@@ -53,12 +54,14 @@ def elapsed_hours(instances: DataFrame) -> DataFrame:
 
 
 def missing_end_rates(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, how many rows have no end time, whatever their status says."""
     missing = tally(is_censored())
     measures = [_n().alias("n"), missing.alias("n_null"), _percent_of_rows(missing).alias("pct")]
     return stack_summaries({name: rows.agg(*measures) for name, rows in tables.items()}, "tbl")
 
 
 def duration_anomalies(instances: DataFrame) -> DataFrame:
+    """Among instances with both times, how many end before they start and how many last no time."""
     return instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()).agg(
         _n().alias("n_complete"),
         tally(duration() < 0).alias("n_negative"),
@@ -73,19 +76,23 @@ def frequencies(rows: DataFrame, key: str, share: str = "pct") -> DataFrame:
 
 
 def request_distribution(tasks: DataFrame, k: int = 12) -> DataFrame:
+    """The ``k`` commonest GPU requests, as shares of all tasks. No request is a group of its own."""
     return top_k(frequencies(tasks, "plan_gpu"), "n", "plan_gpu", k)
 
 
 def role_distribution(tasks: DataFrame, k: int = 12) -> DataFrame:
+    """The ``k`` commonest roles, as shares of all tasks. Case and spaces matter."""
     return top_k(frequencies(tasks, "task_name"), "n", "task_name", k)
 
 
 def tag_distribution(tags: DataFrame) -> DataFrame:
+    """Every workload tag, commonest first, as shares of the rows that have one."""
     filled = tags.where(F.col("workload").isNotNull())
     return order_by_measure(frequencies(filled, "workload", "pct_of_filled"), "n", "workload")
 
 
 def request_range(tasks: DataFrame) -> DataFrame:
+    """How many tasks state no GPU request, and how many want more than one GPU per instance."""
     return tasks.agg(
         tally(F.col("plan_gpu").isNull()).alias("n_null"),
         tally(F.col("plan_gpu") > PERCENT_PER_DEVICE).alias("n_multi_gpu"),
@@ -94,6 +101,7 @@ def request_range(tasks: DataFrame) -> DataFrame:
 
 
 def tag_fill_rates(tags: DataFrame) -> DataFrame:
+    """The percentage of rows that carry each optional tag. Blank text counts as filled."""
     return tags.agg(
         _n().alias("n_total"),
         _percent_of_rows(F.count("workload")).alias("workload_filled_pct"),
@@ -102,6 +110,7 @@ def tag_fill_rates(tags: DataFrame) -> DataFrame:
 
 
 def fleet_composition(machines: DataFrame) -> DataFrame:
+    """Machines, GPUs and the largest machine of each type, largest fleet first."""
     by_type = machines.groupBy("gpu_type").agg(
         _n().alias("machines"),
         F.round(F.sum("cap_gpu")).cast("long").alias("total_gpus"),
@@ -143,6 +152,7 @@ def sensor_key_counts(instances: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def sensor_coverage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``sensor_key_counts`` rounded for a report. Readings without an instance can push it above 100."""
     return sensor_key_counts(instances, sensors).withColumn("coverage_pct", F.round("coverage_pct", 2))
 
 

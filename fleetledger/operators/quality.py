@@ -56,31 +56,38 @@ ORPHAN_TASKS = Check("orphan_task_without_job", 0, BLOCKING)
 
 
 def observe_missing_end(instances: DataFrame) -> DataFrame:
+    """The percentage of instances without an end."""
     return instances.agg(percent(F.count_if(is_censored()), F.count("*")))
 
 
 def observe_over_request(tasks: DataFrame, instances: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The percentage of matched readings that exceed their request."""
     return over_request_counts(match_usage(tasks, instances, sensors)).select("exceed_pct")
 
 
 def observe_sensor_gap(instances: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The percentage of instances without sensor data."""
     return sensor_key_counts(instances, sensors).select(100 - F.col("coverage_pct"))
 
 
 def observe_physical_cap(tasks: DataFrame, instances: DataFrame, machines: DataFrame) -> DataFrame:
+    """The allocation of all runs over what the fleet could have supplied."""
     allocation = task_usage(tasks, instances).agg(total_hours("allocated").alias("allocated_gpu_hours"))
     return against_capacity(allocation, instances, machines).select("cap_ratio")
 
 
 def observe_tag_fill(tags: DataFrame) -> DataFrame:
+    """The percentage of tag rows that name a workload."""
     return tags.agg(percent(F.count("workload"), F.count("*")))
 
 
 def observe_price_age(quotes: DataFrame, as_of: datetime) -> DataFrame:
+    """The hours from the latest collection of any price to ``as_of``."""
     return quotes.agg(hours_until(F.max("collected_at"), as_of))
 
 
 def observe_orphan_tasks(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The number of tasks whose job is unknown."""
     return _unmatched(tasks, jobs, ["job_name"]).agg(total("n_rows"))
 
 
@@ -166,7 +173,10 @@ def daily_verdicts(fact: DataFrame, jobs: DataFrame, machines: DataFrame) -> Dat
         F.when(F.col("orphan_tasks") > 0, "orphan_tasks"),
     )
     return days.select(
-        *["day_index", "allocated_gpu_hours", "cap_ratio", "orphan_tasks"],
+        "day_index",
+        "allocated_gpu_hours",
+        "cap_ratio",
+        "orphan_tasks",
         (reasons == "").alias("published"),
         F.nullif(reasons, F.lit("")).alias("held_because"),
     )

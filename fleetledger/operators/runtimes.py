@@ -26,10 +26,12 @@ _OWNER = ["team", "user_name"]
 
 
 def history_before(tasks: DataFrame, cut: float) -> DataFrame:
+    """The tasks that completed before ``cut``, with their ``actual_hours``."""
     return tasks.where(is_completed() & (F.col("end_time") < cut)).withColumn("actual_hours", duration() / HOUR)
 
 
 def submitted_from(tasks: DataFrame, cut: float) -> DataFrame:
+    """The tasks that start from ``cut`` on, with their ``actual_hours`` if they completed."""
     return tasks.where(F.col("start_time") >= cut).withColumn("actual_hours", F.when(is_completed(), duration() / HOUR))
 
 

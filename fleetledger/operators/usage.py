@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.clock import HOUR, HOURLY, Period, day_of_hour
 from fleetledger.functions.measures import device_hours, is_true, labelled, or_zero, total, total_hours
 from fleetledger.operators.intervals import completed, duration, fold_spans, is_completed, split_by_period, unfold_spans
-from fleetledger.operators.joins import broadcast_if_small, hot_key_test, lookup_join
+from fleetledger.operators.joins import broadcast_if_small, lookup_join, salts_per_key
 from fleetledger.session import is_small
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
@@ -34,6 +34,7 @@ def is_censored() -> Column:
 
 
 def is_over_request() -> Column:
+    """Whether a reading exceeds the request, which happens on shared cards. A null reading never does."""
     return is_true(F.col("gpu_wrk_util") > F.col("plan_gpu"))
 
 
@@ -100,7 +101,14 @@ def usage_rows(tasks: DataFrame, instances: DataFrame, sensors: DataFrame) -> Da
     matches = match_usage(tasks, instances, sensors, readings=["cpu_usage"])
     return with_gpu_time(matches, F.when(is_completed(), duration())).select(
         *INSTANCE_KEY,
-        *["gpu_wrk_util", "cpu_usage", "plan_gpu", "plan_cpu", "gpu_type", "status", "start_time", "end_time"],
+        "gpu_wrk_util",
+        "cpu_usage",
+        "plan_gpu",
+        "plan_cpu",
+        "gpu_type",
+        "status",
+        "start_time",
+        "end_time",
         "censored",
         "over_request",
         device_hours(F.col("allocated")).alias("allocated_gpu_hours"),
@@ -162,6 +170,7 @@ def gpu_hours_by(usage: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def gpu_type_label() -> Column:
+    """The GPU type as reports show it."""
     return labelled("gpu_type").alias("gpu_type")
 
 
@@ -171,10 +180,10 @@ def _level_hot_instances(lifetimes: DataFrame) -> DataFrame:
     All the unnamed workers of a giant job share one key, for example.
     """
     single = lifetimes.withColumn("copies", F.lit(1.0))
-    is_hot = None if is_small(lifetimes) else hot_key_test(lifetimes, INSTANCE_KEY)
-    if is_hot is None:
+    salts = None if is_small(lifetimes) else salts_per_key(lifetimes, INSTANCE_KEY)
+    if salts is None:
         return single
-    start = F.col("hour_index") * HOUR
+    is_hot, start = salts > 1, F.col("hour_index") * HOUR
     hours = split_by_period(lifetimes.where(is_hot), HOURLY).withColumns(
         {"start_time": start, "end_time": start + HOUR}
     )

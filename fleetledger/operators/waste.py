@@ -47,6 +47,7 @@ def waste_by(usage: DataFrame, keys: Sequence[Column | str], *more: Column) -> D
 
 
 def overall_waste(usage: DataFrame) -> DataFrame:
+    """One row for all of ``usage``. The ratio comes from the unrounded sums."""
     return waste_by(usage, []).select("n", *_rounded(allocated_gpu_hours=0, used_gpu_hours=0, waste_ratio=4))
 
 
@@ -70,16 +71,19 @@ def waste_by_role(usage: DataFrame, min_gpu_hours: float = 100) -> DataFrame:
 
 
 def waste_by_gpu_type(usage: DataFrame) -> DataFrame:
+    """Waste per GPU type that the task asked for, which may differ from the machine's."""
     return _largest_first(waste_by(usage, [gpu_type_label()]), "gpu_type")
 
 
 def waste_by_status(usage: DataFrame) -> DataFrame:
+    """Waste per task status, with each status's share of the allocation."""
     by_status = materialize(waste_by(usage, ["status"]))
     shares = by_status.withColumn("pct_of_allocated", share_of_total(by_status, "allocated_gpu_hours"))
     return _largest_first(shares, "status", pct_of_allocated=2)
 
 
 def waste_by_request_size(usage: DataFrame) -> DataFrame:
+    """Waste of fractional, whole and multi-GPU requests within each GPU type."""
     gpus = devices("plan_gpu")
     size = F.when(gpus < 1, "fractional").when(gpus == 1, "whole").otherwise("multi")
     allocated = F.col("allocated_gpu_hours")
@@ -105,6 +109,7 @@ def over_request_counts(matches: DataFrame) -> DataFrame:
 
 
 def over_request_rate(matches: DataFrame) -> DataFrame:
+    """``over_request_counts`` rounded for a report."""
     return over_request_counts(matches).select("n", "n_exceed", *_rounded(exceed_pct=2))
 
 

@@ -48,6 +48,7 @@ WINNING_QUOTES = """(
 
 
 def rates(market: str = "on_demand", rental: str = "instance_type") -> str:
+    """Each catalog type's newest KRW ``rate`` in a market."""
     return f"""(
         SELECT gpu_type, usd_per_gpu_hour * {USD_KRW} AS rate
         FROM gpu_catalog c JOIN {NEWEST_QUOTES} q ON q.instance_type = c.{rental}

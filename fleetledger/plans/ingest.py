@@ -1,6 +1,7 @@
 """From a delivery of files to typed Bronze tables, and on to Silver."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -55,34 +56,44 @@ def malformed_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines(open_delivery(spark, folder))
 
 
-def _load_feeds(folder: str, bronze: Lake, feeds: Sequence[str], force: bool, strict: bool) -> list[str]:
-    """Store each listed feed that isn't finished yet, and return the feeds that now have a table.
+def _finished_feeds(bronze: Lake) -> set[str]:
+    """The feeds whose table was published by the load that last judged their files.
 
-    A table is finished once it is published. One that a stop left half written never was, so it is redone.
+    A table that a stop left half written, or that a forced load never reached, isn't among them.
     """
-    delivery, verdicts = open_delivery(bronze.spark, folder), bronze.table(FILE_VERDICTS)
-    pending = [feed for feed in feeds if force or not bronze.table(feed).exists()]
+    if not bronze.has(FILE_VERDICTS):
+        return set()
+    loads = bronze.read(FILE_VERDICTS).select("feed", "load_id").distinct().collect()
+    tables = {feed: bronze.table(feed) for feed, _ in loads}
+    return {feed for feed, load_id in loads if tables[feed].exists() and tables[feed].contents().label == load_id}
+
+
+def _load_feeds(folder: str, bronze: Lake, feeds: Sequence[str], force: bool, strict: bool) -> list[str]:
+    """Judge and store each unfinished feed, and return those of ``feeds`` that have files, largest first."""
+    delivery, verdicts, load_id = open_delivery(bronze.spark, folder), bronze.table(FILE_VERDICTS), uuid.uuid4().hex
+    finished = set() if force else _finished_feeds(bronze)
+    pending = [feed for feed in feeds if feed not in finished]
     if pending:
-        settled = [verdicts.read().where(~F.col("feed").isin(pending))] if verdicts.exists() else []
-        verdicts.replace(union_all([judge_files(delivery, pending), *settled]))
+        others = [verdicts.read().where(~F.col("feed").isin(pending))] if verdicts.exists() else []
+        verdicts.replace(union_all([judge_files(delivery, pending).withColumn("load_id", F.lit(load_id)), *others]))
+
     files = verdicts.read().where(F.col("feed").isin(list(feeds)))
-    sizes = files.groupBy("feed").agg(total("size_bytes"))
-    sizes, failures = run_together(bronze.spark, [sizes.collect, partial(_describe_failures, files)])
+    feed_sizes = files.groupBy("feed").agg(total("size_bytes"))
+    sizes, failures = run_together(bronze.spark, [feed_sizes.collect, partial(_describe_failures, files)])
     listed = [feed for feed, _ in sorted(sizes, key=lambda size: -size[1])]
+    complaints = [f"{failures}; every verdict is in {verdicts.folder.path}"] if failures else []
+    if absent := [feed for feed in feeds if feed not in listed]:
+        complaints.append(f"feeds without files: {', '.join(absent)}")
+    if strict and complaints:
+        raise DeliveryError("; ".join(complaints))
+    for complaint in complaints:
+        log.error(complaint)
 
     def load(feed: str) -> None:
-        bronze.table(feed).replace(read_feed(delivery, feed, files))
-
-    absent = [feed for feed in feeds if feed not in listed]
-    complaints = [failures, absent and f"feeds without files: {', '.join(absent)}"]
-    if complaint := "; ".join(filter(None, complaints)):
-        complaint += f"; every verdict is in {verdicts.folder.path}"
-        if strict:
-            raise DeliveryError(complaint)
-        log.error(complaint)
-    # The largest feed goes first, so that the others fill in around it.
+        bronze.table(feed).replace(read_feed(delivery, feed, files), label=load_id)
+
     run_together(bronze.spark, [partial(load, feed) for feed in listed if feed in pending])
-    return [feed for feed in feeds if feed in listed]
+    return listed
 
 
 def bronze_ingest(

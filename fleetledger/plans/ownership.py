@@ -30,6 +30,7 @@ class _Site:
 
     @property
     def prices(self) -> PriceBook:
+        """The rental prices of the site's region."""
         return price_book(self.lake, self.region, self.assumptions)
 
     def fleets(self, usage: DataFrame | None = None) -> DataFrame:
@@ -40,6 +41,7 @@ class _Site:
         return ownership.installed_fleets(usage, lake.machines, lake.instances, lake.catalog, self.assumptions)
 
     def priced_fleets(self, usage: DataFrame | None = None) -> DataFrame:
+        """The fleets whose type has an on-demand rate, with that rate."""
         return self.prices.with_rates(self.fleets(usage), how="inner")
 
 
@@ -106,7 +108,10 @@ def sensitivity_range(spark: SparkSession, folder: str, region: str = HOME_REGIO
     site = _Site(spark, folder, region)
     sweep = ownership.sensitivity_sweep(site.priced_fleets(), site.assumptions)
     return ownership.sensitivity_range(sweep, ["gpu_type", "parameter_name"]).select(
-        *["gpu_type", "parameter_name", "breakeven_low", "breakeven_high"],
+        "gpu_type",
+        "parameter_name",
+        "breakeven_low",
+        "breakeven_high",
         (F.col("breakeven_high") - F.col("breakeven_low")).alias("swing"),
         (F.col("flip_parameters") != "").alias("flips"),
     )

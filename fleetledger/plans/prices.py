@@ -97,6 +97,7 @@ def refresh_price_quotes(spark: SparkSession, folder: str, out: str | None = Non
 
     delivered, quotes = price_feeds.usable(entries).select(*columns), store.table("price_quotes")
     if quotes.exists():
-        return quotes.append(delivered.distinct().join(quotes.read(), columns, "left_anti")).read()
+        recent = quotes.read().where(F.col("collected_at") >= delivered.agg(F.min("collected_at")).scalar())
+        return quotes.append(delivered.distinct().join(recent, columns, "left_anti")).read()
     collected = [lake.quotes] if lake.has("price_quotes") else []
     return quotes.replace(union_all([delivered, *collected]).distinct()).read()

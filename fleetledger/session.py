@@ -40,6 +40,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

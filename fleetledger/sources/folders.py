@@ -22,6 +22,7 @@ class Folder:
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
         return self._files.exists(self._at(name))
 
     def names(self, pattern: str) -> list[str]:
@@ -38,6 +39,7 @@ class Folder:
         return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
+        """The text of a small file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -57,6 +57,7 @@ class Lake:
         return {name: table.read() for name, table in tables.items()}
 
     def has(self, name: str) -> bool:
+        """Whether ``read`` would find the table."""
         return self.table(name).exists() or self.folder.has(f"{name}.parquet") or self._has_sheet(name)
 
     def _has_sheet(self, name: str) -> bool:
@@ -76,8 +77,8 @@ class Lake:
 
     def trace(self, as_found: bool = False, lineage: bool = True) -> dict[str, DataFrame]:
         """The seven trace tables by name, with or without Bronze's lineage columns. A missing one is an error."""
-        tables = {name: self.read(name, as_found) for name in TRACE_SCHEMAS}
-        return tables if lineage else {name: rows.drop(*LINEAGE_COLUMNS) for name, rows in tables.items()}
+        tables = run_together(self.spark, [partial(self.read, name, as_found) for name in TRACE_SCHEMAS])
+        return {name: rows if lineage else rows.drop(*LINEAGE_COLUMNS) for name, rows in zip(TRACE_SCHEMAS, tables)}
 
     def register_trace_views(self) -> None:
         """Make the trace tables available to ``spark.sql`` under their names."""

@@ -28,10 +28,12 @@ SPOT_TICK_FIELDS = "instance_type string, region string, effective string, usd_p
 
 
 def usable(entries: DataFrame) -> DataFrame:
+    """The prices among a reader's entries."""
     return entries.where(F.col("problem").isNull()).drop("position", "problem")
 
 
 def problems(entries: DataFrame) -> DataFrame:
+    """What a reader set aside, where, and why."""
     return entries.where(F.col("problem").isNotNull()).select(*LINEAGE_COLUMNS, "position", "problem")
 
 
@@ -57,7 +59,9 @@ def read_price_lists(delivery: Delivery) -> DataFrame:
         delivery.intact_documents(["price_list"])
         .select("file_name", "collected_at", json_object(F.col("body"), PRICE_LIST_FIELDS).alias("document"))
         .select(
-            *["file_name", "collected_at", "document.region"],
+            "file_name",
+            "collected_at",
+            "document.region",
             F.col("document").isNull().alias("not_json"),
             F.posexplode_outer("document.products").alias("index", "product"),
         )

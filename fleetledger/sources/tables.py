@@ -48,9 +48,11 @@ class Contents:
 
     @property
     def days(self) -> set[int]:
+        """The days that these folders hold."""
         return {_day_of(folder) for folder in self.folders}
 
     def only(self, days: Collection[int]) -> "Contents":
+        """The part that belongs to ``days``."""
         return replace(self, folders=[folder for folder in self.folders if _day_of(folder) in days])
 
 
@@ -67,6 +69,7 @@ class Table:
         self.day_column = day_column
 
     def exists(self) -> bool:
+        """Whether anything has been published, even an empty table."""
         return self._last_pointer() is not None
 
     def contents(self) -> Contents:
@@ -94,6 +97,7 @@ class Table:
         return reader.parquet(*[self.folder / name for name in contents.folders]).select(*schema.names)
 
     def stored_bytes(self) -> int:
+        """The size of the published files."""
         return sum(map(self.folder.size, self.contents().folders))
 
     def superseded(self) -> list[str]:
@@ -130,6 +134,7 @@ class Table:
             raise ConcurrentWriteError(f"another writer has just published to {self.folder.path}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> "Table":
+        """Make ``rows`` the whole table."""
         self.publish(self.stage(rows, label))
         return self
 
@@ -142,10 +147,12 @@ class Table:
         return self
 
     def append(self, rows: DataFrame) -> "Table":
+        """Add ``rows`` to those already published."""
         self.publish(self.stage(rows), replacing=())
         return self
 
     def create_if_absent(self, schema: StructType | str) -> "Table":
+        """Publish an empty table unless there is one, so that it can be read before any rows arrive."""
         if not self.exists():
             self.publish(Contents([], (StructType.fromDDL(schema) if isinstance(schema, str) else schema).json()))
         return self

@@ -79,7 +79,9 @@ def malformed_lines(delivery: Delivery, feeds: Collection[str] = TRACE_FEEDS) ->
         .otherwise("bad_number")
     )
     return bad.withColumn("fields", csv_fields(F.col("line"))).select(
-        *["file_name", "line_number", "feed"],
+        "file_name",
+        "line_number",
+        "feed",
         n_fields.alias("n_fields"),
         reason.alias("reason"),
         F.when(n_fields == expected, _by_feed(feeds, _first_bad_number)).alias("column_name"),

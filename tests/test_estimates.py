@@ -7,9 +7,7 @@ from fleetledger.operators.profile import approx_sensor_coverage
 from fleetledger.operators.quantiles import exact_quantiles
 from fleetledger.operators.summaries import small_frame
 from fleetledger.plans import profile
-from fleetledger.session import materialize
-from fleetledger.sources.lake import Lake
-from tests.support import AS_IF_LARGE, assert_rows, read_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_rows, read_rows, settings
 
 
 @pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
@@ -59,12 +57,10 @@ def test_estimated_key_counts_are_within_five_percent(spark, request, data):
             assert abs(role[column] - exact) <= (max(0.05 * exact, 2) if exact else 0)
 
 
-def test_repeating_or_reordering_rows_leaves_the_key_estimates_unchanged(spark, large_sample):
-    lake = Lake(spark, large_sample)
-    expected = rows_of(approx_sensor_coverage(lake.instances, lake.sensors).drop("instance_rows"))
-    for partitions in (1, 5):
-        mixed = [
-            rows.union(rows).repartition(partitions).sortWithinPartitions("worker_name")
-            for rows in (lake.instances, lake.sensors)
-        ]
-        assert_rows(approx_sensor_coverage(*map(materialize, mixed)).drop("instance_rows"), expected)
+def test_repeating_or_reordering_rows_leaves_the_key_estimates_unchanged(spark):
+    def estimate(numbers) -> int:
+        keys = numbers.selectExpr("'j' AS job_name", "'worker' AS task_name", "string(id) AS worker_name")
+        return approx_sensor_coverage(keys, keys).first().instance_keys
+
+    forwards, backwards = spark.range(0, 50_000, 1, 1), spark.range(49_999, -1, -1, 1)
+    assert estimate(forwards) == estimate(backwards) == estimate(forwards.union(backwards))

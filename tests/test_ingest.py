@@ -145,11 +145,16 @@ def test_finished_tables_are_skipped_unless_forced_and_half_written_ones_redone(
         folder = write_lake(tmp_path / f"landing{n_files}", landed_files=AWKWARD_FILES[:n_files])
         return ingest.bronze_task_rows(spark, folder, str(tmp_path / "bronze"), **options).count()
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_publishing(patch, "trace_tasks")
-        load(1)
+    def load_and_stop(n_files: int, **options) -> None:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_before_publishing(patch, "trace_tasks")
+            load(n_files, **options)
+
+    load_and_stop(1)
     assert list((tmp_path / "bronze" / "trace_tasks").rglob("*.parquet"))
     assert [load(1), load(2), load(2, force=True)] == [4, 4, 8]
+    load_and_stop(1, force=True)
+    assert load(1) == 4
 
 
 @pytest.mark.parametrize("load", [ingest.bronze_ingest, ingest.convert_csv_tables])
