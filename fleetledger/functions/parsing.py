@@ -1,7 +1,8 @@
 """Strict readings of delivered text.
 
-Spark's casts and parsers are forgiving: they take ``NaN``, ``1d`` and `` 7`` for numbers and ignore
-whatever follows a JSON value. These expressions give null instead, so that damage is reported.
+Spark's casts and parsers are forgiving: they take ``NaN``, ``1d`` and `` 7`` for numbers, drop some
+characters from CSV fields and ignore whatever follows a JSON value. These expressions keep text as it is,
+and give null for damage, so that it can be reported.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,6 @@ _NUMBER_FIELD = rf'(?:{DECIMAL}|"(?:{DECIMAL})?+")?+'
 _PLAIN_TEXT_FIELD = r"[\--~]*"
 _PLAIN_NUMBER_FIELD = r"[0-9]*(?:\.[0-9]+)?"
 
-CSV_OPTIONS = {"escape": '"', "nullValue": "", "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -44,17 +44,23 @@ def csv_record_pattern(is_number: Sequence[bool]) -> str:
     return f"{plain}|{general}"
 
 
-def csv_fields(line: Column, padded: bool = False) -> Column:
-    """All fields of a CSV record, however many, unquoted. ``padded`` trims spaces around each."""
+def raw_csv_fields(line: Column, padded: bool = False) -> Column:
+    """All fields of a CSV record, however many, still quoted. ``padded`` allows spaces before a quote."""
     padding = " *+" if padded else ""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{padding}({_TEXT_FIELD})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{padding}({_TEXT_FIELD})"), 1)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of a CSV field that may stand in double quotes, with inner quotes doubled."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    def unquote(field: Column) -> Column:
-        field = F.trim(field) if padded else field
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(matches(field, f'"{_QUOTED_TEXT}"'), F.trim(inner) if padded else inner).otherwise(field)
 
-    return F.transform(fields, unquote)
+def csv_fields(line: Column, padded: bool = False) -> Column:
+    """The texts of all fields of a CSV record. ``padded`` trims spaces around each, inside and outside quotes."""
+    text = (lambda field: F.trim(unquoted(F.trim(field)))) if padded else unquoted
+    return F.transform(raw_csv_fields(line, padded), text)
 
 
 def positive_number(text: Column) -> Column:
@@ -79,6 +85,11 @@ def json_object(text: Column, fields: str) -> Column:
     The text is parsed inside an envelope whose last member is only reached if the object is complete
     and nothing follows it. A cut document would otherwise yield the fields that precede the cut.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"content struct<{fields}>, complete boolean", _JSON_OPTIONS)
-    return F.get(F.filter(F.array(parsed), lambda candidate: candidate["complete"]), 0)["content"]
+    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
+    parsed = F.from_json(envelope, f"content array<struct<{fields}>>, complete boolean", _JSON_OPTIONS)
+
+    def only_object(found: Column) -> Column:
+        return F.when(found["complete"] & (F.size(found["content"]) == 1), found["content"][0])
+
+    # Going through an array lets the result be looked at three times although it is parsed once.
+    return F.get(F.transform(F.array(parsed), only_object), 0)

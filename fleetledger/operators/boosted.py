@@ -1,9 +1,9 @@
 """A learned week-ahead forecaster: one boosted-tree model across all series, and the rule for adopting it.
 
-Each series is divided by its own mean and put on a log scale, so that large and small series teach the
-same trees and a burst doesn't dominate them. The trees learn how far an hour departs from the mean of the
-same hour in earlier weeks. Spark's trees have no quantile loss, so P50 and P90 add the series' own
-residual quantiles to the prediction, which is the shift that minimises its pinball loss.
+Each series is divided by its typical busy hour and put on a log scale, so that large and small series teach
+the same trees. These learn how far an hour departs from the same hour of earlier weeks. Whatever is
+called usual is a median, so one burst doesn't echo for weeks. Spark's trees have no quantile loss; P50 and
+P90 add the series' own residual quantiles to the prediction, the shift that minimises its pinball loss.
 """
 
 import math
@@ -41,7 +41,9 @@ ADOPTION_RATIO = 0.95
 
 FEATURES = ("usual_for_weekday_and_hour", "gap_to_usual_for_hour", "gap_to_last_week", "hour_of_day", "day_of_week")
 TREE_SETTINGS = {"maxIter": 8, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 100, "seed": 1}
-_WEEKS_AVERAGED, _DAYS_AVERAGED = 8, 28
+_USUAL_WEEKS, _USUAL_DAYS = 8, 28
+# The trees minimise squared error, so a departure pulls on them only up to this size, on the log scale.
+_MAX_LABEL = 1.5
 _EXAMPLES_PER_TASK = 200_000
 
 
@@ -62,19 +64,19 @@ def _examples(series: DataFrame, keys: Sequence[str], holdouts: Sequence[int]) -
     same_weekday = in_time_order([*keys, hour_of_day(), day_of_week()])
     same_hour = in_time_order([*keys, hour_of_day()])
     long_enough = series.where(F.col("series_end") - F.col("series_start") + 1 >= MIN_SERIES_HOURS)
-    known_mean = F.avg(F.when(_is_known(), F.col("y"))).over(Window.partitionBy(*keys, "holdout_hours"))
+    median, busy_and_known = F.percentile("y", 0.5), F.when(_is_known() & (F.col("y") > 0), F.col("y"))
     hours = (
         extend(long_enough, HOURS_PER_WEEK)
         .withColumns(
             {
                 "last_week": F.lag("y").over(same_weekday),
-                "weekly": F.avg("y").over(same_weekday.rowsBetween(-_WEEKS_AVERAGED, -1)),
-                "daily": F.avg("y").over(same_hour.rowsBetween(1 - DAYS_PER_WEEK - _DAYS_AVERAGED, -DAYS_PER_WEEK)),
+                "weekly": median.over(same_weekday.rowsBetween(-_USUAL_WEEKS, -1)),
+                "daily": median.over(same_hour.rowsBetween(1 - DAYS_PER_WEEK - _USUAL_DAYS, -DAYS_PER_WEEK)),
             }
         )
         .withColumn("holdout_hours", F.explode(F.lit(list(holdouts))))
         .withColumn("origin_hour", F.col("series_end") + 1 - F.col("holdout_hours"))
-        .withColumn("scale", known_mean)
+        .withColumn("scale", F.percentile(busy_and_known, 0.5).over(Window.partitionBy(*keys, "holdout_hours")))
         .where(F.col("last_week").isNotNull() & (F.col("hour_index") < F.col("origin_hour") + HOURS_PER_WEEK))
     )
 
@@ -82,6 +84,7 @@ def _examples(series: DataFrame, keys: Sequence[str], holdouts: Sequence[int]) -
         return F.log1p(F.coalesce(F.try_divide(name, "scale"), F.lit(0.0)))
 
     usual = level("weekly")
+    departure = level("y") - usual
     features = F.array(usual, level("daily") - usual, level("last_week") - usual, hour_of_day(), day_of_week())
     return hours.select(
         *keys,
@@ -91,7 +94,8 @@ def _examples(series: DataFrame, keys: Sequence[str], holdouts: Sequence[int]) -
         "y",
         "scale",
         usual.alias("usual"),
-        (level("y") - usual).alias("label"),
+        departure.alias("departure"),
+        F.least(F.greatest(departure, F.lit(-_MAX_LABEL)), F.lit(_MAX_LABEL)).alias("label"),
         array_to_vector(features).alias("features"),
     )
 
@@ -106,10 +110,11 @@ def forecast_weeks(series: DataFrame, keys: Sequence[str], holdouts: Sequence[in
 
     def learn(holdout: int) -> tuple[DataFrame, list[tuple]]:
         own = examples.where(F.col("holdout_hours") == holdout)
-        known = own.where(_is_known())
+        # A series without any demand before the origin owes its very existence to later hours.
+        known = own.where(_is_known() & F.col("scale").isNotNull())
         partitions = math.ceil(known.count() / _EXAMPLES_PER_TASK)
         if partitions == 0:
-            return own.withColumn("prediction", F.lit(0.0)).where(F.lit(False)), []
+            return own.withColumn("prediction", F.lit(0.0)), []
         # The trees sample rows to place their splits; a fixed layout makes that repeatable.
         laid_out = known.repartition(partitions, *keys).sortWithinPartitions(*keys, "hour_index")
         model = GBTRegressor(**TREE_SETTINGS).fit(laid_out)
@@ -117,7 +122,7 @@ def forecast_weeks(series: DataFrame, keys: Sequence[str], holdouts: Sequence[in
         return model.transform(own), [(holdout, name, weight) for name, weight in zip(FEATURES, weights)]
 
     predictions, importances = zip(*run_together(spark, [partial(learn, holdout) for holdout in holdouts]))
-    residual = F.when(_is_known(), F.col("label") - F.col("prediction"))
+    residual = F.when(_is_known(), F.col("departure") - F.col("prediction"))
     shifts = F.percentile(residual, list(QUANTILES.values())).over(Window.partitionBy(*keys, "holdout_hours"))
 
     def quantile(position: int) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOURLY, each_between
+from fleetledger.functions.clock import HOUR, HOURLY, Period, each_between
 from fleetledger.functions.measures import PERCENT_PER_DEVICE, device_hours, or_zero
 from fleetledger.operators.intervals import split_by_period
 from fleetledger.operators.profile import elapsed_hours
@@ -27,20 +27,20 @@ def with_fleet_utilization(fleets: DataFrame, instances: DataFrame) -> DataFrame
     return fleets.withColumn("fleet_utilization", F.try_divide(or_zero("used_gpu_hours"), possible))
 
 
-def hourly_fleet_utilization(hourly_usage: DataFrame, machines: DataFrame, instances: DataFrame) -> DataFrame:
-    """Use over capacity for every type and every hour of the trace, idle hours included."""
+def fleet_utilization(usage: DataFrame, machines: DataFrame, instances: DataFrame, period: Period) -> DataFrame:
+    """``period_usage`` over capacity for every type and every hour or day of the trace, idle ones included."""
     start, end = F.min("start_time"), F.max("end_time")
-    span = F.when(start < end, F.struct(HOURLY.first(start).alias("first"), HOURLY.last(end).alias("last")))
+    span = F.when(start < end, F.struct(period.first(start).alias("first"), period.last(end).alias("last")))
     grid = (
         fleet_capacity(machines)
         .withColumn("span", instances.agg(span).scalar())
-        .select("gpu_type", each_between(F.col("span.first"), F.col("span.last")).alias("hour_index"), "gpu_count")
+        .select("gpu_type", each_between(F.col("span.first"), F.col("span.last")).alias(period.column), "gpu_count")
     )
-    hours = grid.join(gpu_hours_by(hourly_usage, "gpu_type", "hour_index"), ["gpu_type", "hour_index"], "left")
-    return hours.select(
+    keys, possible = ["gpu_type", period.column], F.col("gpu_count") * (period.seconds / HOUR)
+    return grid.join(gpu_hours_by(usage, *keys), keys, "left").select(
         *grid.columns,
         *[or_zero(name).alias(name) for name in ("allocated_gpu_hours", "used_gpu_hours")],
-        (or_zero("used_gpu_hours") / F.col("gpu_count")).alias("fleet_utilization"),
+        (or_zero("used_gpu_hours") / possible).alias("fleet_utilization"),
     )
 
 

@@ -96,7 +96,7 @@ def fleet_utilization_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Measure used GPU time against the whole fleet's capacity, for each type and hour."""
     lake = Lake(spark, folder)
     hourly = usage.period_usage(lake.tasks, lake.instances, HOURLY, lake.sensors)
-    return fleet.hourly_fleet_utilization(hourly, lake.machines, lake.instances)
+    return fleet.fleet_utilization(hourly, lake.machines, lake.instances, HOURLY)
 
 
 def crosscheck_machine_metric(spark: SparkSession, folder: str) -> DataFrame:

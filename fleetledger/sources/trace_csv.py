@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.measures import or_zero
-from fleetledger.functions.parsing import CSV_OPTIONS, DECIMAL, csv_fields, csv_record_pattern, matches
+from fleetledger.functions.parsing import DECIMAL, csv_fields, csv_record_pattern, matches, raw_csv_fields, unquoted
 from fleetledger.sources.delivery import OK, Delivery
 from fleetledger.sources.schemas import NUMBER, TRACE_SCHEMAS
 
@@ -27,13 +27,15 @@ def _by_feed(feeds: Collection[str], value: Callable[[str], Column]) -> Column:
 
 
 def _parsed(lines: DataFrame, feed: str, *carried: Column | str) -> DataFrame:
-    """Type well-formed lines. One without quotes is simply split, which is quicker than the CSV parser."""
-    schema, has_quotes = TRACE_SCHEMAS[feed], F.col("line").contains('"')
-    texts = [F.nullif(F.get("fields", i), F.lit("")) for i in range(len(schema))]
-    split = F.struct(*[text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)])
-    record = F.when(F.col("fields").isNull(), F.from_csv("line", schema.simpleString(), CSV_OPTIONS)).otherwise(split)
-    lines = lines.withColumn("fields", F.when(~has_quotes, F.split("line", ",")))
-    return lines.withColumn("record", record).select("record.*", *carried)
+    """Type well-formed lines. Cutting at every comma is quick, and right unless it gives too many pieces."""
+    schema, line, pieces = TRACE_SCHEMAS[feed], F.col("line"), F.col("pieces")
+    fields = F.when(F.size(pieces) == len(schema), pieces).otherwise(raw_csv_fields(line))
+    texts = [F.nullif(unquoted(F.col("fields")[position]), F.lit("")) for position in range(len(schema))]
+    return (
+        lines.withColumn("pieces", F.split(line, ","))
+        .withColumn("fields", fields)
+        .select(*[text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)], *carried)
+    )
 
 
 def read_trace_csv(spark: SparkSession, feed: str, path: str) -> DataFrame:

@@ -61,6 +61,13 @@ def test_held_out_demand_never_reaches_a_forecast(spark):
         assert_rows(forecast(changed), expected)
 
 
+def test_one_giant_burst_is_not_forecast_to_return(spark):
+    steady = np.random.default_rng(0).uniform(9, 11, size=6 * WEEK)
+    steady[3 * WEEK + 20] = 1e6
+    forecast = boosted.forecast_weeks(series_of(spark, a=steady), ["key"], [0]).forecasts.toPandas()
+    assert len(forecast) == WEEK and forecast.p50.between(8, 13).all()
+
+
 def test_series_under_four_weeks_are_not_learned(spark, empty):
     assert boosted.forecast_weeks(series_of(spark, a=np.ones(4 * WEEK - 1)), ["key"], [WEEK, 0]).forecasts.isEmpty()
     assert forecasting.demand_forecast_run(spark, empty).isEmpty()

@@ -2,7 +2,11 @@
 
 import pytest
 
+from fleetledger.functions.clock import DAILY
+from fleetledger.operators.fleet import fleet_utilization
+from fleetledger.operators.usage import period_usage
 from fleetledger.plans import cost, forecasting, gold, ownership, profile, quality, waste
+from fleetledger.sources.lake import Lake
 from tests.clusters import task
 from tests.support import assert_rows, write_lake
 
@@ -51,6 +55,13 @@ def test_an_unfinished_notebook_is_not_counted_as_idle(spark, worked):
     assert_rows(cost.idle_gpu_savings(spark, worked), [("blue", "no_gpu_for_ps", 1, 1.0, 0.0)])
 
 
+def test_a_days_fleet_utilization_counts_all_its_hours(spark, worked):
+    lake = Lake(spark, worked)
+    usage = period_usage(lake.tasks, lake.instances, DAILY, lake.sensors)
+    days = fleet_utilization(usage, lake.machines, lake.instances, DAILY)
+    assert_rows(days, [("FAST", 0, 4.0, 3.0, 2.2, 2.2 / 96), ("SLOW", 0, 2.0, 8.0, 0.0, 0.0)])
+
+
 def test_break_even_of_one_node(spark, worked):
     row = ownership.breakeven_utilization(spark, worked).where("gpu_type = 'FAST'").first()
     utilization = 2.2 / (4 * 4)
