@@ -52,9 +52,7 @@ def raw_csv_fields(line: Column, padded: bool = False) -> Column:
 
 def unquoted(field: Column) -> Column:
     """The text of a CSV field that may stand in double quotes, with inner quotes doubled."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
 
 
 def csv_fields(line: Column, padded: bool = False) -> Column:

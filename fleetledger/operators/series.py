@@ -21,7 +21,8 @@ SPOT_SERIES_KEY = ["instance_type", "cloud_region"]
 
 def _by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A fixed partition count, because Spark would size partitions by the few rows before gaps are filled."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism), *keys)
 
 
 def with_span(sparse: DataFrame, index: str = "hour_index") -> DataFrame:

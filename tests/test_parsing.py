@@ -25,6 +25,7 @@ def all_strings(alphabet: str, longest: int) -> list[str]:
 def test_any_text_survives_being_written_as_csv(spark, tmp_path):
     rng, letters = random.Random(0), "\",,  \t\\#'a가😀\0\x85\u2028\ufeff\uffff"
     records = [["".join(rng.choices(letters, k=rng.randrange(4))) for _ in range(5)] for _ in range(4_000)]
+    records += [['a",' * 100_000, "b" * 300_000, "", "", ""]] * 2
     with open(tmp_path / "tags.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, quoting=csv.QUOTE_ALL).writerows(records[::2])
         csv.writer(file).writerows(records[1::2])
