@@ -12,7 +12,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.functions.measures import devices, is_true, total
+from fleetledger.functions.measures import devices, total
 from fleetledger.operators.intervals import completed, duration
 from fleetledger.operators.joins import broadcast_if_small
 from fleetledger.operators.pricing import PriceBook
@@ -94,5 +94,5 @@ def interruption_loss(tasks: DataFrame, log_spread: float, attempts: int = SPOT_
         on_demand_cost.alias("on_demand_cost_krw"),
         spot_cost.alias("spot_cost_krw"),
         (on_demand_cost - spot_cost).alias("saving_krw"),
-        is_true(spot_cost < on_demand_cost).alias("spot_pays"),
+        F.when(needed > 0, spot_cost < on_demand_cost).alias("spot_pays"),
     )

@@ -9,6 +9,8 @@ GPU time is in percent-seconds (see ``functions.measures``) in the columns ``all
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -222,3 +224,12 @@ def daily_totals(fact: DataFrame) -> DataFrame:
         total(F.when(F.col("has_sensor"), F.col("allocated_gpu_hours"))).alias("monitored_gpu_hours"),
         total("used_gpu_hours").alias("used_gpu_hours"),
     )
+
+
+def revised_totals(fact: DataFrame, daily_usage: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """The days and GPU types for which ``period_usage`` no longer agrees with a stored ``hourly_usage_fact``."""
+    keys = ["day_index", "gpu_type"]
+    stored, current = daily_totals(fact), gpu_hours_by(daily_usage, "day_index", gpu_type_label())
+    measures = [name for name in stored.columns if name not in keys]
+    agree = reduce(and_, [F.abs(stored[name] - current[name]) <= tolerance * F.abs(stored[name]) for name in measures])
+    return stored.join(current, keys, "full").where(~is_true(agree)).select(*keys)

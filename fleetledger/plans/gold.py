@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import DAY
+from fleetledger.functions.clock import DAILY, DAY
 from fleetledger.functions.measures import or_zero
 from fleetledger.operators import dimensions
 from fleetledger.operators.cost import cost_by
@@ -15,7 +15,7 @@ from fleetledger.operators.owners import with_owner
 from fleetledger.operators.pricing import price_intervals
 from fleetledger.operators.profile import table_row_counts
 from fleetledger.operators.quality import daily_verdicts
-from fleetledger.operators.usage import daily_totals, hourly_usage_fact, task_usage
+from fleetledger.operators.usage import daily_totals, hourly_usage_fact, period_usage, revised_totals, task_usage
 from fleetledger.plans.context import HOME_REGION, REPORT_TIME, output_lake, price_book
 from fleetledger.plans.quality import quality_gate
 from fleetledger.session import run_together
@@ -53,14 +53,17 @@ def gated_daily_publish(spark: SparkSession, folder: str, out: str | None = None
     """Publish each day of the usage fact that passes the blocking checks, and hold back the others.
 
     Days are written unseen, judged as written, and only then shown. Verdicts and their reasons go to
-    ``daily_verdicts``. A later run takes up the days that aren't published yet; with ``refresh`` it
-    rebuilds and judges all days anew, and withdraws those that no longer pass.
+    ``daily_verdicts``. A later run takes up the days that aren't published yet, and those whose GPU-hours
+    have changed since, as they do when a long run is reported. With ``refresh`` it takes up all days. A day
+    that no longer passes is withdrawn.
     """
     lake, gold = Lake(spark, folder), output_lake(spark, out, "gold")
     usage, verdict_log = usage_table(gold), gold.table("daily_verdicts")
     settled = set()
-    if verdict_log.exists() and not refresh:
+    if usage.exists() and verdict_log.exists() and not refresh:
         settled = usage.days() & days_in(verdict_log.read().where("published"), "day_index")
+        current = period_usage(lake.tasks, lake.instances, DAILY, lake.sensors)
+        settled -= days_in(revised_totals(usage.read(settled), current), "day_index")
     is_settled = F.col("day_index").isin(sorted(settled))
 
     open_runs = lake.instances.where(~_within_days(settled)) if settled else lake.instances

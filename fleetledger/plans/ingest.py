@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,7 +161,12 @@ def convert_csv_tables(spark: SparkSession, folder: str, out: str, force: bool =
     def convert(feed: str) -> tuple:
         table = bronze.table(feed)
         if force or not table.exists():
-            table.replace(read_trace_csv(spark, feed, raw / f"{feed}.csv"))
+            try:
+                table.replace(read_trace_csv(spark, feed, raw / f"{feed}.csv"))
+            except SparkRuntimeException as error:
+                if error.getCondition() != "USER_RAISED_EXCEPTION":
+                    raise
+                raise DeliveryError(error.getMessageParameters()["errorMessage"]) from error
         csv_mb, parquet_mb = csv_bytes[feed] / BYTES_PER_MB, table.stored_bytes() / BYTES_PER_MB
         return feed, table.read().count(), csv_mb, parquet_mb, parquet_mb / csv_mb if csv_mb else 0.0
 

@@ -127,7 +127,10 @@ def _split_into_lines(documents: DataFrame) -> DataFrame:
 
 
 class LooseDelivery(Delivery):
-    """Files of any size in a folder. Line-based feeds are read in splits, many tasks to a file."""
+    """Files of any size, directly in one folder. Line-based feeds are read in splits, many tasks to a file.
+
+    Spark takes a name that begins with a dot or an underscore for a hidden file, so it counts as missing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, max_buffered_bytes: int = MAX_BUFFERED_BYTES):
         self._max_buffered_bytes = max_buffered_bytes

@@ -175,10 +175,15 @@ def test_tables_survive_the_trip_through_csv(spark, small_sample, tmp_path, load
     assert quality.data_contract_check(spark, bronze).where("rule_name = 'schema' AND NOT passed").isEmpty()
 
 
-def test_an_export_must_be_complete(spark, tmp_path):
-    (tmp_path / "trace_jobs.csv").touch()
+def test_an_export_must_be_complete_and_well_formed(spark, tmp_path):
+    (tmp_path / "trace_jobs.csv").write_text("too,short\n")
     with pytest.raises(DeliveryError, match="lacks trace_tasks.csv"):
         ingest.convert_csv_tables(spark, str(tmp_path), f"{tmp_path}/bronze")
+    for name in TRACE_SCHEMAS:
+        (tmp_path / f"{name}.csv").touch()
+    with pytest.raises(DeliveryError, match="malformed trace_jobs record: too,short"):
+        ingest.convert_csv_tables(spark, str(tmp_path), f"{tmp_path}/bronze")
+    assert not Lake(spark, f"{tmp_path}/bronze").has("trace_jobs")
 
 
 def test_plain_csv_is_read_strictly(spark, tmp_path):

@@ -62,6 +62,20 @@ def test_days_are_held_back_until_they_pass(spark, tmp_path, monkeypatch):
     assert publish(incomplete, refresh=True) == [24, 0, 0]
 
 
+def test_a_late_run_or_reading_reopens_only_the_days_that_it_changes(spark, tmp_path):
+    out, early, late = str(tmp_path / "gold"), ("a", 0, 2, 1), ("b", 1.5, 3, 1)
+
+    def publish(name: str, runs: list[tuple], **more):
+        days = gold.gated_daily_publish(spark, cluster(tmp_path / name, runs, **more), out)
+        return days.select("day_index", "stored_allocated", "stored_used")
+
+    publish("first", [early])
+    first_day = gold.usage_table(Lake(spark, out)).contents().only([0]).folders
+    assert_rows(publish("second", [early, late]), [(0, 24.0, 0.0), (1, 36.0, 0.0), (2, 24.0, 0.0)])
+    assert gold.usage_table(Lake(spark, out)).contents().only([0]).folders == first_day
+    assert_rows(publish("third", [early, late], reading=50), [(0, 24.0, 12.0), (1, 36.0, 18.0), (2, 24.0, 12.0)])
+
+
 def test_warnings_let_gold_through_and_a_blocking_failure_does_not(spark, tmp_path):
     folder, out = cluster(tmp_path / "in", [("a", 0, 1, 2)]), str(tmp_path / "gold")
     with pytest.raises(QualityGateError, match="price_data_freshness_hours"):
