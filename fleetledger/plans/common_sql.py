@@ -12,8 +12,8 @@ def utc(expression: str) -> str:
 
 
 TEAMS = """(
-    SELECT job_name, any_value(j.user_name) AS user_name, min(group_name) AS team
-    FROM trace_jobs j LEFT JOIN group_tags USING (inst_id) GROUP BY job_name
+    SELECT job_name, user_name, team FROM trace_jobs
+    LEFT JOIN (SELECT inst_id, min(group_name) AS team FROM group_tags GROUP BY inst_id) USING (inst_id)
 )"""
 
 CLASSES = """(
