@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.clock import HOUR, TRACE_ORIGIN, trace_timestamp
 from fleetledger.functions.measures import devices, or_zero, total
 from fleetledger.operators.intervals import duration
-from fleetledger.operators.joins import broadcast_if_small, lookup_join
+from fleetledger.operators.joins import HotKeys, broadcast_if_small, lookup_join
 from fleetledger.operators.pricing import MARKETS, PriceBook
 from fleetledger.operators.summaries import stack_summaries
 from fleetledger.operators.usage import is_censored
@@ -60,7 +60,8 @@ def instances_in_context(tasks: DataFrame, instances: DataFrame, sensors: DataFr
     lifetime = ["started_at", "ended_at", "censored", "duration_hours"]
     request, reading = ["inst_count", "plan_gpus", "plan_cores"], ["used_gpus", "used_cores"]
     rows = lookup_join(instances.select(*INSTANCE_KEY, *lifetime), tasks.select(*TASK_KEY, *request), TASK_KEY, "left")
-    rows = lookup_join(rows, sensors.select(*INSTANCE_KEY, *reading), INSTANCE_KEY, "left", keys_like=instances)
+    readings = sensors.select(*INSTANCE_KEY, *reading)
+    rows = lookup_join(rows, readings, INSTANCE_KEY, "left", HotKeys(instances, INSTANCE_KEY))
     return rows.select(*INSTANCE_KEY, *lifetime, *request, *reading)
 
 

@@ -1,18 +1,20 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetledger.session import is_small, shuffle_partitions
 
-# A key is hot from this many rows on. The session setting overrides the default.
+# A key with fewer rows than this is never hot. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.fleetledger.hotKeyRows"
 HOT_KEY_ROWS = 250_000
-# Only the largest hot keys are salted; any other has under 0.1% of the rows and is joined as usual.
-MAX_SALTED_KEYS = 1_000
+# Otherwise it is hot if it fills this share of a mean partition, so there are two hot keys per partition at most.
+HOT_PARTITION_SHARE = 0.5
 # The probe is just dense enough to meet a key at the threshold this many times.
 _PROBE_HITS = 25
 _MAX_SALTS_PER_PARTITION = 4
@@ -26,43 +28,57 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
     return F.broadcast(lookup) if is_small(lookup if bounded_by is None else bounded_by) else lookup
 
 
-def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Cut a large lookup down to the keys of a few ``rows`` as it is scanned, so that it isn't shuffled whole."""
-    if is_small(lookup) or not is_small(rows):
+def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a large lookup down to a few distinct ``keys`` as it is scanned, so that it isn't shuffled whole."""
+    if is_small(lookup) or not is_small(keys):
         return lookup
-    return lookup.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+    return lookup.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts a row's key should be split: 1, or more the hotter it is. None if no key is hot.
+class HotKeys:
+    """The hot values of some sets of key columns, from one sample of ``rows`` that is taken when first needed.
 
-    Hot keys are estimated by probing a sample, which steers the work and never the result.
+    The sample steers the work and never the result.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBE_HITS / threshold)
-    probe = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash).count()
-    hottest = probe.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    if not hottest:
-        return None
-    hashes, hits = np.array(hottest, dtype=np.int64).T
-    salts = F.map_from_arrays(F.lit(hashes), F.lit(hits.clip(max=_MAX_SALTS_PER_PARTITION * shuffle_partitions(spark))))
-    return F.when(key_hash.isin(hashes.tolist()), salts[key_hash]).otherwise(1)
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self._rows, self._key_sets = rows, [list(keys) for keys in key_sets]
+
+    @cached_property
+    def _hot(self) -> list[Row]:
+        spark = self._rows.sparkSession
+        threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+        fraction = min(1.0, _PROBE_HITS / threshold)
+        sample = self._rows.select(*sorted(set(chain(*self._key_sets)))).sample(fraction, seed=0)
+        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in self._key_sets])).alias("key_set", "key_hash")
+        probe = sample.select(hashes).groupBy("key_set", "key_hash").agg(F.count("*").alias("hits"))
+        mean_partition = probe.agg(F.sum("hits")).scalar() / (len(self._key_sets) * shuffle_partitions(spark))
+        least = F.greatest(F.lit(threshold * fraction), HOT_PARTITION_SHARE * mean_partition)
+        return probe.where(F.col("hits") >= least).collect()
+
+    def salts(self, keys: Sequence[str]) -> Column | None:
+        """Into how many parts a row's key should be split: 1, or more the hotter it is. None if no key is hot."""
+        hot = [(row.key_hash, row.hits) for row in self._hot if self._key_sets[row.key_set] == list(keys)]
+        if not hot:
+            return None
+        (hashes, hits), key_hash = np.array(hot, dtype=np.int64).T, F.xxhash64(*keys)
+        parts = hits.clip(max=_MAX_SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession))
+        return F.when(key_hash.isin(hashes.tolist()), F.map_from_arrays(F.lit(hashes), F.lit(parts))[key_hash]).otherwise(1)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows`` (inner or left) to a table with one row per key, without a straggler for a hot key.
 
     A small table is broadcast. Otherwise the rows of each hot key are salted across partitions, and only
-    the lookup rows of those keys are repeated. ``keys_like`` is a frame with the same spread of keys that
-    is cheaper to scan than ``rows``.
+    the lookup rows of those keys are repeated. Pass ``hot_keys`` to share a sample between joins, or to take it
+    from a frame with the same spread of keys that is cheaper to scan than ``rows``.
     """
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = salts_per_key(rows if keys_like is None else keys_like, keys)
+    salts = (hot_keys or HotKeys(rows, keys)).salts(keys)
     if salts is None:
         return rows.join(lookup, keys, how)
     # The partition number parts exact copies. Row order plays no role, so a retried task salts alike.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.clock import DAY, DAYS_PER_WEEK, HOUR
 from fleetledger.functions.measures import or_zero
 from fleetledger.operators.intervals import duration, is_completed
-from fleetledger.operators.joins import lookup_join
+from fleetledger.operators.joins import HotKeys, lookup_join
 from fleetledger.operators.quantiles import exact_quantiles
 from fleetledger.session import materialize
 
@@ -56,7 +56,7 @@ def median_runtimes(tasks: DataFrame, cut: float, min_tasks: int = MIN_GROUP_TAS
     by_role = medians.where(team.isNull() & role.isNotNull()).select(role, F.col("median").alias("role"))
     submitted = submitted_from(tasks, cut).select("job_name", role, team, "actual_hours")
     known = lookup_join(submitted, by_team_role, ["team", "task_name"], "left")
-    known = lookup_join(known, by_role, ["task_name"], "left", keys_like=submitted)
+    known = lookup_join(known, by_role, ["task_name"], "left", HotKeys(submitted, ["task_name"]))
     basis = F.when(F.col("team_role").isNotNull(), "team_role").when(F.col("role").isNotNull(), "role").otherwise("all")
     predicted = F.coalesce("team_role", "role", medians.where(role.isNull()).select("median").scalar())
     return known.select("job_name", role, basis.alias("basis"), predicted.alias("predicted_hours"), "actual_hours")
@@ -103,7 +103,7 @@ class RuntimeModel:
 
     def _with_effects(self, tasks: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         known = lookup_join(tasks, self.teams, ["team"], "left")
-        known = lookup_join(known, self.users, _OWNER, "left", keys_like=tasks)
+        known = lookup_join(known, self.users, _OWNER, "left", HotKeys(tasks, _OWNER))
         team, n_tasks = or_zero("team_effect"), F.col("user_tasks")
         user = _shrunk(F.col("user_residual") - n_tasks * team, n_tasks)
         return known, self.trait_effects | {"team": team, "user_name": user}

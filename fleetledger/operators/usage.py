@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.clock import HOUR, HOURLY, Period, day_of_hour
 from fleetledger.functions.measures import device_hours, is_true, labelled, or_zero, total, total_hours
 from fleetledger.operators.intervals import completed, duration, fold_spans, is_completed, split_by_period, unfold_spans
-from fleetledger.operators.joins import broadcast_if_small, lookup_join, salts_per_key
+from fleetledger.operators.joins import HotKeys, broadcast_if_small, lookup_join
 from fleetledger.session import is_small
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
@@ -176,30 +176,32 @@ def gpu_type_label() -> Column:
     return labelled("gpu_type").alias("gpu_type")
 
 
-def _level_hot_instances(lifetimes: DataFrame) -> DataFrame:
-    """Add a weight, ``copies``, and replace the many runs of a hot instance key by one weighted run per hour.
+def _level_hot_instances(lifetimes: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Replace the many runs of a hot instance key by one run per hour, with their ``pooled_seconds`` in that hour.
 
-    All the unnamed workers of a giant job share one key, for example.
+    All the unnamed workers of a giant job share one key, for example. Whole seconds add up exactly, so the
+    totals are the same with and without this step.
     """
-    single = lifetimes.withColumn("copies", F.lit(1.0))
-    salts = None if is_small(lifetimes) else salts_per_key(lifetimes, INSTANCE_KEY)
+    single = lifetimes.withColumn("pooled_seconds", F.lit(None).cast("double"))
+    salts = None if is_small(lifetimes) else hot_keys.salts(INSTANCE_KEY)
     if salts is None:
         return single
     is_hot, start = salts > 1, F.col("hour_index") * HOUR
     hours = split_by_period(lifetimes.where(is_hot), HOURLY).withColumns(
         {"start_time": start, "end_time": start + HOUR}
     )
-    return single.where(~is_hot).unionByName(hours.groupBy(*_LIFETIME).agg((F.sum("seconds") / HOUR).alias("copies")))
+    return single.where(~is_hot).unionByName(hours.groupBy(*_LIFETIME).agg(F.sum("seconds").alias("pooled_seconds")))
 
 
 def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame) -> DataFrame:
     """Allocated and used GPU-hours per instance and clock hour. Unmonitored runs stay, as all are billed."""
     lifetimes = completed(instances).select(*_LIFETIME)
     requests = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type")
-    runs = lookup_join(_level_hot_instances(lifetimes), requests, TASK_KEY, keys_like=lifetimes)
+    hot_keys = HotKeys(lifetimes, INSTANCE_KEY, TASK_KEY)
+    runs = lookup_join(_level_hot_instances(lifetimes, hot_keys), requests, TASK_KEY, hot_keys=hot_keys)
     # Joining readings last leaves the rows partitioned by instance, so the hours need no shuffle to add up.
     runs = runs.join(broadcast_if_small(_readings(sensors)), INSTANCE_KEY, "left")
-    seconds = F.col("seconds") * F.col("copies")
+    seconds = F.coalesce("pooled_seconds", "seconds")
     return (
         split_by_period(runs, HOURLY)
         .groupBy(*INSTANCE_KEY, "hour_index", "gpu_type", "plan_gpu", "gpu_wrk_util", "has_sensor")

@@ -10,6 +10,7 @@ from fleetledger.operators.joins import narrowed_to
 from fleetledger.operators.summaries import sum_by
 from fleetledger.operators.usage import gpu_hours_by, gpu_type_label, period_usage
 from fleetledger.plans.context import output_lake
+from fleetledger.session import materialize
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import INSTANCE_KEY
 from fleetledger.streaming.batches import StreamOptions, run_batches
@@ -35,7 +36,8 @@ def stream_hourly_usage(
     table = store.table("hourly_usage", "day_index").create_if_absent(_SCHEMA)
 
     def add(batch: DataFrame, batch_number: int) -> None:
-        tasks, sensors = (narrowed_to(static, batch, "job_name") for static in (lake.tasks, lake.sensors))
+        jobs = materialize(batch.select("job_name").distinct())
+        tasks, sensors = narrowed_to(lake.tasks, jobs), narrowed_to(lake.sensors, jobs)
         hours = gpu_hours_by(period_usage(tasks, batch, HOURLY, sensors), gpu_type_label(), "hour_index")
         dated = hours.withColumn("day_index", day_of_hour())
         table.merge(dated, partial(sum_by, measures=_MEASURES), label=f"batch-{batch_number}")

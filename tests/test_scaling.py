@@ -72,5 +72,5 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample):
 
 def test_a_large_table_is_narrowed_to_a_small_batch_but_not_to_a_large_one(spark):
     large, small = spark.range(10_000_000), spark.range(5, 8)
-    assert_rows(narrowed_to(large, small, "id"), [(5,), (6,), (7,)])
-    assert narrowed_to(large, large, "id") is large
+    assert_rows(narrowed_to(large, small), [(5,), (6,), (7,)])
+    assert narrowed_to(large, large) is large
