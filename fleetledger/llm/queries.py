@@ -9,17 +9,20 @@ from fleetledger.llm import bpe
 from fleetledger.llm.documents import text_or_empty
 from fleetledger.llm.line_dedup import dedup_lines
 from fleetledger.llm.mixing import Mixture, measure, mix_sources
+from fleetledger.llm.near_duplicates import near_duplicate_classes
 from fleetledger.llm.pii import PLAIN_KINDS, find_personal_data
 from fleetledger.llm.quality import judge_quality
 from fleetledger.llm.search import quantized, top_k_search
 from fleetledger.llm.sharding import ShardMap, record_size, with_positions
 from fleetledger.llm.token_counts import PieceVocabulary, count_tokens
+from fleetledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fleetledger.session import new_work_folder
 from fleetledger.sources.lake import Lake
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 SOURCE_WEIGHTS = (5, 2, 1)
 BOILERPLATE_DOCUMENTS = 10
+TOXIC_SCORE = 0.7
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +35,15 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model fitted to the folder's labelled documents, except the third that is held out to test it."""
+    return fit_toxicity(_documents(spark, folder), Lake(spark, folder).read("labels").where(~_is_held_out()))
+
+
 def byte_vocabulary(tokenizer: str | None = None) -> bpe.ByteVocabulary:
     """The byte-level BPE vocabulary in this file, by default the one with 50,000 merges."""
     return bpe.ByteVocabulary(tokenizer or _tokenizer_file("byte_bpe_50k.json"))
@@ -66,6 +78,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, whether that predicts it to be toxic, and whether its label was held out."""
+    scored = score_toxicity(_documents(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses when those found in ten documents go, and a digest of what stays."""
     cleaned = dedup_lines(_documents(spark, folder), BOILERPLATE_DOCUMENTS, keep_first=False)
@@ -84,6 +103,11 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = Non
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest id."""
+    return near_duplicate_classes(_documents(spark, folder)).select("doc_id", "class_id")
+
+
 def shard_assignment(spark: SparkSession, folder: str, shards: int = 40, out: str | None = None) -> DataFrame:
     """Each document's place (``shard``, ``slot``) in shards of near equal bytes. The map is kept in ``out``."""
     docs = _documents(spark, folder)
