@@ -3,10 +3,13 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.summaries import small_frame
+from tests.support import assert_rows, rows_of
 
 _SYLLABLES = "ba ke mi no ru sa te vo wu zi ple gra shen tor é ñu".split()
 
@@ -52,3 +55,12 @@ def frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def with_extras(docs: DataFrame, names: str) -> DataFrame:
     """Documents with more columns, each of which holds its own name."""
     return docs.withColumns({name: F.lit(name) for name in names.split()})
+
+
+def assert_query_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        expected = pa.table(connection.sql(sql))
+    assert result.columns == expected.column_names
+    assert_rows(result, rows_of(expected))
