@@ -1,7 +1,8 @@
 """Removing lines that repeat across documents.
 
 Bloom filters rule out most of the lines that occur once, where they lie. Only the suspects are shuffled, as
-SHA-256 digests, to be counted exactly and to choose each one's first occurrence.
+SHA-256 digests, to be counted exactly and to choose each one's first occurrence. The confirmed digests go back
+to the texts if they are few enough to broadcast; only otherwise are the texts shuffled to meet their verdicts.
 """
 
 from collections.abc import Iterator
@@ -14,21 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fleetledger.llm.arrays import as_objects
+from fleetledger.llm.arrays import as_lists, as_objects, offsets_of
 from fleetledger.llm.bloom import suspected, twice_seen_filter
-from fleetledger.llm.documents import (
-    document_key,
-    stored,
-    stored_result,
-    text_or_empty,
-    unused_name,
-    with_findings,
-    without_lines,
-)
-from fleetledger.llm.skew import with_group_totals
+from fleetledger.llm.documents import document_key, stored, text_or_empty, unused_name, with_findings, without_lines
 from fleetledger.llm.tasks import annotate, chunk_slices
+from fleetledger.operators.joins import lookup_join
 
-MAX_FILTER_BYTES = 128 << 20
+MAX_BROADCAST_BYTES = 128 << 20
+# A digest and the key of the document that has it first, with room for their offsets.
+_CONFIRMED_KEY_BYTES = 64
 
 
 def _line_count() -> Column:
@@ -47,7 +42,7 @@ def _line_keys(texts: pa.Array, min_chars: int) -> tuple[list[tuple[int, bytes,
     return found, np.fromiter((xxh3_64_intdigest(key) for _, key, _ in found), np.uint64, len(found))
 
 
-def suspect_lines(docs: DataFrame, min_chars: int = 1, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+def suspect_lines(docs: DataFrame, min_chars: int = 1, max_filter_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The keys that the Bloom filters can't rule out: ``doc_key``, the key's ``digest`` and its ``lines`` there."""
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -70,12 +65,45 @@ def suspect_lines(docs: DataFrame, min_chars: int = 1, max_filter_bytes: int = M
     return found.where(F.size("suspects") > 0).distinct().select("doc_key", F.inline("suspects"))
 
 
+def _lines_to_drop(lines: Column, keeper: Column, doc_key: Column) -> Column:
+    return F.when(keeper == doc_key, F.slice(lines, 2, F.size(lines))).otherwise(lines)
+
+
+def _mark_in_place(docs: DataFrame, confirmed: DataFrame, min_chars: int, name: str) -> DataFrame:
+    """List each text's lines to drop by looking its keys up in a broadcast of the confirmed ones."""
+    table = confirmed.toArrow().sort_by("digest")
+    listed = np.array(table["digest"].to_pylist(), "S32"), table["keeper"].combine_chunks()
+    shared = docs.sparkSession.sparkContext.broadcast(listed)
+
+    def find_repeats(texts: pa.Array) -> list:
+        (repeated, keepers), keys = shared.value, _line_keys(texts, min_chars)[0]
+        digests = np.array([sha256(key).digest() for _, key, _ in keys], "S32")
+        places = np.searchsorted(repeated, digests)
+        hits = np.flatnonzero(np.searchsorted(repeated, digests, "right") > places)
+        lines = pa.array([keys[hit][2] for hit in hits], pa.list_(pa.int32()))
+        found = pa.StructArray.from_arrays([lines, keepers.take(places[hits])], ["lines", "keeper"])
+        return [as_lists(found, offsets_of(np.bincount([keys[hit][0] for hit in hits], minlength=len(texts))))]
+
+    schema = f"{name} array<struct<lines: array<int>, keeper: {confirmed.schema['keeper'].dataType.simpleString()}>>"
+    key = unused_name(docs, "doc_key")
+    found = annotate(docs.withColumn(key, document_key()), text_or_empty(), schema, lambda: find_repeats)
+    lines = F.transform(name, lambda repeat: _lines_to_drop(repeat["lines"], repeat["keeper"], F.col(key)))
+    return found.withColumn(name, F.flatten(lines)).drop(key)
+
+
+def _mark_by_join(docs: DataFrame, confirmed: DataFrame, suspects: DataFrame, name: str) -> DataFrame:
+    """List each text's lines to drop without broadcasting anything. Hot keys are salted."""
+    lines = _lines_to_drop(F.col("lines"), F.col("keeper"), F.col("doc_key"))
+    repeats = lookup_join(suspects, confirmed, ["digest"]).groupBy("doc_key")
+    return with_findings(docs, repeats.agg(F.flatten(F.collect_list(lines)).alias(name)), document_key())
+
+
 def dedup_lines(
     docs: DataFrame,
     min_documents: int = 2,
     keep_first: bool = True,
     min_chars: int = 1,
-    max_filter_bytes: int = MAX_FILTER_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Drop from each ``text`` the lines found in ``min_documents`` documents or more; add ``n_lines``, ``n_dropped``.
 
@@ -83,25 +111,17 @@ def dedup_lines(
     in lower case. Keys under ``min_chars`` characters always stay. With ``keep_first`` a key's first line in
     the document with the smallest id (null first) stays too. Every row is returned, even if it is left empty.
     A null text is one empty line and stays null. Rows that repeat an id and text count as one document and
-    fare alike. ``max_filter_bytes`` bounds the filter that is broadcast; it never affects the result.
+    fare alike. ``max_broadcast_bytes`` bounds the filter and the confirmed keys; it never affects the result.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
-    dropped = unused_name(docs, "dropped")
-
-    def confirm() -> DataFrame:
-        repeats = with_group_totals(
-            stored(suspect_lines(docs, min_chars, max_filter_bytes)),
-            ["digest"],
-            "doc_key",
-            F.count("*").alias("documents"),
-            F.min("doc_key").alias("first"),
-            narrow=lambda keys: keys.where(F.col("documents") >= min_documents),
-        )
-        spared = F.lit(keep_first) & (F.col("doc_key") == F.col("first"))
-        lines = F.when(spared, F.slice("lines", 2, F.size("lines"))).otherwise(F.col("lines"))
-        return repeats.groupBy("doc_key").agg(F.flatten(F.collect_list(lines)).alias(dropped))
-
-    judged = with_findings(docs, stored_result(docs.sparkSession, confirm), document_key())
+    dropped, suspects = unused_name(docs, "dropped"), stored(suspect_lines(docs, min_chars, max_broadcast_bytes))
+    keeper = F.when(F.lit(keep_first), F.min("doc_key")).alias("keeper")
+    counted = suspects.groupBy("digest").agg(F.count("*").alias("documents"), keeper)
+    confirmed = stored(counted.where(F.col("documents") >= min_documents).drop("documents"))
+    if confirmed.count() * _CONFIRMED_KEY_BYTES < max_broadcast_bytes:
+        judged = _mark_in_place(docs, confirmed, min_chars, dropped)
+    else:
+        judged = _mark_by_join(docs, confirmed, suspects, dropped)
     counts = {"n_lines": _line_count(), "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")}
     return without_lines(judged.withColumns(counts), dropped).drop(dropped)
