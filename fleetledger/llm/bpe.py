@@ -40,7 +40,9 @@ def _byte_of_character() -> dict[int, int]:
 def _require_plain_byte_level(config: dict, path: str) -> None:
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
     extras = [config.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += [
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    ]
     for token in config.get("added_tokens", []):
         extras += [token["single_word"], token["lstrip"], token["rstrip"], " " in token["content"]]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.session import new_work_folder, work_scope
@@ -45,13 +45,21 @@ def with_findings(docs: DataFrame, findings: DataFrame, key: Column) -> DataFram
     return docs.withColumn(name, key).drop(*replaced).join(findings, name, "left").drop(name)
 
 
+def one_row_per(docs: DataFrame, key: str) -> DataFrame:
+    """One of the rows with each ``key``. After a join on that key, this takes no further shuffle."""
+    copy = unused_name(docs, "copy")
+    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).drop(copy)
+
+
 def without_lines(docs: DataFrame, numbers: str) -> DataFrame:
     """Take out of each text the lines that the column ``numbers`` lists, counted from 0."""
     name = unused_name(docs, "lines")
     lines = F.col(name)
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda number: lines[number])
     split = docs.withColumn(name, F.when(F.size(numbers) > 0, F.split(text_or_empty(), "\n")))
-    return split.withColumn("text", F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).drop(name)
+    text = F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return split.withColumn("text", text).drop(name)
 
 
 @contextmanager

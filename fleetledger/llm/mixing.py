@@ -14,7 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.llm.documents import WHITE_SPACE, document_key, stored, text_or_empty, unused_name, word_count
+from fleetledger.llm.documents import (
+    WHITE_SPACE,
+    document_key,
+    one_row_per,
+    stored,
+    text_or_empty,
+    unused_name,
+    word_count,
+)
 from fleetledger.llm.skew import with_offsets
 from fleetledger.operators.joins import lookup_join
 from fleetledger.session import shuffle_partitions
@@ -29,6 +37,10 @@ def _div(dividend: Column, divisor: int | Column) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _div_up(dividend: Column, divisor: int) -> Column:
+    return _div(dividend + divisor - 1, divisor)
+
+
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of 0 .. size - 1 sends ``index``.
 
@@ -59,9 +71,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     )
     cap, weight = F.col("source_size") * max_epochs, F.col("weight")
     # Suppose that all sources before this one are capped: the highest level that this ever gives is the true one.
-    tightest_first, everyone = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source"), Window.partitionBy()
-    capped = F.sum(cap).over(tightest_first.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    sharing = F.sum(weight).over(Window.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source")))
+    headroom, everyone = F.try_divide(cap, weight), Window.partitionBy()
+    capped = F.sum(cap).over(Window.orderBy(headroom.asc_nulls_last(), "source")) - cap
+    sharing = F.sum(weight).over(Window.orderBy(headroom.desc_nulls_first(), F.desc("source")))
     level = F.try_divide(F.sum("source_size").over(everyone) * float(share) - capped, sharing)
     levels = sources.where(F.col("source_size").isNotNull()).withColumn("level", level)
     target = F.least(cap.cast("double"), weight * F.coalesce(F.max("level").over(everyone), F.lit(0.0)))
@@ -77,8 +89,8 @@ def pack_blocks(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     runs = shuffled.withColumns({"source_key": F.struct("source"), "run": F.shiftright("order", 64 - _RUN_BITS)})
     placed = with_offsets(runs, "start", "source_key", "run", ["order", "doc_key"], F.col("size"))
     start, end, edge = F.col("start"), F.col("start") + F.col("size"), F.col("block") * block_words
-    first = F.greatest(start, edge)
-    return placed.withColumn("block", F.explode(F.sequence(_div(start, block_words), _div(end - 1, block_words)))).select(
+    first, blocks = F.greatest(start, edge), F.sequence(_div(start, block_words), _div(end - 1, block_words))
+    return placed.withColumn("block", F.explode(blocks)).select(
         "source_key",
         "block",
         "doc_key",
@@ -91,8 +103,9 @@ def pack_blocks(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
 def draw_sources(targets: DataFrame, block_words: int, blocks_per_shard: int, seed: int) -> DataFrame:
     """Draw the source of every ``slot`` of every ``shard``, and number each source's draws in the order of slots."""
     size, quota = F.col("source_size"), F.col("quota")
-    draws = _div(quota, size) * _div(size + block_words - 1, block_words) + _div(quota % size + block_words - 1, block_words)
+    draws = _div(quota, size) * _div_up(size, block_words) + _div_up(quota % size, block_words)
     sources = targets.withColumn("quota", F.round("target").cast("long")).where(quota > 0).withColumn("draws", draws)
+    batch_starts = F.sequence(F.col("end") - F.col("draws"), F.col("end") - 1, F.lit(_DRAWS_PER_BATCH))
     batches = sources.select(
         F.struct("source").alias("source_key"),
         "source_size",
@@ -100,7 +113,7 @@ def draw_sources(targets: DataFrame, block_words: int, blocks_per_shard: int, se
         F.sum("draws").over(Window.orderBy("source")).alias("end"),
         F.sum("draws").over(Window.partitionBy()).alias("slots"),
         "draws",
-    ).withColumn("first", F.explode(F.sequence(F.col("end") - F.col("draws"), F.col("end") - 1, F.lit(_DRAWS_PER_BATCH))))
+    ).withColumn("first", F.explode(batch_starts))
     # A source holds as many tickets as it is owed blocks, and the tickets are shuffled over the slots.
     tickets = batches.repartition(shuffle_partitions(targets.sparkSession), "first").withColumn(
         "ticket", F.explode(F.sequence("first", F.least(F.col("first") + _DRAWS_PER_BATCH, "end") - 1))
@@ -117,7 +130,7 @@ def choose_blocks(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
     Each epoch permutes the full blocks anew, and ends with the short one if there is one.
     """
     size, turn, epoch = F.col("source_size"), F.col("turn"), F.col("epoch")
-    blocks, full_blocks = _div(size + block_words - 1, block_words), _div(size, block_words)
+    blocks, full_blocks = _div_up(size, block_words), _div(size, block_words)
     turns = draws.withColumns({"epoch": _div(F.col("draw"), blocks).cast("int"), "turn": F.col("draw") % blocks})
     shuffled = permuted(turn, full_blocks, F.xxhash64(F.lit(seed), "source_key", epoch))
     return turns.select(
@@ -173,11 +186,10 @@ class Mixture:
 
     def _with_texts(self, docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
         """A row of ``docs`` for each span, with the span in the column ``name`` and its words as the text."""
-        key, plan, words, copy = (unused_name(docs, x) for x in ("doc_key", "plan", "words", "copy"))
+        key, plan, words = (unused_name(docs, wanted) for wanted in ("doc_key", "plan", "words"))
         listed = spans.groupBy("doc_key").agg(F.collect_list(F.struct(*spans.drop("doc_key").columns)).alias("spans"))
-        plans = listed.join(self.sizes, "doc_key").select(F.col("doc_key").alias(key), F.struct("size", "spans").alias(plan))
-        joined = docs.withColumn(key, document_key("source")).join(plans, key)
-        once = joined.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
+        plans = listed.join(self.sizes, "doc_key").select("doc_key", F.struct("size", "spans")).toDF(key, plan)
+        once = one_row_per(docs.withColumn(key, document_key("source")).join(plans, key), key)
 
         def is_part(span: Column) -> Column:
             return span["n_words"] < F.col(plan)["size"]
@@ -189,7 +201,7 @@ class Mixture:
         spaced_word = F.lit(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+[{WHITE_SPACE}]*")
         split = F.when(F.exists(F.col(plan)["spans"], is_part), F.regexp_extract_all(text_or_empty(), spaced_word, 0))
         cut = once.withColumn(words, split).withColumn(name, F.explode(F.transform(F.col(plan)["spans"], with_text)))
-        return cut.withColumn("text", F.col(name)["text"]).drop(key, plan, words, copy)
+        return cut.withColumn("text", F.col(name)["text"]).drop(key, plan, words)
 
 
 def mix_sources(

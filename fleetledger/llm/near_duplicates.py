@@ -15,12 +15,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import as_objects
 from fleetledger.llm.components import connected_components
-from fleetledger.llm.documents import document_key, stored, stored_result, unused_name, with_findings
+from fleetledger.llm.documents import document_key, one_row_per, stored, stored_result, unused_name, with_findings
 from fleetledger.llm.shingles import text_digest, weighted_sets
 from fleetledger.llm.skew import with_group_totals
 from fleetledger.llm.tasks import map_batches
@@ -32,6 +32,9 @@ from fleetledger.session import shuffle_partitions
 _ROUNDING = 1e-7
 # What a text takes in a tile besides its shingles, in bytes.
 _ROW_BYTES = 4096
+_SIGNED_SETS = """
+    weight double, shared_weight double, shingles binary, weights binary, rarity double, node long, buckets array<long>
+"""
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,10 @@ def _signed_sets(sets: DataFrame, copies: DataFrame, similarity: Similarity) ->
         elements, weights = np.frombuffer(shingles, np.uint64), np.frombuffer(weights, np.float32)
         # The shingles that no other text has can't match, so one element with their total weight stands for them.
         if weight > shared_weight:
-            elements, weights = np.append(elements, np.frombuffer(digest, np.uint64, 1)), np.append(weights, weight - shared_weight)
-        return band_keys(consistent_samples(elements, weights, similarity.bands * similarity.band_samples), similarity.bands)
+            elements = np.append(elements, np.frombuffer(digest, np.uint64, 1))
+            weights = np.append(weights, weight - shared_weight)
+        samples = consistent_samples(elements, weights, similarity.bands * similarity.band_samples)
+        return band_keys(samples, similarity.bands)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -73,24 +78,29 @@ def _signed_sets(sets: DataFrame, copies: DataFrame, similarity: Similarity) ->
 
     nodes = copies.groupBy("digest").agg(F.min("doc_key.doc_id").cast("long").alias("node")).dropna()
     named = sets.dropDuplicates(["digest"]).join(nodes, "digest")
-    schema = "weight double, shared_weight double, shingles binary, weights binary, rarity double, node long, buckets array<long>"
-    signed = map_batches(named.select("digest", "weight", "shared_weight", "shingles", "weights", "rarity", "node"), schema, sign)
+    ordered = named.select("digest", "weight", "shared_weight", "shingles", "weights", "rarity", "node")
+    signed = map_batches(ordered, _SIGNED_SETS, sign)
     return signed.withColumn("bytes", F.octet_length("shingles") + F.octet_length("weights") + _ROW_BYTES)
 
 
 def _link_tile(rows: list[tuple], similarity: Similarity) -> np.ndarray:
     """Compare a tile's anchors with its other block, and return (class, lower class) for those that it joins."""
     _, low, high, block, is_anchor, classes, weight, shared, buckets, shingles, weights = zip(*rows)
-    block, is_anchor, classes, weight, shared, buckets = map(np.array, (block, is_anchor, classes, weight, shared, buckets))
+    block, is_anchor, classes, weight, shared, buckets = map(
+        np.array, (block, is_anchor, classes, weight, shared, buckets)
+    )
     shingles, weights = [np.frombuffer(x, np.uint64) for x in shingles], [np.frombuffer(x, np.float32) for x in weights]
     joined, waiting = classes.copy(), np.ones(len(rows), bool)
     for anchor in np.flatnonzero(is_anchor):
         waiting[anchor] = False
         facing = waiting & (joined != joined[anchor]) & ((block != block[anchor]) | (low[0] == high[0]))
-        others = np.flatnonzero(facing & similarity.is_reached(np.minimum(shared, shared[anchor]), weight + weight[anchor]))
+        within_reach = similarity.is_reached(np.minimum(shared, shared[anchor]), weight + weight[anchor])
+        others = np.flatnonzero(facing & within_reach)
         others = others[(buckets[others] == buckets[anchor]).any(axis=1)]
         if len(others):
-            overlap = overlaps(shingles[anchor], weights[anchor], [shingles[x] for x in others], [weights[x] for x in others])
+            overlap = overlaps(
+                shingles[anchor], weights[anchor], [shingles[x] for x in others], [weights[x] for x in others]
+            )
             matched = joined[[anchor, *others[similarity.is_reached(overlap, weight[others] + weight[anchor])]]]
             joined[np.isin(joined, matched)] = matched.min()
     return np.column_stack([classes, joined])[classes != joined]
@@ -142,8 +152,8 @@ def _leader_cases(members: DataFrame) -> DataFrame:
 
 def _open_cases(followers: DataFrame, roots: DataFrame) -> DataFrame:
     """A case for each class that is the largest in some mixed buckets, with their other members as anchors."""
-    classed = followers.join(roots, "node", "left").select("bucket", "node", "bytes", F.coalesce("root", "node").alias("class"))
-    classed = stored(classed)
+    rooted = followers.join(roots, "node", "left")
+    classed = stored(rooted.select("bucket", "node", "bytes", F.coalesce("root", "node").alias("class")))
     buckets = classed.groupBy("bucket", "class").count().groupBy("bucket")
     largest = buckets.agg(F.count("*").alias("classes"), F.max(F.struct("count", "class"))["class"].alias("case"))
     mixed = lookup_join(classed, stored(largest.where(F.col("classes") > 1).drop("classes")), ["bucket"])
@@ -206,8 +216,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``, that with its id, and one of each unclassed text."""
-    key, copy = unused_name(docs, "doc_key"), unused_name(docs, "copy")
+    key = unused_name(docs, "doc_key")
     keepers = _classes(docs, similarity).where(F.col("doc_key.doc_id").eqNullSafe(F.col("class_id")))
     kept = docs.withColumn(key, document_key()).join(keepers.select(F.col("doc_key").alias(key)), key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    return one_row_per(kept, key).drop(key)

@@ -116,7 +116,8 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     count = F.count_if("is_first").alias("documents")
     frequent = with_group_totals(lines, ["line_hash", "host"], "doc_key", count, narrow=above_limits)
     return frequent.groupBy("doc_key").agg(
-        F.sort_array(F.collect_list("line")).alias("boilerplate_lines"), F.sum("line_words").alias("n_boilerplate_words")
+        F.sort_array(F.collect_list("line")).alias("boilerplate_lines"),
+        F.sum("line_words").alias("n_boilerplate_words"),
     )
 
 

@@ -144,4 +144,6 @@ def token_lengths(spark: SparkSession, folder: str, tokenizer: str | None = None
     vocabulary = PieceVocabulary(tokenizer or _tokenizer_file("piece_bpe_32k.model"))
     counted = count_tokens(_documents(spark, folder).select("doc_id", "text"), vocabulary)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select(
+        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )

@@ -117,4 +117,6 @@ def top_k_search(
         shards = math.ceil(shards / fan_in)
         lists = lists.groupBy("query_id", (F.col("shard") % shards).alias("shard")).agg(merged)
     ranked = lists.select("query_id", F.posexplode(F.sort_array("best")).alias("place", "hit"))
-    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.cost")).alias("score"))
+    return ranked.select(
+        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.cost")).alias("score")
+    )

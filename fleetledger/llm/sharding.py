@@ -29,12 +29,15 @@ def _virtual_slot(slots: int) -> Column:
 
 def _deal_out(slots: DataFrame, shards: int) -> DataFrame:
     """Give each slot that ``moves`` a shard: the largest first, each to the shard that is lightest by then."""
-    all_shards = slots.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit(0).alias("bytes"))
+    all_shards = slots.sparkSession.range(shards).select(
+        F.col("id").cast("int").alias("shard"), F.lit(0).alias("bytes")
+    )
     staying = slots.where(~F.col("moves")).select("shard", "bytes").unionByName(all_shards)
     loads = staying.groupBy("shard").agg(F.struct(F.sum("bytes").alias("bytes"), "shard").alias("load"))
     movers = slots.where("moves").select(F.struct("bytes", "virtual_slot").alias("mover"))
     lists = loads.unionByName(movers, allowMissingColumns=True).agg(
-        F.sort_array(F.collect_list("load")).alias("loads"), F.sort_array(F.collect_list("mover"), False).alias("movers")
+        F.sort_array(F.collect_list("load")).alias("loads"),
+        F.sort_array(F.collect_list("mover"), False).alias("movers"),
     )
 
     def place(state: Column, mover: Column) -> Column:
@@ -47,7 +50,9 @@ def _deal_out(slots: DataFrame, shards: int) -> DataFrame:
 
     start = F.struct("loads", F.array().cast("array<int>").alias("chosen"))
     dealt = lists.withColumn("shard", F.aggregate("movers", start, place)["chosen"])
-    return dealt.select(F.inline(F.arrays_zip("movers", "shard"))).select("movers.virtual_slot", "shard", "movers.bytes")
+    return dealt.select(F.inline(F.arrays_zip("movers", "shard"))).select(
+        "movers.virtual_slot", "shard", "movers.bytes"
+    )
 
 
 def even_out(slots: DataFrame, shards: int) -> DataFrame:

@@ -70,7 +70,9 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return hashes, owners
 
 
-def _count_chunk(digests: pa.Array, texts: pa.Array, width: int, buckets: int) -> tuple[list[bytes], dict[int, list[bytes]]]:
+def _count_chunk(
+    digests: pa.Array, texts: pa.Array, width: int, buckets: int
+) -> tuple[list[bytes], dict[int, list[bytes]]]:
     """A chunk's postings in the order of its distinct shingles, and each bucket's share of those with their counts."""
     hashes, owners = _shingle_hashes(texts, width)
     order = np.argsort(hashes)
@@ -84,7 +86,8 @@ def _count_chunk(digests: pa.Array, texts: pa.Array, width: int, buckets: int) -
         int(bucket_of[start]): [_pack_sorted(distinct[start:stop]), _pack(counts[start:stop])]
         for start, stop in zip(edges, edges[1:])
     }
-    return [arrays.string_bytes(digests)[0].tobytes(), _pack(counts), _pack(postings & 0xFFFFFFFF), _pack(repeats)], shares
+    packed = map(_pack, (counts, postings & 0xFFFFFFFF, repeats))
+    return [arrays.string_bytes(digests)[0].tobytes(), *packed], shares
 
 
 def _answer_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -110,7 +113,8 @@ def _answer_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _weigh_chunk(messages: pa.Table, documents: int, idf_floor: float, min_shared: float) -> pa.Table:
-    *replies, postings = messages.sort_by([("is_postings", "ascending"), ("bucket", "ascending")])["columns"].to_pylist()
+    in_order = messages.sort_by([("is_postings", "ascending"), ("bucket", "ascending")])
+    *replies, postings = in_order["columns"].to_pylist()
     digests, (counts, owners, repeats) = np.frombuffer(postings[0], "V32"), map(_unpack, postings[1:])
     frequencies = np.concatenate([_unpack(packed) for _, packed in replies])
     hashes = np.repeat(np.concatenate([_unpack_sorted(packed) for packed, _ in replies]), counts[frequencies > 1])

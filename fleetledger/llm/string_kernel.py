@@ -62,7 +62,8 @@ class Landmarks:
 
     def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """``kernel(words) @ coefficients``, without holding the whole kernel."""
-        return np.concatenate([block.astype(coefficients.dtype, copy=False) @ coefficients for block in self._kernel_blocks(words)])
+        blocks = self._kernel_blocks(words)
+        return np.concatenate([block.astype(coefficients.dtype, copy=False) @ coefficients for block in blocks])
 
     def nystrom_map(self) -> np.ndarray:
         """The matrix that turns kernel values into features whose inner products approximate the kernel."""

@@ -22,7 +22,7 @@ SPACE_MARK = "▁"
 # A symbol is a code point, or this plus the number of a longer piece.
 _FIRST_PIECE = 0x110000
 # Spacing, case and compatibility forms: whatever a normalising model would change.
-_PROBE = " Two  spaces\tﬁ Ａ é\n<s> unbelievably 2024 \U0001f9ea "
+_PROBE = " Two  spaces\tﬁ Ａ\xa0é\n<s> unbelievably 2024 \U0001f9ea "
 
 
 class PieceVocabulary:

@@ -80,7 +80,8 @@ class Sentences:
         margins = np.maximum.reduceat(word_margins, self.word_offsets[:-1])
         peaks = np.flatnonzero(word_margins == np.repeat(margins, np.diff(self.word_offsets)))
         counts = np.minimum(np.diff(self.text_offsets), WORST_SENTENCES)
-        worst = np.lexsort([-margins, arrays.owners_of(self.text_offsets)])[arrays.ranges(self.text_offsets[:-1], counts)]
+        worst_first = np.lexsort([-margins, arrays.owners_of(self.text_offsets)])
+        worst = worst_first[arrays.ranges(self.text_offsets[:-1], counts)]
         return peaks[np.searchsorted(peaks, self.word_offsets[worst])], arrays.offsets_of(counts)
 
 
@@ -163,7 +164,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> Data
     verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     verdicts = verdicts.agg(F.max("toxic").cast("boolean").alias("toxic"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
-    toxic, clean = (present.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_texts) for label in (True, False))
+    toxic, clean = (
+        present.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_texts) for label in (True, False)
+    )
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     return stored(chosen.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text")))
 
@@ -177,11 +180,15 @@ def _telling_words(sample: DataFrame, most: int) -> _Lexicon:
         plain, codes = _plain(encoded.dictionary), encoded.indices.to_numpy()
         before = np.append(0, arrays.hash_strings(plain).view(np.int64)[codes])
         before[offsets] = 0
-        return [arrays.as_lists(pa.StructArray.from_arrays([plain.take(codes), before[:-1]], ["word", "before"]), offsets)]
+        return [
+            arrays.as_lists(pa.StructArray.from_arrays([plain.take(codes), before[:-1]], ["word", "before"]), offsets)
+        ]
 
     listed = annotate(sample, F.col("text"), "uses array<struct<word: string, before: long>>", lambda: uses)
     distinct = listed.select("toxic", F.inline("uses")).where(F.col("word") != "").distinct()
-    counts = stored(distinct.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
+    counts = stored(
+        distinct.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    )
     toxic, clean = (1 + (total or 0) for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     imagined = _PRIOR_USES / (toxic + clean)
 
@@ -217,7 +224,9 @@ def _training_sentences(sample: DataFrame, judge: _Lexicon | KernelMachine) -> t
 
         return worst_sentences
 
-    found = annotate(sample, F.col("text"), "worst array<struct<sentence: string, word: string, margin: double>>", start)
+    found = annotate(
+        sample, F.col("text"), "worst array<struct<sentence: string, word: string, margin: double>>", start
+    )
     ranked = found.select("toxic", F.posexplode("worst").alias("place", "worst"))
     looks_toxic = F.col("worst.margin") > F.when(F.col("place") == 0, _PLAUSIBLE_MARGIN).otherwise(0.0)
     rows = set(ranked.where(~F.col("toxic") | looks_toxic).select("toxic", "worst.sentence", "worst.word").collect())
@@ -241,7 +250,9 @@ def _fit_machine(landmarks: Landmarks, toxic: Counter, clean: Counter, training:
 def _look_alikes(clean: Counter, machine: KernelMachine, most: int) -> list[str]:
     """The words of clean sentences that the machine most takes for toxic ones, and that are no landmarks yet."""
     words = sorted(clean.keys() - {"", *machine.landmarks.words})
-    losses = squared_hinge(-machine.margins(pa.array(words, pa.string())).to_numpy())[0] * [clean[word] for word in words]
+    losses = squared_hinge(
+        -machine.margins(pa.array(words, pa.string())).to_numpy()
+    )[0] * [clean[word] for word in words]
     return [words[number] for number in np.argsort(-losses, kind="stable")[:most]]
 
 

@@ -37,7 +37,7 @@ ODD_ROWS = [
     (902, "", None),
     (903, " \t\r\n\x0b\x0c \n", "b"),
     (None, "a row without an id", "a"),
-    (904, "Größe naïve 東京 \U0001f600 İstanbul\x00nul\x1cunit\x85next\r\nline\n", None),
+    (904, "Größe\xa0naïve 東京\u2003\U0001f600 İstanbul\x00nul\x1cunit\x85next\r\nline\n", None),
     (905, prose(905, 30_000).replace(". ", ".\n"), "b"),
     (906, "x" * 5_000 + " " + "é" * 300, "a"),
     (907, "the same row twice", "a"),

@@ -88,7 +88,9 @@ def test_odd_rows_have_defined_classes(spark):
 
 def test_one_row_of_each_class_stays(spark):
     text = prose(5, 300)
-    rows = [(3, text), (2, edited(text, 1, 2)), (2, edited(text, 1, 2)), (7, prose(6, 50)), (None, "no id"), (None, text)]
+    rows = [
+        (3, text), (2, edited(text, 1, 2)), (2, edited(text, 1, 2)), (7, prose(6, 50)), (None, "no id"), (None, text)
+    ]
     kept = drop_near_duplicates(with_extras(frame(spark, rows), "doc_key copy"))
     assert Counter(rows_of(kept)) == Counter((*rows[number], "a", "doc_key", "copy") for number in (1, 3, 4))
 

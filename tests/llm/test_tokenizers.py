@@ -20,7 +20,7 @@ from tests.llm.corpora import ODD_ROWS, frame, with_extras
 from tests.support import assert_rows, read_rows
 
 FRAGMENTS = [
-    *[" ", "  ", " " * 37, "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", " ", "　", "▁"],
+    *[" ", "  ", " " * 37, "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", "\u2003", "\u3000", "▁"],
     *["'s", "'ll", "'", "the", "ing", "a" * 7, "ab" * 50, "=" * 70, "...", "0", "2024", "é", "東京", "\U0001f600"],
     *["<|endoftext|>", "<|endoftext", "<s>", "</s>", "<unk>", "<0x0A>", "�", "\x00"],
 ]
@@ -128,13 +128,16 @@ def test_odd_ids_decode_as_in_the_library(spark, byte_level):
 
 
 def test_no_documents(spark, byte_level, pieces):
-    assert count_tokens(bpe.decode(bpe.encode(frame(spark, []), byte_level[0]), byte_level[0]), pieces[0]).collect() == []
+    assert count_tokens(
+        bpe.decode(bpe.encode(frame(spark, []), byte_level[0]), byte_level[0]), pieces[0]
+    ).collect() == []
 
 
 def test_sample_digests_and_lengths(spark, small_sample, byte_level, pieces):
     digests, lengths = [], []
     for row in read_rows(small_sample, "documents"):
-        data, ids, n_pieces = row["text"].encode(), byte_level[1].encode(row["text"]).ids, len(pieces[1].encode(row["text"]))
+        text = row["text"]
+        data, ids, n_pieces = text.encode(), byte_level[1].encode(text).ids, len(pieces[1].encode(text))
         joined = ",".join(map(str, ids)).encode()
         digests.append((row["doc_id"], len(ids), sha256(joined).hexdigest(), sha256(data).hexdigest()))
         lengths.append((row["doc_id"], len(data), n_pieces, n_pieces > 4096))
