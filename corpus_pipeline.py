@@ -10,7 +10,13 @@ from fleetledger.llm import bpe
 from fleetledger.llm.documents import stored_result, text_or_empty
 from fleetledger.llm.line_dedup import dedup_lines
 from fleetledger.llm.near_duplicates import drop_near_duplicates
-from fleetledger.llm.queries import BOILERPLATE_DOCUMENTS, TOXIC_SCORE, byte_vocabulary, standard_mixture, toxicity_model
+from fleetledger.llm.queries import (
+    BOILERPLATE_DOCUMENTS,
+    TOXIC_SCORE,
+    byte_vocabulary,
+    standard_mixture,
+    toxicity_model,
+)
 from fleetledger.llm.toxicity import score_toxicity
 from fleetledger.sources.lake import Lake
 
