@@ -1,8 +1,10 @@
-"""Aggregate expressions that score forecasts."""
+"""Aggregate expressions that score forecasts. A missing forecast is one of 0: no hour escapes its error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetledger.functions.measures import or_zero
+
 COVERAGE_TOLERANCE = 1e-9
 
 
@@ -11,15 +13,15 @@ def wape(actual: Column, forecast: Column) -> Column:
 
     Unlike a mean of percentage errors it stays finite through nights and weekends with no demand.
     """
-    return F.try_divide(F.sum(F.abs(actual - forecast)), F.sum(actual))
+    return F.try_divide(F.sum(F.abs(actual - or_zero(forecast))), F.sum(actual))
 
 
 def pinball_loss(actual: Column, forecast: Column, quantile: float) -> Column:
     """The mean loss that the true quantile minimises: at 0.9, a shortfall costs nine times a surplus."""
-    error = actual - forecast
+    error = actual - or_zero(forecast)
     return F.avg(F.greatest(quantile * error, (quantile - 1) * error))
 
 
 def coverage(actual: Column, forecast: Column) -> Column:
     """The share of actual values that the forecast covers; near 0.9 for a sound P90."""
-    return F.avg((actual - forecast <= COVERAGE_TOLERANCE).cast("int"))
+    return F.avg((actual - or_zero(forecast) <= COVERAGE_TOLERANCE).cast("int"))

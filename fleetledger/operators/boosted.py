@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import DAYS_PER_WEEK, HOURS_PER_WEEK
-from fleetledger.functions.measures import is_true
+from fleetledger.functions.measures import is_true, or_zero
 from fleetledger.functions.scores import coverage, wape
 from fleetledger.operators.baselines import (
     BASELINES,
@@ -103,7 +103,8 @@ def _examples(series: DataFrame, keys: Sequence[str], holdouts: Sequence[int]) -
 def forecast_weeks(series: DataFrame, keys: Sequence[str], holdouts: Sequence[int]) -> LearnedForecasts:
     """Forecast the week that begins each of ``holdouts`` hours before the series end; 0 means next week.
 
-    Each week has a model of its own that saw only earlier hours. Series under four weeks are left out.
+    Each week has a model of its own that saw only earlier hours. Series under four weeks are left out, and
+    one without any demand before the week is forecast to have none.
     """
     spark = series.sparkSession
     examples = materialize(_examples(series, keys, holdouts))
@@ -127,7 +128,7 @@ def forecast_weeks(series: DataFrame, keys: Sequence[str], holdouts: Sequence[in
 
     def quantile(position: int) -> Column:
         level = F.col("usual") + F.col("prediction") + F.col("shifts")[position]
-        return F.col("scale") * F.expm1(F.greatest(level, F.lit(0.0)))
+        return or_zero("scale") * F.expm1(F.greatest(level, F.lit(0.0)))
 
     forecasts = union_all(predictions).withColumn("shifts", shifts).where(~_is_known())
     return LearnedForecasts(

@@ -18,20 +18,26 @@ def job_owners(jobs: DataFrame, tags: DataFrame) -> DataFrame:
     return lookup_join(jobs.select("job_name", "user_name", "inst_id"), one_per_job, ["inst_id"], "left")
 
 
-def with_owner(rows: DataFrame, jobs: DataFrame, tags: DataFrame, columns: Sequence[str] = ("team",)) -> DataFrame:
+def with_owner(
+    rows: DataFrame, jobs: DataFrame, tags: DataFrame, columns: Sequence[str] = ("team",), per_job: bool = False
+) -> DataFrame:
     """Add owner columns by ``job_name``. Work of unknown or untagged jobs stays, under ``<NULL>``.
 
-    Meant for rows that are already reduced to tasks or jobs, not for instances.
+    A job with very many rows is salted. If ``rows`` are already summed ``per_job``, none needs looking for.
     """
-    owners = broadcast_if_small(job_owners(jobs, tags).select("job_name", *columns))
-    return rows.join(owners, "job_name", "left").withColumns({name: labelled(name) for name in columns})
+    owners = job_owners(jobs, tags).select("job_name", *columns)
+    if per_job:
+        owned = rows.join(broadcast_if_small(owners), "job_name", "left")
+    else:
+        owned = lookup_join(rows, owners, ["job_name"], "left")
+    return owned.withColumns({name: labelled(name) for name in columns})
 
 
 def usage_by_owner(usage: DataFrame, jobs: DataFrame, tags: DataFrame) -> DataFrame:
     """Jobs, runs and GPU-hours per team and user, from ``task_usage``."""
     per_job = usage.groupBy("job_name").agg(*[F.sum(name).alias(name) for name in ("n_runs", "allocated", "used")])
     return (
-        with_owner(per_job, jobs, tags, ("team", "user_name"))
+        with_owner(per_job, jobs, tags, ("team", "user_name"), per_job=True)
         .groupBy("team", "user_name")
         .agg(
             F.count("*").alias("n_jobs"),

@@ -16,20 +16,10 @@ from fleetledger.functions.measures import or_zero
 from fleetledger.operators.fleet import fleet_capacity, with_fleet_utilization
 from fleetledger.operators.joins import broadcast_if_small
 from fleetledger.operators.pricing import GENERATIONS, PriceBook
+from fleetledger.operators.summaries import small_frame
 from fleetledger.operators.usage import gpu_hours_by
-from fleetledger.sources.assumptions import Assumptions
-
-OWNERSHIP_ASSUMPTIONS = (
-    "electricity_price_krw_per_kwh",
-    "pue",
-    "idle_power_ratio",
-    "years",
-    "maintenance_rate_annual",
-    "gpus_per_engineer",
-    "engineer_cost_annual_krw",
-    "rack_space_krw_per_month",
-    "network_capex_ratio",
-)
+from fleetledger.sources.assumptions import OWNERSHIP_ASSUMPTIONS, Assumptions
+
 UPFRONT_COSTS = ("depreciation_krw", "network_krw")
 RUNNING_COSTS = ("power_krw", "maintenance_krw", "labor_krw", "space_krw")
 MONTHS_PER_YEAR = 12
@@ -170,21 +160,30 @@ def at_utilizations(fleets: DataFrame, assumed: Mapping[str, float] = ASSUMED_UT
     return fleets.select(*others, F.explode(levels).alias("scenario", "fleet_utilization"))
 
 
+def _parameter(fleets: DataFrame, name: str) -> DataFrame:
+    return small_frame(fleets.sparkSession, [(name,)], "parameter_name string")
+
+
 def _sweep(
-    fleets: DataFrame, columns: Mapping[str, str | None], rate: Column, multipliers: Sequence[float]
+    fleets: DataFrame, parameters: DataFrame, columns: Mapping[str, str], rate: Column, multipliers: Sequence[float]
 ) -> DataFrame:
-    """Recompute the break-even with one parameter at a time scaled; ``columns`` says what each one scales."""
-    cases = (
+    """Recompute the break-even with one ``parameter_name`` at a time scaled; ``columns`` says what each scales.
+
+    There is one fleet per catalog type at most, so the fleets travel to the parameters as a list.
+    """
+    unscaled = (
         breakeven_utilization(fleets.withColumn("rate_krw", rate), "rate_krw")
         .where(F.col("verdict").isNotNull())
         .withColumns({"unscaled_verdict": F.col("verdict"), "unscaled_breakeven": F.col("breakeven")})
-        .withColumn("parameter_name", F.explode(F.lit(list(columns))))
+    )
+    cases = (
+        parameters.withColumn("fleets", unscaled.agg(F.collect_list(F.struct(*unscaled.columns))).scalar())
+        .select("parameter_name", F.inline("fleets"))
         .withColumn("multiplier", F.explode(F.lit(list(multipliers))))
     )
     scaled = {
         column: F.col(column) * F.when(F.col("parameter_name") == name, F.col("multiplier")).otherwise(1.0)
         for name, column in columns.items()
-        if column
     }
     swept = breakeven_utilization(cases.withColumns(scaled).withColumn("rate_krw", rate), "rate_krw")
     return swept.withColumn("flips", F.col("verdict") != F.col("unscaled_verdict"))
@@ -195,16 +194,16 @@ def sensitivity_sweep(
 ) -> DataFrame:
     """Scale each uncertain assumption and the hardware price in turn, and note where the verdict flips."""
     scales = {"usd_krw": "on_demand_krw", "capex_krw": "capex_krw"} | {name: name for name in OWNERSHIP_ASSUMPTIONS}
-    columns = {name: scales.get(name) for name in [*assumptions.uncertain(), "capex_krw"]}
-    return _sweep(priced_fleets, columns, F.col("on_demand_krw"), multipliers)
+    parameters = _parameter(priced_fleets, "capex_krw").union(assumptions.uncertain()).distinct()
+    return _sweep(priced_fleets, parameters, scales, F.col("on_demand_krw"), multipliers)
 
 
 def performance_factor_sweep(
     fleets: DataFrame, prices: PriceBook, multipliers: Sequence[float] = SENSITIVITY_MULTIPLIERS
 ) -> DataFrame:
     """Scale how much faster the modern rental is taken to be, the one guess that the modern scenario adds."""
-    columns = {"perf_scaling_factor": "perf_scaling_factor"}
-    return _sweep(_with_modern_rate(fleets, prices), columns, _modern_rate_per_old_hour(), multipliers)
+    factor, modern = "perf_scaling_factor", _with_modern_rate(fleets, prices)
+    return _sweep(modern, _parameter(fleets, factor), {factor: factor}, _modern_rate_per_old_hour(), multipliers)
 
 
 def sensitivity_range(sweep: DataFrame, keys: Sequence[str] = ("gpu_type",)) -> DataFrame:

@@ -1,33 +1,25 @@
 """Exact quantiles of groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.session import is_small, materialize
+from fleetledger.session import materialize
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """One row per group that has values: its keys, ``n_values`` and a column for each named quantile.
 
     Quantile q is interpolated at zero-based position q × (n - 1) of the sorted non-null values, as the
-    built-in ``percentile`` does. That function gathers all of a group's distinct values in one task, so
-    it serves only for input that is proven small.
+    built-in ``percentile`` does. That function gathers all of a group's distinct values in one task. Here equal
+    values are counted, the counts are cut into sorted slices, and only the slices that matter are ranked.
     """
-    present = rows.where(F.col(value).isNotNull())
-    if not is_small(rows):
-        return _sliced_quantiles(present, keys, value, quantiles)
-    found = [F.percentile(value, q).alias(name) for name, q in quantiles.items()]
-    return present.groupBy(*keys).agg(F.count("*").alias("n_values"), *found).where(F.col("n_values") > 0)
-
-
-def _sliced_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Count equal values, cut the counts into sorted slices of even size, and rank only the slices that matter."""
     group = F.struct(*keys) if keys else F.lit(0)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
     # The cuts between slices come from a sample, so they are fixed before two steps rely on them.
     sliced = materialize(
         counts.repartitionByRange(*keys, value).select(
@@ -43,7 +35,7 @@ def _sliced_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantile
             "n_values": F.sum("size").over(in_group),
         }
     )
-    positions = {name: q * (F.col("n_values") - 1) for name, q in quantiles.items()}
+    positions = {name: F.lit(Decimal(str(q))) * (F.col("n_values") - 1) for name, q in quantiles.items()}
     ranks = [rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)]
     wanted = slices.where(reduce(or_, [_holds("slice_start", "size", rank) for rank in ranks]))
 
@@ -54,11 +46,19 @@ def _sliced_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantile
 
     def interpolated(position: Column) -> Column:
         below, above = (F.max(F.when(_holds("start", "n", at(position)), F.col("value"))) for at in (F.floor, F.ceil))
-        return below + (above - below) * (position - F.floor(position))
+        return _between(below, above, position % 1)
 
     found = ranked.groupBy("group", "n_values").agg(*[interpolated(at).alias(name) for name, at in positions.items()])
     return found.select(*[F.col("group")[key].alias(key) for key in keys], "n_values", *quantiles)
 
 
+def _between(below: Column, above: Column, fraction: Column) -> Column:
+    """Interpolate in decimal where that holds both values exactly, so that a half isn't missed by a hair."""
+    low, high = below.try_cast("decimal(28, 14)"), above.try_cast("decimal(28, 14)")
+    is_exact = (low.cast("double") == below) & (high.cast("double") == above)
+    in_decimal = (low + (high - low) * fraction).cast("double")
+    return F.when(is_exact, in_decimal).otherwise(below + (above - below) * fraction.cast("double"))
+
+
 def _holds(start: str, size: str, rank: Column) -> Column:
     return (F.col(start) <= rank) & (rank < F.col(start) + F.col(size))

@@ -11,33 +11,41 @@ from fleetledger.errors import AssumptionError
 CONFIDENCE_LEVELS = ("low", "medium", "high")
 DEFAULT_BUDGET = "daily_budget_krw"
 TEAM_BUDGET_PREFIX = "daily_budget_krw:"
-MAX_ASSUMPTIONS = 10_000
+OWNERSHIP_ASSUMPTIONS = (
+    "electricity_price_krw_per_kwh",
+    "pue",
+    "idle_power_ratio",
+    "years",
+    "maintenance_rate_annual",
+    "gpus_per_engineer",
+    "engineer_cost_annual_krw",
+    "rack_space_krw_per_month",
+    "network_capex_ratio",
+)
+_USED_IN_FORMULAS = ("usd_krw", "residual_value_ratio", DEFAULT_BUDGET, *OWNERSHIP_ASSUMPTIONS)
 
 
 @dataclass(frozen=True)
 class Assumptions:
-    """The rows of ``cost_settings`` by name."""
+    """The table ``cost_settings``, and by name those of its rows that a formula uses."""
 
+    table: DataFrame
     settings: dict[str, Row]
 
     @classmethod
     def read(cls, settings: DataFrame) -> "Assumptions":
-        """Fetch the settings. Team budgets grow with the teams, so they stay a table unless marked uncertain."""
-        uncertain = F.col("sensitivity") | (F.col("confidence") == "low")
-        wanted = settings.where(uncertain | ~F.col("setting_name").startswith(TEAM_BUDGET_PREFIX))
-        rows = wanted.withColumn("uncertain", uncertain).take(MAX_ASSUMPTIONS + 1)
-        if len(rows) > MAX_ASSUMPTIONS:
-            raise AssumptionError(f"cost_settings holds more than {MAX_ASSUMPTIONS} assumptions")
-        return cls({row.setting_name: row for row in rows})
+        """Fetch the named settings. All others, such as team budgets, stay in the table however many they are."""
+        named = settings.where(F.col("setting_name").isin(*_USED_IN_FORMULAS))
+        return cls(settings, {row.setting_name: row for row in named.collect()})
 
     def __getitem__(self, name: str) -> float:
         if name not in self.settings or self.settings[name].amount is None:
             raise AssumptionError(f"cost_settings has no amount for {name!r}")
         return self.settings[name].amount
 
-    def uncertain(self) -> list[str]:
-        """The assumptions that are marked for sensitivity analysis or held with low confidence."""
-        return sorted(name for name, row in self.settings.items() if row.uncertain)
+    def uncertain(self) -> DataFrame:
+        """Each ``setting_name`` that is marked for sensitivity analysis or held with low confidence."""
+        return self.table.where(F.col("sensitivity") | (F.col("confidence") == "low")).select("setting_name")
 
     def require_documented(self, names: Iterable[str]) -> None:
         """Refuse assumptions that are missing, or don't say where they come from and how sure they are."""

@@ -7,7 +7,8 @@ from fleetledger.operators.profile import approx_sensor_coverage
 from fleetledger.operators.quantiles import exact_quantiles
 from fleetledger.operators.summaries import small_frame
 from fleetledger.plans import profile
-from tests.support import AS_IF_LARGE, assert_rows, read_rows, settings
+from tests.clusters import sensor
+from tests.support import AS_IF_LARGE, assert_rows, read_rows, settings, write_lake
 
 
 @pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
@@ -30,6 +31,13 @@ def test_exact_quantiles_equal_numpys(spark, size):
         assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_a_median_that_ends_in_a_half_rounds_up(spark, tmp_path, size):
+    folder = write_lake(tmp_path, trace_sensors=[sensor("j", "a", 1.07), sensor("j", "b", 3.12)])
+    with settings(spark, size):
+        assert profile.utilization_distribution(spark, folder).first().p50 == 2.10
+
+
 @pytest.mark.parametrize("data", ["large_sample", "unruly", "empty"])
 def test_estimated_quantiles_are_within_one_percent_in_rank(spark, request, data):
     folder = request.getfixturevalue(data)
