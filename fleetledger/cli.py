@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,11 +16,13 @@ from fleetledger.plans import (
     cost,
     forecasting,
     gold,
+    incremental,
     ingest,
     ownership,
     prices,
     profile,
     quality,
+    release,
     runtimes,
     waste,
 )
@@ -27,8 +30,24 @@ from fleetledger.session import build_session, work_scope
 from fleetledger.streaming import metering, quotes, trace
 from fleetledger.streaming.batches import StreamOptions
 
-BATCH_MODULES = (ingest, prices, profile, quality, waste, gold, cost, anomalies, forecasting, runtimes, ownership)
-STREAM_MODULES = (metering, trace, quotes)
+MODULES = (
+    ingest,
+    prices,
+    profile,
+    quality,
+    waste,
+    gold,
+    incremental,
+    cost,
+    anomalies,
+    forecasting,
+    runtimes,
+    ownership,
+    release,
+    metering,
+    trace,
+    quotes,
+)
 
 
 def _utc_moment(text: str) -> datetime:
@@ -36,7 +55,7 @@ def _utc_moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-_OPTIONS = {
+OPTIONS = {
     "out": dict(help="folder for the stored tables; without it they aren't kept"),
     "force": dict(action="store_true", help="rebuild tables that are already finished"),
     "refresh": dict(action="store_true", help="rebuild and judge days that are already published"),
@@ -47,27 +66,30 @@ _OPTIONS = {
     "last_day": dict(type=int, help="last day to rebuild"),
     "cut": dict(type=float, help="trace second from which run times are predicted"),
     "usd_krw": dict(type=float, help="exchange rate to use in place of the one in cost_settings"),
-    "redelivery_horizon": dict(help="how far out of order the feed can be, such as '2 days'"),
+    "origin": dict(type=_utc_moment, help="moment from which the trace counts its seconds"),
+    "interruptions_per_hour": dict(type=float, help="spot interruption rate to use in place of the measured ones"),
+    "reuse_forecast": dict(action="store_true", help="plan from the forecast that is already published in --out"),
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """All queries and jobs by name."""
+def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All queries and jobs of some modules, by name."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType], options: Mapping[str, dict]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetledger", description="Usage, cost and capacity of a GPU cluster.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         about = inspect.getdoc(function)
         summary = about.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
@@ -75,9 +97,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
         command.add_argument("--rows", type=int, default=40, help="how many rows to show")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
-            if parameter.name in _OPTIONS:
+            if parameter.name in options:
                 flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
-                command.add_argument(flag, required=required, **_OPTIONS[parameter.name])
+                command.add_argument(flag, required=required, **options[parameter.name])
             elif parameter.annotation is StreamOptions:
                 command.add_argument(
                     "--interval",
@@ -89,20 +111,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = MODULES,
+    known_options: Mapping[str, dict] = OPTIONS,
+) -> int:
     """Run one command. The exit status is 1 if the inputs are at fault."""
-    options = vars(_parser().parse_args(arguments))
-    command, save, rows = commands()[options.pop("command")], options.pop("save", None), options.pop("rows")
+    options = vars(_parser(modules, known_options).parse_args(arguments))
+    command, save, rows = commands(modules)[options.pop("command")], options.pop("save", None), options.pop("rows")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session()
     with work_scope(spark):
         try:
-            result = command(spark, **options)
+            result, status = command(spark, **options), 0
         except FleetLedgerError as error:
             print(f"error: {error}", file=sys.stderr)
-            return 1
-        if save:
+            result, status = error.findings, 1
+        if result is not None and save:
             result.write.parquet(save, compression="zstd")
-        else:
+        elif result is not None:
             result.show(rows, truncate=False)
-    return 0
+    return status

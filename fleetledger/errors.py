@@ -1,8 +1,17 @@
 """The errors that jobs raise for their callers to act on."""
 
+from pyspark.sql import DataFrame
+
 
 class FleetLedgerError(Exception):
-    """Base class of every error that describes a problem with the inputs or the set-up."""
+    """Base class of every error that describes a problem with the inputs or the set-up.
+
+    ``findings`` are the rows that the job would have returned, if it got that far.
+    """
+
+    def __init__(self, message: str, findings: DataFrame | None = None):
+        super().__init__(message)
+        self.findings = findings
 
 
 class MissingTableError(FleetLedgerError):
@@ -23,3 +32,7 @@ class QualityGateError(FleetLedgerError):
 
 class ConcurrentWriteError(FleetLedgerError):
     """Another writer published to the same table first."""
+
+
+class StreamSourceError(FleetLedgerError):
+    """The table that a stream reads was replaced in a way that the stream can't follow."""

@@ -18,6 +18,8 @@ NAIVE, SEASONAL_NAIVE, MOVING_AVERAGE = "naive", "seasonal_naive_168h", "moving_
 BASELINES = (NAIVE, SEASONAL_NAIVE, MOVING_AVERAGE)
 QUANTILES = {"p50": 0.5, "p90": 0.9}
 SATURDAY = 5
+# A forecaster has drifted once its error is more than this many times that of its backtest.
+DRIFT_TOLERANCE = 1.2
 # Each baseline is the mean of the hours from this near to this far before its target.
 _HOURS_BACK = {NAIVE: (1, 1), SEASONAL_NAIVE: (HOURS_PER_WEEK, HOURS_PER_WEEK), MOVING_AVERAGE: (1, HOURS_PER_DAY)}
 
@@ -190,7 +192,7 @@ def score_quantiles(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def forecast_drift(
-    series: DataFrame, keys: Sequence[str], backtest_weeks: int = 2, tolerance: float = 1.2
+    series: DataFrame, keys: Sequence[str], backtest_weeks: int = 2, tolerance: float = DRIFT_TOLERANCE
 ) -> DataFrame:
     """At the end of each day, the weekly baseline's WAPE over the past week against that of its first weeks."""
     order, age = in_time_order(keys), F.col("hour_index") - F.col("series_start")
@@ -214,3 +216,19 @@ def forecast_drift(
         "recent_wape",
         is_true(F.col("recent_wape") > tolerance * F.col("backtest_wape")).alias("drifted"),
     )
+
+
+def score_deployed(
+    published: DataFrame, series: DataFrame, keys: Sequence[str], tolerance: float = DRIFT_TOLERANCE
+) -> DataFrame:
+    """Add to published forecasts the actual ``y``, and each week's live scores beside its ``backtest_wape``."""
+    y, week = F.col("y"), [*keys, "origin_hour"]
+    actual = one_hour_ahead(series, keys).select(*keys, "hour_index", "y", SEASONAL_NAIVE)
+    hours = published.join(actual, [*keys, "hour_index"])
+    scores = hours.groupBy(*week).agg(
+        wape(y, F.col("p50")).alias("live_wape"),
+        wape(y, F.col(SEASONAL_NAIVE)).alias("live_baseline_wape"),
+        coverage(y, F.col("p90")).alias("p90_coverage"),
+    )
+    drifted = is_true(F.col("live_wape") > tolerance * F.col("backtest_wape"))
+    return hours.join(scores, week).withColumn("drifted", drifted)

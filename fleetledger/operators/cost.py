@@ -5,11 +5,12 @@ is billed; waste is only known, and so only counted, for monitored runs.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOUR, day_of_hour, period_floor, period_start
+from fleetledger.functions.clock import HOUR, TRACE_ORIGIN, day_of_hour, period_floor, period_start
 from fleetledger.functions.measures import device_hours, total_hours
 from fleetledger.operators.events import distinct_events, event_tokens, serving_events
 from fleetledger.operators.pricing import PriceBook
@@ -103,7 +104,7 @@ def savings_by(priced_avoidable: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def daily_cost_by_market(hourly_usage: DataFrame, prices: PriceBook) -> DataFrame:
+def daily_cost_by_market(hourly_usage: DataFrame, prices: PriceBook, origin: datetime = TRACE_ORIGIN) -> DataFrame:
     """What each day's allocation would have cost in each market, at the prices in force hour by hour."""
     markets = ("spot", "on_demand", "reserved")
     hourly = hourly_usage.groupBy(gpu_type_label(), "hour_index").agg(F.sum("allocated").alias("allocated"))
@@ -112,7 +113,7 @@ def daily_cost_by_market(hourly_usage: DataFrame, prices: PriceBook) -> DataFram
         device_hours(F.sum(F.col("allocated") * F.col(f"{market}_krw"))).alias(f"{market}_krw") for market in markets
     ]
     return (
-        prices.with_rates_in_force(hourly, markets)
+        prices.with_rates_in_force(hourly, markets, origin)
         .groupBy(day, "gpu_type")
         .agg(
             total_hours("allocated").alias("allocated_gpu_hours"),

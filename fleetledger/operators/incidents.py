@@ -2,18 +2,18 @@
 
 The rule in ``anomalies.score_daily_costs`` can't score a series' first and last days, lets one outlier
 hide another by widening the deviation, and sees total cost but not waste. Whether that matters is
-measured: both detectors are scored on the last days, which the learned one never saw, against incidents.
+measured on the last days, which the learned detector never saw, against incidents that people confirmed.
+A second plain rule competes too: a quartile fence on the team's earlier cost and waste.
 
-An incident is a day that stands out in hindsight, unless confirmed ones are supplied. The detector must
-manage without hindsight. It is a logistic regression on how a day differs from the team's earlier days,
-so each alarm can name the signal that contributed most.
+The detector is a logistic regression on how a day differs from the team's earlier days, so each alarm can
+name the signal that contributed most. Without confirmed incidents it learns nothing and isn't adopted.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.measures import is_true, or_zero
@@ -30,7 +30,7 @@ FENCE = 3.0
 ALARM_PROBABILITY = 1 / 3
 # The rule's limits count as shown if it finds less than this share of at least this many incidents.
 MIN_INCIDENTS, SUFFICIENT_RECALL = 5, 0.8
-# And the learned detector must raise the F1 score by this much to be worth its complexity.
+# And the learned detector must beat the F1 score of every plain rule by this much to be worth its complexity.
 MIN_F1_GAIN = 0.05
 # Keeps a few near-equal days from making every later day look extreme.
 _MIN_LOG_DEVIATION = 0.25
@@ -45,9 +45,13 @@ class Detection:
     weights: DataFrame
 
 
+def _earlier() -> WindowSpec:
+    return Window.partitionBy("team").orderBy("day_index").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _signals() -> dict[str, Column]:
     """How a day with cost compares with the team's earlier such days."""
-    earlier = Window.partitionBy("team").orderBy("day_index").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier()
 
     def against_usual(amount: Column) -> Column:
         level = F.log1p(amount)
@@ -70,38 +74,41 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _far_out(amount: str, among: Column) -> Column:
-    quartiles = F.percentile(F.when(among, F.col(amount)), [0.25, 0.75]).over(Window.partitionBy("team"))
+def _far_out(amount: str, days: WindowSpec) -> Column:
+    quartiles = F.percentile(amount, [0.25, 0.75]).over(days)
     return is_true(F.col(amount) > quartiles[1] + FENCE * (quartiles[1] - quartiles[0]))
 
 
-def _stands_out(among: Column) -> Column:
-    return _far_out("cost_krw", among) | _far_out("waste_cost_krw", among)
+def reviewed_days(tickets: DataFrame) -> DataFrame:
+    """Per ``team`` and ``day_index`` with tickets, whether it was an ``incident``; null while that is open.
+
+    One confirmation outweighs any dismissals.
+    """
+    status = F.col("review_status")
+    verdict = F.when(F.bool_or(status == "confirmed"), True).when(F.bool_and(is_true(status == "dismissed")), False)
+    return tickets.dropna(subset=["team", "day_index"]).groupBy("team", "day_index").agg(verdict.alias("incident"))
 
 
-def _labelled_days(scored_days: DataFrame, signals: dict[str, Column], confirmed: DataFrame | None) -> DataFrame:
+def _labelled_days(scored_days: DataFrame, signals: dict[str, Column], tickets: DataFrame) -> DataFrame:
     span = F.col("series_end") - F.col("series_start") + 1
-    earlier_days = F.row_number().over(Window.partitionBy("team").orderBy("day_index")) - 1
+    has_history = F.count("*").over(_earlier()) >= MIN_EARLIER_DAYS
     days = scored_days.where(F.col("cost_krw") > 0).withColumns(
         {
             **signals,
-            "has_history": earlier_days >= MIN_EARLIER_DAYS,
+            "has_history": has_history,
             "held_out": F.col("day_index") > F.col("series_end") - F.floor(span * HELD_OUT_SHARE),
-            "cost_far_out": _far_out("cost_krw", among=F.lit(True)),
+            "cost_far_out": _far_out("cost_krw", Window.partitionBy("team")),
             "rule_flagged": is_true(F.abs("z_score") > Z_LIMIT),
+            "fence_flagged": has_history & (_far_out("cost_krw", _earlier()) | _far_out("waste_cost_krw", _earlier())),
         }
     )
-    if confirmed is None:
-        # The hindsight behind a training label ends where the held-out days begin.
-        held_out = F.col("held_out")
-        return days.withColumn("incident", F.when(held_out, _stands_out(F.lit(True))).otherwise(_stands_out(~held_out)))
-    known = confirmed.select("team", "day_index", F.lit(True).alias("incident")).distinct()
-    return days.join(known, ["team", "day_index"], "left").withColumn("incident", is_true(F.col("incident")))
+    reviewed = days.join(reviewed_days(tickets).withColumn("has_ticket", F.lit(True)), ["team", "day_index"], "left")
+    return reviewed.withColumn("incident", F.when(F.col("has_ticket"), F.col("incident")).otherwise(False))
 
 
 def _fit(days: DataFrame, signals: list[str]) -> tuple[dict[str, float], float]:
     """The signals' weights and the intercept. With nothing to tell apart, the model never raises an alarm."""
-    examples = days.where(F.col("has_history") & ~F.col("held_out")).select(
+    examples = days.where(F.col("has_history") & ~F.col("held_out") & F.col("incident").isNotNull()).select(
         array_to_vector(F.array(*signals)).alias("features"), F.col("incident").cast("double").alias("label")
     )
     if not examples.agg(F.min("label") < F.max("label")).first()[0]:
@@ -112,7 +119,8 @@ def _fit(days: DataFrame, signals: list[str]) -> tuple[dict[str, float], float]:
 
 def _evaluate(judged: DataFrame) -> DataFrame:
     incident = F.col("incident")
-    detectors = {"rule": F.col("rule_flagged"), "combined": F.col("rule_flagged") | F.col("learned_flagged")}
+    rule, fence = F.col("rule_flagged"), F.col("fence_flagged")
+    detectors = {"rule": rule, "fence": fence, "both_rules": rule | fence, "combined": rule | F.col("learned_flagged")}
     scores = [F.count("*").alias("held_out_days"), F.count_if(incident).alias("incidents")]
     for name, alarm in detectors.items():
         hits = F.count_if(alarm & incident)
@@ -122,18 +130,20 @@ def _evaluate(judged: DataFrame) -> DataFrame:
             or_zero(F.try_divide(2 * hits, F.count_if(alarm) + F.count_if(incident))).alias(f"{name}_f1"),
         ]
     limits_shown = (F.col("incidents") >= MIN_INCIDENTS) & is_true(F.col("rule_recall") < SUFFICIENT_RECALL)
-    adopted = limits_shown & (F.col("combined_f1") >= F.col("rule_f1") + MIN_F1_GAIN)
-    return judged.where("held_out").agg(*scores).withColumns({"rule_limits_shown": limits_shown, "adopted": adopted})
+    adopted = limits_shown & (F.col("combined_f1") >= F.greatest("rule_f1", "fence_f1", "both_rules_f1") + MIN_F1_GAIN)
+    tested = judged.where(F.col("held_out") & incident.isNotNull())
+    return tested.agg(*scores).withColumns({"rule_limits_shown": limits_shown, "adopted": adopted})
 
 
-def detect_incidents(scored_days: DataFrame, confirmed: DataFrame | None = None) -> Detection:
+def detect_incidents(scored_days: DataFrame, tickets: DataFrame) -> Detection:
     """Flag team-days with cost by both detectors. ``alert`` follows the learned one only if it is adopted.
 
     ``scored_days`` is ``score_daily_costs`` by ``team``, with ``waste_cost_krw``, ``allocated_gpu_hours``
-    and ``n_jobs``. ``confirmed`` may list real incidents by ``team`` and ``day_index``.
+    and ``n_jobs``. ``tickets`` has ``team``, ``day_index`` and ``review_status``; a day without one is no
+    incident, and one whose review is open is neither learned from nor tested on.
     """
     signals = _signals()
-    days = materialize(_labelled_days(scored_days, signals, confirmed).hint("rebalance", "team"))
+    days = materialize(_labelled_days(scored_days, signals, tickets).hint("rebalance", "team"))
     weights, intercept = _fit(days, list(signals))
     contributions = {name: F.col(name) * weight for name, weight in weights.items()}
     probability = F.when(F.col("has_history"), 1 / (1 + F.exp(-intercept - sum(contributions.values()))))
@@ -154,6 +164,7 @@ def detect_incidents(scored_days: DataFrame, confirmed: DataFrame | None = None)
         "waste_cost_krw",
         "z_score",
         rule,
+        "fence_flagged",
         "probability",
         learned,
         F.when(learned, F.greatest(*ranked)["name"]).alias("main_signal"),

@@ -63,7 +63,8 @@ class HotKeys:
             return None
         (hashes, hits), key_hash = np.array(hot, dtype=np.int64).T, F.xxhash64(*keys)
         parts = hits.clip(max=_MAX_SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession))
-        return F.when(key_hash.isin(hashes.tolist()), F.map_from_arrays(F.lit(hashes), F.lit(parts))[key_hash]).otherwise(1)
+        parts_of = F.map_from_arrays(F.lit(hashes), F.lit(parts))
+        return F.when(key_hash.isin(hashes.tolist()), parts_of[key_hash]).otherwise(1)
 
 
 def lookup_join(

@@ -55,6 +55,23 @@ def cheapest_mix(demand: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def hourly_plan(forecast: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add to each hour of a ``p90`` forecast its type's ``cheapest_mix``, what is rented on top, and the cost."""
+    demand, committed = F.col("p90"), F.col("owned_gpus") + F.col("reserved_gpus")
+    chosen = cheapest_mix(forecast.select("gpu_type", demand.alias("demand")), terms)
+    on_demand = F.greatest((1 - F.col("spot_share")) * demand - committed, F.lit(0.0))
+    rented = {"on_demand_gpus": on_demand, "spot_gpus": F.greatest(demand - committed, F.lit(0.0)) - on_demand}
+    hours = forecast.join(terms.join(chosen.drop("spot_share"), "gpu_type"), "gpu_type").withColumns(rented)
+    ways = ("owned", "reserved", "on_demand", "spot")
+    return hours.select(
+        *forecast.columns,
+        "spot_share",
+        *[f"{way}_gpus" for way in ways],
+        sum(F.col(f"{way}_gpus") * F.col(f"{way}_krw") for way in ways).alias("cost_krw"),
+        (demand * F.col("on_demand_krw")).alias("on_demand_only_krw"),
+    )
+
+
 def _overflow_by_capacity(hours: DataFrame) -> DataFrame:
     """One row per candidate capacity ``level``, with the GPU-hours that it leaves to each market.
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from fleetledger.functions.clock import DAY, HOUR
 from fleetledger.functions.measures import PERCENT_PER_DEVICE, or_zero, percent, tally, total
+from fleetledger.operators.digest import coverage_pct
 from fleetledger.operators.intervals import duration
 from fleetledger.operators.joins import lookup_join
 from fleetledger.operators.quantiles import exact_quantiles
@@ -69,20 +70,23 @@ def duration_anomalies(instances: DataFrame) -> DataFrame:
     )
 
 
-def frequencies(rows: DataFrame, key: str, share: str = "pct") -> DataFrame:
-    """How often each value of ``key`` occurs, null included, and its percentage of all rows."""
-    counts = rows.groupBy(key).agg(_n().alias("n"))
+def frequencies(rows: DataFrame, key: str, share: str = "pct", copies: str | None = None) -> DataFrame:
+    """How often each value of ``key`` occurs, null included, and its percentage of all rows.
+
+    If the rows are already counted, ``copies`` names the column that says how many each stands for.
+    """
+    counts = rows.groupBy(key).agg((F.sum(copies) if copies else _n()).alias("n"))
     return counts.withColumn(share, F.round(share_of_total(counts, "n"), 2))
 
 
-def request_distribution(tasks: DataFrame, k: int = 12) -> DataFrame:
+def request_distribution(tasks: DataFrame, k: int = 12, copies: str | None = None) -> DataFrame:
     """The ``k`` commonest GPU requests, as shares of all tasks. No request is a group of its own."""
-    return top_k(frequencies(tasks, "plan_gpu"), "n", "plan_gpu", k)
+    return top_k(frequencies(tasks, "plan_gpu", copies=copies), "n", "plan_gpu", k)
 
 
-def role_distribution(tasks: DataFrame, k: int = 12) -> DataFrame:
+def role_distribution(tasks: DataFrame, k: int = 12, copies: str | None = None) -> DataFrame:
     """The ``k`` commonest roles, as shares of all tasks. Case and spaces matter."""
-    return top_k(frequencies(tasks, "task_name"), "n", "task_name", k)
+    return top_k(frequencies(tasks, "task_name", copies=copies), "n", "task_name", k)
 
 
 def tag_distribution(tags: DataFrame) -> DataFrame:
@@ -186,6 +190,48 @@ def join_fanout_audit(instances: DataFrame, sensors: DataFrame) -> DataFrame:
     return side_by_side(sensors.agg(_n().alias("sensor_rows")), pairs)
 
 
+def count_tasks(tasks: DataFrame) -> DataFrame:
+    """``n`` tasks, ``n_no_end`` of them without an end, per role and request: all that the profile needs of them."""
+    return tasks.groupBy("task_name", "plan_gpu").agg(_n().alias("n"), F.count_if(is_censored()).alias("n_no_end"))
+
+
+def shared_profiles(digest: DataFrame, task_counts: DataFrame, jobs: DataFrame) -> dict[str, DataFrame]:
+    """The results of eight functions of this module by name, from ``trace_digest`` with places and ``count_tasks``."""
+    n, no_end = total("n"), F.sum("n_no_end")
+    missing = [n.alias("n"), no_end.alias("n_null"), F.round(percent(no_end, n), 2).alias("pct")]
+    counted = stack_summaries({"task": task_counts.agg(*missing), "instance": digest.agg(*missing)}, "tbl")
+    with_both_times = F.col("n_ended") + F.col("n_negative")
+
+    def tasks_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return {
+        "observation_window": observation_window(digest.select("min_start", "max_end").toDF("start_time", "end_time")),
+        "missing_end_rates": counted.unionByName(missing_end_rates({"job": jobs})),
+        "duration_anomalies": digest.where(with_both_times > 0).agg(
+            total(with_both_times).alias("n_complete"),
+            F.sum("n_negative").alias("n_negative"),
+            F.sum(F.col("n_ended") - F.col("n_completed")).alias("n_zero_length"),
+        ),
+        "request_distribution": request_distribution(task_counts, copies="n"),
+        "request_range": task_counts.agg(
+            tasks_where(F.col("plan_gpu").isNull()).alias("n_null"),
+            tasks_where(F.col("plan_gpu") > PERCENT_PER_DEVICE).alias("n_multi_gpu"),
+            n.alias("n_total"),
+        ),
+        "role_distribution": role_distribution(task_counts, copies="n"),
+        "sensor_coverage": digest.agg(
+            *[total(name).alias(name) for name in ("instance_keys", "sensor_keys")],
+            F.round(coverage_pct(), 2).alias("coverage_pct"),
+        ),
+        "join_fanout_audit": digest.where("has_sensor").agg(
+            total("sensor_keys").alias("sensor_rows"),
+            n.alias("joined_3key"),
+            total("n_same_place").alias("joined_5key"),
+        ),
+    }
+
+
 def _cell(number: int, field: StructField) -> Column:
     """A column's value as ``text`` or ``value``, under the column's number, which is cheaper to shuffle than a name."""
     is_numeric = isinstance(field.dataType, NumericType)

@@ -1,6 +1,6 @@
 """Data-quality checks. Every limit is strict: a check fails only above it, and never for lack of data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -11,21 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetledger.functions.clock import HOURS_PER_DAY, hours_until
+from fleetledger.functions.clock import HOUR, HOURS_PER_DAY, hours_until
 from fleetledger.functions.measures import device_hours, is_true, percent, total, total_hours
+from fleetledger.operators.digest import coverage_pct, is_matched, trace_digest
 from fleetledger.operators.intervals import duration, is_completed
-from fleetledger.operators.joins import lookup_join
-from fleetledger.operators.profile import elapsed_hours, sensor_key_counts
+from fleetledger.operators.joins import HotKeys, lookup_join
+from fleetledger.operators.profile import elapsed_hours
 from fleetledger.operators.summaries import side_by_side, stack_summaries
-from fleetledger.operators.usage import (
-    clipped_duration,
-    gpu_requests,
-    is_censored,
-    match_usage,
-    task_usage,
-    with_readings,
-)
-from fleetledger.operators.waste import over_request_counts
+from fleetledger.operators.usage import clipped_duration, gpu_requests, is_censored, with_readings
 from fleetledger.sources.schemas import INSTANCE_KEY, PRICE_SERIES_KEY, TASK_KEY
 
 BLOCKING, WARNING, INFO = "fail", "warn", "info"
@@ -53,47 +46,41 @@ PHYSICAL_CAP = Check("allocated_gpu_hours_vs_physical_cap", MAX_CAP_RATIO, BLOCK
 TAG_FILL = Check("pct_workload_tag_filled", None, INFO)
 PRICE_AGE = Check("price_data_freshness_hours", MAX_PRICE_AGE_HOURS, BLOCKING)
 ORPHAN_TASKS = Check("orphan_task_without_job", 0, BLOCKING)
-
-
-def observe_missing_end(instances: DataFrame) -> DataFrame:
-    """The percentage of instances without an end."""
-    return instances.agg(percent(F.count_if(is_censored()), F.count("*")))
-
-
-def observe_over_request(tasks: DataFrame, instances: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The percentage of matched readings that exceed their request."""
-    return over_request_counts(match_usage(tasks, instances, sensors)).select("exceed_pct")
-
-
-def observe_sensor_gap(instances: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The percentage of instances without sensor data."""
-    return sensor_key_counts(instances, sensors).select(100 - F.col("coverage_pct"))
-
-
-def observe_physical_cap(tasks: DataFrame, instances: DataFrame, machines: DataFrame) -> DataFrame:
-    """The allocation of all runs over what the fleet could have supplied."""
-    allocation = task_usage(tasks, instances).agg(total_hours("allocated").alias("allocated_gpu_hours"))
-    return against_capacity(allocation, instances, machines).select("cap_ratio")
+CHECKS = (MISSING_END, OVER_REQUEST, SENSOR_GAP, PHYSICAL_CAP, TAG_FILL, PRICE_AGE, ORPHAN_TASKS)
+
+
+def observe_trace(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, machines: DataFrame) -> DataFrame:
+    """Four checks from one pass: missing ends, readings above the request, the sensor gap and the capacity."""
+    matches = F.when(is_matched(), F.col("n_started"))
+    row = trace_digest(tasks, instances, sensors).agg(
+        percent(F.sum("n_no_end"), F.sum("n")).alias(MISSING_END.name),
+        percent(total(F.when(F.col("over_request"), matches)), F.sum(matches)).alias(OVER_REQUEST.name),
+        (100 - coverage_pct()).alias(SENSOR_GAP.name),
+        total_hours("allocated_completed").alias("allocated_gpu_hours"),
+        ((F.max("max_end") - F.min("min_start")) / HOUR).alias("elapsed_hours"),
+    )
+    capacity = machines.agg(F.sum("cap_gpu")).scalar() * F.col("elapsed_hours")
+    return row.withColumn(PHYSICAL_CAP.name, _cap_ratio(capacity))
 
 
 def observe_tag_fill(tags: DataFrame) -> DataFrame:
     """The percentage of tag rows that name a workload."""
-    return tags.agg(percent(F.count("workload"), F.count("*")))
+    return tags.agg(percent(F.count("workload"), F.count("*")).alias(TAG_FILL.name))
 
 
 def observe_price_age(quotes: DataFrame, as_of: datetime) -> DataFrame:
     """The hours from the latest collection of any price to ``as_of``."""
-    return quotes.agg(hours_until(F.max("collected_at"), as_of))
+    return quotes.agg(hours_until(F.max("collected_at"), as_of).alias(PRICE_AGE.name))
 
 
 def observe_orphan_tasks(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     """The number of tasks whose job is unknown."""
-    return _unmatched(tasks, jobs, ["job_name"]).agg(total("n_rows"))
+    return _unmatched(tasks, jobs, ["job_name"]).agg(total("n_rows").alias(ORPHAN_TASKS.name))
 
 
-def gate_verdicts(observations: Mapping[Check, DataFrame]) -> DataFrame:
-    """One row per check, from frames that each hold one value, and whether the gate is open."""
-    row = side_by_side(*[frame.toDF(check.name) for check, frame in observations.items()])
+def gate_verdicts(observations: Sequence[DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """One row per check, and whether the gate is open, from one-row frames with a column for each check."""
+    row = side_by_side(*observations)
 
     def exceeded(check: Check) -> Column:
         return is_true(F.col(check.name) > F.lit(check.threshold))
@@ -106,9 +93,9 @@ def gate_verdicts(observations: Mapping[Check, DataFrame]) -> DataFrame:
             F.lit(check.severity).alias("severity"),
             (~exceeded(check)).alias("passed"),
         )
-        for check in observations
+        for check in checks
     ]
-    blocked = reduce(or_, [exceeded(check) for check in observations if check.severity == BLOCKING], F.lit(False))
+    blocked = reduce(or_, [exceeded(check) for check in checks if check.severity == BLOCKING], F.lit(False))
     return row.select(F.inline(F.array(*verdicts)), (~blocked).alias("gate_open"))
 
 
@@ -121,7 +108,8 @@ def _cap_ratio(capacity: Column) -> Column:
     return F.when(capacity > 0, F.col("allocated_gpu_hours") / capacity)
 
 
-def _judge_capacity(rows: DataFrame) -> DataFrame:
+def judge_capacity(rows: DataFrame) -> DataFrame:
+    """Add ``cap_ratio`` and ``passed`` to rows of ``allocated_gpu_hours`` and ``capacity_gpu_hours``."""
     rated = rows.withColumn("cap_ratio", _cap_ratio(F.col("capacity_gpu_hours")))
     return rated.withColumn("passed", ~is_true(F.col("cap_ratio") > MAX_CAP_RATIO))
 
@@ -131,7 +119,7 @@ def against_capacity(allocation: DataFrame, instances: DataFrame, machines: Data
 
     A ratio looks plausible even when both its terms are inflated; an absolute ceiling gives that away.
     """
-    return _judge_capacity(_with_capacity(allocation, instances, machines))
+    return judge_capacity(_with_capacity(allocation, instances, machines))
 
 
 def physical_cap_by_policy(
@@ -150,14 +138,15 @@ def physical_cap_by_policy(
 
     per_task = timed.groupBy(*TASK_KEY).agg(*task_seconds)
     totals = per_task.join(gpu_requests(tasks), TASK_KEY).agg(F.array(*cases).alias("cases"))
-    return _judge_capacity(_with_capacity(totals, instances, machines).select(F.inline("cases"), "capacity_gpu_hours"))
+    return judge_capacity(_with_capacity(totals, instances, machines).select(F.inline("cases"), "capacity_gpu_hours"))
 
 
 def daily_verdicts(fact: DataFrame, jobs: DataFrame, machines: DataFrame) -> DataFrame:
     """Judge each day of the hourly usage fact on the blocking checks, and say why it must be held back."""
     task_days = fact.groupBy(*TASK_KEY, "day_index").agg(F.sum("allocated_gpu_hours").alias("allocated_gpu_hours"))
+    known = jobs.select("job_name", F.lit(True).alias("has_job"))
     days = (
-        task_days.join(jobs.select("job_name", F.lit(True).alias("has_job")), "job_name", "left")
+        lookup_join(task_days, known, ["job_name"], "left", HotKeys(fact, ["job_name"]))
         .groupBy("day_index")
         .agg(
             F.sum("allocated_gpu_hours").alias("allocated_gpu_hours"),

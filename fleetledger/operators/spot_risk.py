@@ -1,17 +1,17 @@
 """What spot interruptions would cost, estimated from predicted run times.
 
-Price history has no record of reclaimed instances, so price spikes stand in for them: the rate at which
-a type's spot price climbs through a bid is taken as the rate at which each instance is reclaimed,
-independently of the others. An interrupted instance starts over. In distributed training the whole job
-starts over when any of its instances is reclaimed. After a few tries the work moves to on-demand.
+Each instance is reclaimed at its type's rate, independently of the others, and then starts over. In
+distributed training the whole job starts over when any of its instances is reclaimed. After a few tries the
+work moves to on-demand.
 """
 
 import math
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.functions.clock import HOUR, MICROS
 from fleetledger.functions.measures import devices, total
 from fleetledger.operators.intervals import completed, duration
 from fleetledger.operators.joins import broadcast_if_small
@@ -19,25 +19,48 @@ from fleetledger.operators.pricing import PriceBook
 from fleetledger.operators.series import spot_price_series
 from fleetledger.sources.schemas import TASK_KEY
 
-BID_QUANTILE = 0.9
 SPOT_ATTEMPTS = 3
 # Long runs lose far more than short ones, so losses are averaged over this many equally likely run times.
 RUNTIME_POINTS = 9
+# The break-even rate is searched in steps of 2% between these interruptions per hour.
+_LOG_STEP, _RATE_RANGE = 0.02, (1e-6, 1e3)
 
 
-def interruption_rates(prices: PriceBook, bid_quantile: float = BID_QUANTILE) -> DataFrame:
-    """Per ``gpu_type``, the ``interruptions_per_hour`` under a bid at a quantile of its hourly spot prices."""
-    rentals = broadcast_if_small(prices.catalog.select("gpu_type", "instance_type"))
-    local = prices.quotes.where(F.col("cloud_region") == prices.region).join(rentals, "instance_type", "left_semi")
-    whole = Window.partitionBy("instance_type")
+def _reclaim_rates(leases: DataFrame) -> DataFrame:
+    """Reclaims per hour leased. A lease that ended otherwise, or still runs, adds its hours and no reclaim."""
+    hours = (F.unix_micros("last_seen_at") - F.unix_micros("launched_at")) / (HOUR * MICROS)
+    observed = leases.where((hours > 0) & F.col("outcome").isNotNull()).distinct()
+    rate = F.count_if(F.col("outcome") == "reclaimed") / F.sum(hours)
+    return observed.groupBy("instance_type").agg(rate.alias("reclaim_rate"))
+
+
+def _outbid_rates(spot_quotes: DataFrame, bids: DataFrame) -> DataFrame:
+    """How often per affordable hour the spot price climbs above the type's on-demand price."""
     hours = (
-        spot_price_series(local)
-        .withColumn("affordable", F.col("y") <= F.percentile("y", bid_quantile).over(whole))
-        .withColumn("was_affordable", F.lag("affordable").over(whole.orderBy("hour_index")))
+        spot_price_series(spot_quotes)
+        .join(bids, "instance_type")
+        .withColumn("affordable", F.col("y") <= F.col("bid"))
+        .withColumn("was_affordable", F.lag("affordable").over(Window.partitionBy("gpu_type").orderBy("hour_index")))
     )
     rate = F.try_divide(F.count_if(F.col("was_affordable") & ~F.col("affordable")), F.count_if("was_affordable"))
-    rates = hours.groupBy("instance_type").agg(rate.alias("interruptions_per_hour")).join(rentals, "instance_type")
-    return rates.select("gpu_type", "interruptions_per_hour")
+    return hours.groupBy("gpu_type").agg(rate.alias("outbid_rate"))
+
+
+def interruption_rates(prices: PriceBook, leases: DataFrame) -> DataFrame:
+    """Per ``gpu_type``, the ``interruptions_per_hour`` that the region's ``leases`` of its rental met with.
+
+    For a rental that was never leased, an interruption is a spot price that rises above the on-demand price.
+    """
+    rentals = prices.catalog.select("gpu_type", "instance_type")
+
+    def local(rows: DataFrame) -> DataFrame:
+        in_region = rows.where(F.col("cloud_region") == prices.region)
+        return in_region.join(broadcast_if_small(rentals), "instance_type", "left_semi")
+
+    bids = prices.with_rates(rentals).withColumn("bid", F.col("on_demand_krw") / prices.usd_krw)
+    rates = rentals.join(_reclaim_rates(local(leases)), "instance_type", "left")
+    rates = rates.join(_outbid_rates(local(prices.quotes), bids), "gpu_type", "left")
+    return rates.select("gpu_type", F.coalesce("reclaim_rate", "outbid_rate").alias("interruptions_per_hour"))
 
 
 def with_workers(classified_tasks: DataFrame, instances: DataFrame) -> DataFrame:
@@ -57,11 +80,35 @@ def with_workers(classified_tasks: DataFrame, instances: DataFrame) -> DataFrame
     )
 
 
+def _expected_hours(hours: Column, hazard: Column, attempts: int) -> tuple[Column, Column]:
+    """The hours on spot and on-demand. A try lasts until the work is done or an interruption comes first."""
+    failure = -F.expm1(-hazard * hours)
+    one_try = F.coalesce(F.try_divide(failure, hazard), hours)
+    return sum(failure**k for k in range(attempts)) * one_try, failure**attempts * hours
+
+
+def _breakeven_rates(cases: DataFrame, attempts: int) -> DataFrame:
+    """Per class, the lowest interruption rate at which spot costs as much as on-demand.
+
+    A case's loss depends only on the rate times its gang's hours, so cases are first summed by those.
+    """
+    gpu_hours, step = F.col("gpus") * F.col("hours"), F.round(F.log(F.col("hours") * F.col("gang")) / _LOG_STEP)
+    alike = cases.where(gpu_hours > 0).groupBy("workload_class", step.alias("step"))
+    alike = alike.agg(*[F.sum(gpu_hours * F.col(name)).alias(name) for name in ("spot_krw", "on_demand_krw")])
+    lowest, highest = (F.lit(round(math.log(rate) / _LOG_STEP)) for rate in _RATE_RANGE)
+    tried = alike.withColumn("rate_step", F.explode(F.sequence(lowest, highest)))
+    on_spot, fallback = _expected_hours(F.lit(1.0), F.exp((F.col("step") + F.col("rate_step")) * _LOG_STEP), attempts)
+    saving = F.sum((1 - fallback) * F.col("on_demand_krw") - on_spot * F.col("spot_krw"))
+    losing = tried.groupBy("workload_class", "rate_step").agg(saving.alias("saving")).where(F.col("saving") <= 0)
+    return losing.groupBy("workload_class").agg(F.exp(F.min("rate_step") * _LOG_STEP).alias("breakeven_rate"))
+
+
 def interruption_loss(tasks: DataFrame, log_spread: float, attempts: int = SPOT_ATTEMPTS) -> DataFrame:
     """Expected lost work and cost on spot for each workload class, against running on-demand.
 
     ``tasks`` has ``predicted_hours``, ``with_workers``' columns, and its type's ``interruptions_per_hour``,
     ``spot_krw`` and ``on_demand_krw``. A task that lacks any of the last three is only counted, as unpriced.
+    Spot pays as long as the class's ``mean_rate`` of interruptions stays below about its ``breakeven_rate``.
     """
     factors = [math.exp(log_spread * NormalDist().inv_cdf((i + 0.5) / RUNTIME_POINTS)) for i in range(RUNTIME_POINTS)]
     priced = (F.col("interruptions_per_hour") + F.col("spot_krw") + F.col("on_demand_krw")).isNotNull()
@@ -77,14 +124,12 @@ def interruption_loss(tasks: DataFrame, log_spread: float, attempts: int = SPOT_
         )
         .withColumn("failure", -F.expm1(-hazard * hours))
     )
-    # One try lasts until the work is done or an exponentially distributed interruption comes first.
-    spot_hours = sum(failure**k for k in range(attempts)) * F.coalesce(F.try_divide(failure, hazard), hours)
-    fallback_hours = failure**attempts * hours
+    spot_hours, fallback_hours = _expected_hours(hours, hazard, attempts)
     gpus, once = F.col("gpus"), F.col("point") == 0
     needed, lost = total(gpus * hours), total(gpus * F.greatest(spot_hours + fallback_hours - hours, F.lit(0.0)))
     on_demand_cost = total(gpus * hours * F.col("on_demand_krw"))
     spot_cost = total(gpus * (spot_hours * F.col("spot_krw") + fallback_hours * F.col("on_demand_krw")))
-    return cases.groupBy("workload_class", "spot_eligible").agg(
+    classes = cases.groupBy("workload_class", "spot_eligible").agg(
         F.count_if(once).alias("n_tasks"),
         F.count_if(once & ~priced).alias("unpriced_tasks"),
         needed.alias("predicted_gpu_hours"),
@@ -95,4 +140,6 @@ def interruption_loss(tasks: DataFrame, log_spread: float, attempts: int = SPOT_
         spot_cost.alias("spot_cost_krw"),
         (on_demand_cost - spot_cost).alias("saving_krw"),
         F.when(needed > 0, spot_cost < on_demand_cost).alias("spot_pays"),
+        F.try_divide(total(gpus * hours * F.col("interruptions_per_hour")), needed).alias("mean_rate"),
     )
+    return classes.join(_breakeven_rates(cases, attempts), "workload_class", "left")

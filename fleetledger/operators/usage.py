@@ -219,9 +219,10 @@ def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame
     )
 
 
-def daily_totals(fact: DataFrame) -> DataFrame:
+def daily_totals(fact: DataFrame, *more: Column) -> DataFrame:
     """Sum ``hourly_usage_fact`` per day and GPU type."""
     return fact.groupBy("day_index", "gpu_type").agg(
+        *more,
         total("allocated_gpu_hours").alias("allocated_gpu_hours"),
         total(F.when(F.col("has_sensor"), F.col("allocated_gpu_hours"))).alias("monitored_gpu_hours"),
         total("used_gpu_hours").alias("used_gpu_hours"),

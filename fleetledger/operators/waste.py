@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import HOUR
-from fleetledger.functions.measures import device_hours, devices, is_true, labelled, percent, total, waste_ratio
+from fleetledger.functions.measures import device_hours, devices, labelled, percent, total, waste_ratio
 from fleetledger.operators.intervals import completed, duration, is_completed
 from fleetledger.operators.summaries import order_by_measure, share_of_total
-from fleetledger.operators.usage import clipped_duration, gpu_type_label, is_censored, with_gpu_time, with_readings
+from fleetledger.operators.usage import gpu_type_label, is_censored, with_readings
 from fleetledger.session import materialize
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
@@ -113,17 +113,6 @@ def over_request_rate(matches: DataFrame) -> DataFrame:
     return over_request_counts(matches).select("n", "n_exceed", *_rounded(exceed_pct=2))
 
 
-def summarize_matches(matches: DataFrame, instances: DataFrame) -> DataFrame:
-    """Reduce ``match_usage`` to a small table that serves the reports under both policies.
-
-    Filter it on ``in_completed`` or ``in_clipped`` to get the usage of either.
-    """
-    policies = [is_true(is_completed()).alias("in_completed"), is_true(F.col("seconds") >= 0).alias("in_clipped")]
-    grain = ["task_name", "gpu_type", "status", "censored", "over_request", *policies]
-    timed = with_gpu_time(matches, clipped_duration(instances))
-    return timed.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in ("n_runs", "allocated", "used")])
-
-
 def cpu_memory_waste(matches: DataFrame) -> DataFrame:
     """Unused CPU and memory per role, from matches with the readings ``cpu_usage`` and ``avg_mem``."""
 
@@ -169,6 +158,8 @@ def task_usage_with_exclusions(tasks: DataFrame, instances: DataFrame, sensors:
         total(seconds).alias("allocated"),
         total(F.when(F.col("has_sensor"), seconds)).alias("monitored"),
         total(seconds * F.col("gpu_wrk_util")).alias("used"),
+        F.min("start_time").alias("min_start"),
+        F.max("end_time").alias("max_end"),
     )
 
     def if_requested(amount: Column) -> Column:

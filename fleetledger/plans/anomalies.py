@@ -45,8 +45,7 @@ def learned_cost_anomalies(
     """Store the team-days that the residual rule or a learned detector flags, with the reason for each.
 
     ``detector_evaluation`` records how far the rule falls short and whether the detector was adopted, and
-    ``detector_weights`` the model. A ``cost_incidents`` table in the folder, with ``team`` and
-    ``day_index``, is used as the truth; without one, incidents are told in hindsight.
+    ``detector_weights`` the model. The truth is the confirmed tickets in ``cost_incidents``.
     """
     lake = Lake(spark, folder)
     job_days = cost_by(_priced_team_days(lake, region, lake.sensors), "team", "day_index", "job_name")
@@ -54,7 +53,7 @@ def learned_cost_anomalies(
         F.count("*").alias("n_jobs"),
         *[F.sum(name).alias(name) for name in ("cost_krw", "waste_cost_krw", "allocated_gpu_hours")],
     )
-    found = detect_incidents(_scored(team_days), lake.read("cost_incidents") if lake.has("cost_incidents") else None)
+    found = detect_incidents(_scored(team_days), lake.read_if_present("cost_incidents"))
     tables = {
         "detector_evaluation": found.evaluation,
         "detector_weights": found.weights,

@@ -1,7 +1,5 @@
 """What the queries assume about the site, and the lookups that many of them share."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import SparkSession
 
 from fleetledger.functions.clock import DAY
@@ -12,8 +10,6 @@ from fleetledger.sources.lake import Lake
 
 # The cloud region whose prices the cluster is compared with.
 HOME_REGION = "home-1"
-# The moment at which freshness is judged unless another is given, so that no result depends on the clock.
-REPORT_TIME = datetime(2024, 3, 7, tzinfo=timezone.utc)
 # The trace second that separates known run times from predicted ones.
 RUNTIME_CUT = 50 * DAY
 

@@ -1,25 +1,18 @@
 """What GPU time costs, who spends it, and what could be saved."""
 
-import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetledger.errors import QualityGateError
-from fleetledger.functions.clock import DAILY, HOURLY
+from fleetledger.functions.clock import DAILY, HOURLY, TRACE_ORIGIN
 from fleetledger.operators import cost, pricing
 from fleetledger.operators.owners import with_owner
-from fleetledger.operators.quality import against_capacity
-from fleetledger.operators.summaries import side_by_side
 from fleetledger.operators.usage import gpu_hours_by, period_usage, task_usage
-from fleetledger.operators.waste import task_usage_with_exclusions, waste_with_disclosure, with_disclosure
-from fleetledger.operators.workloads import classify_tasks
+from fleetledger.operators.waste import with_disclosure
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
+from fleetledger.plans.disclosure import DisclosedUsage, store_disclosed
 from fleetledger.session import materialize
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.schemas import TASK_KEY
-
-log = logging.getLogger(__name__)
 
 
 def showback_report(
@@ -31,25 +24,14 @@ def showback_report(
     ``showback_disclosure`` has the reasons, and the total set against physical capacity. An impossible
     total is logged; with ``strict`` it raises ``QualityGateError`` and nothing is published.
     """
-    lake, store = Lake(spark, folder), output_lake(spark, out, "showback")
-    tasks = classify_tasks(lake.tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", "workload_class")
-    usage = materialize(task_usage_with_exclusions(tasks, lake.instances, lake.sensors))
-
-    capacity = against_capacity(gpu_hours_by(usage), lake.instances, lake.machines)
-    disclosure = materialize(side_by_side(waste_with_disclosure(usage, []), capacity))
-    if not (notes := disclosure.first()).passed:
-        complaint = f"the report allocates {notes.cap_ratio:.2f} times what the fleet could supply"
-        if strict:
-            raise QualityGateError(complaint)
-        log.warning(complaint)
-
-    priced = price_book(lake, region).with_rates(usage.where(F.col("allocated") > 0))
-    job_costs = with_owner(cost.cost_by(priced, "job_name", "workload_class"), lake.jobs, lake.tags)
+    usage = DisclosedUsage.of(Lake(spark, folder), classified=True)
+    disclosure = materialize(usage.disclosure())
     tables = {
-        "showback_disclosure": disclosure.withColumnRenamed("passed", "within_capacity"),
-        "showback_report": with_disclosure(cost.showback(job_costs), disclosure),
+        "showback_disclosure": disclosure,
+        "showback_report": with_disclosure(cost.showback(usage.job_costs(region, "workload_class")), disclosure),
     }
-    return store.store_all(tables)["showback_report"].drop("excluded_pct", "sensor_coverage_pct")
+    stored = store_disclosed(output_lake(spark, out, "showback"), tables, "showback_disclosure", strict)
+    return stored["showback_report"].drop("excluded_pct", "sensor_coverage_pct")
 
 
 def waste_cost_daily(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
@@ -63,7 +45,7 @@ def _monitored_job_costs(lake: Lake, region: str) -> DataFrame:
     """Costs per job and its team, over the runs that have both a sensor row and a rate."""
     monitored = task_usage(lake.tasks, lake.instances, lake.sensors, monitored_only=True)
     priced = price_book(lake, region).with_rates(monitored, how="inner")
-    return with_owner(cost.cost_by(priced, "job_name"), lake.jobs, lake.tags)
+    return with_owner(cost.cost_by(priced, "job_name"), lake.jobs, lake.tags, per_job=True)
 
 
 def effective_gpu_hour_cost(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
@@ -79,14 +61,17 @@ def top_wasteful_jobs(spark: SparkSession, folder: str, region: str = HOME_REGIO
 def idle_gpu_savings(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Size each team's savings from giving parameter servers no GPU and from stopping idle notebooks."""
     lake = Lake(spark, folder)
-    avoidable = with_owner(cost.avoidable_usage(lake.tasks, lake.instances, lake.sensors), lake.jobs, lake.tags)
+    avoidable = cost.avoidable_usage(lake.tasks, lake.instances, lake.sensors)
+    avoidable = with_owner(avoidable, lake.jobs, lake.tags, per_job=True)
     return cost.savings_by(price_book(lake, region).with_rates(avoidable), "team")
 
 
-def spot_priced_usage(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
-    """Price all GPU time at the spot, on-demand and reserved prices in force at each hour."""
+def spot_priced_usage(
+    spark: SparkSession, folder: str, region: str = HOME_REGION, origin: datetime = TRACE_ORIGIN
+) -> DataFrame:
+    """Price all GPU time at the spot, on-demand and reserved prices in force at each hour after ``origin``."""
     lake = Lake(spark, folder)
-    return cost.daily_cost_by_market(period_usage(lake.tasks, lake.instances, HOURLY), price_book(lake, region))
+    return cost.daily_cost_by_market(period_usage(lake.tasks, lake.instances, HOURLY), price_book(lake, region), origin)
 
 
 def map_gpu_generation(spark: SparkSession, folder: str) -> DataFrame:

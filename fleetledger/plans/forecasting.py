@@ -1,9 +1,13 @@
 """Forecasting GPU demand, token demand and spot prices."""
 
+import logging
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.clock import HOUR, HOURLY, HOURS_PER_WEEK, period_start, trace_timestamp
+from fleetledger.functions.clock import HOUR, HOURLY, HOURS_PER_WEEK, TRACE_ORIGIN, period_start, trace_timestamp
 from fleetledger.operators import baselines, boosted
 from fleetledger.operators.baselines import BASELINES, MOVING_AVERAGE, NAIVE, SEASONAL_NAIVE
 from fleetledger.operators.owners import with_owner
@@ -14,14 +18,21 @@ from fleetledger.operators.series import (
     spot_price_series,
     token_demand_series,
 )
-from fleetledger.operators.summaries import stack_summaries
+from fleetledger.operators.summaries import stack_summaries, union_all
 from fleetledger.operators.usage import period_usage
 from fleetledger.plans.context import output_lake
-from fleetledger.session import materialize
+from fleetledger.session import materialize, run_together
 from fleetledger.sources.lake import Lake
+from fleetledger.sources.tables import days_in
+
+log = logging.getLogger(__name__)
 
 _TYPE = ["gpu_type"]
 _SERVICE = ["service_name"]
+_PUBLISHED_SCHEMA = """
+    gpu_type string, origin_hour long, hour_index long, model_name string, p50 double, p90 double,
+    baseline_wape double, backtest_wape double
+"""
 
 
 def _demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +44,9 @@ def _utc_hour_start() -> Column:
     return period_start(F.col("hour_index"), HOUR).alias("hour_start")
 
 
-def hourly_demand_series(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_demand_series(spark: SparkSession, folder: str, origin: datetime = TRACE_ORIGIN) -> DataFrame:
     """Turn the trace into gap-free hourly series of GPU demand, one per GPU type."""
-    hour_start = trace_timestamp(F.col("hour_index") * HOUR).alias("hour_start")
+    hour_start = trace_timestamp(F.col("hour_index") * HOUR, origin).alias("hour_start")
     return _demand(spark, folder).select("gpu_type", "hour_index", hour_start, "y")
 
 
@@ -143,13 +154,7 @@ def select_model(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return decisions.select("gpu_type", *wapes, "adopted_model")
 
 
-def demand_forecast_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Go from the trace to next week's hourly P50 and P90 in ``demand_forecast``, by the model that earns it.
-
-    The last known week decides between the learned model and the weekly baseline. ``model_comparison``
-    keeps all models' scores on it, and ``model_decisions`` the choice and both candidates' P90 coverage.
-    """
-    series = _demand(spark, folder)
+def _next_week_tables(series: DataFrame) -> dict[str, DataFrame]:
     learned = boosted.forecast_weeks(series, _TYPE, [HOURS_PER_WEEK, 0])
     backtest = materialize(boosted.weekly_backtest(series, _TYPE, learned.forecasts))
     decisions = boosted.select_model(backtest, _TYPE)
@@ -169,10 +174,52 @@ def demand_forecast_run(spark: SparkSession, folder: str, out: str | None = None
         F.col("adopted_model").alias("model_name"),
         *baselines.QUANTILES,
     )
-    tables = {
+    return {
         "model_comparison": baselines.score_models(backtest, _TYPE, boosted.MODELS),
         "model_decisions": decisions.join(baseline_coverage, _TYPE),
         "feature_importances": learned.importances,
         "demand_forecast": forecast,
     }
+
+
+def demand_forecast_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Go from the trace to next week's hourly P50 and P90 in ``demand_forecast``, by the model that earns it.
+
+    The last known week decides between the learned model and the weekly baseline. ``model_comparison``
+    keeps all models' scores on it, and ``model_decisions`` the choice and both candidates' P90 coverage.
+    """
+    tables = _next_week_tables(_demand(spark, folder))
     return output_lake(spark, out, "forecast").store_all(tables)["demand_forecast"]
+
+
+def _as_published_at(series: DataFrame, origin: int) -> DataFrame:
+    """What ``demand_forecast_run`` gives for the hours before ``origin``, and the types with demand in them."""
+    earlier = series.where(F.col("hour_index") < origin).withColumn("series_end", F.lit(origin - 1).cast("long"))
+    known = materialize(earlier.join(earlier.where(F.col("y") > 0), _TYPE, "left_semi"))
+    own_wape = F.when(F.col("model_name") == boosted.LEARNED, F.col("learned_wape")).otherwise(F.col("baseline_wape"))
+    stamps = {"origin_hour": F.lit(origin).cast("long"), "backtest_wape": own_wape}
+    return _next_week_tables(known)["demand_forecast"].withColumns(stamps).drop("learned_wape")
+
+
+def deployed_forecast_monitor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Keep each week's forecast as it was published, score it on the demand that followed, and warn of drift.
+
+    Every whole week with four behind it gets a forecast in ``published_forecasts``, once and for good. Later
+    runs learn only for new weeks. The scores replace ``forecast_scores``, and each drifted week is logged.
+    """
+    store, series = output_lake(spark, out, "monitor"), materialize(_demand(spark, folder))
+    published = store.table("published_forecasts", "origin_hour").create_if_absent(_PUBLISHED_SCHEMA)
+    hour = F.col("hour_index")
+    scorable = hour.between(F.col("series_start") + boosted.MIN_SERIES_HOURS, F.col("series_end") + 1 - HOURS_PER_WEEK)
+    if due := days_in(series.where(scorable & (hour % HOURS_PER_WEEK == 0)), "hour_index") - published.days():
+        published.append(union_all(run_together(spark, [partial(_as_published_at, series, origin) for origin in due])))
+
+    scored = baselines.score_deployed(published.read(), series, _TYPE)
+    leading = [
+        "gpu_type", "origin_hour", "hour_index", "y", "model_name", "p50", "p90", "baseline_wape", "backtest_wape"
+    ]
+    scores = store.store("forecast_scores", scored.select(*leading, *scored.drop(*leading).columns))
+    for week in scores.where(F.col("drifted") & (hour == F.col("origin_hour"))).toLocalIterator():
+        found = (week.gpu_type, week.origin_hour, week.live_wape, week.backtest_wape)
+        log.warning("the forecast for %s from hour %d drifted: WAPE %.2f against %.2f in its backtest", *found)
+    return scores

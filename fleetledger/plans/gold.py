@@ -1,7 +1,7 @@
 """The Gold model: two facts and four dimensions, each stored under its function's name."""
 
+from collections.abc import Collection
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from fleetledger.functions.clock import DAILY, DAY
 from fleetledger.functions.measures import or_zero
 from fleetledger.operators import dimensions
-from fleetledger.operators.cost import cost_by
 from fleetledger.operators.intervals import clip_to_range
-from fleetledger.operators.owners import with_owner
 from fleetledger.operators.pricing import price_intervals
 from fleetledger.operators.profile import table_row_counts
 from fleetledger.operators.quality import daily_verdicts
-from fleetledger.operators.usage import daily_totals, hourly_usage_fact, period_usage, revised_totals, task_usage
-from fleetledger.plans.context import HOME_REGION, REPORT_TIME, output_lake, price_book
+from fleetledger.operators.usage import daily_totals, hourly_usage_fact, period_usage, revised_totals
+from fleetledger.plans.context import HOME_REGION, output_lake, price_book
+from fleetledger.plans.disclosure import DisclosedUsage, store_disclosed
 from fleetledger.plans.quality import quality_gate
-from fleetledger.session import run_together
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.tables import Table, days_in
+from fleetledger.sources.tables import Contents, Table, days_in
+
+DAILY_VERDICTS = "daily_verdicts"
+JOB_COST_DISCLOSURE = "job_cost_disclosure"
 
 
 def usage_table(gold: Lake) -> Table:
@@ -28,25 +29,53 @@ def usage_table(gold: Lake) -> Table:
     return gold.table("fct_gpu_usage_hourly", "day_index")
 
 
+def publish_usage(
+    gold: Lake, lake: Lake, staged: Contents, replacing: Collection[int] | None = None, gated: bool = False
+) -> Table:
+    """Show staged days of the usage fact in place of some, by default all. Every job that writes it comes here.
+
+    If ``gated``, or once the fact has a log of verdicts, all days that would be visible are judged first,
+    settled ones too, since the machines or jobs may have changed. Only those that pass are shown.
+    """
+    usage, verdict_log = usage_table(gold), gold.table(DAILY_VERDICTS)
+    whole = replacing is None
+    replacing = usage.days() if whole else set(replacing)
+    if gated or verdict_log.exists():
+        standing = usage.days() - replacing
+        visible = usage.rows_of(staged).unionByName(usage.read(standing)) if standing else usage.rows_of(staged)
+        verdicts = daily_verdicts(visible, lake.jobs, lake.machines)
+        if verdict_log.exists() and not whole:
+            untouched = ~F.col("published") & ~F.col("day_index").isin(sorted(standing | replacing | staged.days))
+            verdicts = verdicts.unionByName(verdict_log.read().where(untouched))
+        passed = days_in(verdict_log.replace(verdicts).read().where("published"), "day_index")
+        staged, replacing = staged.only(passed), replacing | (standing - passed)
+    usage.publish(staged, replacing)
+    return usage
+
+
+def _stage_usage(gold: Lake, lake: Lake) -> Contents:
+    return usage_table(gold).stage(hourly_usage_fact(lake.tasks, lake.instances, lake.sensors))
+
+
 def fct_gpu_usage_hourly(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store allocated and used GPU-hours for every instance and clock hour, partitioned by day."""
-    lake = Lake(spark, folder)
-    fact = hourly_usage_fact(lake.tasks, lake.instances, lake.sensors)
-    return usage_table(output_lake(spark, out, "gold")).replace(fact).read()
+    lake, gold = Lake(spark, folder), output_lake(spark, out, "gold")
+    return publish_usage(gold, lake, _stage_usage(gold, lake)).read()
 
 
 def backfill_usage(spark: SparkSession, folder: str, out: str, first_day: int, last_day: int) -> DataFrame:
     """Rebuild the days from ``first_day`` to ``last_day`` of the stored usage fact, leaving all others alone.
 
     Runs that began earlier count for their overlap, and a day that has become empty is cleared. The whole
-    range changes at once, so after a stop it is enough to run again. Returns daily totals of the table.
+    range changes at once, so after a stop it is enough to run again. If the fact is behind the daily gate, so is
+    the backfill. Returns daily totals of the table.
     """
     if first_day > last_day:
         raise ValueError(f"the first day, {first_day}, lies after the last, {last_day}")
-    lake = Lake(spark, folder)
+    lake, gold = Lake(spark, folder), Lake(spark, out)
     in_range = clip_to_range(lake.instances, first_day * DAY, (last_day + 1) * DAY)
-    fact = hourly_usage_fact(lake.tasks, in_range, lake.sensors)
-    return daily_totals(usage_table(Lake(spark, out)).replace_days(fact, range(first_day, last_day + 1)).read())
+    staged = usage_table(gold).stage(hourly_usage_fact(lake.tasks, in_range, lake.sensors))
+    return daily_totals(publish_usage(gold, lake, staged, range(first_day, last_day + 1)).read())
 
 
 def gated_daily_publish(spark: SparkSession, folder: str, out: str | None = None, refresh: bool = False) -> DataFrame:
@@ -54,11 +83,11 @@ def gated_daily_publish(spark: SparkSession, folder: str, out: str | None = None
 
     Days are written unseen, judged as written, and only then shown. Verdicts and their reasons go to
     ``daily_verdicts``. A later run takes up the days that aren't published yet, and those whose GPU-hours
-    have changed since, as they do when a long run is reported. With ``refresh`` it takes up all days. A day
-    that no longer passes is withdrawn.
+    have changed since, as they do when a long run is reported. With ``refresh`` it takes up all days. Every day
+    is judged anew, and one that no longer passes is withdrawn.
     """
     lake, gold = Lake(spark, folder), output_lake(spark, out, "gold")
-    usage, verdict_log = usage_table(gold), gold.table("daily_verdicts")
+    usage, verdict_log = usage_table(gold), gold.table(DAILY_VERDICTS)
     settled = set()
     if usage.exists() and verdict_log.exists() and not refresh:
         settled = usage.days() & days_in(verdict_log.read().where("published"), "day_index")
@@ -68,15 +97,12 @@ def gated_daily_publish(spark: SparkSession, folder: str, out: str | None = None
 
     open_runs = lake.instances.where(~_within_days(settled)) if settled else lake.instances
     staged = usage.stage(hourly_usage_fact(lake.tasks, open_runs, lake.sensors).where(~is_settled))
-    verdicts = daily_verdicts(usage.rows_of(staged), lake.jobs, lake.machines)
-    if settled:
-        verdicts = verdicts.unionByName(verdict_log.read().where(is_settled))
-    verdicts = verdict_log.replace(verdicts).read()
-    usage.publish(staged.only(days_in(verdicts.where("published"), "day_index")), replacing=usage.days() - settled)
+    logged = days_in(verdict_log.read(), "day_index") if verdict_log.exists() else set()
+    publish_usage(gold, lake, staged, (usage.days() | logged) - settled, gated=True)
 
     measures = {"stored_allocated": "allocated_gpu_hours", "stored_used": "used_gpu_hours"}
     stored = usage.read().groupBy("day_index").agg(*[F.sum(column).alias(name) for name, column in measures.items()])
-    report = verdicts.drop("held_because").join(stored, "day_index", "left")
+    report = verdict_log.read().drop("held_because").join(stored, "day_index", "left")
     return report.withColumns({name: or_zero(name) for name in measures})
 
 
@@ -86,13 +112,21 @@ def _within_days(days: set[int]) -> Column:
     return first_day.isin(sorted(days)) & (F.col("end_time") <= (first_day + 1) * DAY)
 
 
-def fct_job_cost(spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION) -> DataFrame:
-    """Store each job's GPU-hours, cost and wasted cost, with its team."""
-    lake = Lake(spark, folder)
-    priced = price_book(lake, region).with_rates(task_usage(lake.tasks, lake.instances, lake.sensors))
-    costs = cost_by(priced, "job_name")
-    fact = with_owner(costs, lake.jobs, lake.tags).select("job_name", "team", *costs.columns[1:])
-    return output_lake(spark, out, "gold").store("fct_job_cost", fact)
+def _job_cost_tables(lake: Lake, region: str) -> dict[str, DataFrame]:
+    usage = DisclosedUsage.of(lake)
+    return {"fct_job_cost": usage.job_costs(region), JOB_COST_DISCLOSURE: usage.disclosure()}
+
+
+def fct_job_cost(
+    spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION, strict: bool = False
+) -> DataFrame:
+    """Store each job's GPU-hours, cost and wasted cost, with its team.
+
+    ``job_cost_disclosure`` says what the figures leave out. A total beyond physical capacity is logged; with
+    ``strict`` it raises ``QualityGateError`` and nothing is published.
+    """
+    tables = _job_cost_tables(Lake(spark, folder), region)
+    return store_disclosed(output_lake(spark, out, "gold"), tables, JOB_COST_DISCLOSURE, strict)["fct_job_cost"]
 
 
 def dim_machine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -120,17 +154,21 @@ def dim_price_point(spark: SparkSession, folder: str, out: str | None = None) ->
     return output_lake(spark, out, "gold").store("dim_price_point", price_intervals(Lake(spark, folder).quotes))
 
 
-def publish_gold(
-    spark: SparkSession, folder: str, out: str, as_of: datetime = REPORT_TIME, region: str = HOME_REGION
-) -> DataFrame:
+def publish_gold(spark: SparkSession, folder: str, out: str, as_of: datetime, region: str = HOME_REGION) -> DataFrame:
     """Build the whole Gold model behind the quality gate, and return the row count of each table.
 
     If a blocking check fails, ``QualityGateError`` is raised and the published tables stay as they were.
+    No table is shown until all are written, and the usage fact also passes the daily gate.
     """
-    quality_gate(spark, folder, out, as_of, strict=True)
-    builds = {
-        job.__name__: partial(job, spark, folder, out)
-        for job in (fct_gpu_usage_hourly, dim_machine, dim_workload, dim_price_point)
+    quality_gate(spark, folder, as_of, out, strict=True)
+    lake, gold = Lake(spark, folder), Lake(spark, out)
+    staged = _stage_usage(gold, lake)
+    tables = _job_cost_tables(lake, region) | {
+        "dim_machine": dimensions.machine_dimension(lake.machines, lake.instances),
+        "dim_gpu_type": dimensions.gpu_type_dimension(lake.machines, lake.tasks, price_book(lake, region)),
+        "dim_workload": dimensions.workload_dimension(lake.tasks),
+        "dim_price_point": price_intervals(lake.quotes),
     }
-    builds |= {job.__name__: partial(job, spark, folder, out, region) for job in (fct_job_cost, dim_gpu_type)}
-    return table_row_counts(dict(zip(builds, run_together(spark, builds.values()))))
+    stored = gold.store_all(tables, lambda _: publish_usage(gold, lake, staged, gated=True))
+    del stored[JOB_COST_DISCLOSURE]
+    return table_row_counts({"fct_gpu_usage_hourly": usage_table(gold).read(), **stored})

@@ -3,6 +3,8 @@
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.errors import SparkRuntimeException
@@ -10,33 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.errors import DeliveryError, QualityGateError
+from fleetledger.functions.clock import TRACE_ORIGIN
 from fleetledger.functions.measures import or_zero, total
 from fleetledger.operators.dimensions import instances_in_context, standardize
 from fleetledger.operators.profile import table_row_counts
 from fleetledger.operators.summaries import small_frame, sum_by, union_all
 from fleetledger.plans.context import output_lake
-from fleetledger.session import run_together
+from fleetledger.session import materialize, run_together, work_scope
 from fleetledger.sources.delivery import OK, open_delivery
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import TRACE_SCHEMAS
-from fleetledger.sources.trace_csv import TRACE_FEEDS, judge_files, malformed_lines, read_feed, read_trace_csv
+from fleetledger.sources.trace_csv import (
+    MALFORMED,
+    TRACE_FEEDS,
+    WELL_FORMED,
+    judge_files,
+    malformed_lines,
+    read_feed,
+    read_trace_csv,
+    without_files,
+)
 
 log = logging.getLogger(__name__)
 
 FILE_VERDICTS = "file_verdicts"
 BYTES_PER_MB = 1e6
-FILES_NAMED_IN_ERRORS = 20
 
 
 def verify_landed_files(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Audit a delivery against its manifest: each file must be present, non-empty and match its checksum.
 
-    With ``strict``, a delivery that doesn't pass as a whole raises ``DeliveryError``.
+    With ``strict``, every bad file is logged, and then ``DeliveryError`` is raised with all verdicts as its findings.
     """
     files = open_delivery(spark, folder).audit().drop("collected_at")
-    if strict and (complaint := _describe_failures(files)):
-        raise DeliveryError(complaint)
+    if strict and (complaint := report_rejections(files := materialize(files))):
+        raise DeliveryError(complaint, files)
     return files
 
 
@@ -45,11 +56,13 @@ def delivery_passed(audited_files: DataFrame) -> bool:
     return audited_files.where(F.col("verdict") != OK).isEmpty()
 
 
-def _describe_failures(files: DataFrame) -> str | None:
-    failed = files.where(F.col("verdict") != OK).orderBy("file_name").take(FILES_NAMED_IN_ERRORS + 1)
-    named = [f"{file.file_name} ({file.verdict})" for file in failed[:FILES_NAMED_IN_ERRORS]]
-    more = " and more" if len(failed) > FILES_NAMED_IN_ERRORS else ""
-    return f"rejected files: {', '.join(named)}{more}" if failed else None
+def report_rejections(files: DataFrame) -> str | None:
+    """Log an error for each file that isn't in order, however many there are, and return a line that sums them up."""
+    rejected, first = 0, None
+    for file in files.where(F.col("verdict") != OK).select("file_name", "verdict").toLocalIterator():
+        log.error("rejected %s (%s)", file.file_name, file.verdict)
+        rejected, first = rejected + 1, min(first or file.file_name, file.file_name)
+    return f"{rejected} rejected files, beginning with {first}; each one is logged" if rejected else None
 
 
 def malformed_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,31 +83,48 @@ def _finished_feeds(bronze: Lake) -> set[str]:
 
 
 def _load_feeds(folder: str, bronze: Lake, feeds: Sequence[str], force: bool, strict: bool) -> list[str]:
-    """Judge and store each unfinished feed, and return those of ``feeds`` that have files, largest first."""
-    delivery, verdicts, load_id = open_delivery(bronze.spark, folder), bronze.table(FILE_VERDICTS), uuid.uuid4().hex
-    finished = set() if force else _finished_feeds(bronze)
-    pending = [feed for feed in feeds if feed not in finished]
-    if pending:
-        others = [verdicts.read().where(~F.col("feed").isin(pending))] if verdicts.exists() else []
-        verdicts.replace(union_all([judge_files(delivery, pending).withColumn("load_id", F.lit(load_id)), *others]))
-
-    files = verdicts.read().where(F.col("feed").isin(list(feeds)))
-    feed_sizes = files.groupBy("feed").agg(total("size_bytes"))
-    sizes, failures = run_together(bronze.spark, [feed_sizes.collect, partial(_describe_failures, files)])
-    listed = [feed for feed, _ in sorted(sizes, key=lambda size: -size[1])]
-    complaints = [f"{failures}; every verdict is in {verdicts.folder.path}"] if failures else []
+    """Judge and store each unfinished feed, and return those of ``feeds`` that have files.
+
+    Each feed is parsed once, into an unpublished write. The verdicts come from that write, and it is published
+    as it is unless a malformed file has to be taken out of it.
+    """
+    spark, verdicts, load_id = bronze.spark, bronze.table(FILE_VERDICTS), uuid.uuid4().hex
+    delivery, finished = open_delivery(spark, folder), set() if force else _finished_feeds(bronze)
+    tables, parsed = {feed: bronze.table(feed) for feed in feeds if feed not in finished}, {}
+    if tables:
+        with work_scope(spark):
+            delivery = delivery.hashed_once(tables)
+
+            def parse(feed: str) -> DataFrame:
+                parsed[feed] = tables[feed].stage(read_feed(delivery, feed), load_id)
+                return tables[feed].rows_of(parsed[feed])
+
+            judged = judge_files(delivery.audit(), run_together(spark, [partial(parse, feed) for feed in tables]))
+            others = [verdicts.read().where(~F.col("feed").isin(*tables))] if verdicts.exists() else []
+            verdicts.replace(union_all([judged.withColumn("load_id", F.lit(load_id)), *others]))
+
+    files, is_malformed = verdicts.read().where(F.col("feed").isin(list(feeds))), F.col("verdict") == MALFORMED
+    by_feed = files.groupBy("feed").agg(F.bool_or(is_malformed))
+    listed, rejections = run_together(spark, [lambda: dict(by_feed.collect()), partial(report_rejections, files)])
+    complaints = [f"{rejections} and stored in {verdicts.folder.path}"] if rejections else []
     if absent := [feed for feed in feeds if feed not in listed]:
         complaints.append(f"feeds without files: {', '.join(absent)}")
-    if strict and complaints:
-        raise DeliveryError("; ".join(complaints))
-    for complaint in complaints:
-        log.error(complaint)
+        log.error(complaints[-1])
 
-    def load(feed: str) -> None:
-        bronze.table(feed).replace(read_feed(delivery, feed, files), label=load_id)
+    def publish(feed: str) -> None:
+        table, records = tables[feed], tables[feed].rows_of(parsed[feed])
+        if listed[feed]:
+            table.replace(without_files(records, files.where(is_malformed)), load_id)
+        else:
+            table.publish(replace(parsed[feed], schema=records.drop(WELL_FORMED).schema.json()))
 
-    run_together(bronze.spark, [partial(load, feed) for feed in listed if feed in pending])
-    return listed
+    refused = strict and complaints
+    run_together(spark, [partial(publish, feed) for feed in tables if feed in listed and not refused])
+    for feed, table in tables.items():
+        table.discard(parsed[feed])
+    if refused:
+        raise DeliveryError("; ".join(complaints), files)
+    return list(listed)
 
 
 def bronze_ingest(
@@ -144,7 +174,7 @@ def bronze_task_rows(
     bronze = output_lake(spark, out, "bronze")
     if _load_feeds(folder, bronze, ["trace_tasks"], force, strict):
         return bronze.table("trace_tasks").read()
-    return read_feed(open_delivery(spark, folder), "trace_tasks", bronze.read(FILE_VERDICTS))
+    return read_feed(open_delivery(spark, folder), "trace_tasks").drop(WELL_FORMED)
 
 
 def convert_csv_tables(spark: SparkSession, folder: str, out: str, force: bool = False) -> DataFrame:
@@ -174,15 +204,17 @@ def convert_csv_tables(spark: SparkSession, folder: str, out: str, force: bool =
     return small_frame(spark, stats, "feed string, n_rows long, csv_mb double, parquet_mb double, size_ratio double")
 
 
-def silver_standardize(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store the seven trace tables in device units, whole counts and timestamps.
+def silver_standardize(
+    spark: SparkSession, folder: str, out: str | None = None, origin: datetime = TRACE_ORIGIN
+) -> DataFrame:
+    """Store the seven trace tables in device units, whole counts and timestamps counted from ``origin``.
 
     No table is published unless all have kept their row counts. Returns every instance beside its request
     and its reading.
     """
     bronze, silver = Lake(spark, folder).trace(), output_lake(spark, out, "silver")
     tables = {name: silver.table(name) for name in bronze}
-    writes = [partial(tables[name].stage, standardize(rows)) for name, rows in bronze.items()]
+    writes = [partial(tables[name].stage, standardize(rows, origin)) for name, rows in bronze.items()]
     staged = dict(zip(bronze, run_together(spark, writes)))
 
     written = {name: tables[name].rows_of(contents) for name, contents in staged.items()}

@@ -8,20 +8,23 @@ from fleetledger.functions.measures import total
 from fleetledger.operators import ownership
 from fleetledger.operators.baselines import forecast_quantiles
 from fleetledger.operators.pricing import MARKETS, PriceBook
-from fleetledger.operators.procurement import cheapest_mix, owned_rate
+from fleetledger.operators.procurement import cheapest_mix, hourly_plan, owned_rate
 from fleetledger.operators.series import fill_gaps, hourly_demand
 from fleetledger.operators.usage import gpu_type_label, period_usage, task_usage
 from fleetledger.operators.workloads import classify_tasks
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
+from fleetledger.plans.disclosure import DisclosedUsage, store_disclosed
+from fleetledger.plans.forecasting import demand_forecast_run
 from fleetledger.session import materialize
-from fleetledger.sources.assumptions import Assumptions
+from fleetledger.sources.assumptions import OWNERSHIP_ASSUMPTIONS, Assumptions
 from fleetledger.sources.lake import Lake
 
 _FLEET = ["gpu_type", "gpu_count", "fleet_utilization"]
 _VERDICT = ["breakeven", "verdict"]
+_USED_ASSUMPTIONS = ["usd_krw", *OWNERSHIP_ASSUMPTIONS]
 
 
-class _Site:
+class Site:
     """The inputs of every comparison: the lake, its assumptions and the fleets that it has installed."""
 
     def __init__(self, spark: SparkSession, folder: str, region: str = HOME_REGION):
@@ -44,23 +47,49 @@ class _Site:
         """The fleets whose type has an on-demand rate, with that rate."""
         return self.prices.with_rates(self.fleets(usage), how="inner")
 
+    def rent_or_own(self, usage: DataFrame) -> DataFrame:
+        """The verdicts, unless an assumption behind them is missing or undocumented."""
+        self.assumptions.require_documented(_USED_ASSUMPTIONS)
+        return ownership.rent_or_own(self.priced_fleets(usage), self.assumptions)
+
+    def used_settings(self) -> DataFrame:
+        """The rows of ``cost_settings`` that the cost of owning and renting rests on."""
+        return self.lake.settings.where(F.col("setting_name").isin(_USED_ASSUMPTIONS))
+
+    def hourly_usage(self) -> DataFrame:
+        """One pass over the trace for the demand, the utilization and the work that may run ``on_spot``."""
+        lake = self.lake
+        return materialize(
+            period_usage(classify_tasks(lake.tasks), lake.instances, HOURLY, lake.sensors)
+            .withColumn("on_spot", F.when(F.col("spot_eligible"), F.col("allocated")))
+            .groupBy(gpu_type_label(), "hour_index")
+            .agg(*[total(name).alias(name) for name in ("allocated", "used", "on_spot")])
+        )
+
+    def procurement_terms(self, hourly: DataFrame) -> DataFrame:
+        """Per GPU type, from ``hourly_usage``: the share that may run on spot, the node size and the four rates."""
+        shares = hourly.groupBy("gpu_type").agg((F.sum("on_spot") / F.sum("allocated")).alias("spot_share"))
+        terms = self.prices.with_rates(ownership.annual_tco(self.fleets(hourly)), MARKETS).join(shares, "gpu_type")
+        rates = [owned_rate().alias("owned_krw"), *[f"{market}_krw" for market in MARKETS]]
+        return terms.select("gpu_type", "spot_share", "gpus_per_node", *rates)
+
 
 def annual_tco(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the yearly cost of owning each GPU fleet, by component, at its measured utilization."""
     components = ["depreciation_krw", "power_krw", "maintenance_krw", "labor_krw", "space_krw", "network_krw"]
-    return ownership.annual_tco(_Site(spark, folder).fleets()).select(*_FLEET, *components, "tco_krw")
+    return ownership.annual_tco(Site(spark, folder).fleets()).select(*_FLEET, *components, "tco_krw")
 
 
 def breakeven_utilization(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Find the fleet utilization above which owning beats renting for each GPU type, and give the verdict."""
-    site = _Site(spark, folder, region)
+    site = Site(spark, folder, region)
     judged = ownership.breakeven_utilization(site.prices.with_rates(site.fleets()))
     return judged.select(*_FLEET, "tco_krw", "on_demand_krw", *_VERDICT)
 
 
 def breakeven_with_resale(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Repeat the break-even with the hardware's resale value and each node's own power draw counted in."""
-    site = _Site(spark, folder, region)
+    site = Site(spark, folder, region)
     standard = ownership.breakeven_utilization(site.priced_fleets())
     standard = standard.withColumnsRenamed({name: f"standard_{name}" for name in _VERDICT})
     refined = ownership.breakeven_utilization(ownership.with_resale_and_overhead(standard, site.assumptions))
@@ -69,7 +98,7 @@ def breakeven_with_resale(spark: SparkSession, folder: str, region: str = HOME_R
 
 def breakeven_by_workload(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Decide rent or own for each workload class, as if it had a fleet sized to its own peak."""
-    site = _Site(spark, folder, region)
+    site = Site(spark, folder, region)
     lake = site.lake
     hourly = period_usage(classify_tasks(lake.tasks), lake.instances, HOURLY, lake.sensors)
     fleets = ownership.dedicated_fleets(hourly, ["workload_class"], lake.instances, lake.catalog, site.assumptions)
@@ -79,33 +108,33 @@ def breakeven_by_workload(spark: SparkSession, folder: str, region: str = HOME_R
 
 def breakeven_scenarios(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Repeat the break-even for three- and five-year lives, against same-generation and modern rentals."""
-    site = _Site(spark, folder, region)
+    site = Site(spark, folder, region)
     judged = ownership.breakeven_scenarios(site.fleets(), site.prices)
     return judged.select("gpu_type", "scenario", "depreciation_years", "tco_krw", "rate_krw", *_VERDICT)
 
 
 def cumulative_cost_curve(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Trace the cumulative cost of owning and of renting, month by month over the hardware's life."""
-    curve = ownership.cumulative_cost_curve(_Site(spark, folder, region).priced_fleets())
+    curve = ownership.cumulative_cost_curve(Site(spark, folder, region).priced_fleets())
     return curve.select("gpu_type", "month_number", "own_krw", "rent_krw", "own_is_cheaper")
 
 
 def breakeven_months(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Find the month in which owning starts to pay off, at measured and at assumed utilizations."""
-    months = ownership.breakeven_months(ownership.at_utilizations(_Site(spark, folder, region).priced_fleets()))
+    months = ownership.breakeven_months(ownership.at_utilizations(Site(spark, folder, region).priced_fleets()))
     return months.select("gpu_type", "scenario", F.col("fleet_utilization").alias("utilization"), "breakeven_month")
 
 
 def sensitivity_sweep(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Test whether each verdict survives when one uncertain assumption moves by up to 30%."""
-    site = _Site(spark, folder, region)
+    site = Site(spark, folder, region)
     sweep = ownership.sensitivity_sweep(site.priced_fleets(), site.assumptions)
     return sweep.select("gpu_type", "parameter_name", "multiplier", "tco_krw", *_VERDICT, "flips")
 
 
 def sensitivity_range(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Show how far each uncertain assumption can move the break-even, and so which is worth pinning down first."""
-    site = _Site(spark, folder, region)
+    site = Site(spark, folder, region)
     sweep = ownership.sensitivity_sweep(site.priced_fleets(), site.assumptions)
     return ownership.sensitivity_range(sweep, ["gpu_type", "parameter_name"]).select(
         "gpu_type",
@@ -119,48 +148,57 @@ def sensitivity_range(spark: SparkSession, folder: str, region: str = HOME_REGIO
 
 def performance_factor_sweep(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Test whether the verdict against modern rentals survives if their speed-up is misjudged by up to 30%."""
-    site = _Site(spark, folder, region)
+    site = Site(spark, folder, region)
     sweep = ownership.performance_factor_sweep(site.fleets(), site.prices)
     return sweep.select("gpu_type", "multiplier", "perf_scaling_factor", "rate_krw", *_VERDICT, "flips")
 
 
 def rent_or_own_report(
-    spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION
+    spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION, strict: bool = False
 ) -> DataFrame:
     """Store the final answer per GPU type, with the break-even as a range and what could overturn it.
 
-    The report goes to ``rent_or_own_report``, and the settings and hardware figures behind it to
-    ``rent_or_own_assumptions`` and ``rent_or_own_hardware``. An assumption that is missing, or lacks its
-    source or confidence, raises ``AssumptionError``.
+    The report goes to ``rent_or_own_report``, the settings and hardware figures behind it to
+    ``rent_or_own_assumptions`` and ``rent_or_own_hardware``, and what it leaves out to ``rent_or_own_disclosure``.
+    An assumption that is missing, or lacks its source or confidence, raises ``AssumptionError``. An allocation
+    beyond physical capacity is logged; with ``strict`` it raises ``QualityGateError`` and nothing is published.
     """
-    site, store = _Site(spark, folder, region), output_lake(spark, out, "rent-or-own")
-    lake, used = site.lake, ["usd_krw", *ownership.OWNERSHIP_ASSUMPTIONS]
-    site.assumptions.require_documented(used)
-    fleets = site.priced_fleets(task_usage(lake.tasks, lake.instances, lake.sensors))
+    site, store = Site(spark, folder, region), output_lake(spark, out, "rent-or-own")
+    usage = DisclosedUsage.of(site.lake)
     tables = {
-        "rent_or_own_assumptions": lake.settings.where(F.col("setting_name").isin(used)),
-        "rent_or_own_hardware": site.prices.with_rates(lake.catalog),
-        "rent_or_own_report": ownership.rent_or_own(fleets, site.assumptions),
+        "rent_or_own_report": site.rent_or_own(usage.runs),
+        "rent_or_own_assumptions": site.used_settings(),
+        "rent_or_own_hardware": site.prices.with_rates(site.lake.catalog),
+        "rent_or_own_disclosure": usage.disclosure(),
     }
-    return store.store_all(tables)["rent_or_own_report"]
+    return store_disclosed(store, tables, "rent_or_own_disclosure", strict)["rent_or_own_report"]
 
 
 def procurement_mix(spark: SparkSession, folder: str, region: str = HOME_REGION) -> DataFrame:
     """Choose the cheapest mix of owned, reserved, on-demand and spot GPUs for next week's P90 demand."""
-    site = _Site(spark, folder, region)
-    lake = site.lake
-    # One pass over the trace yields the demand, the utilization and the share of work that may run on spot.
-    hourly = materialize(
-        period_usage(classify_tasks(lake.tasks), lake.instances, HOURLY, lake.sensors)
-        .withColumn("on_spot", F.when(F.col("spot_eligible"), F.col("allocated")))
-        .groupBy(gpu_type_label(), "hour_index")
-        .agg(*[total(name).alias(name) for name in ("allocated", "used", "on_spot")])
-    )
+    site = Site(spark, folder, region)
+    hourly = site.hourly_usage()
     forecast = forecast_quantiles(fill_gaps(hourly_demand(hourly, "gpu_type"), ["gpu_type"]), ["gpu_type"])
-    shares = hourly.groupBy("gpu_type").agg((F.sum("on_spot") / F.sum("allocated")).alias("spot_share"))
-    terms = site.prices.with_rates(ownership.annual_tco(site.fleets(hourly)), MARKETS).join(shares, "gpu_type")
-    rates = [owned_rate().alias("owned_krw"), *[f"{market}_krw" for market in MARKETS]]
-    return cheapest_mix(
-        forecast.select("gpu_type", F.col("p90").alias("demand")),
-        terms.select("gpu_type", "spot_share", "gpus_per_node", *rates),
-    )
+    return cheapest_mix(forecast.select("gpu_type", F.col("p90").alias("demand")), site.procurement_terms(hourly))
+
+
+def capacity_plan_run(
+    spark: SparkSession, folder: str, out: str | None = None, region: str = HOME_REGION, reuse_forecast: bool = False
+) -> DataFrame:
+    """Plan next week's owned, reserved, on-demand and spot GPUs hour by hour, for the P90 of the adopted model.
+
+    ``demand_forecast_run`` publishes the forecast first, unless ``reuse_forecast`` takes the one in ``out`` as it
+    is. The plan replaces ``capacity_plan``, beside the forecast, rates and assumptions that it used.
+    """
+    site, store = Site(spark, folder, region), output_lake(spark, out, "capacity-plan")
+    terms = materialize(site.procurement_terms(site.hourly_usage()))
+    if not reuse_forecast:
+        demand_forecast_run(spark, folder, store.folder.path)
+    forecast = store.read("demand_forecast")
+    tables = {
+        "capacity_plan_forecast": forecast,
+        "capacity_plan_terms": terms,
+        "capacity_plan_assumptions": site.used_settings(),
+        "capacity_plan": hourly_plan(forecast.select("gpu_type", "hour_index", "model_name", "p90"), terms),
+    }
+    return store.store_all(tables)["capacity_plan"]

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fleetledger.functions.measures import labelled
+from fleetledger.functions.measures import labelled, total
 from fleetledger.operators import profile, waste
-from fleetledger.operators.summaries import stack_summaries
-from fleetledger.operators.usage import match_usage
+from fleetledger.operators.digest import matched_usage, trace_digest
+from fleetledger.operators.summaries import stack_summaries, union_all
 from fleetledger.plans.context import output_lake
 from fleetledger.session import materialize, run_together
 from fleetledger.sources.lake import Lake
 
+# The columns that tell the rows of a section of the report apart.
+_ROW_KEYS = ("tbl", "plan_gpu", "task_name", "workload", "gpu_type", "status")
+
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of the seven trace tables."""
@@ -27,10 +30,7 @@ def observation_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_end_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how many tasks, instances and jobs have no end time."""
-    return _missing_end_rates(Lake(spark, folder))
-
-
-def _missing_end_rates(lake: Lake) -> DataFrame:
+    lake = Lake(spark, folder)
     return profile.missing_end_rates({"task": lake.tasks, "instance": lake.instances, "job": lake.jobs})
 
 
@@ -105,42 +105,42 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def profile_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the thirteen profile results and the six waste results as one table, ``profile_report``.
 
-    Readings, instances and tasks are matched once, and all waste sections come from a summary of that.
+    Instances and readings are matched once. All sections on them, and on waste, come from a digest of that.
     """
     lake = Lake(spark, folder)
-    trace = lake.trace()
-    matches = waste.summarize_matches(match_usage(lake.tasks, lake.instances, lake.sensors), lake.instances)
-    summary, utilization = run_together(
-        spark, [partial(materialize, matches), partial(profile.utilization_distribution, lake.sensors)]
+    digest, task_counts, utilization = run_together(
+        spark,
+        [
+            partial(materialize, trace_digest(lake.tasks, lake.instances, lake.sensors, places=True)),
+            partial(materialize, profile.count_tasks(lake.tasks)),
+            partial(profile.utilization_distribution, lake.sensors),
+        ],
     )
-    completed = summary.where("in_completed")
-    sections = {
-        "table_row_counts": _cells(profile.table_row_counts(trace), "tbl"),
-        "observation_window": _cells(profile.observation_window(lake.instances)),
-        "missing_end_rates": _cells(_missing_end_rates(lake), "tbl"),
-        "duration_anomalies": _cells(profile.duration_anomalies(lake.instances)),
-        "request_distribution": _cells(profile.request_distribution(lake.tasks), "plan_gpu"),
-        "request_range": _cells(profile.request_range(lake.tasks)),
-        "role_distribution": _cells(profile.role_distribution(lake.tasks), "task_name"),
-        "tag_fill_rates": _cells(profile.tag_fill_rates(lake.tags)),
-        "tag_distribution": _cells(profile.tag_distribution(lake.tags), "workload"),
-        "fleet_composition": _cells(profile.fleet_composition(lake.machines), "gpu_type"),
-        "utilization_distribution": _cells(utilization),
-        "sensor_coverage": _cells(profile.sensor_coverage(lake.instances, lake.sensors)),
-        "join_fanout_audit": _cells(profile.join_fanout_audit(lake.instances, lake.sensors)),
-        "waste_clipped": _cells(waste.overall_waste_with_censored(summary.where("in_clipped"))),
-        "waste_completed": _cells(waste.overall_waste(completed)),
-        "waste_by_role": _cells(waste.waste_by_role(completed), "task_name"),
-        "waste_by_gpu_type": _cells(waste.waste_by_gpu_type(completed), "gpu_type"),
-        "waste_by_status": _cells(waste.waste_by_status(completed), "status"),
-        "over_request_rate": _cells(waste.over_request_rate(summary)),
+    completed = matched_usage(digest, "completed")
+    others = {name: rows for name, rows in lake.trace().items() if name != "trace_instances"}
+    instance_count = stack_summaries({"trace_instances": digest.agg(total("n").alias("n"))}, "tbl")
+    sections = profile.shared_profiles(digest, task_counts, lake.jobs) | {
+        "table_row_counts": profile.table_row_counts(others).unionByName(instance_count),
+        "tag_fill_rates": profile.tag_fill_rates(lake.tags),
+        "tag_distribution": profile.tag_distribution(lake.tags),
+        "fleet_composition": profile.fleet_composition(lake.machines),
+        "utilization_distribution": utilization,
+        "waste_clipped": waste.overall_waste_with_censored(
+            union_all(matched_usage(digest, x) for x in ("ended", "clipped"))
+        ),
+        "waste_completed": waste.overall_waste(completed),
+        "waste_by_role": waste.waste_by_role(completed),
+        "waste_by_gpu_type": waste.waste_by_gpu_type(completed),
+        "waste_by_status": waste.waste_by_status(completed),
+        "over_request_rate": waste.over_request_rate(matched_usage(digest, "started")),
     }
-    report = stack_summaries(sections, "section").hint("rebalance")
+    report = stack_summaries({name: _cells(result) for name, result in sections.items()}, "section").hint("rebalance")
     return output_lake(spark, out, "profile").store("profile_report", report)
 
 
-def _cells(result: DataFrame, key: str | None = None) -> DataFrame:
+def _cells(result: DataFrame) -> DataFrame:
     """A result as rows of ``row_key``, ``measure`` and ``amount``."""
+    key = next((name for name in result.columns if name in _ROW_KEYS), None)
     if key is None:
         row_key = F.lit("all")
     elif isinstance(result.schema[key].dataType, NumericType):

@@ -11,7 +11,7 @@ from fleetledger.operators import quality
 from fleetledger.operators.owners import with_owner
 from fleetledger.operators.summaries import stack_summaries
 from fleetledger.operators.usage import gpu_type_label
-from fleetledger.plans.context import REPORT_TIME, output_lake
+from fleetledger.plans.context import output_lake
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import TRACE_KEYS, TRACE_SCHEMAS
 
@@ -19,24 +19,22 @@ log = logging.getLogger(__name__)
 
 
 def quality_gate(
-    spark: SparkSession, folder: str, out: str | None = None, as_of: datetime = REPORT_TIME, strict: bool = False
+    spark: SparkSession, folder: str, as_of: datetime, out: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the seven data-quality checks, and add their verdicts to the log table ``quality_verdicts``.
 
+    Prices are aged to the moment ``as_of``, which has no default, so that no result depends on the clock.
     ``gate_open`` is false if a blocking check failed; with ``strict`` that also raises
     ``QualityGateError``, once the verdicts are stored. Warnings never close the gate.
     """
     lake = Lake(spark, folder)
     verdicts = quality.gate_verdicts(
-        {
-            quality.MISSING_END: quality.observe_missing_end(lake.instances),
-            quality.OVER_REQUEST: quality.observe_over_request(lake.tasks, lake.instances, lake.sensors),
-            quality.SENSOR_GAP: quality.observe_sensor_gap(lake.instances, lake.sensors),
-            quality.PHYSICAL_CAP: quality.observe_physical_cap(lake.tasks, lake.instances, lake.machines),
-            quality.TAG_FILL: quality.observe_tag_fill(lake.tags),
-            quality.PRICE_AGE: quality.observe_price_age(lake.quotes, as_of),
-            quality.ORPHAN_TASKS: quality.observe_orphan_tasks(lake.tasks, lake.jobs),
-        }
+        [
+            quality.observe_trace(lake.tasks, lake.instances, lake.sensors, lake.machines),
+            quality.observe_tag_fill(lake.tags),
+            quality.observe_price_age(lake.quotes, as_of),
+            quality.observe_orphan_tasks(lake.tasks, lake.jobs),
+        ]
     )
     table = output_lake(spark, out, "quality").table("quality_verdicts")
     staged = table.stage(verdicts.withColumn("as_of", F.lit(as_of)))
@@ -66,8 +64,8 @@ def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_records(lake.jobs, lake.tasks, lake.instances, lake.sensors, lake.machines)
 
 
-def price_freshness(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Find price series that haven't been collected for more than 48 hours."""
+def price_freshness(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
+    """Find price series that haven't been collected in the 48 hours before ``as_of``."""
     return quality.price_freshness(Lake(spark, folder).quotes, as_of)
 
 

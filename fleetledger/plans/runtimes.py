@@ -45,11 +45,16 @@ def predict_runtime(spark: SparkSession, folder: str, out: str | None = None, cu
 
 
 def spot_interruption_loss(
-    spark: SparkSession, folder: str, region: str = HOME_REGION, cut: float = RUNTIME_CUT
+    spark: SparkSession,
+    folder: str,
+    region: str = HOME_REGION,
+    cut: float = RUNTIME_CUT,
+    interruptions_per_hour: float | None = None,
 ) -> DataFrame:
     """Estimate how much work spot interruptions would destroy, and whether spot still pays, per workload class.
 
-    Covers every GPU task submitted from ``cut`` on, at the run time predicted for it then.
+    Covers every GPU task submitted from ``cut`` on, at the run time predicted for it then. Interruption rates
+    are measured on ``spot_leases``, or on the prices where there are none, unless one is given for all types.
     """
     lake = Lake(spark, folder)
     tasks, prices = _as_submitted(classify_tasks(lake.tasks), lake), price_book(lake, region)
@@ -57,5 +62,8 @@ def spot_interruption_loss(
     model = runtimes.RuntimeModel.fit(history)
     submitted = runtimes.submitted_from(spot_risk.with_workers(tasks, lake.instances), cut).where(F.col("plan_gpu") > 0)
     exposed = prices.with_rates(model.predict(submitted), ("on_demand", "spot"))
-    exposed = prices.attach(exposed, spot_risk.interruption_rates(prices))
-    return spot_risk.interruption_loss(exposed, model.log_spread(history))
+    if interruptions_per_hour is None:
+        exposed = prices.attach(exposed, spot_risk.interruption_rates(prices, lake.read_if_present("spot_leases")))
+    else:
+        exposed = exposed.withColumn("interruptions_per_hour", F.lit(float(interruptions_per_hour)))
+    return spot_risk.interruption_loss(materialize(exposed), model.log_spread(history))

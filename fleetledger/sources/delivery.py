@@ -6,23 +6,22 @@ It lands in one of two forms, which give the same results:
 * a ``landed_files`` table, which is the manifest with each file's text in a ``body`` column.
 """
 
-import hashlib
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from urllib.parse import quote, unquote
 
-import pandas as pd
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.errors import DeliveryError
-from fleetledger.functions.parsing import lines_of
+from fleetledger.functions.parsing import lines_of, matches
 from fleetledger.operators.joins import broadcast_if_small, lookup_join
-from fleetledger.operators.summaries import small_frame
+from fleetledger.operators.summaries import union_all
+from fleetledger.session import materialize, shuffle_partitions
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.schemas import FEEDS, MANIFEST_SCHEMA, SHEET_OPTIONS
+from fleetledger.sources.raw_files import raw_files
+from fleetledger.sources.schemas import MANIFEST_SCHEMA, SHEET_OPTIONS
 
 MANIFEST_FILE = "manifest.csv"
 OK = "ok"
@@ -36,30 +35,35 @@ _LINES_PER_BLOCK = 2_048
 class Delivery(ABC):
     """The files of one delivery. Each method is limited to some ``FEEDS``, and *lines* are the non-empty ones."""
 
+    _hashed: DataFrame | None = None
+
     @abstractmethod
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
         """The manifest with each file's ``size_bytes`` and ``actual_sha256``, null for a missing file."""
 
     @abstractmethod
-    def _documents(self, feeds: Collection[str]) -> DataFrame:
-        """The manifest with each file's whole text in ``body``."""
+    def intact_documents(self, feeds: Collection[str]) -> DataFrame:
+        """``FILE_COLUMNS`` and ``body`` of the files that pass the audit, for formats that aren't line-based."""
 
     @abstractmethod
-    def lines(self, feeds: Collection[str], only: DataFrame | None = None) -> DataFrame:
-        """``FILE_COLUMNS`` and ``line`` for all files, intact or not, or ``only`` for those named in a frame."""
+    def intact_lines(self, feeds: Collection[str], numbered: bool = True) -> DataFrame:
+        """``FILE_COLUMNS`` and ``line`` of the files that pass the audit.
 
-    @abstractmethod
-    def intact_lines(self, feeds: Collection[str]) -> DataFrame:
-        """``lines`` of the files that pass the audit, with a ``line_number`` from 1 that counts empty lines."""
+        If ``numbered``, also a ``line_number`` from 1 that counts empty lines.
+        """
+
+    def _judged_files(self, feeds: Collection[str] | None) -> DataFrame:
+        return _judged(self._digests(feeds)) if self._hashed is None else _of_feeds(self._hashed, feeds)
+
+    def hashed_once(self, feeds: Collection[str]) -> "Delivery":
+        """These feeds of the delivery, audited now and stored by feed, so that reading one touches no other."""
+        audited = copy.copy(self)
+        audited._hashed = materialize(self._judged_files(feeds), "feed")
+        return audited
 
     def audit(self, feeds: Collection[str] | None = None) -> DataFrame:
         """One row per listed file with its size, digest and ``verdict``: missing, empty, mismatch or ok."""
-        return _judged(self._digests(feeds)).select(*FILE_COLUMNS, "size_bytes", "actual_sha256", "verdict")
-
-    def intact_documents(self, feeds: Collection[str]) -> DataFrame:
-        """``FILE_COLUMNS`` and ``body`` of the files that pass the audit, for formats that aren't line-based."""
-        judged = _judged(self._documents(feeds).withColumns(_digest_of(F.col("body"))))
-        return judged.where(F.col("verdict") == OK).select(*FILE_COLUMNS, "body")
+        return self._judged_files(feeds).select(*FILE_COLUMNS, "size_bytes", "actual_sha256", "verdict")
 
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
@@ -96,17 +100,12 @@ class PackedDelivery(Delivery):
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
         return _of_feeds(self._files, feeds).withColumns(_digest_of(F.col("body")))
 
-    def _documents(self, feeds: Collection[str]) -> DataFrame:
-        return _of_feeds(self._files, feeds)
-
-    def lines(self, feeds: Collection[str], only: DataFrame | None = None) -> DataFrame:
-        documents = self._documents(feeds)
-        if only is not None:
-            documents = documents.join(broadcast_if_small(only), "file_name", "left_semi")
-        return _split_into_lines(documents).drop("line_number")
+    def intact_documents(self, feeds: Collection[str]) -> DataFrame:
+        return self._judged_files(feeds).where(F.col("verdict") == OK).select(*FILE_COLUMNS, "body")
 
-    def intact_lines(self, feeds: Collection[str]) -> DataFrame:
-        return _split_into_lines(self.intact_documents(feeds))
+    def intact_lines(self, feeds: Collection[str], numbered: bool = True) -> DataFrame:
+        lines = _split_into_lines(self.intact_documents(feeds))
+        return lines if numbered else lines.drop("line_number")
 
 
 def _split_into_lines(documents: DataFrame) -> DataFrame:
@@ -129,61 +128,76 @@ def _split_into_lines(documents: DataFrame) -> DataFrame:
 class LooseDelivery(Delivery):
     """Files of any size, directly in one folder. Line-based feeds are read in splits, many tasks to a file.
 
-    Spark takes a name that begins with a dot or an underscore for a hidden file, so it counts as missing.
+    Names that Spark takes for those of hidden files are looked up from the manifest's rows instead.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_buffered_bytes: int = MAX_BUFFERED_BYTES):
-        self._max_buffered_bytes = max_buffered_bytes
+        self._max_buffered_bytes, self._raw = max_buffered_bytes, raw_files(spark, path)
         self._bytes = spark.read.format("binaryFile").load(path)
         self._text = spark.read.text(path, lineSep="\n")
-        # Scans name a file as its URI does. They yield no row for an empty file; only the listing shows it.
-        uri_names = [uri.rpartition("/")[2] for uri in self._bytes.inputFiles()]
-        listing = small_frame(spark, [(unquote(name), name) for name in uri_names], "file_name string, uri_name string")
+        self._strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        # Scans yield no row for an empty file; only Spark's listing, which stays in the JVM, shows it.
+        uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._bytes._jdf.inputFiles())
+        listing = DataFrame(spark._jsparkSession.createDataset(uris, self._strings).toDF(), spark)
+        uri_name = F.substring_index("value", "/", -1)
+        listing = listing.select(_decoded(uri_name).alias("file_name"), uri_name.alias("uri_name"))
         manifest = spark.read.schema(MANIFEST_SCHEMA).options(**SHEET_OPTIONS).csv(Folder(spark, path) / MANIFEST_FILE)
-        self._files = manifest.join(listing, "file_name", "left")
-        names = _of_feeds(self._files, FEEDS).groupBy("feed").agg(F.min("uri_name"), F.max("uri_name")).dropna()
-        self._name_ranges = {feed: (first, last) for feed, first, last in names.collect()}
+        self._files = materialize(manifest.join(listing, "file_name", "left"))
 
-    def _rows_of(self, scan: DataFrame, feeds: Collection[str] | None) -> DataFrame:
-        """A scan's rows with their ``uri_name``. Files outside the feeds' range of names aren't opened."""
+    def _rows_of(self, scan: DataFrame, files: DataFrame) -> DataFrame:
+        """A scan's rows for these files, with their ``uri_name``. No other file is opened."""
         name = F.col("_metadata.file_name")
-        if feeds is not None:
-            bounds = [bound for feed in feeds for bound in self._name_ranges.get(feed, ())]
-            scan = scan.where(name.between(min(bounds, default=None), max(bounds, default=None)))
-        return scan.withColumns({"uri_name": name, "split_start": F.col("_metadata.file_block_start")})
+        wanted = getattr(files.select("uri_name").dropna()._jdf, "as")(self._strings)
+        pruned = scan.where(Column(name._jc.isInCollection(wanted.collectAsList())))
+        return pruned.withColumns({"uri_name": name, "split_start": F.col("_metadata.file_block_start")})
+
+    def _intact(self, feeds: Collection[str]) -> DataFrame:
+        intact = self._judged_files(feeds).where(F.col("verdict") == OK).select("uri_name", *FILE_COLUMNS)
+        return materialize(intact) if self._hashed is None else intact
 
     def _digests(self, feeds: Collection[str] | None) -> DataFrame:
         files = _of_feeds(self._files, feeds)
-        contents, fits = self._rows_of(self._bytes, feeds), F.col("length") <= self._max_buffered_bytes
-        size = F.col("length").alias("size_bytes")
-        buffered = contents.where(fits).select("uri_name", size, F.sha2("content", 256).alias("actual_sha256"))
-        streamed = contents.where(~fits).select("uri_name", size, _streamed_sha256("path").alias("actual_sha256"))
+        contents = self._rows_of(self._bytes, files).withColumn("file_name", _decoded(F.col("uri_name")))
+        fits, size = F.col("length") <= self._max_buffered_bytes, F.col("length").alias("size_bytes")
+        buffered = contents.where(fits).select("file_name", size, F.sha2("content", 256).alias("actual_sha256"))
+        streamed = self._raw.digests(union_all([contents.where(~fits).select("file_name"), _hidden(files)]))
         if_empty = _digest_of(F.when(F.col("uri_name").isNotNull(), ""))
-        hashed = files.join(buffered.unionByName(streamed), "uri_name", "left")
+        hashed = files.join(buffered.unionByName(streamed), "file_name", "left")
         return hashed.withColumns({name: F.coalesce(name, value) for name, value in if_empty.items()})
 
-    def _documents(self, feeds: Collection[str]) -> DataFrame:
-        files = _of_feeds(self._files, feeds)
-        bodies = self._rows_of(self._bytes, feeds).select("uri_name", F.col("content").cast("string").alias("body"))
-        return bodies.join(broadcast_if_small(files), "uri_name")
+    def intact_documents(self, feeds: Collection[str]) -> DataFrame:
+        files = self._intact(feeds)
+        bodies = self._rows_of(self._bytes, files).select("uri_name", F.col("content").cast("string").alias("body"))
+        rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "value")))["value"], "\n")
+        hidden = self._raw.rows(_hidden(files)).groupBy("file_name").agg(rejoined.alias("body"))
+        documents = [bodies.join(broadcast_if_small(files), "uri_name"), hidden.join(files, "file_name")]
+        return union_all(documents).select(*FILE_COLUMNS, "body")
 
-    def lines(self, feeds: Collection[str], only: DataFrame | None = None) -> DataFrame:
-        files = _of_feeds(self._files, feeds)
-        if only is not None:
-            files = files.join(only, "file_name", "left_semi")
-        return _as_lines(self._rows_of(self._text, feeds), files)
+    def intact_lines(self, feeds: Collection[str], numbered: bool = True) -> DataFrame:
+        files, carried = self._intact(feeds), ["line_number"] if numbered else []
+        rows, hidden = self._rows_of(self._text, files), _hidden(files)
+        lines = [_as_lines(_number_rows(rows) if numbered else rows, files, "uri_name", *carried)]
+        if not hidden.isEmpty():
+            lines.append(_as_lines(self._raw.rows(hidden), files, "file_name", *carried))
+        return union_all(lines)
+
+
+def _hidden(files: DataFrame) -> DataFrame:
+    """The files whose names Spark's listing skips, spread over tasks. A name that leaves the folder names no file."""
+    skipped = F.col("uri_name").isNull() & matches(F.col("file_name"), r"[._][^/]*|[^/]*\._COPYING_")
+    return files.where(skipped).repartition(shuffle_partitions(files.sparkSession), "file_name")
 
-    def intact_lines(self, feeds: Collection[str]) -> DataFrame:
-        files = _of_feeds(self._files, feeds)
-        lines = _as_lines(_number_rows(self._rows_of(self._text, feeds)), files, "line_number")
-        return lines.join(self.audit(feeds).where(F.col("verdict") == OK), "file_name", "left_semi")
 
+def _decoded(uri_name: Column) -> Column:
+    """Scans name a file as its URI does, in which a plus stands for itself."""
+    return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
 
-def _as_lines(rows: DataFrame, files: DataFrame, *carried: str) -> DataFrame:
+
+def _as_lines(rows: DataFrame, files: DataFrame, key: str, *carried: str) -> DataFrame:
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")
-    lines = rows.where(~text.isin("", "\r")).select("uri_name", line, *carried)
-    return lookup_join(lines, files.select("uri_name", *FILE_COLUMNS), ["uri_name"]).drop("uri_name")
+    lines = rows.where(~text.isin("", "\r")).select(key, line, *carried)
+    return lookup_join(lines, files, [key]).drop("uri_name")
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:
@@ -194,18 +208,3 @@ def _number_rows(rows: DataFrame) -> DataFrame:
     offsets = splits.select("uri_name", "split_start", (through_split - F.col("last_place")).alias("offset"))
     located = placed.join(offsets, ["uri_name", "split_start"])
     return located.withColumn("line_number", F.col("place") + F.col("offset"))
-
-
-def _streamed_sha256(path: str) -> Column:
-    """SHA-256 can't be split, but this way a file needn't fit in memory."""
-
-    @F.pandas_udf("string")
-    def digests(paths: pd.Series) -> pd.Series:
-        def digest(address: str) -> str:
-            files, name = fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
-            with files.open_input_stream(name, compression=None) as stream:
-                return hashlib.file_digest(stream, "sha256").hexdigest()
-
-        return paths.map(digest)
-
-    return digests(path)

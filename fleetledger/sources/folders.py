@@ -29,10 +29,9 @@ class Folder:
         """The last parts of the paths that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._files.globStatus(self._at(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        found = self._files.globStatus(self._at(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def remove(self, name: str) -> None:
+        """Remove a folder that the caller made in this run."""
+        self._files.delete(self._at(name), True)
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all the files below a folder."""

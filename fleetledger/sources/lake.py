@@ -1,6 +1,6 @@
 """A folder of tables, opened by name."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from fleetledger.errors import MissingTableError
 from fleetledger.session import run_together
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.schemas import HAND_KEPT_TABLES, LINEAGE_COLUMNS, SCHEMAS, SHEET_OPTIONS, TRACE_SCHEMAS
-from fleetledger.sources.tables import Table
+from fleetledger.sources.tables import EVERY_FILE, Contents, Table
 
 
 def _input(name: str) -> cached_property:
@@ -48,10 +48,19 @@ class Lake:
         """Replace a table with ``rows``, and return them as stored."""
         return self.table(name).replace(rows).read()
 
-    def store_all(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``store`` tables that belong together: none is published until all are written."""
+    def store_all(
+        self,
+        results: Mapping[str, DataFrame],
+        before_publishing: Callable[[dict[str, DataFrame]], object] | None = None,
+    ) -> dict[str, DataFrame]:
+        """``store`` tables that belong together: none is published until all are written.
+
+        ``before_publishing`` is shown the written rows, and can withhold them all by raising an error.
+        """
         tables = {name: self.table(name) for name in results}
         staged = run_together(self.spark, [partial(tables[name].stage, rows) for name, rows in results.items()])
+        if before_publishing:
+            before_publishing({name: tables[name].rows_of(contents) for name, contents in zip(tables, staged)})
         for table, contents in zip(tables.values(), staged):
             table.publish(contents)
         return {name: table.read() for name, table in tables.items()}
@@ -85,12 +94,19 @@ class Lake:
         for name, rows in self.trace().items():
             rows.createOrReplaceTempView(name)
 
+    def empty(self, name: str) -> DataFrame:
+        """No rows, with the declared columns of a table."""
+        return self.table(name).rows_of(Contents([], SCHEMAS[name].json()))
+
+    def read_if_present(self, name: str) -> DataFrame:
+        """A declared table that a site may not keep; without it, no rows."""
+        return self.read(name) if self.has(name) else self.empty(name)
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """Open plain Parquet as a stream, which takes up the files that are added to its folder."""
         if not self.folder.has(f"{name}.parquet"):
             raise MissingTableError(f"there is no {name}.parquet in {self.folder.path}")
-        # By default a file is silently skipped if it is dated a week before the newest one.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source insists on a folder unless it is given a pattern, which may match a single file.

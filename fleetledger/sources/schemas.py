@@ -105,6 +105,10 @@ SCHEMAS = {
         node_overhead_kw=NUMBER,
     ),
     "cost_settings": _schema(setting_name=TEXT, amount=NUMBER, source_note=TEXT, confidence=TEXT, sensitivity=FLAG),
+    "cost_incidents": _schema(incident_id=COUNT, team=TEXT, day_index=COUNT, review_status=TEXT),
+    "spot_leases": _schema(
+        lease_id=COUNT, instance_type=TEXT, cloud_region=TEXT, launched_at=TIME, last_seen_at=TIME, outcome=TEXT
+    ),
 }
 
 FEEDS = (*TRACE_SCHEMAS, "price_list", "rate_card", "spot_history")

@@ -9,13 +9,13 @@ lists it::
         _published/0000000002.json        the folders that make up the table now
 
 Folders of earlier runs are never deleted; ``Table.superseded`` lists them for a retention policy.
-A table takes one writer at a time.
+Pointer files are numbered without gaps and must stay. A table takes one writer at a time.
 """
 
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.errors import ConcurrentWriteError, MissingTableError
-from fleetledger.session import is_small, materialize
+from fleetledger.operators.summaries import sum_by
+from fleetledger.session import materialize
 from fleetledger.sources.folders import Folder
 
+# By default a stream silently skips a file that is dated a week before the newest one.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 _WRITE = "write_id"
 _POINTERS = "_published"
 # Dictionaries of ids and measurements take much of a write's time and save little that zstd doesn't.
@@ -40,11 +44,15 @@ _PARQUET_OPTIONS = {
 
 @dataclass(frozen=True)
 class Contents:
-    """Written rows: their folders below the table, their schema as JSON, and a label for the write."""
+    """Written rows: their folders below the table, their schema as JSON, and a label for the write.
+
+    The ``summed`` columns hold partial sums, which are added up over equal other columns on reading.
+    """
 
     folders: list[str]
     schema: str
     label: str | None = None
+    summed: Sequence[str] = ()
 
     @property
     def days(self) -> set[int]:
@@ -60,6 +68,10 @@ def _day_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _pointer(version: int) -> str:
+    return f"{_POINTERS}/{version:010d}.json"
+
+
 class Table:
     """A stored table. With ``day_column``, a never-null day number, single days can be replaced."""
 
@@ -67,10 +79,31 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.day_column = day_column
+        self._last_seen = 0
+        self._unpublished: set[str] = set()
+
+    def version(self) -> int:
+        """How often the table was published. Found by leaps from the last number seen, without listing files."""
+        leap = 1
+        while leap:
+            if self.folder.has(_pointer(self._last_seen + leap)):
+                self._last_seen, leap = self._last_seen + leap, 2 * leap
+            else:
+                leap //= 2
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether anything has been published, even an empty table."""
-        return self._last_pointer() is not None
+        return self.folder.has(_pointer(1))
+
+    def contents_at(self, version: int) -> Contents:
+        """What the table consisted of at a version."""
+        return Contents(**json.loads(self.folder.read_text(_pointer(version))))
+
+    def new_versions(self) -> DataFrame:
+        """A stream with a row for each ``version`` as it is published."""
+        pointers = self.spark.readStream.options(**EVERY_FILE, pathGlobFilter="*.json").text(self.folder / _POINTERS)
+        return pointers.select(F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("version"))
 
     def contents(self) -> Contents:
         """What the table consists of now."""
@@ -94,7 +127,8 @@ class Table:
         if not contents.folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[self.folder / name for name in contents.folders]).select(*schema.names)
+        rows = reader.parquet(*[self.folder / name for name in contents.folders]).select(*schema.names)
+        return sum_by(rows, contents.summed).select(*schema.names) if contents.summed else rows
 
     def stored_bytes(self) -> int:
         """The size of the published files."""
@@ -111,26 +145,30 @@ class Table:
     def stage(self, rows: DataFrame, label: str | None = None) -> Contents:
         """Write rows without showing them to readers, so that they can be checked first."""
         name = f"{_WRITE}=w{uuid.uuid4().hex}"
+        self._unpublished.add(name)
         if self.day_column is None:
             rows.write.options(**_PARQUET_OPTIONS).parquet(self.folder / name)
             return Contents([name], rows.schema.json(), label)
-        if is_small(rows):
-            by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
-        else:
-            # Rebalancing also gathers each day into few files, but splits one that is too large for a task.
-            by_day = rows.hint("rebalance", self.day_column)
+        # Rebalancing gathers each day into few files, but splits one that is too large for a task.
+        by_day = rows.hint("rebalance", self.day_column)
         by_day.write.options(**_PARQUET_OPTIONS).partitionBy(self.day_column).parquet(self.folder / name)
         return Contents(self._day_folders(name), rows.schema.json(), label)
 
+    def discard(self, staged: Contents) -> None:
+        """Remove a write that this object staged and that will never be published."""
+        for write in {name.partition("/")[0] for name in staged.folders} & self._unpublished:
+            self.folder.remove(write)
+
     def publish(self, staged: Contents, replacing: Collection[int] | None = None) -> None:
         """Show staged rows in place of the given days, or of the whole table if ``replacing`` is None."""
+        self._unpublished -= {name.partition("/")[0] for name in staged.folders}
         number, current = self._published()
         kept = [] if current is None or replacing is None else current.folders
         if replacing:
             kept = [name for name in kept if _day_of(name) not in replacing]
         pointer = json.dumps(asdict(replace(staged, folders=kept + staged.folders)))
         draft = f"{_POINTERS}/{uuid.uuid4().hex}.draft"
-        if not self.folder.create_text(f"{_POINTERS}/{number + 1:010d}.json", pointer, draft):
+        if not self.folder.create_text(_pointer(number + 1), pointer, draft):
             raise ConcurrentWriteError(f"another writer has just published to {self.folder.path}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> "Table":
@@ -151,6 +189,17 @@ class Table:
         self.publish(self.stage(rows), replacing=())
         return self
 
+    def add_up(self, sums: DataFrame, summed: Sequence[str], label: str) -> set[int]:
+        """Add partial sums to the table without rewriting any, unless the last write had the same ``label``.
+
+        Returns the days that were added to.
+        """
+        if label == self.contents().label:
+            return set()
+        staged = replace(self.stage(sums, label), summed=summed)
+        self.publish(staged, replacing=())
+        return staged.days
+
     def create_if_absent(self, schema: StructType | str) -> "Table":
         """Publish an empty table unless there is one, so that it can be read before any rows arrive."""
         if not self.exists():
@@ -173,21 +222,17 @@ class Table:
 
     def compact(self, busy_days: Collection[int] = (), min_writes: int = 32) -> None:
         """Rewrite as one each day that many appends have scattered, except those still being added to."""
-        writes = Counter(map(_day_of, self.contents().folders))
+        current = self.contents()
+        writes = Counter(map(_day_of, current.folders))
         if days := {day for day, n in writes.items() if n >= min_writes and day not in busy_days}:
-            self.replace_days(self.read(days), days, self.contents().label)
+            self.publish(replace(current, folders=self.stage(self.read(days)).folders), replacing=days)
 
     def _day_folders(self, write: str) -> list[str]:
         return [f"{write}/{day}" for day in self.folder.names(f"{write}/*=*")]
 
-    def _last_pointer(self) -> str | None:
-        return self.folder.last_name(f"{_POINTERS}/*.json")
-
     def _published(self) -> tuple[int, Contents | None]:
-        name = self._last_pointer()
-        if name is None:
-            return 0, None
-        return int(name.removesuffix(".json")), Contents(**json.loads(self.folder.read_text(f"{_POINTERS}/{name}")))
+        version = self.version()
+        return version, self.contents_at(version) if version else None
 
 
 def days_in(rows: DataFrame, day_column: str) -> set[int]:

@@ -4,18 +4,21 @@ A record is one line with exactly its table's fields. An empty field, quoted or
 number field holds nothing but a decimal number.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.measures import or_zero
 from fleetledger.functions.parsing import DECIMAL, csv_fields, csv_record_pattern, matches, raw_csv_fields, unquoted
+from fleetledger.operators.joins import lookup_join
+from fleetledger.operators.summaries import union_all
 from fleetledger.sources.delivery import OK, Delivery
 from fleetledger.sources.schemas import NUMBER, TRACE_SCHEMAS
 
 TRACE_FEEDS = tuple(TRACE_SCHEMAS)
 MALFORMED = "malformed"
+WELL_FORMED = "well_formed"
 
 
 def _is_well_formed(feed: str) -> Column:
@@ -27,10 +30,10 @@ def _by_feed(feeds: Collection[str], value: Callable[[str], Column]) -> Column:
 
 
 def _parsed(lines: DataFrame, feed: str, *carried: Column | str) -> DataFrame:
-    """Type well-formed lines. Cutting at every comma is quick, and right unless it gives too many pieces."""
+    """Type lines, taken to be well formed. Cutting at each comma is quick, and right if the pieces fit."""
     schema, line, pieces = TRACE_SCHEMAS[feed], F.col("line"), F.col("pieces")
     fields = F.when(F.size(pieces) == len(schema), pieces).otherwise(raw_csv_fields(line))
-    texts = [F.nullif(unquoted(F.col("fields")[position]), F.lit("")) for position in range(len(schema))]
+    texts = [F.nullif(unquoted(F.get("fields", position)), F.lit("")) for position in range(len(schema))]
     return (
         lines.withColumn("pieces", F.split(line, ","))
         .withColumn("fields", fields)
@@ -45,20 +48,29 @@ def read_trace_csv(spark: SparkSession, feed: str, path: str) -> DataFrame:
     return _parsed(lines.select(F.when(_is_well_formed(feed), F.col("line")).otherwise(complaint).alias("line")), feed)
 
 
-def judge_files(delivery: Delivery, feeds: Collection[str] = TRACE_FEEDS) -> DataFrame:
-    """The delivery's audit, in which an intact file with ``bad_lines`` has the verdict ``malformed``."""
-    bad = delivery.lines(feeds).where(~_by_feed(feeds, _is_well_formed))
+def read_feed(delivery: Delivery, feed: str, numbered: bool = False) -> DataFrame:
+    """The typed records of a feed's intact files, stamped with ``source_file`` and ``collected_at``.
+
+    Lines are checked and parsed in the same pass. A record's values mean nothing unless it is ``well_formed``.
+    """
+    lineage = [F.col("file_name").alias("source_file"), "collected_at", *(["line_number"] if numbered else [])]
+    return _parsed(delivery.intact_lines([feed], numbered), feed, *lineage, _is_well_formed(feed).alias(WELL_FORMED))
+
+
+def judge_files(audit: DataFrame, records: Iterable[DataFrame]) -> DataFrame:
+    """The audit, in which an intact file with ``bad_lines`` among its records has the verdict ``malformed``."""
+    bad = union_all(rows.where(~F.col(WELL_FORMED)).select(F.col("source_file").alias("file_name")) for rows in records)
     counts = bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
-    files = delivery.audit(feeds).join(counts, "file_name", "left").withColumn("bad_lines", or_zero("bad_lines"))
+    files = audit.join(counts, "file_name", "left").withColumn("bad_lines", or_zero("bad_lines"))
     verdict = F.col("verdict")
     return files.withColumn("verdict", F.when((verdict == OK) & (F.col("bad_lines") > 0), MALFORMED).otherwise(verdict))
 
 
-def read_feed(delivery: Delivery, feed: str, judged_files: DataFrame) -> DataFrame:
-    """The typed records of a feed's accepted files, stamped with ``source_file`` and ``collected_at``."""
-    accepted = judged_files.where((F.col("feed") == feed) & (F.col("verdict") == OK)).select("file_name")
-    lines = delivery.lines([feed], only=accepted)
-    return _parsed(lines, feed, F.col("file_name").alias("source_file"), "collected_at")
+def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of ``read_feed`` whose file isn't among the distinct ``file_name`` of ``files``, without the flag."""
+    unwanted = files.select(F.col("file_name").alias("source_file"), F.lit(True).alias("unwanted"))
+    marked = lookup_join(records, unwanted, ["source_file"], "left")
+    return marked.where(F.col("unwanted").isNull()).select(*records.drop(WELL_FORMED).columns)
 
 
 def _first_bad_number(feed: str) -> Column:

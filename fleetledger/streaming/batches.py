@@ -1,12 +1,17 @@
 """Running a stream batch by batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetledger.errors import StreamSourceError
 from fleetledger.session import work_scope
 from fleetledger.sources.lake import Lake
+from fleetledger.sources.schemas import SCHEMAS
+
+_SECONDS_BETWEEN_LOOKS = 60
 
 
 @dataclass(frozen=True)
@@ -15,34 +20,73 @@ class StreamOptions:
 
     Without an ``interval``, such as ``"1 minute"``, the job takes up whatever has landed since its last
     run and then returns; with one it runs until it is stopped. ``max_files_per_batch`` keeps a long
-    backlog from becoming one huge batch.
+    backlog of plain Parquet from becoming one huge batch.
     """
 
     interval: str | None = None
     max_files_per_batch: int = 1_000
 
 
+class Feed:
+    """A table as a stream: the writes that jobs publish to it if there are any, else the files of plain Parquet.
+
+    Rows come again if their table is rewritten. An ``append_only`` feed raises ``StreamSourceError`` instead.
+    """
+
+    def __init__(self, lake: Lake, name: str, append_only: bool = False):
+        self.lake, self.name, self.append_only = lake, name, append_only
+        self._table = lake.table(name)
+        self.is_published = self._table.exists()
+
+    def stream(self, options: StreamOptions) -> DataFrame:
+        """The stream whose batches ``rows_of`` turns into rows."""
+        if self.is_published:
+            return self._table.new_versions()
+        return self.lake.stream(self.name, options.max_files_per_batch)
+
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The table's rows that a batch stands for."""
+        if not self.is_published:
+            return batch
+        first, last = batch.agg(F.min("version"), F.max("version")).first()
+        before = set(self._table.contents_at(first - 1).folders if first > 1 else ())
+        now = self._table.contents_at(last)
+        if not before <= set(now.folders):
+            self.require_repeats_allowed()
+        added = replace(now, folders=[name for name in now.folders if name not in before])
+        return self._table.rows_of(added).select(*SCHEMAS[self.name].names)
+
+    def is_superseded(self) -> bool:
+        """Whether the plain Parquet that is being read has since given way to a published table."""
+        return not self.is_published and self._table.exists()
+
+    def require_repeats_allowed(self) -> None:
+        """Refuse to go on if rows that come again would be counted twice."""
+        if self.append_only:
+            raise StreamSourceError(f"{self.name} was rewritten after the stream read it; start anew in another folder")
+
+
 def run_batches(
-    stream: DataFrame,
-    store: Lake,
-    name: str,
-    handle: Callable[[DataFrame, int], object],
-    options: StreamOptions,
-    output_mode: str = "append",
+    feed: Feed, store: Lake, name: str, handle: Callable[[DataFrame, str], object], options: StreamOptions
 ) -> None:
-    """Pass each batch and its number to ``handle``, which must cope with being given the last one again.
+    """Pass each batch's rows and label to ``handle``, which must cope with being given the last one again.
 
     The stream's progress is kept beside the tables that it feeds, so the two are moved or dropped together.
     """
+    progress = f"{name}-published" if feed.is_published else name
+    if feed.is_published and store.folder.has(f"_progress/{name}"):
+        feed.require_repeats_allowed()
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with work_scope(store.spark):
-            handle(batch, number)
+            handle(feed.rows_of(batch), f"{progress}-{number}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_and_tidy)
-    query = writer.option("checkpointLocation", store.folder / f"_progress/{name}").start()
+    writer = feed.stream(options).writeStream.trigger(**trigger).foreachBatch(handle_and_tidy)
+    query = writer.option("checkpointLocation", store.folder / f"_progress/{progress}").start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+            if feed.is_superseded():
+                raise StreamSourceError(f"{feed.name} is now a published table; restart the stream to follow it")
     finally:
         query.stop()

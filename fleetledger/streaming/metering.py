@@ -5,6 +5,7 @@ old events, and state without one would grow for ever. So events are recorded in
 and each batch is compared with only the hours that it touches: a copy keeps its arrival time.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -14,24 +15,24 @@ from pyspark.sql import functions as F
 from fleetledger.functions.clock import DAY, HOUR, HOURS_PER_DAY, period_floor
 from fleetledger.operators.events import ACCEPTED, SPEND_MEASURES, budget_overruns, event_outcome, spend_per_minute
 from fleetledger.operators.joins import broadcast_if_small
-from fleetledger.operators.summaries import sum_by
 from fleetledger.plans.context import HOME_REGION, output_lake, price_book
 from fleetledger.session import materialize, run_together
 from fleetledger.sources.assumptions import DEFAULT_BUDGET, Assumptions, team_budgets
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.tables import Contents, Table
-from fleetledger.streaming.batches import StreamOptions, run_batches
+from fleetledger.sources.tables import Contents, Table, days_in
+from fleetledger.streaming.batches import Feed, StreamOptions, run_batches
+
+log = logging.getLogger(__name__)
 
-_ARRIVAL = ["arrival_hour", "arrival_day"]
 _ALERT_SCHEMA = """
-    team string, budget_day date, budget_krw double, spend_krw double, crossed_minute timestamp,
-    raised_in_batch long, spend_day long
+    team string, budget_day date, budget_krw double, spend_krw double, crossed_minute timestamp, spend_day long
 """
+_TEAM_DAY = ["team", "spend_day"]
 
 
-def read_usage_stream(lake: Lake, options: StreamOptions) -> DataFrame:
-    """The stream of ``usage_events`` with each event's ``outcome``, ``arrival_hour`` and ``arrival_day``."""
-    return lake.stream("usage_events", options.max_files_per_batch).withColumns(
+def _judged(events: DataFrame) -> DataFrame:
+    """Events with their ``outcome``, ``arrival_hour`` and ``arrival_day``."""
+    return events.withColumns(
         {
             "outcome": event_outcome(),
             "arrival_hour": period_floor("arrived_at", HOUR),
@@ -59,19 +60,20 @@ def stream_usage_ingest(
     spark: SparkSession, folder: str, out: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Store each metering event exactly once: in ``accepted_events``, or if late or invalid in ``set_aside_events``."""
-    store, stream = output_lake(spark, out, "usage-ingest"), read_usage_stream(Lake(spark, folder), options)
-    accepted = store.table("accepted_events", "arrival_day").create_if_absent(stream.schema)
-    set_aside = store.table("set_aside_events", "arrival_day").create_if_absent(stream.schema)
+    lake, store = Lake(spark, folder), output_lake(spark, out, "usage-ingest")
+    schema = _judged(lake.empty("usage_events")).schema
+    accepted = store.table("accepted_events", "arrival_day").create_if_absent(schema)
+    set_aside = store.table("set_aside_events", "arrival_day").create_if_absent(schema)
 
     def admit(ledger: Table, events: DataFrame) -> None:
         _record(ledger, _stage_unseen(ledger, events))
 
-    def sort_out(batch: DataFrame, _: int) -> None:
-        is_accepted = F.col("outcome") == ACCEPTED
+    def sort_out(batch: DataFrame, _: str) -> None:
+        batch, is_accepted = _judged(batch), F.col("outcome") == ACCEPTED
         shares = [(accepted, batch.where(is_accepted)), (set_aside, batch.where(~is_accepted))]
         run_together(spark, [partial(admit, ledger, events) for ledger, events in shares])
 
-    run_batches(stream, store, "usage_ingest", sort_out, options)
+    run_batches(Feed(lake, "usage_events"), store, "usage_ingest", sort_out, options)
     events = accepted.read().unionByName(set_aside.read())
     return events.select("event_id", "event_time", "team", "gpu_type", "gpu_seconds", "outcome")
 
@@ -82,41 +84,35 @@ def _track_spend(
     name: str,
     region: str,
     options: StreamOptions,
-    redelivery_horizon: str | None,
-    after_update: Callable[[DataFrame, int], None] | None = None,
+    after_update: Callable[[DataFrame, str], None] | None = None,
 ) -> Table:
-    """Keep the table ``name`` at each team's spend per minute, and show ``after_update`` the days that changed."""
+    """Keep the table ``name`` at each team's spend per minute; ``after_update`` sees the team-days that changed."""
     rates = broadcast_if_small(materialize(price_book(lake, region).rates()))
-    accepted = read_usage_stream(lake, options).where(F.col("outcome") == ACCEPTED)
+
+    def accepted(events: DataFrame) -> DataFrame:
+        columns = ["event_id", "event_time", "team", "gpu_type", "gpu_seconds", "arrival_hour", "arrival_day"]
+        return _judged(events).where(F.col("outcome") == ACCEPTED).select(*columns)
 
     def per_minute(events: DataFrame) -> DataFrame:
         minutes = spend_per_minute(events.join(rates, "gpu_type", "left"))
         return minutes.withColumn("spend_day", period_floor("minute_start", DAY))
 
-    spend = store.table(name, "spend_day").create_if_absent(per_minute(accepted).schema)
-
-    def count_in(new_events: DataFrame, batch_number: int) -> None:
-        days = spend.merge(
-            per_minute(new_events), partial(sum_by, measures=SPEND_MEASURES), label=f"batch-{batch_number}"
-        )
-        if after_update and days:
-            after_update(spend.read(days), batch_number)
-
-    if redelivery_horizon:
-        once = accepted.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(["event_id"])
-        run_batches(once, store, name, count_in, options)
-        return spend
-
-    stream = accepted.select("event_id", "event_time", "team", "gpu_type", "gpu_seconds", *_ARRIVAL)
-    ledger = store.table(f"{name}_events", "arrival_day").create_if_absent(stream.schema)
+    no_events = accepted(lake.empty("usage_events"))
+    spend = store.table(name, "spend_day").create_if_absent(per_minute(no_events).schema)
+    ledger = store.table(f"{name}_events", "arrival_day").create_if_absent(no_events.schema)
 
-    def count_unseen(batch: DataFrame, batch_number: int) -> None:
+    def count_unseen(batch: DataFrame, label: str) -> None:
         # The ledger is published last. Until then, a repeated batch finds the same events to be new.
-        staged = _stage_unseen(ledger, batch)
-        count_in(ledger.rows_of(staged), batch_number)
+        staged = _stage_unseen(ledger, accepted(batch))
+        minutes = per_minute(ledger.rows_of(staged))
+        spend.compact(busy_days=spend.add_up(minutes, SPEND_MEASURES, label))
+        if after_update and staged.folders:
+            changed = materialize(minutes.select(*_TEAM_DAY).distinct())
+            days = spend.read(days_in(changed, "spend_day"))
+            after_update(days.join(broadcast_if_small(changed), _TEAM_DAY, "left_semi"), label)
         _record(ledger, staged)
 
-    run_batches(stream, store, name, count_unseen, options)
+    run_batches(Feed(lake, "usage_events"), store, name, count_unseen, options)
     return spend
 
 
@@ -126,16 +122,16 @@ def stream_burn_rate(
     out: str | None = None,
     options: StreamOptions = StreamOptions(),
     region: str = HOME_REGION,
-    redelivery_horizon: str | None = None,
 ) -> DataFrame:
-    """Keep each team's GPU spend per minute current in ``burn_rate``, at the rates known when the job starts.
-
-    If the feed is known to be out of order by no more than ``redelivery_horizon``, such as ``"2 days"``,
-    copies are dropped in Spark's state store under a watermark, which saves recording every event.
-    """
+    """Keep each team's GPU spend per minute current in ``burn_rate``, at the rates known when the job starts."""
     store = output_lake(spark, out, "burn-rate")
-    spend = _track_spend(Lake(spark, folder), store, "burn_rate", region, options, redelivery_horizon)
-    return spend.read().drop("spend_day")
+    return _track_spend(Lake(spark, folder), store, "burn_rate", region, options).read().drop("spend_day")
+
+
+def log_alerts(alerts: DataFrame) -> None:
+    """Announce each alert as a warning in the log."""
+    for alert in alerts.toLocalIterator():
+        log.warning("team %s passed its budget of %.0f KRW on %s", alert.team, alert.budget_krw, alert.budget_day)
 
 
 def stream_budget_alerts(
@@ -144,33 +140,29 @@ def stream_budget_alerts(
     out: str | None = None,
     options: StreamOptions = StreamOptions(),
     region: str = HOME_REGION,
-    redelivery_horizon: str | None = None,
-    notify: Callable[[DataFrame], object] | None = None,
+    notify: Callable[[DataFrame], object] = log_alerts,
 ) -> DataFrame:
     """Store one alert per team and UTC day in ``budget_alerts``, in the batch in which its budget is passed.
 
-    Later events update the alert's spend but never raise it again. ``notify`` is handed each batch's new
-    alerts once they are stored; should it fail, the table still has them, under ``raised_in_batch``.
+    Later events update the alert's spend but never raise it again. ``notify`` is handed the stored alerts that
+    ``announced_alerts`` doesn't list yet, so one whose announcement was cut short is announced after a restart.
     """
     lake, store = Lake(spark, folder), output_lake(spark, out, "budget-alerts")
     budgets, default_budget = team_budgets(lake.settings), Assumptions.read(lake.settings)[DEFAULT_BUDGET]
     alerts = store.table("budget_alerts", "spend_day").create_if_absent(_ALERT_SCHEMA)
+    announced = store.table("announced_alerts", "spend_day").create_if_absent("team string, spend_day long")
 
-    def raise_alerts(spend: DataFrame, batch_number: int) -> None:
-        label = f"batch-{batch_number}"
-        if alerts.contents().label == label:
-            return
-        overruns = (
-            budget_overruns(spend, budgets, default_budget)
-            .withColumn("raised_in_batch", F.lit(batch_number).cast("long"))
-            .withColumn("spend_day", period_floor("crossed_minute", DAY))
-        )
-        days = alerts.merge(overruns, _one_alert_per_day, label)
-        if notify and days:
-            notify(alerts.read(days).where(F.col("raised_in_batch") == batch_number))
+    def raise_alerts(spend: DataFrame, label: str) -> None:
+        overruns = budget_overruns(spend, budgets, default_budget)
+        dated = overruns.withColumn("spend_day", period_floor("crossed_minute", DAY))
+        days = alerts.merge(dated, _one_alert_per_day, label)
+        due = materialize(alerts.read(days).join(announced.read(days), _TEAM_DAY, "left_anti"))
+        if not due.isEmpty():
+            notify(due.drop("spend_day"))
+            announced.append(due.select(*_TEAM_DAY)).compact()
 
-    _track_spend(lake, store, "budget_spend", region, options, redelivery_horizon, raise_alerts)
-    return alerts.read().drop("raised_in_batch", "spend_day")
+    _track_spend(lake, store, "budget_spend", region, options, raise_alerts)
+    return alerts.read().drop("spend_day")
 
 
 def _one_alert_per_day(alerts: DataFrame) -> DataFrame:
@@ -179,5 +171,4 @@ def _one_alert_per_day(alerts: DataFrame) -> DataFrame:
         F.max_by("budget_krw", "spend_krw").alias("budget_krw"),
         F.max("spend_krw").alias("spend_krw"),
         F.min("crossed_minute").alias("crossed_minute"),
-        F.min("raised_in_batch").alias("raised_in_batch"),
     )

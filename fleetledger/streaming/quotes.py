@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.operators.pricing import newest_quotes
 from fleetledger.plans.context import output_lake
 from fleetledger.sources.lake import Lake
-from fleetledger.streaming.batches import StreamOptions, run_batches
+from fleetledger.streaming.batches import Feed, StreamOptions, run_batches
 
 
 def stream_current_prices(
@@ -13,15 +13,15 @@ def stream_current_prices(
 ) -> DataFrame:
     """Keep the newest quote of every price series in ``current_prices``.
 
-    The stream's state is one quote per series, and each batch passes on only the series that it touched.
+    The table is the job's only state: each batch is reduced to a quote per series and merged into it.
     An old or repeated quote changes nothing, however late it comes.
     """
-    store = output_lake(spark, out, "current-prices")
-    newest = newest_quotes(Lake(spark, folder).stream("price_quotes", options.max_files_per_batch))
-    table = store.table("current_prices").create_if_absent(newest.schema)
+    lake, store = Lake(spark, folder), output_lake(spark, out, "current-prices")
+    table = store.table("current_prices").create_if_absent(newest_quotes(lake.empty("price_quotes")).schema)
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        table.replace(newest_quotes(table.read().unionByName(changed)))
+    def upsert(quotes: DataFrame, _: str) -> None:
+        current = table.read()
+        table.replace(newest_quotes(current.unionByName(quotes.select(*current.columns))))
 
-    run_batches(newest, store, "current_prices", upsert, options, output_mode="update")
+    run_batches(Feed(lake, "price_quotes"), store, "current_prices", upsert, options)
     return table.read()

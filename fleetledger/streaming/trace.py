@@ -1,19 +1,15 @@
 """Hourly usage, kept current as instance records arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.clock import HOURLY, day_of_hour
 from fleetledger.operators.intervals import completed
 from fleetledger.operators.joins import narrowed_to
-from fleetledger.operators.summaries import sum_by
 from fleetledger.operators.usage import gpu_hours_by, gpu_type_label, period_usage
 from fleetledger.plans.context import output_lake
 from fleetledger.session import materialize
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.schemas import INSTANCE_KEY
-from fleetledger.streaming.batches import StreamOptions, run_batches
+from fleetledger.streaming.batches import Feed, StreamOptions, run_batches
 
 _MEASURES = ["allocated_gpu_hours", "monitored_gpu_hours", "used_gpu_hours"]
 _SCHEMA = """
@@ -28,19 +24,17 @@ def stream_hourly_usage(
     """Keep GPU-hours per type and hour current in ``hourly_usage`` as ``trace_instances`` streams in.
 
     A run is reported when it ends and revises every hour since its start, weeks ago perhaps, so no
-    watermark could close an hour. Each batch is summed on its own and added to the days that it touches.
+    watermark could close an hour. Each batch is summed on its own and stored beside the earlier sums.
     """
     lake, store = Lake(spark, folder), output_lake(spark, out, "hourly-usage")
-    stream = lake.stream("trace_instances", options.max_files_per_batch)
-    stream = completed(stream).select(*INSTANCE_KEY, "start_time", "end_time")
     table = store.table("hourly_usage", "day_index").create_if_absent(_SCHEMA)
 
-    def add(batch: DataFrame, batch_number: int) -> None:
-        jobs = materialize(batch.select("job_name").distinct())
+    def add(instances: DataFrame, label: str) -> None:
+        jobs = materialize(completed(instances).select("job_name").distinct())
         tasks, sensors = narrowed_to(lake.tasks, jobs), narrowed_to(lake.sensors, jobs)
-        hours = gpu_hours_by(period_usage(tasks, batch, HOURLY, sensors), gpu_type_label(), "hour_index")
-        dated = hours.withColumn("day_index", day_of_hour())
-        table.merge(dated, partial(sum_by, measures=_MEASURES), label=f"batch-{batch_number}")
+        hours = gpu_hours_by(period_usage(tasks, instances, HOURLY, sensors), gpu_type_label(), "hour_index")
+        table.add_up(hours.withColumn("day_index", day_of_hour()), _MEASURES, label)
+        table.compact()
 
-    run_batches(stream, store, "hourly_usage", add, options)
+    run_batches(Feed(lake, "trace_instances", append_only=True), store, "hourly_usage", add, options)
     return table.read().drop("day_index")

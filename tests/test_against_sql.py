@@ -1,4 +1,7 @@
-"""Every result that SQL can state must equal that statement, on ordinary data and on the worst that is allowed."""
+"""Every result that SQL can state must equal that statement, on ordinary data and on the worst that is allowed.
+
+The worst is also run as if it were large, with nothing broadcast and hot keys salted, as on a cluster.
+"""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +10,7 @@ from importlib import import_module
 import pytest
 
 from fleetledger.cli import commands
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AS_IF_LARGE, assert_matches_sql, at, physical_plan
 
 QUERIES = commands()
 STATEMENTS = {
@@ -24,6 +27,7 @@ ORDERED = {
     "waste_by_gpu_type",
     "waste_by_status",
 }
+ARGUMENTS = {name: {"as_of": at("2024-03-07")} for name in ("quality_gate", "price_freshness")}
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
@@ -31,21 +35,25 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEva
 def comparisons(request, spark):
     """Run the selected cases side by side; on data this small, each leaves most cores idle."""
 
-    def compare(folder: str, name: str) -> None:
-        result = QUERIES[name](spark, folder)
+    sessions = {"small": spark, "large": spark.newSession()}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["large"].conf.set(setting, value)
+
+    def compare(folder: str, size: str, name: str) -> None:
+        result = QUERIES[name](sessions[size], folder, **ARGUMENTS.get(name, {}))
         assert_matches_sql(result, folder, STATEMENTS[name], ordered=name in ORDERED)
         assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {
-            (case["data"], case["name"]): pool.submit(compare, request.getfixturevalue(case["data"]), case["name"])
-            for case in selected
-        }
+    cases = [(case["data"], case["size"], case["name"]) for case in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(compare, request.getfixturevalue(case[0]), *case[1:]) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "unruly", "empty"])
+@pytest.mark.parametrize(
+    "data, size", [("sample", "small"), ("unruly", "small"), ("unruly", "large"), ("empty", "small")]
+)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_equals_its_sql(comparisons, name, data):
-    comparisons[data, name].result()
+def test_result_equals_its_sql(comparisons, name, data, size):
+    comparisons[data, size, name].result()

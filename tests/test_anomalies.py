@@ -5,7 +5,7 @@ import pytest
 
 from fleetledger.functions.stl import Stl
 from fleetledger.operators.anomalies import score_daily_costs, score_hourly_costs
-from fleetledger.operators.incidents import detect_incidents
+from fleetledger.operators.incidents import detect_incidents, reviewed_days
 from fleetledger.operators.series import fill_gaps
 from fleetledger.operators.summaries import small_frame
 from fleetledger.plans import anomalies, common_sql, forecasting_sql
@@ -68,12 +68,13 @@ def test_flat_and_short_series_are_not_scored(spark):
     assert score_hourly_costs(hourly_costs(spark, short=np.arange(335) % 5), ["key"]).isEmpty()
 
 
-def team_days(spark, wasteful: set[tuple], spiking: set[tuple]):
+def team_days(spark, wasteful: set[tuple], spiking: set[tuple], storms: set[tuple] = frozenset()):
     """Thirty steady teams over sixty days, with made-up incidents on the given team-days."""
     rng, rows = np.random.default_rng(0), []
     for day in [(f"t{team}", day) for team in range(30) for day in range(60)]:
         cost = rng.uniform(900, 1_100) * (8 if day in spiking else 1)
-        rows.append((*day, 3, cost, cost * (0.95 if day in wasteful else rng.uniform(0.1, 0.2)), cost / 10))
+        waste = cost * (0.95 if day in wasteful else rng.uniform(0.1, 0.2))
+        rows.append((*day, 30 if day in storms else 3, cost, waste, cost / 10))
     schema = """
         team string, day_index long, n_jobs long, cost_krw double, waste_cost_krw double, allocated_gpu_hours double
     """
@@ -83,20 +84,37 @@ def team_days(spark, wasteful: set[tuple], spiking: set[tuple]):
 INCIDENTS = {(f"t{team}", day) for team in range(30) for day in (10 + team, 46 + team % 10)}
 
 
-def test_the_detector_is_adopted_where_the_rule_is_blind(spark):
-    found = detect_incidents(team_days(spark, wasteful=INCIDENTS, spiking=set()))
+def tickets(spark, **days: set[tuple]):
+    rows = [(*day, status) for status, listed in days.items() for day in [*listed, *listed]]
+    return small_frame(spark, rows, "team string, day_index long, review_status string")
+
+
+def test_one_confirmation_outweighs_dismissals_and_an_open_review_decides_nothing(spark):
+    days = [("t", day) for day in range(3)]
+    reviewed = reviewed_days(tickets(spark, dismissed={*days, (None, 0)}, confirmed={days[0]}, open={days[1]}))
+    assert_rows(reviewed, [("t", 0, True), ("t", 1, None), ("t", 2, False)])
+
+
+def test_the_detector_is_not_adopted_where_a_fence_does_as_well(spark):
+    found = detect_incidents(team_days(spark, wasteful=INCIDENTS, spiking=set()), tickets(spark, confirmed=INCIDENTS))
+    assert_rows(
+        found.evaluation.select("rule_recall", "fence_f1", "combined_recall", "adopted"), [(0.0, 1.0, 1.0, False)]
+    )
+
+
+def test_the_detector_is_adopted_where_both_rules_are_blind(spark):
+    found = detect_incidents(team_days(spark, set(), set(), storms=INCIDENTS), tickets(spark, confirmed=INCIDENTS))
     assert_rows(
         found.evaluation.select("incidents", "rule_recall", "combined_recall", "adopted"), [(30, 0.0, 1.0, True)]
     )
     alerts = found.anomalies.where("alert AND NOT rule_flagged").collect()
     assert {(row.team, row.day_index) for row in alerts} == INCIDENTS
-    assert all("waste" in row.main_signal and row.rule_blind_spot == "total_cost_looks_ordinary" for row in alerts)
+    assert all("jobs" in row.main_signal and row.rule_blind_spot == "total_cost_looks_ordinary" for row in alerts)
 
 
 def test_the_detector_is_not_adopted_where_the_rule_suffices(spark):
     spikes = {(f"t{team}", 20 + team if team < 15 else 46 + team % 10) for team in range(30)}
-    confirmed = small_frame(spark, [*spikes, *spikes], "team string, day_index long")
-    found = detect_incidents(team_days(spark, wasteful=set(), spiking=spikes), confirmed)
+    found = detect_incidents(team_days(spark, wasteful=set(), spiking=spikes), tickets(spark, confirmed=spikes))
     assert_rows(
         found.evaluation.select("incidents", "rule_recall", "rule_limits_shown", "adopted"), [(15, 1.0, False, False)]
     )

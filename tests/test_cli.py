@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from fleetledger import cli
-from tests.support import assert_rows
+from tests.support import assert_rows, landed, write_lake
 
 
 @pytest.fixture(autouse=True)
@@ -25,6 +25,19 @@ def test_a_closed_gate_fails_the_command(worked, capsys):
     assert "orphan_task_without_job is 1" in capsys.readouterr().err
 
 
+def test_every_bad_file_is_reported_before_the_command_fails(spark, tmp_path, caplog):
+    files = [landed(f"{number}.csv", "trace_jobs", None if number else "text") for number in range(60)]
+    assert cli.main(
+        ["verify_landed_files", write_lake(tmp_path / "in", landed_files=files), "--save", f"{tmp_path}/out"]
+    )
+    assert caplog.text.count("(missing)") == 59 and spark.read.parquet(f"{tmp_path}/out").count() == 60
+
+
+def test_freshness_is_never_judged_at_an_assumed_moment(worked):
+    with pytest.raises(SystemExit):
+        cli.main(["price_freshness", worked])
+
+
 def test_a_backfill_needs_its_days(worked, tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["backfill_usage", worked, "--out", str(tmp_path)])

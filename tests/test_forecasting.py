@@ -1,5 +1,7 @@
 """The learned forecaster: accuracy on held-out weeks, no leakage, and the rule for adopting it."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,6 +10,7 @@ from fleetledger.operators import baselines, boosted
 from fleetledger.operators.series import fill_gaps
 from fleetledger.operators.summaries import small_frame
 from fleetledger.plans import forecasting, forecasting_sql
+from fleetledger.session import run_together
 from fleetledger.sources.lake import Lake
 from tests.clusters import DAY, HOUR, instance, task
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_lake
@@ -57,7 +60,7 @@ def test_held_out_demand_never_reaches_a_forecast(spark):
 
     for forecast in (learned, baseline):
         expected = rows_of(forecast(calm))
-        assert len(expected) == 2 * WEEK
+        assert len(expected) == 2 * WEEK and not any(None in row for row in expected)
         assert_rows(forecast(changed), expected)
 
 
@@ -116,3 +119,36 @@ def test_next_week_is_forecast_for_every_series(spark, unruly):
 def test_a_backtest_cannot_look_further_ahead_than_its_weekly_baseline(spark):
     with pytest.raises(ValueError, match="beyond a week"):
         baselines.rolling_origin_backtest(series_of(spark, a=[1]), ["key"], horizon=WEEK + 1)
+
+
+def test_new_types_are_forecast_as_idle_and_scored_on_all_their_demand(spark, tmp_path):
+    hours = {"old": (0, 1_008), "fifth_week": (700, 800), "sixth_week": (900, 1_008)}
+    runs = [instance(kind, "w", first * HOUR, last * HOUR) for kind, (first, last) in hours.items()]
+    folder = write_lake(tmp_path, trace_tasks=[task(kind, gpu_type=kind) for kind in hours], trace_instances=runs)
+    jobs = (forecasting.forecast_boosted, forecasting.select_model, forecasting.demand_forecast_run)
+    results = run_together(spark, [partial(job, spark, folder) for job in jobs])
+    held_out, decisions, next_week = (rows.toPandas().set_index("gpu_type") for rows in results)
+
+    for forecast in (held_out, next_week):
+        assert len(forecast) == 3 * WEEK
+        assert (np.isfinite(forecast.p90) & (forecast.p50 >= 0) & (forecast.p50 <= forecast.p90)).all()
+    assert (held_out.p90["sixth_week"] == 0).all()
+    assert decisions.wape_learned["sixth_week"] == 1 and decisions.wape_learned["fifth_week"] >= 1
+    assert set(next_week.learned_wape["sixth_week"]) == {1} and next_week.learned_wape["fifth_week"].isna().all()
+
+
+def test_published_forecasts_are_kept_and_scored_on_what_followed(spark, tmp_path, monkeypatch, caplog):
+    def monitor(name: str, gpus: int):
+        tasks = [task("steady"), task("surge", plan_gpu=100 * gpus), task("new", gpu_type="SLOW")]
+        runs = [instance(job, "w", 0 if job == "steady" else 28 * DAY, 36 * DAY) for job in ("steady", "surge", "new")]
+        folder = write_lake(tmp_path / name, trace_tasks=tasks, trace_instances=runs)
+        return forecasting.deployed_forecast_monitor(spark, folder, f"{tmp_path}/out")
+
+    def week_of(y: float, error: float) -> list[tuple]:
+        published = ("seasonal_naive_168h", 1.0, 1.0, 0.0, 0.0)
+        return [("FAST", 672, hour, y, *published, error, error, float(y == 1), y > 1) for hour in range(672, 840)]
+
+    assert_rows(monitor("calm", 0), week_of(1.0, 0.0))
+    monkeypatch.setattr(boosted, "forecast_weeks", None)
+    assert_rows(monitor("surging", 3), week_of(4.0, 0.75))
+    assert caplog.text.count("FAST from hour 672 drifted") == 1

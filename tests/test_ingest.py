@@ -47,6 +47,10 @@ AWKWARD_FILES = [
     landed("tasks-header.csv", "trace_tasks", ",".join(TRACE_SCHEMAS["trace_tasks"].names) + "\n" + GOOD_TASKS),
     landed("기계.csv", "machine_specs", "m0,A,1,2,3\n\n" + "".join(f"m,A,1,{text},x\n" for text in BAD_NUMBERS)),
     landed("shape.csv", "group_tags", 'a,b,c,d\n \na,b,c,d,e,\na,b,"c,d",e\na,b,c,d,e\na,b,"c,d,e\n'),
+    landed("_a.csv", "trace_tasks", GOOD_TASKS),
+    landed(".hidden-short.csv", "trace_jobs", "\r\nj,i,u,Running,1,2\ntoo,short"),
+    landed("_empty.csv", "trace_tasks", ""),
+    landed("_lost.csv", "trace_tasks", None),
     landed("notes.txt", "unknown_feed", "not,a,trace"),
 ]
 
@@ -93,6 +97,7 @@ def test_the_audit_tells_missing_empty_and_altered_files_apart(spark, delivery):
     assert verdicts["tasks good+100%.csv"] == ("ok", len(GOOD_TASKS.encode()))
     assert verdicts["tasks-lf.csv"][0] == "mismatch"
     assert (verdicts["tasks-empty.csv"], verdicts["tasks-lost.csv"]) == (("empty", 0), ("missing", None))
+    assert [verdicts[name][0] for name in ("_a.csv", "_empty.csv", "_lost.csv")] == ["ok", "empty", "missing"]
     assert not ingest.delivery_passed(audit)
 
 
@@ -133,9 +138,10 @@ def test_large_files_are_hashed_as_a_stream(spark, tmp_path):
 
 def test_strict_mode_loads_nothing_from_a_bad_delivery(spark, tmp_path):
     folder = write_lake(tmp_path / "landing", landed_files=AWKWARD_FILES)
-    with pytest.raises(DeliveryError, match="tasks-cut.csv"):
+    with pytest.raises(DeliveryError, match="6 rejected files") as refusal:
         ingest.verify_landed_files(spark, folder, strict=True)
-    with pytest.raises(DeliveryError, match="feeds without files: trace_jobs"):
+    assert ("tasks-cut.csv", "mismatch") in rows_of(refusal.value.findings.select("file_name", "verdict"))
+    with pytest.raises(DeliveryError, match="feeds without files: trace_instances"):
         ingest.bronze_ingest(spark, folder, str(tmp_path / "bronze"), strict=True)
     assert not Lake(spark, str(tmp_path / "bronze")).has("trace_tasks")
 
@@ -195,7 +201,7 @@ def test_plain_csv_is_read_strictly(spark, tmp_path):
 
 
 def test_silver_is_withheld_if_rows_go_missing(spark, worked, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "standardize", lambda rows: rows.distinct())
+    monkeypatch.setattr(ingest, "standardize", lambda rows, origin: rows.distinct())
     with pytest.raises(QualityGateError, match="row counts"):
         ingest.silver_standardize(spark, worked, str(tmp_path))
     assert not any(Lake(spark, str(tmp_path)).has(name) for name in TRACE_SCHEMAS)

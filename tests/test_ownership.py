@@ -10,8 +10,8 @@ from fleetledger.operators.procurement import cheapest_mix
 from fleetledger.operators.summaries import small_frame
 from fleetledger.plans import ownership
 from fleetledger.sources.lake import Lake
-from tests.clusters import SETTINGS, worked_example
-from tests.support import assert_rows, write_lake
+from tests.clusters import QUOTES, SETTINGS, quote, worked_example
+from tests.support import assert_rows, rows_of, write_lake
 
 
 def test_a_missing_assumption_is_an_error(spark, tmp_path):
@@ -65,3 +65,35 @@ def test_the_cheapest_mix_equals_an_exhaustive_search(spark):
     rates = "owned_krw double, reserved_krw double, on_demand_krw double, spot_krw double"
     terms = small_frame(spark, terms, f"gpu_type string, spot_share double, gpus_per_node long, {rates}")
     assert_rows(cheapest_mix(small_frame(spark, demands, "gpu_type string, demand double"), terms), expected)
+
+
+def test_any_number_of_uncertain_team_budgets_is_swept(spark, tmp_path):
+    budgets = [SETTINGS[-1] | dict(setting_name=f"daily_budget_krw:t{n}", confidence="low") for n in range(10_100)]
+    folder = write_lake(tmp_path, **worked_example() | {"cost_settings": SETTINGS + budgets})
+    assert ownership.sensitivity_sweep(spark, folder).count() == 2 * 5 * (10_100 + 5)
+
+
+def test_a_plan_follows_the_published_forecast_without_learning_again(spark, tmp_path):
+    quotes = [*QUOTES, quote("fast.big", 0.15, "reserved"), quote("fast.big", 0.5, "spot")]
+    folder, out = write_lake(tmp_path / "in", **worked_example() | {"price_quotes": quotes}), f"{tmp_path}/out"
+    hours = [(kind, hour, "learned", 5.0 if hour else 7.5) for kind in ("FAST", "SLOW") for hour in range(168)]
+    forecast = small_frame(spark, hours, "gpu_type string, hour_index long, model_name string, p90 double")
+    Lake(spark, out).store("demand_forecast", forecast)
+
+    # One node costs less than four reserved GPUs, and the one busy hour is cheapest on demand.
+    fixed = (3_120_000 + 1_314_000 * (0.25 + 0.75 * 2.2 / 16)) / 8_760 + 150
+    expected = [
+        (*hour, 0.0, 4, 1, hour[3] - 5, 0.0, fixed + 2_000 * (hour[3] - 5), 2_000 * hour[3]) for hour in hours[:168]
+    ]
+    assert_rows(ownership.capacity_plan_run(spark, folder, out, reuse_forecast=True), expected)
+    assert Lake(spark, out).read("capacity_plan_assumptions").count() == 10
+
+
+def test_a_plan_from_the_baseline_forecast_adds_up_to_the_cheapest_mix(spark, unruly):
+    plan = ownership.capacity_plan_run(spark, unruly)
+    assert plan.where("owned_gpus + reserved_gpus + on_demand_gpus + spot_gpus < p90 - 1e-9").isEmpty()
+    weeks = plan.where("model_name <> 'learned'").groupBy("gpu_type", "spot_share", "owned_gpus", "reserved_gpus")
+    sums = rows_of(weeks.sum("on_demand_gpus", "spot_gpus", "cost_krw"))
+    mixes = ownership.procurement_mix(spark, unruly)
+    assert sums
+    assert_rows(mixes.where(mixes.gpu_type.isin([row[0] for row in sums])), sums)

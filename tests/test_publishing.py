@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from fleetledger.errors import QualityGateError
 from fleetledger.operators.quality import check_data_contract
-from fleetledger.plans import cost, gold, quality
+from fleetledger.plans import cost, gold, ownership, quality, release
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.schemas import TRACE_SCHEMAS
 from tests.clusters import DAY, PRICING, instance, sensor, task
 from tests.support import Stopped, assert_rows, at, stop_before_publishing, write_lake
 
 
-def cluster(folder, runs: list[tuple], jobs: str = "ab", reading: float | None = None) -> str:
-    """Runs of (job, first day, last day, GPUs) on two GPUs; only the named jobs are in the job log."""
+def cluster(folder, runs: list[tuple], jobs: str = "ab", reading: float | None = None, capacity: int = 2) -> str:
+    """Runs of (job, first day, last day, GPUs) on one machine; only the named jobs are in the job log."""
     return write_lake(
         folder,
         trace_jobs=[dict(job_name=job) for job in jobs],
         trace_tasks=[task(job, plan_gpu=100 * gpus) for job, _, _, gpus in runs],
         trace_instances=[instance(job, "w", first * DAY, last * DAY) for job, first, last, _ in runs],
         trace_sensors=[sensor(run[0], "w", reading) for run in runs if reading is not None],
-        machine_specs=[dict(machine="m", gpu_type="FAST", cap_gpu=2)],
+        machine_specs=[dict(machine="m", gpu_type="FAST", cap_gpu=capacity)],
         **PRICING,
     )
 
@@ -76,6 +76,52 @@ def test_a_late_run_or_reading_reopens_only_the_days_that_it_changes(spark, tmp_
     assert_rows(publish("third", [early, late], reading=50), [(0, 24.0, 12.0), (1, 36.0, 18.0), (2, 24.0, 12.0)])
 
 
+def test_no_other_job_reveals_a_day_that_is_held_back(spark, tmp_path):
+    folder, out = cluster(tmp_path / "in", [("a", 0, 4, 1), ("b", 1, 2, 2)]), str(tmp_path / "gold")
+    jobs = [
+        lambda: gold.gated_daily_publish(spark, folder, out),
+        lambda: gold.backfill_usage(spark, folder, out, 1, 2),
+        lambda: gold.backfill_usage(spark, folder, out, 3, 3),
+        lambda: gold.fct_gpu_usage_hourly(spark, folder, out),
+        lambda: gold.publish_gold(spark, folder, out, at("2024-03-07")),
+    ]
+    for job in jobs:
+        job()
+        assert gold.usage_table(Lake(spark, out)).days() == {0, 2, 3}
+        assert_rows(
+            Lake(spark, out).read("daily_verdicts").select("day_index", "published"), [(n, n != 1) for n in range(4)]
+        )
+
+
+def test_settled_days_are_judged_again_when_capacity_changes(spark, tmp_path):
+    out, runs = str(tmp_path / "gold"), [("a", 0, 2, 1), ("b", 1, 2, 1)]
+    gold.gated_daily_publish(spark, cluster(tmp_path / "two", runs), out)
+    days = gold.gated_daily_publish(spark, cluster(tmp_path / "one", runs, capacity=1), out)
+    assert_rows(days.select("day_index", "cap_ratio", "stored_allocated"), [(0, 1.0, 24.0), (1, 2.0, 0.0)])
+
+
+@pytest.mark.parametrize(
+    "job, notes", [(gold.fct_job_cost, "job_cost_disclosure"), (ownership.rent_or_own_report, "rent_or_own_disclosure")]
+)
+def test_a_report_on_its_own_speaks_up_about_an_impossible_total(spark, tmp_path, caplog, job, notes):
+    job(spark, cluster(tmp_path / "in", [("a", 0, 1, 3)]), f"{tmp_path}/out")
+    stored = Lake(spark, f"{tmp_path}/out").read(notes)
+    assert_rows(stored.select("excluded_pct", "cap_ratio", "within_capacity"), [(100.0, 1.5, False)])
+    assert "1.50 times" in caplog.text
+
+
+def test_a_failed_release_is_recorded_and_leaves_the_last_one_in_place(spark, tmp_path):
+    out = str(tmp_path / "out")
+    release.cost_report_release(spark, cluster(tmp_path / "sound", [("a", 0, 1, 2)], reading=50), out)
+    with pytest.raises(QualityGateError, match="withheld") as refusal:
+        release.cost_report_release(spark, cluster(tmp_path / "impossible", [("a", 0, 1, 3)]), out, strict=True)
+    assert_rows(refusal.value.findings.select("published", "stored_rows"), [(False, 0)] * 4)
+    current = release.current_release(Lake(spark, out))
+    assert_rows(current.read("waste_cost_daily"), [(0, "FAST", 48.0, 36.0, 72_000.0)])
+    assert_rows(current.read("release_notes").select("cap_ratio", "excluded_pct"), [(1.0, 0.0)] * 4)
+    assert_rows(Lake(spark, out).read("release_log").groupBy("published").count(), [(True, 4), (False, 4)])
+
+
 def test_warnings_let_gold_through_and_a_blocking_failure_does_not(spark, tmp_path):
     folder, out = cluster(tmp_path / "in", [("a", 0, 1, 2)]), str(tmp_path / "gold")
     with pytest.raises(QualityGateError, match="price_data_freshness_hours"):
@@ -92,7 +138,7 @@ def test_warnings_let_gold_through_and_a_blocking_failure_does_not(spark, tmp_pa
 def test_an_impossible_allocation_closes_the_gate_and_a_strict_showback(spark, tmp_path):
     folder, out = cluster(tmp_path / "in", [("a", 0, 1, 3)]), str(tmp_path / "out")
     with pytest.raises(QualityGateError, match="physical_cap is 1.5"):
-        quality.quality_gate(spark, folder, strict=True)
+        quality.quality_gate(spark, folder, at("2024-03-07"), strict=True)
     with pytest.raises(QualityGateError, match="1.50 times"):
         cost.showback_report(spark, folder, out, strict=True)
     assert not Lake(spark, out).has("showback_report")

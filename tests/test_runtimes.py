@@ -1,5 +1,7 @@
 """Run-time predictions on held-out tasks, and interruption losses against a simulation."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ from fleetledger.plans import runtimes
 from fleetledger.plans.context import RUNTIME_CUT, price_book
 from fleetledger.sources.lake import Lake
 from tests.clusters import PRICING, instance, quote, task, unruly_cluster
-from tests.support import assert_rows, rows_of, run_sql, write_lake
+from tests.support import assert_rows, at, rows_of, run_sql, write_lake
 
 
 @pytest.mark.parametrize("data, allowed", [("sample", 1.0), ("large_sample", 0.95)])
@@ -50,14 +52,16 @@ def test_a_task_is_predicted_even_without_history(spark, tmp_path):
     assert_rows(runtimes.runtime_baseline(spark, folder), [("j", "worker", "all", None, None)])
 
 
+EXPOSED = """
+    workload_class string, spot_eligible boolean, predicted_hours double, plan_gpu double, workers long, gang long,
+    interruptions_per_hour double, spot_krw double, on_demand_krw double
+"""
+
+
 @pytest.mark.parametrize("rate, gang", [(0.0, 1), (0.05, 1), (0.05, 8), (0.05, 5_000)])
 def test_expected_losses_agree_with_a_simulation(spark, rate, gang):
-    schema = """
-        workload_class string, spot_eligible boolean, predicted_hours double, plan_gpu double, workers long, gang long,
-        interruptions_per_hour double, spot_krw double, on_demand_krw double
-    """
     tasks = [("c", True, 6.0, 50.0, 8, gang, rate, 300.0, 1_000.0), ("c", True, 6.0, 50.0, 8, gang, None, None, None)]
-    estimate = spot_risk.interruption_loss(small_frame(spark, tasks, schema), log_spread=0.0, attempts=3).first()
+    estimate = spot_risk.interruption_loss(small_frame(spark, tasks, EXPOSED), log_spread=0.0, attempts=3).first()
 
     survival = np.random.default_rng(0).exponential(1 / (rate * gang) if rate else 1e12, size=(200_000, 3))
     failures = np.cumprod(survival < 6, axis=1)
@@ -70,12 +74,31 @@ def test_expected_losses_agree_with_a_simulation(spark, rate, gang):
     assert estimate.spot_pays == (simulated_cost < estimate.on_demand_cost_krw)
 
 
-def test_the_interruption_rate_counts_climbs_through_the_bid(spark, tmp_path):
-    ticks = [
-        quote("fast.big", usd, "spot", f"2024-01-01T{hour:02}:00") for hour, usd in [(0, 1), (10, 5), (11, 1), (21, 1)]
+def test_spot_stops_paying_at_the_break_even_rate(spark):
+    def estimate(rate: float):
+        tasks = [("c", True, hours, 50.0, 8, gang, rate, 300.0, 1_000.0) for hours, gang in [(6.0, 8), (1.0, 1)]]
+        return spot_risk.interruption_loss(small_frame(spark, tasks, EXPOSED), log_spread=0.5).first()
+
+    rate = estimate(0.0).breakeven_rate
+    assert estimate(0.95 * rate).spot_pays and not estimate(1.05 * rate).spot_pays
+
+
+def test_rates_come_from_leases_or_else_from_prices_above_on_demand(spark, tmp_path):
+    def ticks(rental: str, peak: float) -> list[dict]:
+        levels = [(0, 0.5), (10, peak), (11, 0.5), (21, 0.5)]
+        return [quote(rental, 1.0), *[quote(rental, usd, "spot", f"2024-01-01T{hour:02}:00") for hour, usd in levels]]
+
+    def lease(number: int, hours: int, outcome: str, region: str = "home-1") -> dict:
+        times = dict(launched_at=at("2024-01-01"), last_seen_at=at("2024-01-01") + timedelta(hours=hours))
+        return dict(lease_id=number, instance_type="old.mixed", cloud_region=region, outcome=outcome, **times)
+
+    quotes = ticks("fast.big", 2.5) + ticks("slow.small", 0.50005) + ticks("old.mixed", 2.5)
+    leases = [lease(1, 2, "reclaimed")] * 2 + [
+        lease(2, 6, "running"), lease(3, -1, "reclaimed"), lease(4, 1, "reclaimed", "far-2")
     ]
-    prices = price_book(Lake(spark, write_lake(tmp_path, **PRICING | {"price_quotes": ticks})))
-    assert_rows(spot_risk.interruption_rates(prices), [("FAST", 1 / 20)])
+    lake = Lake(spark, write_lake(tmp_path, **PRICING | {"price_quotes": quotes, "spot_leases": leases}))
+    rates = spot_risk.interruption_rates(price_book(lake), lake.read("spot_leases"))
+    assert_rows(rates, [("FAST", 1 / 20), ("SLOW", 0.0), ("MISC", 1 / 8), ("RARE", None)])
 
 
 def test_only_distributed_roles_form_a_gang(spark, tmp_path):

@@ -1,25 +1,14 @@
 """What keeps the jobs working at scale: hot keys are spread, scans are pruned, and nothing large is broadcast."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup_join, narrowed_to
-from fleetledger.plans import (
-    cost,
-    gold,
-    gold_sql,
-    ingest,
-    ingest_sql,
-    profile,
-    profile_sql,
-    runtimes,
-    runtimes_sql,
-    waste,
-    waste_sql,
-)
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, physical_plan, rows_of, settings
+from fleetledger.operators.joins import HotKeys, lookup_join, narrowed_to
+from fleetledger.plans import cost, profile, quality, waste
+from tests.support import AS_IF_LARGE, assert_rows, at, physical_plan, rows_of, settings
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
@@ -34,21 +23,26 @@ def test_identical_rows_of_a_hot_key_are_spread_over_partitions(spark, hot_key):
     assert largest[0] < 24_000 / 5 < 24_000 / 3 < largest[1]
 
 
+def test_every_key_that_outgrows_a_partition_is_hot_however_many_there_are(spark):
+    rows = spark.range(1_500 * 4 + 100).select(
+        F.when(F.col("id") < 6_000, F.col("id") % 1_500).otherwise(F.col("id")).alias("key")
+    )
+    with settings(spark, {"spark.fleetledger.hotKeyRows": "3", "spark.sql.shuffle.partitions": "1000"}):
+        salts = HotKeys(rows, ["key"]).salts(["key"])
+    assert rows.where(salts > 1).count() == 6_000
+
+
 @pytest.mark.parametrize(
-    "query, sql",
-    [
-        (waste.usage_join, waste_sql.USAGE_JOIN),
-        (waste.waste_cube, waste_sql.WASTE_CUBE),
-        (gold.fct_gpu_usage_hourly, gold_sql.FCT_GPU_USAGE_HOURLY),
-        (ingest.silver_standardize, ingest_sql.SILVER_STANDARDIZE),
-        (profile.utilization_distribution, profile_sql.UTILIZATION_DISTRIBUTION),
-        (runtimes.runtime_baseline, runtimes_sql.RUNTIME_BASELINE),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    "job", [partial(quality.quality_gate, as_of=at("2024-03-07")), profile.profile_report], ids=["gate", "profile"]
 )
-def test_the_ways_taken_for_large_data_give_the_same_results(spark, unruly, query, sql):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, unruly), unruly, sql)
+def test_jobs_with_many_figures_scan_the_instances_twice_at_most(spark, unruly, monkeypatch, job):
+    plans, frame = [], type(spark.range(0))
+    collect, write = frame.collect, frame.write.fget
+    monkeypatch.setattr(frame, "collect", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(physical_plan(rows)) or write(rows)))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        job(spark, unruly)
+    assert 1 <= len(re.findall(r"FileScan .*/trace_instances\.parquet", "\n".join(plans))) <= 2
 
 
 def test_nothing_is_broadcast_unless_it_is_proven_small(spark, sample):

@@ -1,5 +1,6 @@
 """Stream jobs must end up with the batch result, however the input is cut, ordered and interrupted."""
 
+import json
 import os
 import random
 from pathlib import Path
@@ -8,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetledger.plans import ingest, prices
 from fleetledger.sources.lake import Lake
 from fleetledger.streaming import metering, metering_sql, quotes, quotes_sql, trace, trace_sql
 from fleetledger.streaming.batches import StreamOptions
 from tests.clusters import HOUR, PRICING, event, unruly_cluster
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, stop_before_publishing, write_lake
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, landed, stop_before_publishing, write_lake
 
 FILE_BY_FILE = StreamOptions(max_files_per_batch=1)
 
@@ -89,11 +91,54 @@ def test_exactly_one_hour_is_on_time(spark, tmp_path):
     assert_rows(stored.read("set_aside_events").select("event_id", "outcome"), [(2, "late"), (4, "invalid")])
 
 
-def test_a_watermark_suffices_for_a_feed_in_arrival_order(spark, tmp_path):
-    tables = unruly_cluster()
-    events = sorted(tables["usage_events"], key=lambda row: row["arrived_at"])
-    folder = write_lake(tmp_path, **tables | {"usage_events": None})
-    deliver(folder, "usage_events", events[:600])
-    deliver(folder, "usage_events", events[550:])
-    spend = metering.stream_burn_rate(spark, folder, options=FILE_BY_FILE, redelivery_horizon="2 days")
-    assert_matches_sql(spend, folder, metering_sql.STREAM_BURN_RATE)
+def test_no_event_is_lost_when_the_oldest_file_comes_last(spark, tmp_path):
+    folder = write_lake(tmp_path, usage_events=None, **PRICING)
+    for number, day in enumerate(["2024-02-20", "2024-02-25", "2024-02-01"]):
+        deliver(folder, "usage_events", [event(number, day)])
+    assert_rows(metering.stream_burn_rate(spark, folder, options=FILE_BY_FILE).select("spend_krw"), [(1_000.0,)] * 3)
+
+
+def test_a_batch_writes_only_its_own_sums(spark, tmp_path):
+    folder = write_lake(tmp_path / "in", usage_events=None, **PRICING)
+    for batch in range(4):
+        deliver(folder, "usage_events", [event(2 * batch + n, f"2024-02-01T12:0{batch + n}") for n in range(2)])
+    metering.stream_burn_rate(spark, folder, f"{tmp_path}/out", FILE_BY_FILE)
+    assert_rows(Lake(spark, f"{tmp_path}/out").read("burn_rate").select("n_events"), [(1,), (2,), (2,), (2,), (1,)])
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "out/burn_rate").rglob("*.parquet")) == 8
+
+
+def test_an_alert_is_logged_after_a_stop_before_its_announcement(spark, tmp_path, caplog):
+    folder = write_lake(tmp_path / "in", usage_events=[event(1, "2024-02-01", 9 * HOUR)], **PRICING)
+    with pytest.raises(StreamingQueryException, match="division by zero"):
+        metering.stream_budget_alerts(spark, folder, f"{tmp_path}/out", notify=lambda _: 1 / 0)
+    for _ in range(2):
+        metering.stream_budget_alerts(spark, folder, f"{tmp_path}/out")
+    assert caplog.text.count("team red passed its budget") == 1
+
+
+def test_prices_follow_the_quotes_that_a_refresh_publishes(spark, tmp_path):
+    def refreshed_to(price: str, day: str):
+        tick = dict(instance_type="fast.big", region="home-1", effective=f"{day}T00:00:00Z", usd_per_gpu_hour=price)
+        write_lake(tmp_path / "in", landed_files=[landed(f"{day}.jsonl", "spot_history", json.dumps(tick))], **PRICING)
+        prices.refresh_price_quotes(spark, folder, folder)
+        return quotes.stream_current_prices(spark, folder, out).where("market = 'spot'").select("usd_per_gpu_hour")
+
+    folder, out = write_lake(tmp_path / "in", **PRICING), f"{tmp_path}/out"
+    assert quotes.stream_current_prices(spark, folder, out).count() == 2
+    assert_rows(refreshed_to("0.5", "2024-03-01"), [(0.5,)])
+    assert_rows(refreshed_to("0.7", "2024-03-02"), [(0.7,)])
+
+
+def test_hourly_usage_streams_from_bronze_and_refuses_to_count_a_reload(spark, tmp_path):
+    records = {
+        "trace_tasks": "j,worker,1,,,,,,200,FAST",
+        "trace_instances": "j,worker,,w,,,0,1800,",
+        "trace_sensors": "j,worker,w,,,,,50,,,,,,,,",
+    }
+    landing = write_lake(tmp_path / "in", landed_files=[landed(feed, feed, line) for feed, line in records.items()])
+    bronze, out = f"{tmp_path}/bronze", f"{tmp_path}/out"
+    ingest.bronze_ingest(spark, landing, bronze)
+    assert_rows(trace.stream_hourly_usage(spark, bronze, out), [("FAST", 0, 1.0, 1.0, 0.25)])
+    ingest.bronze_ingest(spark, landing, bronze, force=True)
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        trace.stream_hourly_usage(spark, bronze, out)

@@ -61,6 +61,25 @@ def test_compaction_keeps_the_rows_and_spares_busy_days(table, rows):
     assert_rows(table.read(), [(-1, 5), (1, 10), (1, 10), (2, 20), (2, 21)])
 
 
+def test_partial_sums_are_added_once_per_label_and_survive_compaction(table, rows):
+    assert [table.add_up(rows((1, 1)), ["amount"], label) for label in "aab"] == [{1}, set(), {1}]
+    table.compact(min_writes=2)
+    assert not table.add_up(rows((1, 1)), ["amount"], "b") and len(table.contents().only([1]).folders) == 1
+    assert_rows(table.read(), [(-1, 5), (1, 12), (2, 20)])
+
+
+def test_the_latest_of_many_versions_is_found(spark, table):
+    for version in range(2, 20):
+        table.publish(table.contents())
+        assert Table(spark, table.folder.path).version() == version
+
+
+def test_only_an_unpublished_write_of_its_own_is_discarded(table, rows):
+    table.discard(table.contents())
+    table.discard(table.stage(rows((9, 9))))
+    assert table.superseded() == [] and table.read().count() == 3
+
+
 def test_replaced_files_are_listed_but_not_deleted(table, rows):
     reader = table.read()
     table.replace_days(rows(), [2])
