@@ -188,7 +188,8 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     """Add ``token_ids``, the same as the tokenizers library gives, with nothing added, cut or padded.
 
     A special token's string inside a text becomes its id. A null or empty text has no tokens. Each row stands
-    alone, so repeated rows give repeated results, and nothing is shuffled.
+    alone, so repeated rows give repeated results and no rows none, and nothing is shuffled. Texts and words of any
+    length are encoded whole. An existing ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -203,6 +204,7 @@ def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     """Add ``decoded_text`` from ``token_ids``, special tokens included.
 
     Null and unknown ids are skipped, bytes that aren't UTF-8 become U+FFFD, and a null list is an empty text.
+    Rows stand alone as in ``encode``, and an existing ``decoded_text`` is replaced.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -111,7 +111,8 @@ def dedup_lines(
     in lower case. Keys under ``min_chars`` characters always stay. With ``keep_first`` a key's first line in
     the document with the smallest id (null first) stays too. Every row is returned, even if it is left empty.
     A null text is one empty line and stays null. Rows that repeat an id and text count as one document and
-    fare alike. ``max_broadcast_bytes`` bounds the filter and the confirmed keys; it never affects the result.
+    fare alike. Texts of any length are read whole, no rows give none, and columns named like the counts are replaced.
+    ``max_broadcast_bytes`` bounds the filter and the confirmed keys; it never affects the result.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")

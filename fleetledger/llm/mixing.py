@@ -64,6 +64,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
 
     A target stops at ``max_epochs`` times its source's size, and the others share the excess by weight.
     ``weights`` has ``source`` and ``weight``. Repeated weights add up; a missing, null or negative one is 0.
+    Sources are few, as each has a weight of its own, so one task settles their targets.
     """
     listed = sizes.select("source", "size").unionByName(weights.select("source", "weight"), allowMissingColumns=True)
     sources = listed.groupBy("source").agg(
@@ -217,7 +218,8 @@ def mix_sources(
 
     No word is taken more than ``max_epochs`` times, and none twice before all of its source's are taken once.
     The plan depends on the documents and the seed alone. Null is a source of its own, documents without
-    words are never taken, and repeated rows are one document.
+    words are never taken, and repeated rows are one document. A long document spans as many blocks as it needs,
+    no documents give an empty mix, and columns besides id, source and text play no part.
     """
     if min(max_epochs, block_words, blocks_per_shard) < 1 or share < 0:
         raise ValueError("max_epochs, block_words and blocks_per_shard must be positive, and share not negative")

@@ -209,7 +209,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Words are compared in lower case, and a text with too few for a shingle is one shingle. Texts without words
     match only exact copies, null being empty. Repeated rows are exact copies, and each counts towards document
     frequencies. Different texts with the same smallest id are taken for one document. A text that occurs only
-    with null ids is compared with nothing, and its class is null.
+    with null ids is compared with nothing, and its class is null. Texts of any length are read whole, no rows
+    give none, and an existing ``class_id`` is replaced.
     """
     return with_findings(docs, _classes(docs, similarity), document_key())
 

@@ -24,6 +24,8 @@ from fleetledger.llm.tasks import annotate
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 CUED_KINDS = ("spelled_email", "ipv6", "local_phone", "address", "iban", "account", "credential", "secret")
 KINDS = PLAIN_KINDS + CUED_KINDS
+# What is already found in its plain form isn't listed again.
+_PLAIN_FORM_OF = {"local_phone": "phone", "account": "card"}
 
 # Cue words and prefixes, matched in any case.
 PHONE_CUES = ("phone", "telephone", "tel", "mobile", "fax")
@@ -44,8 +46,10 @@ _SPELLED_DOMAIN = re.compile(r" ?[A-Za-z0-9-]+(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[A
 _DOTTED_QUAD = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Stricter forms, for a number that runs on into its neighbour and so fails as a whole.
+_LONE_CARD = re.compile(r"(?<![0-9])(?:[0-9]{13,19}|(?<!-)[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")
+_LONE_PHONE = re.compile(r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*")
-_BRACKETED_AREA_CODE = re.compile(r"\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _ACCESS_KEY = re.compile(r"\b(?:AKIA[A-Z0-9]{16}\b|(?:ghp_|xoxb-|sk_live_)[A-Za-z0-9-]{20,})")
 _HOUSE_AND_STREET_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][\w'-]*|[0-9]+(?:st|nd|rd|th))){1,4}\Z")
 _LONGEST_STREET_NAME = 80
@@ -135,10 +139,11 @@ _RULES: tuple[tuple[str, tuple[str, ...], Parser], ...] = (
     ("spelled_email", ("[at]", "(at)"), _spelled_email),
     ("ipv6", (":",), _ipv6),
     ("local_phone", PHONE_CUES, partial(_after_cue, _PHONE_VALUE, lambda value: 7 <= _digit_count(value) <= 15)),
-    ("local_phone", ("(",), partial(_from_anchor, _BRACKETED_AREA_CODE, bool)),
+    ("local_phone", ("+", "("), partial(_from_anchor, _LONE_PHONE, bool)),
     ("address", tuple(f" {kind}" for kind in STREET_TYPES), _address),
     ("iban", ("iban",), partial(_after_cue, _IBAN_VALUE, _is_iban)),
     ("account", ACCOUNT_CUES, partial(_after_cue, _ACCOUNT_VALUE, bool)),
+    ("account", tuple(string.digits), partial(_from_anchor, _LONE_CARD, _is_card)),
     ("credential", ("://",), partial(_after_cue, _URL_USER_VALUE, bool)),
     ("secret", SECRET_CUES, partial(_after_cue, _SECRET_VALUE, lambda value: _digit_count(value) > 0)),
     ("secret", KEY_PREFIXES, partial(_from_anchor, _ACCESS_KEY, bool)),
@@ -164,8 +169,8 @@ def _spans(text: str, folded: str) -> list[tuple[str, int, int]]:
             anchor = last + 1 - length
             if anchor >= consumed[kind] and (candidate := parse(text, anchor, last + 1, consumed[kind])):
                 start, consumed[kind], valid = candidate
-                dialled = kind == "local_phone" and found["phone"] and start < found["phone"][-1][1]
-                if valid and not dialled:
+                plain = found.get(_PLAIN_FORM_OF.get(kind))
+                if valid and not (plain and consumed[kind] <= plain[-1][1]):
                     found[kind].append((start, consumed[kind]))
     return [(kind, start, end) for kind, spans in found.items() for start, end in spans]
 
@@ -185,7 +190,8 @@ def find_personal_data(docs: DataFrame, mask: bool = False) -> DataFrame:
     Spans are ordered by ``KINDS`` and then by start. Within a kind the leftmost candidate wins and none overlap;
     one that fails its check (range, length, checksum) is dropped whole. With ``mask``, ``masked_text`` has a
     marker such as <EMAIL> in place of each span, one for those that overlap. A null text is an empty one and
-    has no spans. Each row stands alone, so repeated rows give repeated results.
+    has no spans. Each row stands alone, so repeated rows give repeated results and no rows none. Texts of any
+    length are read whole, and columns named like the new ones are replaced.
     """
 
     def find(texts: pa.Array) -> list:

@@ -128,7 +128,8 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = Q
     earlier one), ``n_repeat_words`` (words in five-word windows that the text has twice), ``boilerplate_lines``
     (counted from 0) and ``n_boilerplate_words``. ``kept`` is true unless ``base_failed`` or ``depleted`` is.
     A null or empty text has no words and fails. Documents without a host form one host. Rows that repeat an
-    id, host and text count as one document and fare alike.
+    id, host and text count as one document and fare alike. Texts of any length are read whole, no rows give
+    none, and columns named like the new ones are replaced.
     """
     key = document_key(host)
 

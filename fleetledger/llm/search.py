@@ -87,7 +87,8 @@ def top_k_search(
     and a query gets all candidates if there are fewer than ``k``. With ``exclude_self`` its own id is none.
     Rows with a null id, vector or component take no part. A repeated id counts once, with its smallest vector.
     Shorter vectors count as padded with zeros, and scores beyond 64 bits saturate. A task holds about
-    ``block_rows`` queries and ``shard_rows`` vectors; a merge holds ``fan_in`` lists.
+    ``block_rows`` queries and ``shard_rows`` vectors; a merge holds ``fan_in`` lists. If either frame is empty,
+    so is the result.
     """
     if min(k, block_rows, shard_rows, fan_in - 1) < 1:
         raise ValueError("k, block_rows and shard_rows must be positive, and fan_in at least 2")

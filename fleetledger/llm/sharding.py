@@ -118,7 +118,11 @@ class ShardMap:
         return old.join(new, "virtual_slot").where(F.col("from_shard") != F.col("to_shard"))
 
     def assign(self, docs: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` without a shuffle. Rows with one id, or with none, share a slot."""
+        """Add ``virtual_slot`` and ``shard`` without a shuffle, in place of any columns of those names.
+
+        Every row is placed, whatever its text: null, empty or longer than a shard's share. Rows with one id, or
+        with none, share a slot, and no rows give none.
+        """
         shard_of = F.broadcast(self.read(version).select("virtual_slot", "shard"))
         return docs.drop("shard").withColumn("virtual_slot", _virtual_slot(self.slots)).join(shard_of, "virtual_slot")
 

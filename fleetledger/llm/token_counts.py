@@ -88,7 +88,8 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """Add ``n_tokens``, as many as SentencePiece gives without begin and end tokens.
 
     Strings such as <s> inside a text are ordinary text. A null or empty text has 0 tokens. Each row stands
-    alone, so repeated rows give repeated results, and nothing is shuffled.
+    alone, so repeated rows give repeated results and no rows none, and nothing is shuffled. Texts and words of any
+    length are counted whole. An existing ``n_tokens`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

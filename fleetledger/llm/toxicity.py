@@ -295,8 +295,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``: from the text alone, the chance that it is toxic if toxic and clean texts were equally common.
 
-    Every sentence is read. A null or empty text scores as one with only clean sentences. Each row stands
-    alone, so repeated rows give repeated results, and nothing is shuffled.
+    Every sentence is read, however long the text. A null or empty one scores as one with only clean sentences.
+    Each row stands alone, so repeated rows give repeated results and no rows none, and nothing is shuffled.
+    An existing ``score`` is replaced.
     """
 
     def start() -> Callable[[pa.Array], list]:
