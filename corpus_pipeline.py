@@ -1,6 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes the session, the documents that the one before it kept, and the folder with the input tables.
+All stages read texts of any length whole, accept nulls in any column, turn no rows into no rows, and leave behind
+any columns other than ``DOCUMENT_COLUMNS``. Repeated rows fare alike until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Columns other than ``DOCUMENT_COLUMNS`` are left behind.
+    """Apply all stages to the folder's documents.
 
     Each stage's result is written as Parquet to the shared folder, and removed once the next one's is written.
     """
