@@ -231,4 +231,4 @@ def score_deployed(
         coverage(y, F.col("p90")).alias("p90_coverage"),
     )
     drifted = is_true(F.col("live_wape") > tolerance * F.col("backtest_wape"))
-    return hours.join(scores, week).withColumn("drifted", drifted)
+    return hours.drop(SEASONAL_NAIVE).join(scores, week).withColumn("drifted", drifted)
