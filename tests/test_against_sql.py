@@ -6,6 +6,7 @@ The worst is also run as if it were large, with nothing broadcast and hot keys s
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -16,7 +17,8 @@ QUERIES = commands()
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
-    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+    if find_spec(f"{query.__module__}_sql")
+    and (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 ORDERED = {
     "request_distribution",
