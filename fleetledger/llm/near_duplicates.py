@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import as_objects
 from fleetledger.llm.components import connected_components
+from fleetledger.llm.counting import Routes
 from fleetledger.llm.documents import document_key, one_row_per, stored, stored_result, unused_name, with_findings
 from fleetledger.llm.shingles import text_digest, weighted_sets
 from fleetledger.llm.skew import with_group_totals
@@ -32,6 +33,8 @@ from fleetledger.session import shuffle_partitions
 _ROUNDING = 1e-7
 # What a text takes in a tile besides its shingles, in bytes.
 _ROW_BYTES = 4096
+# A word and its space, on average; this only sizes the tasks.
+_TEXT_BYTES_PER_SHINGLE = 6
 _SIGNED_SETS = """
     weight double, shared_weight double, shingles binary, weights binary, rarity double, node long, buckets array<long>
 """
@@ -188,7 +191,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         def sign() -> DataFrame:
             width, min_shared = similarity.shingle_words, similarity.threshold - _ROUNDING
-            sets = stored(weighted_sets(docs, documents, text_bytes, width, similarity.idf_floor, min_shared))
+            routes = Routes.plan(docs.sparkSession, text_bytes // _TEXT_BYTES_PER_SHINGLE)
+            sets = stored(weighted_sets(docs, documents, routes, width, similarity.idf_floor, min_shared))
             return _signed_sets(sets, copies, similarity)
 
         roots = _near_roots(stored_result(docs.sparkSession, sign), similarity)

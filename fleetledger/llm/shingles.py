@@ -1,9 +1,7 @@
 """TF-IDF weights of word shingles, with exact document frequencies, without shuffling any text.
 
-Each chunk of documents counts its shingles and sends every bucket of the hash space its share of the distinct
-ones. A bucket adds up the counts and replies with the shingles that two documents or more have. The replies
-then meet the chunk's postings, which say which of its documents has which shingle. A shingle travels once per
-chunk, so one that a third of the corpus has is no burden to its bucket.
+Each chunk of documents lists its distinct shingles and asks ``counting.corpus_counts`` how many documents have
+them. The answers meet the chunk's postings, which say which of its documents has which shingle.
 """
 
 import math
@@ -12,20 +10,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm import arrays
+from fleetledger.llm.counting import MESSAGES, Routes, corpus_counts, pack, read_answers, unpack
 from fleetledger.llm.documents import text_or_empty
 from fleetledger.llm.tasks import chunk_slices, map_batches
-from fleetledger.session import shuffle_partitions
 
 _CHUNK_BYTES = 8 << 20
-# A bucket holds the shingles of so much text at most: about ten million.
-_TEXT_BYTES_PER_BUCKET = 64 << 20
-_MESSAGES = "bucket int, chunk long, is_postings boolean, columns array<binary>"
 _SETS = "digest binary, weight double, shared_weight double, rarity double, shingles binary, weights binary"
 
 
@@ -39,25 +33,6 @@ def inverse_frequency(documents_with: np.ndarray, documents: int, floor: float)
     return 1 - (1 - floor) * np.log(documents_with) / math.log(max(documents, 2))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative numbers, compressed byte plane by byte plane, so that their unused bytes take no room."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes, kind: str = "<i8") -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).ravel().view(kind)
-
-
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    return _pack(np.diff(hashes, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed, "<u8"))
-
-
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and text number of every ``width`` lower-cased words in a row. A shorter text is one shingle."""
     words, offsets = arrays.split_words(texts)
@@ -70,54 +45,21 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return hashes, owners
 
 
-def _count_chunk(
-    digests: pa.Array, texts: pa.Array, width: int, buckets: int
-) -> tuple[list[bytes], dict[int, list[bytes]]]:
-    """A chunk's postings in the order of its distinct shingles, and each bucket's share of those with their counts."""
+def _count_chunk(digests: pa.Array, texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """A chunk's distinct shingles in order, how many of its documents have each, and its packed postings."""
     hashes, owners = _shingle_hashes(texts, width)
     order = np.argsort(hashes)
     runs = arrays.equal_runs(hashes[order])
-    distinct = hashes[order[runs[:-1]]]
     postings, repeats = np.unique(arrays.owners_of(runs) << 32 | owners[order], return_counts=True)
     counts = np.bincount(postings >> 32)
-    bucket_of = (distinct >> np.uint64(32)).astype(np.int64) * buckets >> 32
-    edges = arrays.equal_runs(bucket_of)
-    shares = {
-        int(bucket_of[start]): [_pack_sorted(distinct[start:stop]), _pack(counts[start:stop])]
-        for start, stop in zip(edges, edges[1:])
-    }
-    packed = map(_pack, (counts, postings & 0xFFFFFFFF, repeats))
-    return [arrays.string_bytes(digests)[0].tobytes(), *packed], shares
-
-
-def _answer_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Reply to each chunk with the frequency of its shingles, and the hashes of the shared ones. Postings pass by."""
-    asked = []
-    for batch in batches:
-        yield batch.filter(batch["is_postings"]).columns
-        asked += batch.filter(pc.invert(batch["is_postings"])).to_pylist()
-    if not asked:
-        return
-    shares = [_unpack_sorted(message["columns"][0]) for message in asked]
-    offsets, hashes = arrays.offsets_of(list(map(len, shares))), np.concatenate(shares)
-    shares.clear()
-    counts = np.concatenate([_unpack(message["columns"][1]) for message in asked])
-    order = np.argsort(hashes)
-    runs = arrays.equal_runs(hashes[order])
-    counts[order] = np.repeat(arrays.run_sums(counts[order], runs), np.diff(runs))
-    replies = [
-        [_pack_sorted(hashes[start:stop][counts[start:stop] > 1]), _pack(counts[start:stop])]
-        for start, stop in zip(offsets, offsets[1:])
-    ]
-    yield [*([message[name] for message in asked] for name in ("bucket", "chunk", "is_postings")), replies]
+    packed = map(pack, (counts, postings & 0xFFFFFFFF, repeats))
+    return hashes[order[runs[:-1]]], counts, [arrays.string_bytes(digests)[0].tobytes(), *packed]
 
 
 def _weigh_chunk(messages: pa.Table, documents: int, idf_floor: float, min_shared: float) -> pa.Table:
-    in_order = messages.sort_by([("is_postings", "ascending"), ("bucket", "ascending")])
-    *replies, postings = in_order["columns"].to_pylist()
-    digests, (counts, owners, repeats) = np.frombuffer(postings[0], "V32"), map(_unpack, postings[1:])
-    frequencies = np.concatenate([_unpack(packed) for _, packed in replies])
-    hashes = np.repeat(np.concatenate([_unpack_sorted(packed) for packed, _ in replies]), counts[frequencies > 1])
+    frequencies, shared_hashes, postings = read_answers(messages)
+    digests, (counts, owners, repeats) = np.frombuffer(postings[0], "V32"), map(unpack, postings[1:])
+    hashes = np.repeat(shared_hashes, counts[frequencies > 1])
     weights = (np.repeat(inverse_frequency(frequencies, documents, idf_floor), counts) * repeats).astype(np.float32)
     total, length = np.bincount(owners, weights, len(digests)), np.bincount(owners, repeats, len(digests))
 
@@ -142,29 +84,25 @@ def _weigh_chunk(messages: pa.Table, documents: int, idf_floor: float, min_share
 
 
 def weighted_sets(
-    docs: DataFrame, documents: int, text_bytes: int, width: int, idf_floor: float, min_shared: float
+    docs: DataFrame, documents: int, routes: Routes, width: int, idf_floor: float, min_shared: float
 ) -> DataFrame:
     """The weighted shingles of each text that shares at least ``min_shared`` of its weight with other documents.
 
-    ``documents`` and ``text_bytes`` are the totals of ``docs``. A row has the text's ``digest``, its total
+    ``documents`` is the number of rows in ``docs``. A row has the text's ``digest``, its total
     ``weight``, its ``shared_weight``, its mean inverse frequency as ``rarity``, and the shared ``shingles``
     (sorted uint64) with their ``weights`` (float32). Exact copies in different chunks each give a row.
     """
-    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         chunks = (batch[part] for batch in batches for part in chunk_slices(batch["text"], _CHUNK_BYTES))
         for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
-            postings, shares = _count_chunk(chunk["digest"], chunk["text"], width, buckets)
-            if shares:
-                by_way_of = int(arrays.mix(np.array([number], np.uint64))[0]) % buckets
-                flags = [True] + [False] * len(shares)
-                yield [[by_way_of, *shares], [number] * len(flags), flags, [postings, *shares.values()]]
+            shingles, counts, postings = _count_chunk(chunk["digest"], chunk["text"], width)
+            if len(shingles):
+                yield routes.questions(number, shingles, counts, postings)
 
     def weigh(messages: pa.Table) -> pa.Table:
         return _weigh_chunk(messages, documents, idf_floor, min_shared)
 
     # Sorted, a partition falls into the same chunks when a lost task is run again.
     texts = docs.select(text_digest().alias("digest"), text_or_empty().alias("text")).sortWithinPartitions("digest")
-    asked = map_batches(texts, _MESSAGES, count).repartitionById(buckets, "bucket")
-    return map_batches(asked, _MESSAGES, _answer_bucket).groupBy("chunk").applyInArrow(weigh, _SETS)
+    return corpus_counts(map_batches(texts, MESSAGES, count), routes).applyInArrow(weigh, _SETS)
