@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.functions.measures import or_zero
 from fleetledger.llm import arrays
 from fleetledger.llm.documents import stored, text_or_empty
 from fleetledger.llm.linear import fit_linear, logistic, sigmoid, squared_hinge
@@ -171,8 +172,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> Data
     return stored(chosen.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text")))
 
 
-def _telling_words(sample: DataFrame, most: int) -> _Lexicon:
-    """The words that lean most to toxic texts. A use is a distinct word before, so copies of a text count once."""
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """Each ``word``'s ``toxic`` and ``clean`` uses. A use is a distinct word before, so copies count once."""
 
     def uses(texts: pa.Array) -> list:
         sentences = split_sentences(texts)
@@ -186,24 +187,40 @@ def _telling_words(sample: DataFrame, most: int) -> _Lexicon:
 
     listed = annotate(sample, F.col("text"), "uses array<struct<word: string, before: long>>", lambda: uses)
     distinct = listed.select("toxic", F.inline("uses")).where(F.col("word") != "").distinct()
-    counts = stored(
+    return stored(
         distinct.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
-    toxic, clean = (1 + (total or 0) for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+
+
+def _telling_words(counts: DataFrame, most: int) -> _Lexicon:
+    """The words of ``_word_uses`` that lean most to toxic texts, beyond what chance explains if any do."""
+    totals = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    toxic, clean, n_words = (1 + (total or 0) for total in totals)
     imagined = _PRIOR_USES / (toxic + clean)
 
     def evidence(toxic_uses: Column, clean_uses: Column) -> Column:
         return F.log1p(toxic_uses / (imagined * toxic)) - F.log1p(clean_uses / (imagined * clean))
 
-    marked, same_stem = F.concat(F.lit(" "), "word", F.lit(" ")), Window.partitionBy("stem")
+    def surprise(toxic_uses: Column, clean_uses: Column) -> Column:
+        """The log-likelihood ratio against uses that fall on either class by chance."""
+        per_use = (toxic_uses + clean_uses) / (toxic + clean)
+        return sum(or_zero(n * F.log(n / (per_use * of))) for n, of in [(toxic_uses, toxic), (clean_uses, clean)])
+
+    marked = F.concat(F.lit(" "), "word", F.lit(" "))
     starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - _STEM_CHARS + 1, F.lit(1)))
     stems = F.array_distinct(F.transform(starts, lambda start: F.substring(marked, start, _STEM_CHARS)))
-    own = evidence(F.col("toxic"), F.col("clean"))
-    pooled = (own + evidence(F.sum("toxic").over(same_stem), F.sum("clean").over(same_stem))) / 2
-    by_stem = counts.withColumn("stem", F.explode(stems)).withColumn("pooled", pooled).where(own > 0)
-    best = by_stem.groupBy("word").agg(F.max("pooled").alias("evidence")).orderBy(F.desc("evidence"), "word").take(most)
+    own = F.col("toxic"), F.col("clean")
+    of_stem = [F.sum(uses).over(Window.partitionBy("stem")) for uses in own]
+    # Among so many words, chance alone gives some a surprise of up to the logarithm of their number.
+    certainty = F.least(F.greatest(surprise(*own), surprise(*of_stem)) / math.log1p(n_words), F.lit(1.0))
+    measures = F.struct(certainty.alias("certainty"), ((evidence(*own) + evidence(*of_stem)) / 2).alias("evidence"))
+    by_stem = counts.withColumn("stem", F.explode(stems)).withColumn(
+        "measures", F.when(evidence(*of_stem) > 0, measures)
+    )
+    leaning = by_stem.where(evidence(*own) > 0).dropna().groupBy("word").agg(F.max("measures").alias("measures"))
+    best = leaning.orderBy(F.desc("measures"), "word").select("word", "measures.*").take(most)
     bar = min(math.log(_TELLING_RATIO), _TELLING_SHARE * best[0].evidence) if best else 0.0
-    telling = [row for row in best if row.evidence > bar]
+    telling = [row for row in best if row.evidence > bar and row.certainty == best[0].certainty]
     return _Lexicon([row.word for row in telling], [row.evidence - bar for row in telling])
 
 
@@ -279,7 +296,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     with work_scope(docs.sparkSession):
         sample = _labelled_sample(docs, labels, training.max_texts)
         # Up to half of the landmarks are telling words. The others are the clean words that get mistaken for them.
-        lexicon = _telling_words(sample, training.landmarks // 2)
+        lexicon = _telling_words(_word_uses(sample), training.landmarks // 2)
         if not lexicon.words or sample.where(~F.col("toxic")).isEmpty():
             return ToxicityModel(KernelMachine(Landmarks([]), np.zeros(0), 0.0), np.zeros(WORST_SENTENCES), 0.0)
         words, machine, clean = lexicon.words, None, Counter([""])
