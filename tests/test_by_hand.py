@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 import pytest
 
 from fleetledger.cli import commands
-from tests.clusters import HOUR, PRICING, QUOTES, event, instance, quote, sensor, task, worked_example
+from tests.clusters import DAY, HOUR, PRICING, QUOTES, event, instance, quote, sensor, task, worked_example
 from tests.support import assert_rows, at, write_lake
 
 NULL = "<NULL>"
@@ -42,6 +42,27 @@ TABLES = {
             event(3, "2024-02-01T02:00", service_name="chat", input_tokens=7, gpu_type="RARE"),
         ],
     ),
+    # Half an hour on one of two machines, five earlier tasks and two later ones, and two weeks and an hour of serving.
+    "site": dict(
+        trace_tasks=[
+            *[task(f"j{n}", start_time=0, end_time=n * n * HOUR) for n in range(1, 6)],
+            task("later", start_time=50 * DAY),
+            task("later", "ps", start_time=50 * DAY, end_time=50 * DAY + HOUR),
+        ],
+        trace_instances=[instance("j1", "w", 0, HOUR / 2, machine="m")],
+        trace_sensors=[sensor("j1", "w", 80)],
+        machine_specs=[dict(machine=name, gpu_type="FAST", cap_gpu=1) for name in ("m", "idle")],
+        machine_metrics=[
+            dict(worker_name="w", machine="m", start_time=start, end_time=end, machine_gpu=load)
+            for start, end, load in [(0, 900, 100), (900, 4_000, 300), (0, HOUR, None)]
+        ],
+        group_tags=[dict(inst_id="i", workload=name) for name in ("bert", "bert", "Bert", None)],
+        usage_events=[
+            event(day, f"2024-02-{day:02}", service_name="chat", input_tokens=tokens)
+            for day, tokens in [(1, 10), (8, 30), (15, 40)]
+        ],
+        price_quotes=[quote("fast.big", usd, "spot", f"2024-01-0{day}") for day, usd in [(1, 1.0), (8, 4.0)]],
+    ),
 }
 
 
@@ -181,6 +202,42 @@ CASES = [
     Case("forecast_quantiles", "step", [("FAST", hour, 2.0, 2.0, 3.0) for hour in range(672, 840)]),
     Case("quantile_scores", "step", [("FAST", 0.5, 0.5, 0.9, 0.0)]),
     Case("forecast_drift", "step", [("FAST", 27, 0.0, 0.5, True)]),
+    Case("tag_distribution", "site", [("bert", 2, 66.67), ("Bert", 1, 33.33)]),
+    Case("crosscheck_machine_metric", "site", [("m", 0, 0.4, 2.5), ("m", 1, None, 3.0)]),
+    Case("dim_machine", "site", [(1, 0.0, 1_800.0), (0, None, None)], columns="n_instances first_start last_end"),
+    Case("runtime_baseline", "site", [("later", "worker", "team_role", 9.0, None), ("later", "ps", "all", 9.0, 1.0)]),
+    Case("forecast_token_demand", "site", [("chat", at("2024-02-22"), 40, 40.0, 40.0)], "p90 > 0"),
+    # The one known error, 20, is added to every hour: 167 idle ones are 20 too high and the busy one 10.
+    Case("token_forecast_scores", "site", [("chat", 3_350 / 40, 0.5 * 3_350 / 168, 0.1 * 3_350 / 168, 1.0)]),
+    Case("spot_price_backtest", "site", [(1, 0.75)] * 3, columns="n_hours wape"),
+    Case("dim_gpu_type", "market", [("MISC", 0, 0.0, 1, "old.mixed", None, None, None, None)], "machines = 0"),
+    Case("dim_workload", "worked", [("evaluator", "auxiliary", True, 1, 0.0)], "requested_gpus = 0"),
+    Case("fleet_utilization_hourly", "worked", [(0.275,), (0.275,), (0.0,), (0.0,)], FAST, "fleet_utilization"),
+    Case(
+        "waste_cube",
+        "worked",
+        [(None, None, None, day, 8.0, 2.2, 0.725) for day in (0, None)],
+        "allocated_gpu_hours = 8",
+    ),
+    Case(
+        "usage_join",
+        "worked",
+        [(False, True, 1.0, 1.2), (False, False, 4.0, None), (True, False, None, None)],
+        "worker_name IN ('w1', 'w3', 'w4', 'w7')",
+        "censored over_request allocated_gpu_hours used_gpu_hours",
+    ),
+    Case(
+        "fct_gpu_usage_hourly",
+        "worked",
+        [("j1", "worker", "w1", hour, 0, "FAST", 0.5, 0.6, True, True) for hour in (0, 1)],
+        "over_request",
+    ),
+    Case(
+        "silver_standardize",
+        "worked",
+        [("j4", "worker", "w6", at("2024-01-01T02:00"), at("2024-01-01T01:00"), False, -1.0, 1, 1.0, None, 0.1, None)],
+        "duration_hours < 0",
+    ),
     Case("annual_tco", "market", [(0.125, yearly_cost(0.125))], columns="fleet_utilization tco_krw"),
     Case(
         "breakeven_months",

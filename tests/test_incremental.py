@@ -1,12 +1,24 @@
 """Deliveries that revise the stored usage fact. The records are made up for the test."""
 
+from operator import itemgetter
+
 import pytest
 
-from fleetledger.plans import gold
+from fleetledger.plans import gold, gold_sql
 from fleetledger.plans.incremental import delivery_to_gold
 from fleetledger.sources.lake import Lake
+from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY, TRACE_SCHEMAS
 from tests.clusters import DAY, HOUR, instance, task
-from tests.support import Stopped, assert_rows, landed, stop_before_publishing, write_lake
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    landed,
+    read_rows,
+    stop_before_publishing,
+    write_lake,
+)
+from tests.test_ingest import loadable
 
 TRACE = dict(
     trace_tasks=[task("kept"), task("resized"), task("cancelled")],
@@ -44,5 +56,21 @@ def test_instalments_a_stop_and_a_repeat_end_in_the_same_fact(spark, tmp_path, m
     assert usage.version() == version and Lake(spark, out).read("delivered_trace_tasks").count() == 6
 
 
+def test_the_sample_delivery_gives_the_fact_of_the_combined_trace(spark, sample, tmp_path):
+    files = sorted(read_rows(sample, "landed_files"), key=itemgetter("collected_at", "file_name"))
+    combined = {}
+    for feed, key in [("trace_tasks", TASK_KEY), ("trace_instances", None), ("trace_sensors", INSTANCE_KEY)]:
+        delivered = [record for _, records in loadable(files, feed) for record in records]
+        rows = read_rows(sample, feed) + [dict(zip(TRACE_SCHEMAS[feed].names, record)) for record in delivered]
+        combined[feed] = list({itemgetter(*key)(row): row for row in rows}.values()) if key else rows
+    totals = f"""
+        SELECT day_index, gpu_type, count(*) AS n_rows, sum(allocated_gpu_hours) AS allocated_gpu_hours,
+            coalesce(sum(used_gpu_hours), 0) AS used_gpu_hours
+        FROM ({gold_sql.FCT_GPU_USAGE_HOURLY}) GROUP BY ALL
+    """
+    found = delivery_to_gold(spark, sample).drop("monitored_gpu_hours", "previous_gpu_hours")
+    assert_matches_sql(found, write_lake(tmp_path, **combined), totals)
+
+
 def test_an_empty_delivery_to_an_empty_trace(spark, empty):
     assert delivery_to_gold(spark, empty).collect() == []
