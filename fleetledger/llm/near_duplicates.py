@@ -4,6 +4,7 @@
 2. A text that shares less than the threshold of its weight with the whole corpus can match nothing, and is done.
 3. The others are sampled and banded. In each bucket, everyone is verified against one leader.
 4. Where a bucket still spans several classes, the texts outside its largest class are verified against all.
+   Texts that share too little weight to match even the bucket's lightest are left out of that.
 
 So the classes are those that verifying every pair in every bucket would give, but a group of close copies
 costs one comparison per text. Comparisons run in tiles of bounded size and emit only links that join classes.
@@ -58,7 +59,7 @@ class Similarity:
     band_samples: int = 5
     block_bytes: int = 2 << 20
 
-    def is_reached(self, overlap: np.ndarray, summed_weights: np.ndarray) -> np.ndarray:
+    def is_reached(self, overlap: np.ndarray | Column, summed_weights: np.ndarray | Column) -> np.ndarray | Column:
         """Whether sets with this overlap and these weights between them are similar enough."""
         return overlap >= (self.threshold - _ROUNDING) * (summed_weights - overlap)
 
@@ -132,14 +133,15 @@ def _verified_links(cases: DataFrame, signed: DataFrame, similarity: Similarity)
         blocks_for(F.col("bytes")).alias("blocks"),
         blocks_for(F.when(is_anchor, F.col("bytes"))).alias("anchor_blocks"),
     )
-    placed = sized.drop("bytes").join(signed, "node").withColumns(
+    placed = sized.drop("bytes").withColumns(
         {
             "block": F.pmod(F.hash("node"), F.when(is_anchor, anchor_blocks).otherwise(blocks)),
             "facing": F.explode(F.sequence(F.lit(0), F.when(is_anchor, blocks).otherwise(anchor_blocks) - 1)),
         }
     )
     tile = ["case", "low", "high"]
-    tiles = placed.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}).select(
+    tiled = stored(placed.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}))
+    tiles = lookup_join(tiled, signed, ["node"]).select(
         *tile, "block", "is_anchor", "class", "weight", "shared_weight", "buckets", "shingles", "weights"
     )
     gathered = tiles.repartition(shuffle_partitions(cases.sparkSession), *tile).sortWithinPartitions(*tile)
@@ -167,17 +169,19 @@ def _near_roots(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that has a smaller one in its class, with the smallest as its ``root``."""
     # The text made of the commonest shingles is the likeliest to be what the others were copied from.
     members = with_group_totals(
-        signed.select("node", "rarity", "bytes", F.explode("buckets").alias("bucket")),
+        signed.select("node", "rarity", "bytes", "weight", "shared_weight", F.explode("buckets").alias("bucket")),
         ["bucket"],
         "node",
         F.min(F.struct("rarity", "node"))["node"].alias("leader"),
         F.count("*").alias("members"),
+        F.min("weight").alias("lightest"),
         narrow=lambda buckets: buckets.where(F.col("members") > 1),
     )
-    members = stored(members.drop("rarity"))
+    may_match = similarity.is_reached(F.col("shared_weight"), F.col("weight") + F.col("lightest"))
+    follows = (F.col("node") != F.col("leader")) & (F.col("members") > 2) & may_match
+    members = stored(members.select("bucket", "node", "bytes", "leader", follows.alias("is_open")))
     first = connected_components(_verified_links(_leader_cases(members), signed, similarity))
-    followers = members.where((F.col("node") != F.col("leader")) & (F.col("members") > 2))
-    more = _verified_links(_open_cases(followers, first), signed, similarity)
+    more = _verified_links(_open_cases(members.where("is_open"), first), signed, similarity)
     return connected_components(first.toDF("one", "other").union(more))
 
 
