@@ -3,13 +3,15 @@
 The rule in ``anomalies.score_daily_costs`` can't score a series' first and last days, lets one outlier
 hide another by widening the deviation, and sees total cost but not waste. Whether that matters is
 measured on the last days, which the learned detector never saw, against incidents that people confirmed.
-A second plain rule competes too: a quartile fence on the team's earlier cost and waste.
+A second plain rule competes too: a quartile fence on the team's earlier cost and waste. So does
+raising an alarm every day, which scores well wherever incidents are common.
 
 The detector is a logistic regression on how a day differs from the team's earlier days, so each alarm can
 name the signal that contributed most. Without confirmed incidents it learns nothing and isn't adopted.
 """
 
 from dataclasses import dataclass
+from statistics import median_low
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -26,8 +28,6 @@ HELD_OUT_SHARE = 0.25
 MIN_EARLIER_DAYS = 3
 # Tukey's "far out": this many interquartile ranges above the upper quartile.
 FENCE = 3.0
-# A missed incident is taken to cost twice as much as a false alarm.
-ALARM_PROBABILITY = 1 / 3
 # The rule's limits count as shown if it finds less than this share of at least this many incidents.
 MIN_INCIDENTS, SUFFICIENT_RECALL = 5, 0.8
 # And the learned detector must beat the F1 score of every plain rule by this much to be worth its complexity.
@@ -70,6 +70,8 @@ def _signals() -> dict[str, Column]:
         "unusual_waste": against_usual(waste),
         "more_jobs": against_usual(jobs),
         "larger_jobs": against_usual(hours / jobs),
+        "one_outsized_job": against_usual(F.col("largest_job_gpu_hours")),
+        "more_failed_work": against_usual(F.col("failed_gpu_hours")),
         "dearer_gpus": against_usual(cost / hours),
     }
 
@@ -117,10 +119,22 @@ def _fit(days: DataFrame, signals: list[str]) -> tuple[dict[str, float], float]:
     return dict(zip(signals, model.coefficients.toArray().tolist())), model.intercept
 
 
+def _alarm_probability(rated: DataFrame) -> float:
+    """The whole percent from which alarms get the best F1 score on the training days; the middle one on ties."""
+    known = rated.where(F.col("has_history") & ~F.col("held_out") & F.col("incident").isNotNull())
+    bins = known.groupBy(F.floor(F.col("probability") * 100)).agg(F.count("*"), F.count_if("incident")).collect()
+    incidents, scores = sum(hits for _, _, hits in bins), {}
+    for cut in range(1, 100):
+        alarms, hits = (sum(row[column] for row in bins if row[0] >= cut) for column in (1, 2))
+        scores[cut] = hits / max(alarms + incidents, 1)
+    return median_low(cut for cut, score in scores.items() if score == max(scores.values())) / 100
+
+
 def _evaluate(judged: DataFrame) -> DataFrame:
     incident = F.col("incident")
     rule, fence = F.col("rule_flagged"), F.col("fence_flagged")
-    detectors = {"rule": rule, "fence": fence, "both_rules": rule | fence, "combined": rule | F.col("learned_flagged")}
+    plain = {"rule": rule, "fence": fence, "both_rules": rule | fence, "every_day": F.lit(True)}
+    detectors = plain | {"combined": rule | F.col("learned_flagged")}
     scores = [F.count("*").alias("held_out_days"), F.count_if(incident).alias("incidents")]
     for name, alarm in detectors.items():
         hits = F.count_if(alarm & incident)
@@ -130,7 +144,7 @@ def _evaluate(judged: DataFrame) -> DataFrame:
             or_zero(F.try_divide(2 * hits, F.count_if(alarm) + F.count_if(incident))).alias(f"{name}_f1"),
         ]
     limits_shown = (F.col("incidents") >= MIN_INCIDENTS) & is_true(F.col("rule_recall") < SUFFICIENT_RECALL)
-    adopted = limits_shown & (F.col("combined_f1") >= F.greatest("rule_f1", "fence_f1", "both_rules_f1") + MIN_F1_GAIN)
+    adopted = limits_shown & (F.col("combined_f1") >= F.greatest(*[f"{name}_f1" for name in plain]) + MIN_F1_GAIN)
     tested = judged.where(F.col("held_out") & incident.isNotNull())
     return tested.agg(*scores).withColumns({"rule_limits_shown": limits_shown, "adopted": adopted})
 
@@ -138,16 +152,17 @@ def _evaluate(judged: DataFrame) -> DataFrame:
 def detect_incidents(scored_days: DataFrame, tickets: DataFrame) -> Detection:
     """Flag team-days with cost by both detectors. ``alert`` follows the learned one only if it is adopted.
 
-    ``scored_days`` is ``score_daily_costs`` by ``team``, with ``waste_cost_krw``, ``allocated_gpu_hours``
-    and ``n_jobs``. ``tickets`` has ``team``, ``day_index`` and ``review_status``; a day without one is no
-    incident, and one whose review is open is neither learned from nor tested on.
+    ``scored_days`` is ``score_daily_costs`` by ``team``, with ``waste_cost_krw``, ``n_jobs``, and the
+    ``allocated_``, ``failed_`` and ``largest_job_gpu_hours``. ``tickets`` has ``team``, ``day_index`` and
+    ``review_status``; a day without one is no incident, and one under open review is neither learned nor tested.
     """
     signals = _signals()
     days = materialize(_labelled_days(scored_days, signals, tickets).hint("rebalance", "team"))
     weights, intercept = _fit(days, list(signals))
     contributions = {name: F.col(name) * weight for name, weight in weights.items()}
     probability = F.when(F.col("has_history"), 1 / (1 + F.exp(-intercept - sum(contributions.values()))))
-    judged = days.withColumns({"probability": probability, "learned_flagged": is_true(probability > ALARM_PROBABILITY)})
+    rated = days.withColumn("probability", probability)
+    judged = rated.withColumn("learned_flagged", is_true(F.col("probability") >= _alarm_probability(rated)))
     evaluation = materialize(_evaluate(judged))
 
     rule, learned = F.col("rule_flagged"), F.col("learned_flagged")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import DAILY
-from fleetledger.functions.measures import total_hours
+from fleetledger.functions.measures import total, total_hours
 from fleetledger.operators.anomalies import outliers, score_daily_costs, score_hourly_costs
 from fleetledger.operators.cost import cost_by
 from fleetledger.operators.incidents import detect_incidents
@@ -48,11 +48,14 @@ def learned_cost_anomalies(
     ``detector_weights`` the model. The truth is the confirmed tickets in ``cost_incidents``.
     """
     lake = Lake(spark, folder)
-    job_days = cost_by(_priced_team_days(lake, region, lake.sensors), "team", "day_index", "job_name")
-    team_days = job_days.groupBy("team", "day_index").agg(
-        F.count("*").alias("n_jobs"),
-        *[F.sum(name).alias(name) for name in ("cost_krw", "waste_cost_krw", "allocated_gpu_hours")],
-    )
+    by_status = cost_by(_priced_team_days(lake, region, lake.sensors), "team", "day_index", "job_name", "status")
+    hours, failed = F.col("allocated_gpu_hours"), F.col("status") == "Failed"
+    sums = [
+        total(name).alias(name) for name in ("cost_krw", "waste_cost_krw", "allocated_gpu_hours", "failed_gpu_hours")
+    ]
+    job_days = by_status.withColumn("failed_gpu_hours", F.when(failed, hours)).groupBy("team", "day_index", "job_name")
+    team_days = job_days.agg(*sums).groupBy("team", "day_index")
+    team_days = team_days.agg(F.count("*").alias("n_jobs"), F.max(hours).alias("largest_job_gpu_hours"), *sums)
     found = detect_incidents(_scored(team_days), lake.read_if_present("cost_incidents"))
     tables = {
         "detector_evaluation": found.evaluation,

@@ -74,9 +74,10 @@ def team_days(spark, wasteful: set[tuple], spiking: set[tuple], storms: set[tupl
     for day in [(f"t{team}", day) for team in range(30) for day in range(60)]:
         cost = rng.uniform(900, 1_100) * (8 if day in spiking else 1)
         waste = cost * (0.95 if day in wasteful else rng.uniform(0.1, 0.2))
-        rows.append((*day, 30 if day in storms else 3, cost, waste, cost / 10))
+        rows.append((*day, 30 if day in storms else 3, cost, waste, cost / 10, 0.0, cost / 20))
     schema = """
-        team string, day_index long, n_jobs long, cost_krw double, waste_cost_krw double, allocated_gpu_hours double
+        team string, day_index long, n_jobs long, cost_krw double, waste_cost_krw double, allocated_gpu_hours double,
+        failed_gpu_hours double, largest_job_gpu_hours double
     """
     return score_daily_costs(fill_gaps(small_frame(spark, rows, schema), ["team"], "day_index"), ["team"])
 
@@ -125,6 +126,7 @@ def test_on_held_out_sample_days_the_detector_finds_what_the_rule_misses(spark,
     flagged = anomalies.learned_cost_anomalies(spark, large_sample, str(tmp_path))
     evaluation = Lake(spark, str(tmp_path)).read("detector_evaluation").first()
     assert evaluation.combined_recall > evaluation.rule_recall
+    assert evaluation.adopted and evaluation.combined_precision > evaluation.every_day_precision
     assert flagged.where("learned_flagged AND main_signal IS NULL").isEmpty()
 
 
