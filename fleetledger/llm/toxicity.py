@@ -113,6 +113,12 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
 
 
+def _once_per_word(margins: Callable[[pa.Array], pa.Array]) -> arrays.Memo:
+    """``margins`` for words as they are written. All the spellings of one plain word share a single call."""
+    remembered = arrays.Memo(margins)
+    return arrays.Memo(lambda words: remembered(_plain(words)))
+
+
 @dataclass(frozen=True)
 class _Lexicon:
     """The first guess: the telling words, and by how much each one's evidence passes the bar."""
@@ -121,7 +127,7 @@ class _Lexicon:
     surplus: list[float]
 
     def margins(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(_plain(words), pa.array(self.words, pa.string()))
+        places = pc.index_in(words, pa.array(self.words, pa.string()))
         return pa.array(self.surplus, pa.float64()).take(places).fill_null(-1.0)
 
 
@@ -134,12 +140,12 @@ class KernelMachine:
     bias: float
 
     def margins(self, words: pa.Array) -> pa.Array:
-        """The margin that each word would give a sentence, positive for a toxic one."""
-        return pa.array((self.landmarks.project(_plain(words), self.coefficients) + self.bias).round(9))
+        """The margin that each plain word would give a sentence, positive for a toxic one."""
+        return pa.array((self.landmarks.project(words, self.coefficients) + self.bias).round(9))
 
     def text_features(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to the margins of their worst sentences, as a matrix."""
-        margins_of = arrays.Memo(self.margins)
+        margins_of = _once_per_word(self.margins)
 
         def features(texts: pa.Array) -> np.ndarray:
             sentences = split_sentences(texts)
@@ -228,7 +234,7 @@ def _training_sentences(sample: DataFrame, judge: _Lexicon | KernelMachine) -> t
     """The toxic sentences and the hardest clean ones, counted by their worst word. Equal sentences count once."""
 
     def start() -> Callable[[pa.Array], list]:
-        margins_of = arrays.Memo(judge.margins)
+        margins_of = _once_per_word(judge.margins)
 
         def worst_sentences(texts: pa.Array) -> list:
             sentences = split_sentences(texts)
