@@ -25,7 +25,7 @@ from fleetledger.llm.counting import Routes
 from fleetledger.llm.documents import document_key, one_row_per, stored, stored_result, unused_name, with_findings
 from fleetledger.llm.shingles import text_digest, weighted_sets
 from fleetledger.llm.skew import with_group_totals
-from fleetledger.llm.tasks import map_batches
+from fleetledger.llm.tasks import chunk_slices, map_batches
 from fleetledger.llm.weighted_minhash import band_keys, consistent_samples, overlaps
 from fleetledger.operators.joins import lookup_join
 from fleetledger.session import shuffle_partitions
@@ -77,8 +77,8 @@ def _signed_sets(sets: DataFrame, copies: DataFrame, similarity: Similarity) ->
         return band_keys(samples, similarity.bands)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            yield [*batch.columns[1:], list(map(buckets_of, *map(as_objects, batch.columns[:5])))]
+        for chunk in (batch[part] for batch in batches for part in chunk_slices(batch["shingles"])):
+            yield [*chunk.columns[1:], list(map(buckets_of, *map(as_objects, chunk.columns[:5])))]
 
     nodes = copies.groupBy("digest").agg(F.min("doc_key.doc_id").cast("long").alias("node")).dropna()
     named = sets.dropDuplicates(["digest"]).join(nodes, "digest")

@@ -1,6 +1,8 @@
 """Running vectorised Python on the executors, in chunks of bounded size."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -45,9 +47,18 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def chunk_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of strings with about ``limit`` bytes, or of lists with about as many items."""
-    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return slices(lengths.to_numpy(), limit)
+    """Slices of strings, or of lists of numbers, with about ``limit`` bytes."""
+    if pa.types.is_list(values.type):
+        return slices(pc.list_value_length(values).to_numpy(), limit // values.type.value_type.byte_width)
+    return slices(pc.binary_length(values).to_numpy(), limit)
+
+
+def _then_release_memory(results: Iterable) -> Iterator:
+    """Spark keeps idle workers for reuse, and each would otherwise go on holding the peak of its last task."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def annotate(
@@ -61,12 +72,15 @@ def annotate(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def chunk_by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         columns_for = start()
         for values in batches:
             for part in chunk_slices(values):
                 yield pa.record_batch(list(columns_for(values[part])), schema=arrow_schema).to_struct_array()
 
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release_memory(chunk_by_chunk(batches))
+
     # Unless it is marked so, a filter on the result would be pushed below it and run it a second time.
     name, found = unused_name(docs, "found"), F.arrow_udf(compute, fields).asNondeterministic()(source)
     return docs.withColumn(name, found).withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
@@ -80,7 +94,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(batches):
+        for columns in _then_release_memory(transform(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
