@@ -55,13 +55,13 @@ class Training:
     """How a model is fitted.
 
     ``max_texts`` bounds the labelled texts of each class that are used. The fit then holds ``WORST_SENTENCES``
-    sentences per text and round, with one number per landmark. ``cost`` is the price of a margin violation, and
+    sentences per text and pass, with one number per landmark. ``cost`` is the price of a margin violation, and
     ``disguise_cost`` that for a made-up variant of a toxic sentence with a character slipped into its worst word.
     """
 
     max_texts: int = 4000
     landmarks: int = 512
-    rounds: int = 4
+    passes: int = 4
     cost: float = 5.0
     disguise_cost: float = 0.2
     decay: float = 0.7
@@ -187,9 +187,8 @@ def _word_uses(sample: DataFrame) -> DataFrame:
         plain, codes = _plain(encoded.dictionary), encoded.indices.to_numpy()
         before = np.append(0, arrays.hash_strings(plain).view(np.int64)[codes])
         before[offsets] = 0
-        return [
-            arrays.as_lists(pa.StructArray.from_arrays([plain.take(codes), before[:-1]], ["word", "before"]), offsets)
-        ]
+        found = pa.StructArray.from_arrays([plain.take(codes), before[:-1]], ["word", "before"])
+        return [arrays.as_lists(found, offsets)]
 
     listed = annotate(sample, F.col("text"), "uses array<struct<word: string, before: long>>", lambda: uses)
     distinct = listed.select("toxic", F.inline("uses")).where(F.col("word") != "").distinct()
@@ -230,11 +229,11 @@ def _telling_words(counts: DataFrame, most: int) -> _Lexicon:
     return _Lexicon([row.word for row in telling], [row.evidence - bar for row in telling])
 
 
-def _training_sentences(sample: DataFrame, judge: _Lexicon | KernelMachine) -> tuple[Counter, Counter]:
+def _training_sentences(sample: DataFrame, scorer: _Lexicon | KernelMachine) -> tuple[Counter, Counter]:
     """The toxic sentences and the hardest clean ones, counted by their worst word. Equal sentences count once."""
 
     def start() -> Callable[[pa.Array], list]:
-        margins_of = _once_per_word(judge.margins)
+        margins_of = _once_per_word(scorer.margins)
 
         def worst_sentences(texts: pa.Array) -> list:
             sentences = split_sentences(texts)
@@ -273,9 +272,8 @@ def _fit_machine(landmarks: Landmarks, toxic: Counter, clean: Counter, training:
 def _look_alikes(clean: Counter, machine: KernelMachine, most: int) -> list[str]:
     """The words of clean sentences that the machine most takes for toxic ones, and that are no landmarks yet."""
     words = sorted(clean.keys() - {"", *machine.landmarks.words})
-    losses = squared_hinge(
-        -machine.margins(pa.array(words, pa.string())).to_numpy()
-    )[0] * [clean[word] for word in words]
+    margins = machine.margins(pa.array(words, pa.string())).to_numpy()
+    losses = squared_hinge(-margins)[0] * [clean[word] for word in words]
     return [words[number] for number in np.argsort(-losses, kind="stable")[:most]]
 
 
@@ -306,11 +304,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         if not lexicon.words or sample.where(~F.col("toxic")).isEmpty():
             return ToxicityModel(KernelMachine(Landmarks([]), np.zeros(0), 0.0), np.zeros(WORST_SENTENCES), 0.0)
         words, machine, clean = lexicon.words, None, Counter([""])
-        for rounds_left in range(training.rounds, 0, -1):
+        for passes_left in range(training.passes, 0, -1):
             toxic, hard = _training_sentences(sample, machine or lexicon)
             clean |= hard
             if machine:
-                words = words + _look_alikes(clean, machine, (training.landmarks - len(words)) // rounds_left)
+                words = words + _look_alikes(clean, machine, (training.landmarks - len(words)) // passes_left)
             machine = _fit_machine(Landmarks(words, training.decay, training.power), toxic, clean, training)
         return _calibrated(machine, sample)
 

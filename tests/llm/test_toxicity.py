@@ -26,7 +26,7 @@ def model(spark):
     rows = [(n, f"{prose(n, 6)} {INSULTS[n % 3] if n % 4 == 0 else 'block'} {prose(-n, 3)}") for n in range(600)]
     labels = [(n, int(n % 4 == 0)) for n in range(600)] + [(None, 1), (901, 1), (902, None), (905, 0), (907, 0), (0, 0)]
     return fit_toxicity(
-        with_extras(frame(spark, rows + ODD_ROWS), "toxic"), labels_of(spark, labels), Training(rounds=2)
+        with_extras(frame(spark, rows + ODD_ROWS), "toxic"), labels_of(spark, labels), Training(passes=2)
     )
 
 
