@@ -20,7 +20,8 @@ TABLES = {
         trace_tasks=[task("j")],
         trace_instances=[instance("j", "a", 0, 672 * HOUR), instance("j", "b", 504 * HOUR, 672 * HOUR)],
         trace_sensors=[sensor("j", "a", 25)],
-        **PRICING,
+        machine_specs=[dict(machine="m", gpu_type="FAST", cap_gpu=4)],
+        **PRICING | {"price_quotes": [*QUOTES, quote("fast.big", 0.15, "reserved"), quote("fast.big", 0.1, "spot")]},
     ),
     # Three hours on a fast and on an old card. Spot is first quoted half an hour in, and later revised.
     "market": PRICING
@@ -238,6 +239,8 @@ CASES = [
         [("j4", "worker", "w6", at("2024-01-01T02:00"), at("2024-01-01T01:00"), False, -1.0, 1, 1.0, None, 0.1, None)],
         "duration_hours < 0",
     ),
+    # A whole node of four undercuts three reserved GPUs, and none of this work may go to the cheaper spot.
+    Case("procurement_mix", "step", [("FAST", 0.0, 4, 0, 0.0, 0.0, 168 * yearly_cost(0.25 / 4) / 8_760)]),
     Case("annual_tco", "market", [(0.125, yearly_cost(0.125))], columns="fleet_utilization tco_krw"),
     Case(
         "breakeven_months",
