@@ -54,10 +54,10 @@ def equal_runs(ordered: np.ndarray) -> np.ndarray:
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut items into slices whose sizes add up to ``limit`` at most. A larger item is a slice of its own."""
+    """Cut items into slices that each end with the item by which their sizes reach ``limit``."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        stop = min(len(sizes), int(np.searchsorted(offsets, offsets[start] + limit)))
         yield slice(start, stop)
         start = stop
 

@@ -19,7 +19,6 @@ from fleetledger.llm.counting import MESSAGES, Routes, corpus_counts, pack, read
 from fleetledger.llm.documents import text_or_empty
 from fleetledger.llm.tasks import chunk_slices, map_batches
 
-_CHUNK_BYTES = 8 << 20
 _SETS = "digest binary, weight double, shared_weight double, rarity double, shingles binary, weights binary"
 
 
@@ -94,7 +93,7 @@ def weighted_sets(
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        chunks = (batch[part] for batch in batches for part in chunk_slices(batch["text"], _CHUNK_BYTES))
+        chunks = (batch[part] for batch in batches for part in chunk_slices(batch["text"]))
         for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
             shingles, counts, postings = _count_chunk(chunk["digest"], chunk["text"], width)
             if len(shingles):

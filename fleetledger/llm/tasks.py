@@ -22,6 +22,7 @@ from fleetledger.llm.documents import unused_name
 from fleetledger.session import shared_folder
 
 CHUNK_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: WeakSet = WeakSet()
 
@@ -46,6 +47,16 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send one chunk at a time unless the session names a batch size itself.
+
+    A batch is held several times over outside the heap, in the JVM and in the worker, so large ones cost dearly.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def chunk_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of strings, or of lists of numbers, with about ``limit`` bytes."""
     if pa.types.is_list(values.type):
@@ -68,7 +79,7 @@ def annotate(
 
     Each task calls ``start`` once, for a function from a chunk of values to the new columns.
     """
-    ship_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -90,7 +101,7 @@ def map_batches(
     rows: DataFrame, schema: str, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 ) -> DataFrame:
     """Run ``transform`` over each partition's batches. It yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
