@@ -67,6 +67,18 @@ class HotKeys:
         return F.when(key_hash.isin(hashes.tolist()), parts_of[key_hash]).otherwise(1)
 
 
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    salts = (hot_keys or HotKeys(rows, keys)).salts(keys)
+    if salts is None:
+        return rows.join(lookup, keys, how)
+    # The partition number parts exact copies. Row order plays no role, so a retried task salts alike.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
 ) -> DataFrame:
@@ -76,13 +88,14 @@ def lookup_join(
     the lookup rows of those keys are repeated. Pass ``hot_keys`` to share a sample between joins, or to take it
     from a frame with the same spread of keys that is cheaper to scan than ``rows``.
     """
-    keys = list(keys)
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    salts = (hot_keys or HotKeys(rows, keys)).salts(keys)
-    if salts is None:
-        return rows.join(lookup, keys, how)
-    # The partition number parts exact copies. Row order plays no role, so a retried task salts alike.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, list(keys), how, hot_keys)
+
+
+def wide_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a table of long values, which is never broadcast.
+
+    Long values that resemble each other compress a hundredfold, so small files prove nothing about their size.
+    """
+    return _salted_join(rows, lookup.hint("merge"), list(keys), how)

@@ -11,8 +11,10 @@ from tests.support import write_lake
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Tasks and stages get further attempts, as on a cluster, so that tests can show that results survive them.
+        "local[*,2]",
         {
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -6,8 +6,9 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import HotKeys, lookup_join, narrowed_to
+from fleetledger.operators.joins import HotKeys, lookup_join, narrowed_to, wide_lookup_join
 from fleetledger.plans import cost, profile, quality, waste
+from fleetledger.session import is_small, materialize
 from tests.support import AS_IF_LARGE, assert_rows, at, physical_plan, rows_of, settings
 
 
@@ -50,6 +51,17 @@ def test_nothing_is_broadcast_unless_it_is_proven_small(spark, sample):
         assert "Broadcast" not in physical_plan(cost.top_wasteful_jobs(spark, sample))
 
 
+@pytest.mark.parametrize("hot_key_rows", ["3", "1000"], ids=["salted", "plain"])
+def test_long_values_in_small_files_are_not_broadcast(spark, hot_key_rows):
+    lookup = materialize(spark.range(2_000).withColumn("tag", F.repeat(F.lit("x"), 10_000)))
+    rows = spark.range(30).select((F.col("id") % 2).alias("id"))
+    assert is_small(lookup)
+    with settings(spark, {"spark.fleetledger.hotKeyRows": hot_key_rows}):
+        joined = wide_lookup_join(rows, lookup, ["id"]).select("id", F.length("tag"))
+        assert_rows(joined, [(0, 10_000), (1, 10_000)] * 15)
+    assert "Broadcast" not in physical_plan(joined)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(cost.top_wasteful_jobs(spark, sample)))
 
