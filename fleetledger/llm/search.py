@@ -17,6 +17,7 @@ from fleetledger.llm.tasks import ship_library
 # A cost is a negated score, so that ascending order of (cost, id) is the ranking.
 _LISTS = "query_id long, shard int, best array<struct<cost: long, vec_id: long>>"
 _SCORES_AT_ONCE = 4_000_000
+_COMPONENT_BYTES = 8
 _NOT_A_CANDIDATE = np.iinfo(np.int64).max
 _LARGEST_SCORE = _NOT_A_CANDIDATE - 1
 
@@ -72,6 +73,12 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -
     return query_ids, pa.concat_arrays(lists)
 
 
+def _parts(vectors: DataFrame, max_rows: int, max_bytes: int) -> int:
+    """Into how many parts to cut the vectors, so that each one's matrix is within both limits."""
+    rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    return max(1, math.ceil(rows / max_rows), min(rows, math.ceil(rows * width * _COMPONENT_BYTES / max_bytes)))
+
+
 def top_k_search(
     queries: DataFrame,
     corpus: DataFrame,
@@ -80,6 +87,7 @@ def top_k_search(
     block_rows: int = 16_384,
     shard_rows: int = 16_384,
     fan_in: int = 64,
+    matrix_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -87,15 +95,15 @@ def top_k_search(
     and a query gets all candidates if there are fewer than ``k``. With ``exclude_self`` its own id is none.
     Rows with a null id, vector or component take no part. A repeated id counts once, with its smallest vector.
     Shorter vectors count as padded with zeros, and scores beyond 64 bits saturate. A task holds about
-    ``block_rows`` queries and ``shard_rows`` vectors; a merge holds ``fan_in`` lists. If either frame is empty,
-    so is the result.
+    ``block_rows`` queries and ``shard_rows`` vectors, or fewer if they are so long that either matrix would pass
+    ``matrix_bytes``. A merge holds ``fan_in`` lists. If either frame is empty, so is the result.
     """
-    if min(k, block_rows, shard_rows, fan_in - 1) < 1:
-        raise ValueError("k, block_rows and shard_rows must be positive, and fan_in at least 2")
+    if min(k, block_rows, shard_rows, matrix_bytes, fan_in - 1) < 1:
+        raise ValueError("k and the sizes of a tile must be positive, and fan_in at least 2")
     ship_library(corpus.sparkSession)
     usable = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     queries, corpus = queries.where(usable), corpus.where(usable)
-    blocks, shards = max(1, math.ceil(queries.count() / block_rows)), max(1, math.ceil(corpus.count() / shard_rows))
+    blocks, shards = _parts(queries, block_rows, matrix_bytes), _parts(corpus, shard_rows, matrix_bytes)
     row_id, vector = F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
 
     def one_of(parts: int) -> Column:

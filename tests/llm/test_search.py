@@ -32,6 +32,13 @@ def test_many_tiles_and_ties_equal_a_full_sort(spark):
     assert "Join" not in physical_plan(found)
 
 
+def test_long_vectors_are_searched_in_more_tiles(spark):
+    corpus = vectors(spark, [(n, [n] * 1_000) for n in range(12)])
+    found = top_k_search(corpus.where("vec_id = 1"), corpus, k=2, matrix_bytes=24_000)
+    assert_rows(found, [(1, 1, 11, 11_000), (1, 2, 10, 10_000)])
+    assert "collect_list" in physical_plan(found) and "collect_list" not in physical_plan(top_k_search(corpus, corpus))
+
+
 def test_odd_vectors(spark):
     big = 2**31 + 1
     corpus = [
