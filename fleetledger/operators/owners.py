@@ -1,21 +1,27 @@
 """Who a job belongs to."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.measures import labelled, total_hours
-from fleetledger.operators.joins import broadcast_if_small, lookup_join
+from fleetledger.operators.joins import broadcast_if_small, lookup_join, wide_lookup_join
 
 
-def job_owners(jobs: DataFrame, tags: DataFrame) -> DataFrame:
-    """One row per job with its ``user_name``, ``team`` and ``workload`` tag, each possibly null.
+def _join_for(columns: Sequence[str]) -> Callable[..., DataFrame]:
+    """Workload tags are free text of any length, unlike the names of users and teams."""
+    return wide_lookup_join if "workload" in columns else lookup_join
+
+
+def job_owners(jobs: DataFrame, tags: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per job with some of its ``user_name``, ``team`` and ``workload`` tag, each possibly null.
 
     A job may have several tag rows. Its least tag stands for it, so that no work is counted twice.
     """
     one_per_job = tags.groupBy("inst_id").agg(F.min("group_name").alias("team"), F.min("workload").alias("workload"))
-    return lookup_join(jobs.select("job_name", "user_name", "inst_id"), one_per_job, ["inst_id"], "left")
+    owners = _join_for(columns)(jobs.select("job_name", "user_name", "inst_id"), one_per_job, ["inst_id"], "left")
+    return owners.select("job_name", *columns)
 
 
 def with_owner(
@@ -25,11 +31,11 @@ def with_owner(
 
     A job with very many rows is salted. If ``rows`` are already summed ``per_job``, none needs looking for.
     """
-    owners = job_owners(jobs, tags).select("job_name", *columns)
+    owners = job_owners(jobs, tags, columns)
     if per_job:
         owned = rows.join(broadcast_if_small(owners), "job_name", "left")
     else:
-        owned = lookup_join(rows, owners, ["job_name"], "left")
+        owned = _join_for(columns)(rows, owners, ["job_name"], "left")
     return owned.withColumns({name: labelled(name) for name in columns})
 
 
