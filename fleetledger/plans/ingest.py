@@ -22,11 +22,11 @@ from fleetledger.session import materialize, run_together, work_scope
 from fleetledger.sources.delivery import OK, open_delivery
 from fleetledger.sources.folders import Folder
 from fleetledger.sources.lake import Lake
-from fleetledger.sources.schemas import TRACE_SCHEMAS
 from fleetledger.sources.trace_csv import (
     MALFORMED,
+    NULL_CELLS,
+    RECORD_NOTES,
     TRACE_FEEDS,
-    WELL_FORMED,
     judge_files,
     malformed_lines,
     read_feed,
@@ -116,7 +116,7 @@ def _load_feeds(folder: str, bronze: Lake, feeds: Sequence[str], force: bool, st
         if listed[feed]:
             table.replace(without_files(records, files.where(is_malformed)), load_id)
         else:
-            table.publish(replace(parsed[feed], schema=records.drop(WELL_FORMED).schema.json()))
+            table.publish(replace(parsed[feed], schema=records.drop(*RECORD_NOTES).schema.json()))
 
     refused = strict and complaints
     run_together(spark, [partial(publish, feed) for feed in tables if feed in listed and not refused])
@@ -141,7 +141,7 @@ def bronze_ingest(
 
 
 def _ingest_stats(bronze: Lake, feeds: Sequence[str]) -> DataFrame:
-    """Files, rows and sizes per feed. Rows and nulls are counted in the stored tables, not on the way in."""
+    """Files, rows and sizes per feed. Rows are counted in the stored tables, not on the way in."""
     loaded = F.col("verdict") == OK
     files = bronze.read(FILE_VERDICTS).groupBy("feed")
     parts = [
@@ -149,17 +149,16 @@ def _ingest_stats(bronze: Lake, feeds: Sequence[str]) -> DataFrame:
             F.count_if(loaded).alias("files_loaded"),
             F.count_if(~loaded).alias("files_rejected"),
             F.lit(0).alias("n_rows"),
-            F.lit(0).alias("null_cells"),
+            F.sum(F.when(loaded, F.col(NULL_CELLS)).otherwise(0)).alias(NULL_CELLS),
             (total(F.when(loaded, F.col("size_bytes"))) / BYTES_PER_MB).alias("csv_mb"),
             F.lit(0.0).alias("parquet_mb"),
         )
     ]
     for feed in feeds:
-        table, columns = bronze.table(feed), TRACE_SCHEMAS[feed].names
+        table = bronze.table(feed)
         stored = table.read().agg(
             F.lit(feed).alias("feed"),
             F.count("*").alias("n_rows"),
-            total(sum(F.col(name).isNull().cast("int") for name in columns)).alias("null_cells"),
             F.lit(table.stored_bytes() / BYTES_PER_MB).alias("parquet_mb"),
         )
         parts.append(stored)
@@ -174,7 +173,7 @@ def bronze_task_rows(
     bronze = output_lake(spark, out, "bronze")
     if _load_feeds(folder, bronze, ["trace_tasks"], force, strict):
         return bronze.table("trace_tasks").read()
-    return read_feed(open_delivery(spark, folder), "trace_tasks").drop(WELL_FORMED)
+    return read_feed(open_delivery(spark, folder), "trace_tasks").drop(*RECORD_NOTES)
 
 
 def convert_csv_tables(spark: SparkSession, folder: str, out: str, force: bool = False) -> DataFrame:

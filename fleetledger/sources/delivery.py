@@ -28,7 +28,7 @@ OK = "ok"
 FILE_COLUMNS = ["file_name", "feed", "collected_at"]
 
 # Files up to this size are hashed in memory; larger ones are streamed through the hash.
-MAX_BUFFERED_BYTES = 256 * 1024 * 1024
+MAX_BUFFERED_BYTES = 32 * 1024 * 1024
 _LINES_PER_BLOCK = 2_048
 
 

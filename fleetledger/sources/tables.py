@@ -33,7 +33,7 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 _WRITE = "write_id"
 _POINTERS = "_published"
 # Dictionaries of ids and measurements take much of a write's time and save little that zstd doesn't.
-_FEW_VALUED = ("task_name", "status", "gpu_type", "gpu_name", "market", "source_file", "collected_at", "hour_index")
+_FEW_VALUED = "task_name status gpu_type gpu_name market source_file collected_at null_cells hour_index".split()
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",

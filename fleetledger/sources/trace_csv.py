@@ -9,7 +9,6 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.measures import or_zero
 from fleetledger.functions.parsing import DECIMAL, csv_fields, csv_record_pattern, matches, raw_csv_fields, unquoted
 from fleetledger.operators.joins import lookup_join
 from fleetledger.operators.summaries import union_all
@@ -18,7 +17,9 @@ from fleetledger.sources.schemas import NUMBER, TRACE_SCHEMAS
 
 TRACE_FEEDS = tuple(TRACE_SCHEMAS)
 MALFORMED = "malformed"
-WELL_FORMED = "well_formed"
+WELL_FORMED, NULL_CELLS = "well_formed", "null_cells"
+# What ``read_feed`` notes about each record, so that files can be judged without reading their values again.
+RECORD_NOTES = (WELL_FORMED, NULL_CELLS)
 
 
 def _is_well_formed(feed: str) -> Column:
@@ -51,26 +52,30 @@ def read_trace_csv(spark: SparkSession, feed: str, path: str) -> DataFrame:
 def read_feed(delivery: Delivery, feed: str, numbered: bool = False) -> DataFrame:
     """The typed records of a feed's intact files, stamped with ``source_file`` and ``collected_at``.
 
-    Lines are checked and parsed in the same pass. A record's values mean nothing unless it is ``well_formed``.
+    Lines are checked and parsed, and their ``null_cells`` counted, in the same pass. A record's values mean
+    nothing unless it is ``well_formed``.
     """
     lineage = [F.col("file_name").alias("source_file"), "collected_at", *(["line_number"] if numbered else [])]
-    return _parsed(delivery.intact_lines([feed], numbered), feed, *lineage, _is_well_formed(feed).alias(WELL_FORMED))
+    records = _parsed(delivery.intact_lines([feed], numbered), feed, *lineage, _is_well_formed(feed).alias(WELL_FORMED))
+    return records.withColumn(NULL_CELLS, sum(F.isnull(name).cast("int") for name in TRACE_SCHEMAS[feed].names))
 
 
 def judge_files(audit: DataFrame, records: Iterable[DataFrame]) -> DataFrame:
-    """The audit, in which an intact file with ``bad_lines`` among its records has the verdict ``malformed``."""
-    bad = union_all(rows.where(~F.col(WELL_FORMED)).select(F.col("source_file").alias("file_name")) for rows in records)
-    counts = bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
-    files = audit.join(counts, "file_name", "left").withColumn("bad_lines", or_zero("bad_lines"))
+    """The audit with each file's ``bad_lines`` and ``null_cells``. An intact file with bad lines is ``malformed``."""
+    notes = union_all(rows.select(F.col("source_file").alias("file_name"), *RECORD_NOTES) for rows in records)
+    counts = notes.groupBy("file_name").agg(
+        F.count_if(~F.col(WELL_FORMED)).alias("bad_lines"), F.sum(NULL_CELLS).alias(NULL_CELLS)
+    )
+    files = audit.join(counts, "file_name", "left").fillna(0, ["bad_lines", NULL_CELLS])
     verdict = F.col("verdict")
     return files.withColumn("verdict", F.when((verdict == OK) & (F.col("bad_lines") > 0), MALFORMED).otherwise(verdict))
 
 
 def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of ``read_feed`` whose file isn't among the distinct ``file_name`` of ``files``, without the flag."""
+    """The records of ``read_feed`` whose file isn't among the distinct ``file_name`` of ``files``, without notes."""
     unwanted = files.select(F.col("file_name").alias("source_file"), F.lit(True).alias("unwanted"))
     marked = lookup_join(records, unwanted, ["source_file"], "left")
-    return marked.where(F.col("unwanted").isNull()).select(*records.drop(WELL_FORMED).columns)
+    return marked.where(F.col("unwanted").isNull()).select(*records.drop(*RECORD_NOTES).columns)
 
 
 def _first_bad_number(feed: str) -> Column:
