@@ -1,8 +1,8 @@
 """A pair of Bloom filters that finds the hashes which may occur twice in a corpus.
 
-All the bits of a hash lie in one 64-bit word. ``once`` has the bits that any hash set, and ``twice`` those that
-were set again, so two pairs merge exactly and in any order. A repeated hash has all its bits in ``twice``.
-Tasks pass on only the words that they touched, and each segment of the filters is merged by a task of its own.
+The range of hashes is cut into segments, and a task of its own fills each segment's filters. A hash goes into
+``once``, and also into ``twice`` if it was there already. ``once`` grows with the corpus but never leaves its
+task. Only ``twice`` is gathered, and it need hold no more than the hashes that repeat.
 """
 
 import math
@@ -12,74 +12,89 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetledger.llm.arrays import as_objects, equal_runs, ranges
+from fleetledger.llm.arrays import as_objects, equal_runs, mix
 from fleetledger.llm.tasks import map_batches
 
-BITS_PER_HASH = 16
+# Bits for each hash of the corpus. A hash that repeats is there twice at least, so it gets 8 or more in ``twice``.
+ONCE_BITS, TWICE_BITS = 16, 4
+HASHES_PER_SEGMENT = 2_000_000
+# With more hashes than this for each of its bits, ``twice`` would be too full to pay for building it.
+_MAX_HASHES_PER_BIT = 8
 _PROBES = 4
-_SEGMENT_WORDS = 1 << 14
-_SEGMENT_BYTES = 8 * _SEGMENT_WORDS
-_TOUCHED_WORD = np.dtype([("word", np.uint16), ("once", np.uint64), ("twice", np.uint64)])
-
-
-def _addresses(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of each hash, and its bits in that word."""
-    bits = np.zeros(len(hashes), np.uint64)
-    for probe in range(_PROBES):
-        bits |= np.uint64(1) << (hashes >> np.uint64(6 * probe) & np.uint64(63))
-    return (hashes >> np.uint64(6 * _PROBES)).astype(np.int64) % n_words, bits
-
-
-def _insert(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words that these hashes touch in a new pair of filters, in order, with their ``once`` and ``twice`` bits."""
-    words, once = _addresses(hashes, n_words)
-    order = np.argsort(words)
-    words, once, twice = words[order], once[order], np.zeros_like(once)
-    while (is_second := ranges(0, np.diff(equal_runs(words))) % 2 == 1).any():
-        second = np.flatnonzero(is_second)
-        twice[second - 1] |= twice[second] | once[second - 1] & once[second]
-        once[second - 1] |= once[second]
-        words, once, twice = words[~is_second], once[~is_second], twice[~is_second]
-    return words, once, twice
-
-
-def _merge_segment(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once, twice = np.zeros((2, _SEGMENT_WORDS), np.uint64)
-    for batch in batches:
-        for packed in as_objects(batch["touched"]):
-            part = np.frombuffer(packed, _TOUCHED_WORD)
-            twice[part["word"]] |= part["twice"] | once[part["word"]] & part["once"]
-            once[part["word"]] |= part["once"]
-    yield pa.record_batch({"segment": pa.repeat(key[0], 1), "twice": [twice.tobytes()]})
+
+
+class BloomFilter:
+    """A set of 64-bit hashes that may hold others by mistake. All the bits of a hash lie in one word."""
+
+    def __init__(self, words_per_segment: int, segments: int = 1):
+        self.words = np.zeros((segments, words_per_segment), np.uint64)
+
+    def _addresses(self, hashes: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """The segment and word of each hash, and its bits in that word."""
+        (segments, width), bits = self.words.shape, np.zeros(len(hashes), np.uint64)
+        for probe in range(_PROBES):
+            bits |= np.uint64(1) << (hashes >> np.uint64(6 * probe) & np.uint64(63))
+        return (_segment_of(hashes, segments), (mix(hashes) % np.uint64(width)).astype(np.int64)), bits
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Put these hashes in."""
+        np.bitwise_or.at(self.words, *self._addresses(hashes))
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may have been added."""
+        words, bits = self._addresses(hashes)
+        return self.words[words] & bits == bits
+
+    @classmethod
+    def of_everything(cls) -> "BloomFilter":
+        """A filter that rules out no hash."""
+        full = cls(1)
+        full.words = ~full.words
+        return full
+
+
+def _segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int64) * segments >> 32
 
 
 def twice_seen_filter(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int, max_bytes: int
-) -> np.ndarray:
+    rows: DataFrame,
+    hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+    expected: int,
+    max_bytes: int,
+    hashes_per_segment: int = HASHES_PER_SEGMENT,
+) -> BloomFilter:
     """Build the filters over about ``expected`` hashes of ``rows`` and return ``twice``, ``max_bytes`` at most.
 
-    With more hashes than that has room for, more of them are wrongly suspected. Once there is not even a bit
-    for each, nothing is built and all are suspected. No repeat is ever missed.
+    If more hashes repeat than that has room for, more of the others are wrongly suspected. Where next to all
+    would be, nothing is built and all are. No repeat is ever missed, in whatever order the hashes arrive.
     """
-    segments = min(math.ceil(expected * BITS_PER_HASH / 8 / _SEGMENT_BYTES), max_bytes // _SEGMENT_BYTES)
-    if expected >= 8 * _SEGMENT_BYTES * segments:
-        return ~np.zeros(1, np.uint64)
-
-    def touch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for hashes in (part for batch in batches for part in hashes_of(batch)):
-            words, once, twice = _insert(hashes, segments * _SEGMENT_WORDS)
-            segment, place = np.divmod(words, _SEGMENT_WORDS)
-            touched, edges = np.rec.fromarrays([place, once, twice], _TOUCHED_WORD), equal_runs(segment)
-            yield [segment[edges[:-1]], [touched[start:stop].tobytes() for start, stop in zip(edges, edges[1:])]]
-
-    parts = map_batches(rows, "segment long, touched binary", touch)
-    twice = np.zeros((segments, _SEGMENT_WORDS), np.uint64)
-    for segment, bits in parts.groupBy("segment").applyInArrow(_merge_segment, "segment long, twice binary").collect():
-        twice[segment] = np.frombuffer(bits, np.uint64)
-    return twice.ravel()
-
-
-def suspected(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash may have been inserted more than once."""
-    words, bits = _addresses(hashes, len(twice))
-    return twice[words] & bits == bits
+    segments = max(1, math.ceil(expected / hashes_per_segment))
+    once_words, twice_words = (math.ceil(expected * bits / 64 / segments) for bits in (ONCE_BITS, TWICE_BITS))
+    twice_words = min(twice_words, max_bytes // 8 // segments)
+    if expected >= _MAX_HASHES_PER_BIT * 64 * twice_words * segments:
+        return BloomFilter.of_everything()
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in (part for batch in batches for part in hashes_of(batch)):
+            # Two copies say as much as any number, so a line that most documents have is no burden to its segment.
+            distinct, counts = np.unique(chunk, return_counts=True)
+            hashes = np.repeat(distinct, counts.clip(max=2))
+            segment = _segment_of(hashes, segments)
+            edges = equal_runs(segment)
+            yield [segment[edges[:-1]], [hashes[start:stop].tobytes() for start, stop in zip(edges, edges[1:])]]
+
+    def fill(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = BloomFilter(once_words), BloomFilter(twice_words)
+        for batch in batches:
+            arrived = np.frombuffer(b"".join(as_objects(batch["hashes"])), np.uint64)
+            hashes, counts = np.unique(arrived, return_counts=True)
+            twice.add(hashes[(counts > 1) | once.may_hold(hashes)])
+            once.add(hashes)
+        yield pa.record_batch({"segment": pa.repeat(key[0], 1), "words": [twice.words.tobytes()]})
+
+    by_segment = map_batches(rows, "segment long, hashes binary", route).groupBy("segment")
+    gathered = BloomFilter(twice_words, segments)
+    for segment, words in by_segment.applyInArrow(fill, "segment long, words binary").collect():
+        gathered.words[segment] = np.frombuffer(words, np.uint64)
+    return gathered

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fleetledger.llm.arrays import as_lists, as_objects, offsets_of
-from fleetledger.llm.bloom import suspected, twice_seen_filter
+from fleetledger.llm.bloom import twice_seen_filter
 from fleetledger.llm.documents import document_key, stored, text_or_empty, unused_name, with_findings, without_lines
 from fleetledger.llm.tasks import annotate, chunk_slices
 from fleetledger.operators.joins import lookup_join
@@ -55,7 +55,7 @@ def suspect_lines(docs: DataFrame, min_chars: int = 1, max_filter_bytes: int = M
     def find_suspects(texts: pa.Array) -> list:
         keys, hashes = _line_keys(texts, min_chars)
         suspects: list[list] = [[] for _ in range(len(texts))]
-        for row, key, lines in compress(keys, suspected(shared.value, hashes)):
+        for row, key, lines in compress(keys, shared.value.may_hold(hashes)):
             suspects[row].append((sha256(key).digest(), lines))
         return [suspects]
 

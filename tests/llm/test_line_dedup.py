@@ -7,6 +7,7 @@ from fleetledger.llm import queries_sql
 from fleetledger.llm.line_dedup import MAX_BROADCAST_BYTES, dedup_lines, suspect_lines
 from fleetledger.llm.queries import repeated_lines
 from tests.llm.corpora import ODD_ROWS, assert_query_matches_sql, frame, prose, with_extras
+from tests.llm.faults import failing_first_attempts, losing_shuffles
 from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings
 
 WITH_AND_WITHOUT_BROADCASTS = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0])
@@ -50,6 +51,12 @@ def test_only_repeats_are_suspected_and_texts_stay_in_place(spark):
     assert "Exchange" not in physical_plan(dedup_lines(docs))
 
 
+def test_failed_tasks_and_lost_shuffles_count_no_line_twice(spark):
+    rows = [(n, f"own {n}\npair {n // 2}\ntriple {n % 20}") for n in range(60)]
+    with failing_first_attempts(), losing_shuffles(spark):
+        assert_rows(dedup_lines(frame(spark, rows), min_documents=3), by_hand(rows, 3, keep_first=True))
+
+
 def test_short_keys_can_be_spared(spark):
     found = dedup_lines(frame(spark, [(1, "éé\nlonger"), (2, "éé\nlonger")]), min_chars=3)
     assert_rows(found.select("doc_id", "text"), [(1, "éé\nlonger"), (2, "éé")])
