@@ -27,7 +27,7 @@ from fleetledger.llm.shingles import text_digest, weighted_sets
 from fleetledger.llm.skew import with_group_totals
 from fleetledger.llm.tasks import chunk_slices, map_batches
 from fleetledger.llm.weighted_minhash import band_keys, consistent_samples, overlaps
-from fleetledger.operators.joins import lookup_join
+from fleetledger.operators.joins import lookup_join, wide_lookup_join
 from fleetledger.session import shuffle_partitions
 
 # Weights are stored in single precision; a similarity this close to the threshold reaches it.
@@ -81,7 +81,8 @@ def _signed_sets(sets: DataFrame, copies: DataFrame, similarity: Similarity) ->
             yield [*chunk.columns[1:], list(map(buckets_of, *map(as_objects, chunk.columns[:5])))]
 
     nodes = copies.groupBy("digest").agg(F.min("doc_key.doc_id").cast("long").alias("node")).dropna()
-    named = sets.dropDuplicates(["digest"]).join(nodes, "digest")
+    # The sets of near copies compress so well that Spark would take them for small enough to broadcast.
+    named = sets.dropDuplicates(["digest"]).hint("merge").join(nodes, "digest")
     ordered = named.select("digest", "weight", "shared_weight", "shingles", "weights", "rarity", "node")
     signed = map_batches(ordered, _SIGNED_SETS, sign)
     return signed.withColumn("bytes", F.octet_length("shingles") + F.octet_length("weights") + _ROW_BYTES)
@@ -141,7 +142,7 @@ def _verified_links(cases: DataFrame, signed: DataFrame, similarity: Similarity)
     )
     tile = ["case", "low", "high"]
     tiled = stored(placed.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}))
-    tiles = lookup_join(tiled, signed, ["node"]).select(
+    tiles = wide_lookup_join(tiled, signed, ["node"]).select(
         *tile, "block", "is_anchor", "class", "weight", "shared_weight", "buckets", "shingles", "weights"
     )
     gathered = tiles.repartition(shuffle_partitions(cases.sparkSession), *tile).sortWithinPartitions(*tile)

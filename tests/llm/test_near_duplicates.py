@@ -12,6 +12,7 @@ from fleetledger.llm.queries import near_duplicates
 from fleetledger.llm.weighted_minhash import consistent_samples, overlaps
 from fleetledger.operators.summaries import small_frame
 from tests.llm.corpora import ODD_ROWS, edited, frame, prose, with_extras
+from tests.llm.faults import failing_first_attempts, losing_shuffles
 from tests.support import AS_IF_LARGE, read_rows, rows_of, settings
 
 
@@ -78,6 +79,13 @@ def test_loose_families_and_chains_lose_no_link_across_tiles(spark):
         assert sorted(rows_of(found.select("doc_id", "class_id"))) == sorted(expected.items())
 
 
+def test_classes_survive_failed_tasks_and_lost_shuffles(spark):
+    rows = [(n, edited(prose(n % 10, 150), n, n % 4)) for n in range(60)]
+    with failing_first_attempts(), losing_shuffles(spark):
+        found = rows_of(near_duplicate_classes(frame(spark, rows)).select("doc_id", "class_id"))
+    assert sorted(found) == sorted(classes_by_all_pairs(rows).items())
+
+
 def test_odd_rows_have_defined_classes(spark):
     rows = [*ODD_ROWS, (950, edited(ODD_ROWS[5][1], 1, 100)), (951, "The SAME\nrow  twice")]
     found = near_duplicate_classes(with_extras(frame(spark, rows), "class_id doc_key digest node salt"))
