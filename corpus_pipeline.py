@@ -5,11 +5,14 @@ All stages read texts of any length whole, accept nulls in any column, turn no r
 any columns other than ``DOCUMENT_COLUMNS``. Repeated rows fare alike until the third stage keeps one of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm import bpe
-from fleetledger.llm.documents import stored_result, text_or_empty
+from fleetledger.llm.documents import text_or_empty
 from fleetledger.llm.line_dedup import dedup_lines
 from fleetledger.llm.near_duplicates import drop_near_duplicates
 from fleetledger.llm.queries import (
@@ -19,8 +22,9 @@ from fleetledger.llm.queries import (
     standard_mixture,
     toxicity_model,
 )
+from fleetledger.llm.stages import resume_stages, rows_per_stage, run_stages
 from fleetledger.llm.toxicity import score_toxicity
-from fleetledger.sources.lake import Lake
+from fleetledger.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -77,11 +81,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's result is written as Parquet to the shared folder, and removed once the next one's is written.
     """
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that aren't done yet, keep their results, and show how many rows each source has after each."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="folder that holds the documents and their labels")
+    parser.add_argument("out", help="folder for the stages' tables; the last holds the tokens")
+    parser.add_argument("--redo-from", choices=dict(STAGES), help="run this stage and the later ones again")
+    options, spark = parser.parse_args(arguments), build_session()
+    resume_stages(spark, STAGES, options.folder, options.out, options.redo_from)
+    rows_per_stage(spark, STAGES, options.folder, options.out).orderBy(F.desc("documents")).show(truncate=False)
 
-    def through(stages: list) -> DataFrame:
-        if not stages:
-            return Lake(spark, sf_dir).read("documents")
-        *earlier, (_, stage) = stages
-        return stored_result(spark, lambda: stage(spark, through(earlier), sf_dir))
 
-    return through(STAGES)
+if __name__ == "__main__":
+    main()
