@@ -1,11 +1,17 @@
 """Spreading ``[start_time, end_time)`` intervals across clock hours or days. Totals are conserved."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import Period
+from fleetledger.functions.measures import total
+
+# About how many rows one task should split its intervals into. The session setting overrides the default.
+SPLIT_ROWS_SETTING = "spark.fleetledger.splitRowsPerTask"
+SPLIT_ROWS = 250_000
 
 
 def duration() -> Column:
@@ -41,6 +47,20 @@ def split_by_period(rows: DataFrame, period: Period) -> DataFrame:
     return split.withColumn("seconds", period.overlap(start, end, F.col(period.column)))
 
 
+def split_partitions(rows: DataFrame, period: Period) -> int:
+    """How many partitions ``rows`` need for ``split_by_period`` to make a bounded number of rows in each.
+
+    Spark sizes partitions by their bytes, which say nothing of how long the intervals are. This scans the two
+    times. The number steers the work and never the result.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(SPLIT_ROWS_SETTING, str(SPLIT_ROWS)))
+    # An interval stays in one partition, so even an endless one calls for no more than that.
+    share = F.least((duration() / period.seconds + 1) / per_task, F.lit(1.0))
+    needed = completed(rows).agg(total(share)).first()[0]
+    return max(math.ceil(needed), spark.sparkContext.defaultParallelism)
+
+
 def fold_spans(rows: DataFrame, keys: Sequence[str], weights: Mapping[str, Column], period: Period) -> DataFrame:
     """Merge the completed intervals of a key that begin in the same period and end in the same period.
 

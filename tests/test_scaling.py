@@ -1,5 +1,6 @@
 """What keeps the jobs working at scale: hot keys are spread, scans are pruned, and nothing large is broadcast."""
 
+import math
 import re
 from functools import partial
 
@@ -7,9 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import HotKeys, lookup_join, narrowed_to, wide_lookup_join
-from fleetledger.plans import cost, profile, quality, waste
+from fleetledger.operators.usage import hourly_usage_fact
+from fleetledger.plans import cost, incremental, profile, quality, waste
 from fleetledger.session import is_small, materialize
-from tests.support import AS_IF_LARGE, assert_rows, at, physical_plan, rows_of, settings
+from fleetledger.sources.lake import Lake
+from fleetledger.sources.tables import Table
+from tests.clusters import DAY, HOUR, instance, task
+from tests.support import AS_IF_LARGE, assert_rows, at, landed, physical_plan, rows_of, settings, write_lake
+
+HOURS_PER_TASK = 500
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
@@ -80,3 +87,47 @@ def test_a_large_table_is_narrowed_to_a_small_batch_but_not_to_a_large_one(spark
     large, small = spark.range(10_000_000), spark.range(5, 8)
     assert_rows(narrowed_to(large, small), [(5,), (6,), (7,)])
     assert narrowed_to(large, large) is large
+
+
+@pytest.fixture
+def long_runs(tmp_path) -> str:
+    """400 runs of two days, few bytes but 19,200 hours, and a delivery, made up for the test, that repeats one."""
+    return write_lake(
+        tmp_path,
+        trace_tasks=[task("long")],
+        trace_instances=[instance("long", f"w{n}", 0, 2 * DAY) for n in range(400)],
+        landed_files=[landed("again.csv", "trace_instances", f"long,worker,,w0,,,0,{2 * DAY},")],
+    )
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def fullest_tasks(spark, monkeypatch, request):
+    """For each write of the usage fact, the most hours that one task added up."""
+    found, stage = [], Table.stage
+
+    def counted(table, rows, label=None):
+        if table.folder.path.endswith("/fct_gpu_usage_hourly"):
+            found.append(max(row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()))
+        return stage(table, rows, label)
+
+    monkeypatch.setattr(Table, "stage", counted)
+    limits = {
+        "spark.fleetledger.splitRowsPerTask": str(HOURS_PER_TASK),
+        "spark.sql.autoBroadcastJoinThreshold": request.param,
+    }
+    with settings(spark, limits):
+        yield found
+
+
+def test_a_delivery_spreads_the_hours_of_both_builds_over_tasks(spark, long_runs, fullest_tasks):
+    totals = incremental.delivery_to_gold(spark, long_runs)
+    assert_rows(totals, [(day, "FAST", 400 * 24, 401 * 24.0, 0.0, 0.0, 400 * 24.0) for day in (0, 1)])
+    assert len(fullest_tasks) == 2 and max(fullest_tasks) < 3 * HOURS_PER_TASK
+
+
+def test_endless_instances_without_gpus_leave_the_usage_fact_alone(spark, tmp_path):
+    endless = [instance("no_task", "w", 0, end) for end in (1e300, math.inf, math.nan)]
+    folder = write_lake(tmp_path, trace_tasks=[task("a")], trace_instances=[instance("a", "w", 0, HOUR), *endless])
+    lake = Lake(spark, folder)
+    fact = hourly_usage_fact(lake.tasks, lake.instances, lake.sensors)
+    assert_rows(fact, [("a", "worker", "w", 0, 0, "FAST", 1.0, None, False, False)])
