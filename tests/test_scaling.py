@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import HotKeys, lookup_join, narrowed_to, wide_lookup_join
 from fleetledger.operators.usage import hourly_usage_fact
-from fleetledger.plans import cost, incremental, profile, quality, waste
+from fleetledger.plans import cost, gold, incremental, profile, quality, waste
 from fleetledger.session import is_small, materialize
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.tables import Table
@@ -131,3 +131,10 @@ def test_endless_instances_without_gpus_leave_the_usage_fact_alone(spark, tmp_pa
     lake = Lake(spark, folder)
     fact = hourly_usage_fact(lake.tasks, lake.instances, lake.sensors)
     assert_rows(fact, [("a", "worker", "w", 0, 0, "FAST", 1.0, None, False, False)])
+
+
+def test_the_usage_fact_spreads_long_runs_over_tasks_by_their_hours(spark, long_runs, fullest_tasks):
+    hours = [(f"w{n}", hour, hour // 24) for n in range(400) for hour in range(48)]
+    fact = gold.fct_gpu_usage_hourly(spark, long_runs)
+    assert_rows(fact, [("long", "worker", *hour, "FAST", 1.0, None, False, False) for hour in hours])
+    assert len(fullest_tasks) == 1 and max(fullest_tasks) < 3 * HOURS_PER_TASK
