@@ -47,18 +47,18 @@ def split_by_period(rows: DataFrame, period: Period) -> DataFrame:
     return split.withColumn("seconds", period.overlap(start, end, F.col(period.column)))
 
 
-def split_partitions(rows: DataFrame, period: Period) -> int:
+def split_partitions(rows: DataFrame, period: Period) -> int | None:
     """How many partitions ``rows`` need for ``split_by_period`` to make a bounded number of rows in each.
 
     Spark sizes partitions by their bytes, which say nothing of how long the intervals are. This scans the two
-    times. The number steers the work and never the result.
+    times. The number steers the work and never the result. None if one task could make all the rows.
     """
     spark = rows.sparkSession
     per_task = int(spark.conf.get(SPLIT_ROWS_SETTING, str(SPLIT_ROWS)))
     # An interval stays in one partition, so even an endless one calls for no more than that.
     share = F.least((duration() / period.seconds + 1) / per_task, F.lit(1.0))
     needed = completed(rows).agg(total(share)).first()[0]
-    return max(math.ceil(needed), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(needed), spark.sparkContext.defaultParallelism) if needed > 1 else None
 
 
 def fold_spans(rows: DataFrame, keys: Sequence[str], weights: Mapping[str, Column], period: Period) -> DataFrame:

@@ -26,7 +26,7 @@ from fleetledger.operators.intervals import (
     split_partitions,
     unfold_spans,
 )
-from fleetledger.operators.joins import HotKeys, lookup_join
+from fleetledger.operators.joins import HotKeys, broadcast_if_small, lookup_join
 from fleetledger.session import is_small
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
@@ -207,12 +207,14 @@ def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame
     requests = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type")
     hot_keys = HotKeys(lifetimes, INSTANCE_KEY, TASK_KEY)
     runs = lookup_join(_level_hot_instances(lifetimes, hot_keys), requests, TASK_KEY, hot_keys=hot_keys)
+    readings = _readings(sensors)
     # A task holds all the hours that it adds up, so the hours, not the runs, decide how many tasks there are.
-    partitions, readings = split_partitions(lifetimes, HOURLY), _readings(sensors)
-    # A shuffled join may adopt the partitions of either side, so the readings get as many.
-    readings = F.broadcast(readings) if is_small(readings) else readings.repartition(partitions, *INSTANCE_KEY)
+    if partitions := split_partitions(lifetimes, HOURLY):
+        runs = runs.repartition(partitions, *INSTANCE_KEY)
+        # A shuffled join may adopt the partitions of either side, so the readings get as many.
+        readings = readings if is_small(readings) else readings.repartition(partitions, *INSTANCE_KEY)
     # Joining readings last leaves the rows partitioned by instance, so the hours need no shuffle to add up.
-    runs = runs.repartition(partitions, *INSTANCE_KEY).join(readings, INSTANCE_KEY, "left")
+    runs = runs.join(broadcast_if_small(readings), INSTANCE_KEY, "left")
     seconds = F.coalesce("pooled_seconds", "seconds")
     return (
         split_by_period(runs, HOURLY)

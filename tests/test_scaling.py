@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import HotKeys, lookup_join, narrowed_to, wide_lookup_join
 from fleetledger.operators.usage import hourly_usage_fact
-from fleetledger.plans import cost, gold, incremental, profile, quality, waste
+from fleetledger.plans import cost, gold, gold_sql, incremental, profile, quality, waste
 from fleetledger.session import is_small, materialize
 from fleetledger.sources.lake import Lake
 from fleetledger.sources.tables import Table
 from tests.clusters import DAY, HOUR, instance, task
-from tests.support import AS_IF_LARGE, assert_rows, at, landed, physical_plan, rows_of, settings, write_lake
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    landed,
+    physical_plan,
+    rows_of,
+    settings,
+    write_lake,
+)
 
 HOURS_PER_TASK = 500
 
@@ -94,6 +104,8 @@ def long_runs(tmp_path) -> str:
     """400 runs of two days, few bytes but 19,200 hours, and a delivery, made up for the test, that repeats one."""
     return write_lake(
         tmp_path,
+        machine_specs=[dict(machine="m", cap_gpu=400)],
+        trace_jobs=[dict(job_name="long")],
         trace_tasks=[task("long")],
         trace_instances=[instance("long", f"w{n}", 0, 2 * DAY) for n in range(400)],
         landed_files=[landed("again.csv", "trace_instances", f"long,worker,,w0,,,0,{2 * DAY},")],
@@ -138,3 +150,19 @@ def test_the_usage_fact_spreads_long_runs_over_tasks_by_their_hours(spark, long_
     fact = gold.fct_gpu_usage_hourly(spark, long_runs)
     assert_rows(fact, [("long", "worker", *hour, "FAST", 1.0, None, False, False) for hour in hours])
     assert len(fullest_tasks) == 1 and max(fullest_tasks) < 3 * HOURS_PER_TASK
+
+
+def test_the_daily_batch_spreads_long_runs_over_tasks_by_their_hours(spark, long_runs, fullest_tasks):
+    report = gold.gated_daily_publish(spark, long_runs)
+    assert_rows(report, [(day, 400 * 24.0, 1.0, 0, True, 400 * 24.0, 0.0) for day in (0, 1)])
+    assert len(fullest_tasks) == 1 and max(fullest_tasks) < 3 * HOURS_PER_TASK
+
+
+def test_unruly_runs_give_the_same_fact_when_spread_by_their_hours(spark, unruly):
+    with settings(spark, AS_IF_LARGE | {"spark.fleetledger.splitRowsPerTask": "100"}):
+        assert_matches_sql(gold.fct_gpu_usage_hourly(spark, unruly), unruly, gold_sql.FCT_GPU_USAGE_HOURLY)
+
+
+def test_runs_whose_hours_fit_one_task_are_not_repartitioned(spark, long_runs):
+    lake = Lake(spark, long_runs)
+    assert "REPARTITION" not in physical_plan(hourly_usage_fact(lake.tasks, lake.instances, lake.sensors))
