@@ -8,6 +8,7 @@ GPU time is in percent-seconds (see ``functions.measures``) in the columns ``all
 (the allocation of monitored runs) and ``used``. Use is never clipped to the request.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -31,6 +32,8 @@ from fleetledger.session import is_small
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
 _LIFETIME = [*INSTANCE_KEY, "start_time", "end_time"]
+# Writing hours takes less memory than adding them up, so one task writes what this many have added up.
+_SPLITS_PER_WRITE = 2
 
 
 def gpu_requests(tasks: DataFrame) -> DataFrame:
@@ -201,8 +204,23 @@ def _level_hot_instances(lifetimes: DataFrame, hot_keys: HotKeys) -> DataFrame:
     return single.where(~is_hot).unionByName(hours.groupBy(*_LIFETIME).agg(F.sum("seconds").alias("pooled_seconds")))
 
 
+def _gathered_by_day(fact: DataFrame, partitions: int | None) -> DataFrame:
+    """Bring the hours that were added up in so many ``partitions`` together by day, in ranges of equal rows.
+
+    A task that writes days sorts all its rows. Rebalancing would size it by compressed bytes, and the hours of a
+    long run compress to almost nothing. An instance has a row per hour of a day at most, so any day can be cut.
+    """
+    if partitions is None:
+        return fact.hint("rebalance", "day_index")
+    writers = max(math.ceil(partitions / _SPLITS_PER_WRITE), fact.sparkSession.sparkContext.defaultParallelism)
+    return fact.repartitionByRange(writers, "day_index", F.xxhash64(*INSTANCE_KEY))
+
+
 def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Allocated and used GPU-hours per instance and clock hour. Unmonitored runs stay, as all are billed."""
+    """Allocated and used GPU-hours per instance and clock hour. Unmonitored runs stay, as all are billed.
+
+    The rows come gathered by day, ready to be written.
+    """
     lifetimes = completed(instances).select(*_LIFETIME)
     requests = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type")
     hot_keys = HotKeys(lifetimes, INSTANCE_KEY, TASK_KEY)
@@ -216,7 +234,7 @@ def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame
     # Joining readings last leaves the rows partitioned by instance, so the hours need no shuffle to add up.
     runs = runs.join(broadcast_if_small(readings), INSTANCE_KEY, "left")
     seconds = F.coalesce("pooled_seconds", "seconds")
-    return (
+    fact = (
         split_by_period(runs, HOURLY)
         .groupBy(*INSTANCE_KEY, "hour_index", "gpu_type", "plan_gpu", "gpu_wrk_util", "has_sensor")
         .agg(F.sum(seconds).alias("seconds"))
@@ -231,6 +249,7 @@ def hourly_usage_fact(tasks: DataFrame, instances: DataFrame, sensors: DataFrame
             is_over_request().alias("over_request"),
         )
     )
+    return _gathered_by_day(fact, partitions)
 
 
 def daily_totals(fact: DataFrame, *more: Column) -> DataFrame:

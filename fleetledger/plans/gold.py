@@ -25,8 +25,8 @@ JOB_COST_DISCLOSURE = "job_cost_disclosure"
 
 
 def usage_table(gold: Lake) -> Table:
-    """The hourly usage fact, in which single days can be replaced."""
-    return gold.table("fct_gpu_usage_hourly", "day_index")
+    """The hourly usage fact, in which single days can be replaced. ``hourly_usage_fact`` gathers its rows."""
+    return gold.table("fct_gpu_usage_hourly", "day_index", gathered=True)
 
 
 def publish_usage(

@@ -40,9 +40,9 @@ class Lake:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def table(self, name: str, day_column: str | None = None) -> Table:
+    def table(self, name: str, day_column: str | None = None, gathered: bool = False) -> Table:
         """The table of this name, for writing."""
-        return Table(self.spark, self.folder / name, day_column)
+        return Table(self.spark, self.folder / name, day_column, gathered)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows``, and return them as stored."""

@@ -73,12 +73,16 @@ def _pointer(version: int) -> str:
 
 
 class Table:
-    """A stored table. With ``day_column``, a never-null day number, single days can be replaced."""
+    """A stored table. With ``day_column``, a never-null day number, single days can be replaced.
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
+    Rows are shuffled by day for each write, unless they come ``gathered`` by day already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None, gathered: bool = False):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.day_column = day_column
+        self._gathered = gathered
         self._last_seen = 0
         self._unpublished: set[str] = set()
 
@@ -150,7 +154,7 @@ class Table:
             rows.write.options(**_PARQUET_OPTIONS).parquet(self.folder / name)
             return Contents([name], rows.schema.json(), label)
         # Rebalancing gathers each day into few files, but splits one that is too large for a task.
-        by_day = rows.hint("rebalance", self.day_column)
+        by_day = rows if self._gathered else rows.hint("rebalance", self.day_column)
         by_day.write.options(**_PARQUET_OPTIONS).partitionBy(self.day_column).parquet(self.folder / name)
         return Contents(self._day_folders(name), rows.schema.json(), label)
 

@@ -166,3 +166,17 @@ def test_unruly_runs_give_the_same_fact_when_spread_by_their_hours(spark, unruly
 def test_runs_whose_hours_fit_one_task_are_not_repartitioned(spark, long_runs):
     lake = Lake(spark, long_runs)
     assert "REPARTITION" not in physical_plan(hourly_usage_fact(lake.tasks, lake.instances, lake.sensors))
+
+
+def test_the_usage_fact_is_written_by_tasks_of_bounded_hours_into_few_files(spark, long_runs, fullest_tasks):
+    fact = gold.fct_gpu_usage_hourly(spark, long_runs)
+    writer = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    written = [row[1] for row in fact.select(writer.alias("writer")).groupBy("writer").count().collect()]
+    assert sum(written) == 400 * 48 and max(written) < 3 * HOURS_PER_TASK
+    assert len(fact.inputFiles()) <= len(written) + 1
+
+
+def test_hours_are_added_up_in_bounded_tasks_before_they_are_gathered(spark, long_runs, fullest_tasks, monkeypatch):
+    monkeypatch.setattr("fleetledger.operators.usage._gathered_by_day", lambda fact, partitions: fact)
+    gold.fct_gpu_usage_hourly(spark, long_runs)
+    assert len(fullest_tasks) == 1 and max(fullest_tasks) < 3 * HOURS_PER_TASK
