Shuffle the trace once in profile_report

Symptom: profile_report wrote 454 MB and read 457 MB of shuffle for 0.086 GB of input.
Evidence: The trace digest regrouped the same instances five times (100, 112, 81, 53 and 23 MB) and shuffled the readings twice (29 and 36 MB).
Fix: Instances, readings and requests are each shuffled once, by task, and matched where they arrive. Large tasks and often repeated workers are cut into parts. quality_gate shares this digest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 953 -> 740 s, shuffle 4.79 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.85 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 436 -> 306 MB; at 6 GB of input CPU 2820 -> 2108 s, shuffle 29.18 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 5.07 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 671 -> 306 MB; with hot keys, at 1 GB of input CPU 956 -> 856 s, shuffle 4.62 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.84 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 419 -> 306 MB.

@@ -1,15 +1,21 @@
 """One pass over instances and readings that serves many figures at once."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.measures import is_true, percent, total
 from fleetledger.operators.intervals import duration, is_completed
-from fleetledger.operators.joins import lookup_join
+from fleetledger.operators.joins import FineHotKeys, HotKeys, lookup_join
+from fleetledger.operators.summaries import union_all
 from fleetledger.operators.usage import clipped_duration, gpu_requests, is_censored, is_over_request
+from fleetledger.session import is_small
 from fleetledger.sources.schemas import INSTANCE_KEY, TASK_KEY
 
 _PLACE = ["inst_id", "machine"]
+_PART_KEY = [*TASK_KEY, "part"]
+_LASTING = ("completed", "ended", "clipped")
 
 
 def trace_digest(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, places: bool = False) -> DataFrame:
@@ -20,47 +26,125 @@ def trace_digest(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, pla
     ``instance_keys`` and ``sensor_keys`` count distinct keys, and ``min_start`` and ``max_end`` bound the times.
     With ``places``, ``n_same_place`` counts the rows whose reading names the same ``inst_id`` and machine.
 
-    Instances are reduced to one row per key before any join, so neither repeats nor a giant job make one skewed.
+    Instances, readings and requests are each shuffled once, by task, and matched where they arrive. A first scan
+    finds the end of the trace and the hot keys, which are split, so neither repeats nor a giant job cause skew.
+    """
+    place = _PLACE if places else []
+    names = [*TASK_KEY, *place, "worker_name"]
+    rows = union_all(
+        [
+            instances.select(*names, F.lit(False).alias("has_sensor"), "start_time", "end_time"),
+            sensors.select(*names, F.lit(True).alias("has_sensor"), "gpu_wrk_util"),
+        ]
+    )
+    hot_keys = FineHotKeys(rows, TASK_KEY, INSTANCE_KEY, greatest="end_time")
+    rows, part_key = _split_hot_tasks(rows, hot_keys)
+    matched = _match_readings(rows, part_key, place, clipped_duration(hot_keys.probe))
+    per_key = _with_requests(matched, tasks, hot_keys)
+
+    # A key can stand on several rows: in each part of a hot task, and for each repeat of its reading or request.
+    # Such keys are told apart for two more steps, so that the parts, and with places the repeats too, count once.
+    is_shared = _is_hot_instance(hot_keys) | (F.col("readings") > 1) | (F.size("plans") > 1)
+    copy = [*part_key, "position", "plan_position"] if places else part_key
+    marked = per_key.withColumns(
+        {"key": F.when(is_shared, F.struct(*INSTANCE_KEY, "gpu_wrk_util")), "copy": F.when(is_shared, F.struct(*copy))}
+    )
+    grain = ["task_name", "gpu_type", "status", "requested", "has_sensor", "over_request"]
+    per_copy = _summed(marked, *grain, "key", "copy")
+    return _summed(_summed(per_copy, *grain, "key", count_keys=F.max), *grain)
+
+
+def _is_hot_instance(hot_keys: HotKeys) -> Column:
+    salts = hot_keys.salts(INSTANCE_KEY)
+    return F.lit(False) if salts is None else salts > 1
+
+
+def _all_parts(salts: Column) -> Column:
+    return F.sequence(F.lit(0), salts - 1)
+
+
+def _split_hot_tasks(rows: DataFrame, hot_keys: HotKeys) -> tuple[DataFrame, list[str]]:
+    """Cut hot tasks into parts by worker. Returns the rows and the columns that name a part.
+
+    The rows of a worker that is hot in itself are dealt over the parts, and every part gets its reading.
+    """
+    salts = hot_keys.salts(TASK_KEY)
+    if salts is None:
+        return rows, TASK_KEY
+    is_hot = _is_hot_instance(hot_keys)
+    # The partition number parts exact copies. Row order plays no role, so a retried task deals alike.
+    dealt_by = F.when(is_hot, F.hash(*rows.columns, F.spark_partition_id())).otherwise(F.hash("worker_name"))
+    parts = F.when(is_hot & F.col("has_sensor"), _all_parts(salts)).otherwise(F.array(F.pmod(dealt_by, salts)))
+    return rows.withColumn("part", F.explode(parts)), _PART_KEY
+
+
+def _match_readings(rows: DataFrame, part_key: list[str], place: list[str], clipped: Column) -> DataFrame:
+    """A row per reading and per instance key without one, with the sums over the instances of that key.
+
+    This is a full join by way of a window. A join would need the rows shuffled by instance, and then again by task.
     """
-    timed = instances.withColumn("seconds", clipped_duration(instances))
+    is_instance = ~F.col("has_sensor")
+    has_null = F.col("job_name").isNull() | F.col("task_name").isNull() | F.col("worker_name").isNull()
+    # A key with a null matches nothing, so its readings and its instances stay on sides of their own.
+    sided = rows.repartition(*part_key).withColumn("side", F.when(has_null, F.col("has_sensor")))
+    key = [*part_key, "worker_name", "side"]
+    # One sort, while the rows are still narrow, serves both windows and the join with the requests.
+    ordered = sided.sortWithinPartitions(*key, *place).withColumn("seconds", clipped)
+    if place:
+        same_place = F.sum(F.when(is_instance, 1)).over(Window.partitionBy(*key, *place))
+        names_place = F.col("has_sensor") & F.col("inst_id").isNotNull() & F.col("machine").isNotNull()
+        ordered = ordered.withColumn("n_same_place", F.when(names_place, same_place))
+
     lasting = {
         "completed": is_completed(), "ended": duration() >= 0, "clipped": is_censored() & (F.col("seconds") >= 0)
     }
     kinds = lasting | {"started": F.col("start_time").isNotNull(), "no_end": is_censored(), "negative": duration() < 0}
     lengths = {kind: F.col("seconds") if kind == "clipped" else duration() for kind in lasting}
-    keyed = timed.groupBy(*INSTANCE_KEY, *(_PLACE if places else [])).agg(
-        F.count("*").alias("n"),
-        *[F.count_if(condition).alias(f"n_{kind}") for kind, condition in kinds.items()],
-        *[F.sum(F.when(condition, lengths[kind])).alias(f"seconds_{kind}") for kind, condition in lasting.items()],
-        F.min("start_time").alias("min_start"),
-        F.max("end_time").alias("max_end"),
-    )
-
-    def summed(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        prefixes = ("n_", "seconds_", "allocated_", "used_", "instance_keys", "sensor_keys")
-        sums = [F.sum(name).alias(name) for name in rows.columns if name == "n" or name.startswith(prefixes)]
-        return rows.groupBy(*keys).agg(*sums, F.min("min_start").alias("min_start"), F.max("max_end").alias("max_end"))
-
-    requests = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", "status")
-    read = sensors.select(*INSTANCE_KEY, "gpu_wrk_util", *[F.col(x).alias(f"read_{x}") for x in _PLACE if places])
-    readings = lookup_join(read, requests.select(*TASK_KEY, "plan_gpu"), TASK_KEY, "left")
-    flags = {"has_sensor": F.lit(True), "over_request": is_over_request()}
-    matched = keyed.join(readings.withColumns(flags).drop("plan_gpu"), INSTANCE_KEY, "full")
-    if places:
-        same_place = (F.col("inst_id") == F.col("read_inst_id")) & (F.col("machine") == F.col("read_machine"))
-        counted = matched.withColumn("n_same_place", F.when(same_place, F.col("n")))
-        matched = summed(counted, *INSTANCE_KEY, "gpu_wrk_util", *flags)
-    per_key = matched.withColumns(
+    measures = {
+        "n": F.sum(F.when(is_instance, 1)),
+        **{f"n_{kind}": F.sum(F.when(is_instance, is_true(holds).cast("long"))) for kind, holds in kinds.items()},
+        **{f"seconds_{kind}": F.sum(F.when(holds, lengths[kind])) for kind, holds in lasting.items()},
+        "min_start": F.min("start_time"),
+        "max_end": F.max("end_time"),
+        "readings": F.count_if("has_sensor"),
+    }
+    in_key = Window.partitionBy(*key)
+    position = F.count("*").over(in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = ordered.withColumns({"position": position, **{name: x.over(in_key) for name, x in measures.items()}})
+    return summed.where(F.col("has_sensor") | ((F.col("readings") == 0) & (F.col("position") == 1))).withColumns(
         {
             **{f"used_{kind}": F.col(f"seconds_{kind}") * F.col("gpu_wrk_util") for kind in lasting},
-            **{flag: is_true(F.col(flag)) for flag in flags},
             "instance_keys": (F.col("n").isNotNull() & F.col("worker_name").isNotNull()).cast("long"),
-            "sensor_keys": F.col("has_sensor").cast("long"),
+            "sensor_keys": F.when(F.col("has_sensor"), 1),
         }
     )
-    allocated = {f"allocated_{kind}": F.col(f"seconds_{kind}") * F.col("plan_gpu") for kind in lasting}
-    per_task = summed(per_key, *TASK_KEY, *flags).join(requests, TASK_KEY, "left").withColumns(allocated)
-    return summed(per_task, "task_name", "gpu_type", "status", F.col("plan_gpu").isNotNull().alias("requested"), *flags)
+
+
+def _with_requests(matched: DataFrame, tasks: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Add the task's columns and the allocation, and compare a reading with each request that its task has."""
+    requests, keys = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", "status"), TASK_KEY
+    if (salts := hot_keys.salts(TASK_KEY)) is not None and not is_small(requests):
+        requests, keys = requests.withColumn("part", F.explode(_all_parts(salts))), _PART_KEY
+    listed = requests.withColumn("plans", F.collect_list("plan_gpu").over(Window.partitionBy(*keys)))
+    allocated = {f"allocated_{kind}": F.col(f"seconds_{kind}") * F.col("plan_gpu") for kind in _LASTING}
+    joined = lookup_join(matched, listed, keys, "left", hot_keys)
+    plans = F.posexplode_outer(F.when(F.col("has_sensor"), F.col("plans")))
+    return (
+        joined.withColumns({**allocated, "requested": F.col("plan_gpu").isNotNull()})
+        .drop("plan_gpu")
+        .select("*", plans.alias("plan_position", "plan_gpu"))
+        .withColumn("over_request", is_over_request())
+    )
+
+
+def _summed(rows: DataFrame, *keys: str, count_keys: Callable[[str], Column] = F.sum) -> DataFrame:
+    prefixes = ("n_", "seconds_", "allocated_", "used_")
+    return rows.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in rows.columns if name == "n" or name.startswith(prefixes)],
+        *[count_keys(name).alias(name) for name in ("instance_keys", "sensor_keys")],
+        F.min("min_start").alias("min_start"),
+        F.max("max_end").alias("max_end"),
+    )
 
 
 def is_matched() -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetledger.session import is_small, shuffle_partitions
+from fleetledger.session import is_small, materialize, shuffle_partitions
 
 # A key with fewer rows than this is never hot. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.fleetledger.hotKeyRows"
@@ -18,6 +18,9 @@ HOT_PARTITION_SHARE = 0.5
 # The probe is just dense enough to meet a key at the threshold this many times.
 _PROBE_HITS = 25
 _MAX_SALTS_PER_PARTITION = 4
+# Where whole partitions must come out even, a key is hot from these shares of the setting and of a mean partition.
+_FINE_ROWS_SHARE = 0.01
+_FINE_PARTITION_SHARE = 0.05
 
 
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -67,6 +70,31 @@ class HotKeys:
         return F.when(key_hash.isin(hashes.tolist()), parts_of[key_hash]).otherwise(1)
 
 
+class FineHotKeys(HotKeys):
+    """``HotKeys`` with lower thresholds, from a scan that also finds the maximum of the column ``greatest``.
+
+    ``probe`` has a row per sampled key and one for all other rows, so its maximum is exactly that of ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str], greatest: str):
+        super().__init__(rows, *key_sets)
+        threshold = _FINE_ROWS_SHARE * int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+        fraction = min(1.0, _PROBE_HITS / threshold)
+        self._least_hits = threshold * fraction
+        marked = rows.withColumn("_sampled", F.rand(seed=0) < fraction)
+        hashes = F.when(F.col("_sampled"), F.array(*[F.xxhash64(*keys) for keys in key_sets]))
+        hashed = marked.select(greatest, F.posexplode_outer(hashes).alias("key_set", "key_hash"))
+        by_key = hashed.groupBy("key_set", "key_hash")
+        self.probe = materialize(by_key.agg(F.count("key_hash").alias("hits"), F.max(greatest).alias(greatest)))
+
+    @cached_property
+    def _hot(self) -> list[Row]:
+        partitions = shuffle_partitions(self.probe.sparkSession)
+        mean_partition = self.probe.agg(F.sum("hits")).scalar() / (len(self._key_sets) * partitions)
+        least = F.greatest(F.lit(self._least_hits), _FINE_PARTITION_SHARE * mean_partition)
+        return self.probe.where(F.col("hits") >= least).collect()
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: HotKeys | None = None
 ) -> DataFrame:
