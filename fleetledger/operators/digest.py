Drop an unused breakdown from quality_gate's shuffle

Symptom: quality_gate wrote and read 169 MB of shuffle for 0.080 GB of input, and 78 MB once the trace was shuffled only once.
Evidence: The gate uses only totals, yet it broke the trace down by role, GPU type and status. Every request carried those columns, and the matching stage read 71 MB and sent on 7,861 rows.
Fix: trace_digest takes the columns to break down by. The gate asks for none, so GPU type and status are neither read nor shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 591 -> 280 s, shuffle 1.81 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 554 -> 340 MB; at 6 GB of input CPU 1743 -> 873 s, shuffle 11.25 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 4.20 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 478 -> 374 MB; with hot keys, at 1 GB of input CPU 384 -> 331 s, shuffle 1.73 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.70 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 570 -> 340 MB.

@@ -1,6 +1,6 @@
 """One pass over instances and readings that serves many figures at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +18,20 @@ _PART_KEY = [*TASK_KEY, "part"]
 _LASTING = ("completed", "ended", "clipped")
 
 
-def trace_digest(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, places: bool = False) -> DataFrame:
+def trace_digest(
+    tasks: DataFrame,
+    instances: DataFrame,
+    sensors: DataFrame,
+    places: bool = False,
+    by: Sequence[str] = ("task_name", "gpu_type", "status"),
+) -> DataFrame:
     """The trace summed per role, GPU type, status and the flags ``requested``, ``has_sensor`` and ``over_request``.
 
     Besides ``n`` rows, ``n_<kind>`` counts those of each kind below. The kinds ``completed``, ``ended`` (in no
     time too) and ``clipped`` (unfinished, until the trace ends) also have ``allocated_<kind>`` and ``used_<kind>``.
     ``instance_keys`` and ``sensor_keys`` count distinct keys, and ``min_start`` and ``max_end`` bound the times.
     With ``places``, ``n_same_place`` counts the rows whose reading names the same ``inst_id`` and machine.
+    ``by`` may leave out any of role, GPU type and status, so that a breakdown which nobody reads isn't shuffled.
 
     Instances, readings and requests are each shuffled once, by task, and matched where they arrive. A first scan
     finds the end of the trace and the hot keys, which are split, so neither repeats nor a giant job cause skew.
@@ -40,7 +47,8 @@ def trace_digest(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, pla
     hot_keys = FineHotKeys(rows, TASK_KEY, INSTANCE_KEY, greatest="end_time")
     rows, part_key = _split_hot_tasks(rows, hot_keys)
     matched = _match_readings(rows, part_key, place, clipped_duration(hot_keys.probe))
-    per_key = _with_requests(matched, tasks, hot_keys)
+    requests = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", "status")
+    per_key = _with_requests(matched, requests, hot_keys)
 
     # A key can stand on several rows: in each part of a hot task, and for each repeat of its reading or request.
     # Such keys are told apart for two more steps, so that the parts, and with places the repeats too, count once.
@@ -49,7 +57,7 @@ def trace_digest(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, pla
     marked = per_key.withColumns(
         {"key": F.when(is_shared, F.struct(*INSTANCE_KEY, "gpu_wrk_util")), "copy": F.when(is_shared, F.struct(*copy))}
     )
-    grain = ["task_name", "gpu_type", "status", "requested", "has_sensor", "over_request"]
+    grain = [*by, "requested", "has_sensor", "over_request"]
     per_copy = _summed(marked, *grain, "key", "copy")
     return _summed(_summed(per_copy, *grain, "key", count_keys=F.max), *grain)
 
@@ -120,9 +128,9 @@ def _match_readings(rows: DataFrame, part_key: list[str], place: list[str], clip
     )
 
 
-def _with_requests(matched: DataFrame, tasks: DataFrame, hot_keys: HotKeys) -> DataFrame:
+def _with_requests(matched: DataFrame, requests: DataFrame, hot_keys: HotKeys) -> DataFrame:
     """Add the task's columns and the allocation, and compare a reading with each request that its task has."""
-    requests, keys = gpu_requests(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", "status"), TASK_KEY
+    keys = TASK_KEY
     if (salts := hot_keys.salts(TASK_KEY)) is not None and not is_small(requests):
         requests, keys = requests.withColumn("part", F.explode(_all_parts(salts))), _PART_KEY
     listed = requests.withColumn("plans", F.collect_list("plan_gpu").over(Window.partitionBy(*keys)))

@@ -52,7 +52,7 @@ CHECKS = (MISSING_END, OVER_REQUEST, SENSOR_GAP, PHYSICAL_CAP, TAG_FILL, PRICE_A
 def observe_trace(tasks: DataFrame, instances: DataFrame, sensors: DataFrame, machines: DataFrame) -> DataFrame:
     """Four checks from one pass: missing ends, readings above the request, the sensor gap and the capacity."""
     matches = F.when(is_matched(), F.col("n_started"))
-    row = trace_digest(tasks, instances, sensors).agg(
+    row = trace_digest(tasks, instances, sensors, by=()).agg(
         percent(F.sum("n_no_end"), F.sum("n")).alias(MISSING_END.name),
         percent(total(F.when(F.col("over_request"), matches)), F.sum(matches)).alias(OVER_REQUEST.name),
         (100 - coverage_pct()).alias(SENSOR_GAP.name),

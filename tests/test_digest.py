@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators import digest
 from fleetledger.operators.digest import trace_digest
+from fleetledger.operators.quality import observe_trace
 from fleetledger.sources.lake import Lake
-from tests.clusters import instance, sensor, task
+from tests.clusters import HOUR, instance, sensor, task
 from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings, write_lake
 
 SIZES = {
@@ -80,6 +81,21 @@ def test_repeated_instances_readings_and_requests_all_make_pairs(spark, tmp_path
     )
 
 
+def test_the_gate_reads_only_the_request_of_a_task_and_counts_odd_rows(spark, tmp_path, any_size):
+    folder = write_lake(
+        tmp_path,
+        machine_specs=[dict(machine="m1", cap_gpu=8)],
+        trace_tasks=[task("a", status="Failed"), task("a", "ps", 50, None)],
+        trace_instances=[instance("a", worker, 0, HOUR) for worker in ("w", "w", None)]
+        + [instance("a", "w", 0, HOUR, "ps"), instance("no_task", "w", 0, None)],
+        trace_sensors=[sensor("a", "w", 75), sensor("a", "w", 75, "ps")],
+    )
+    lake = Lake(spark, folder)
+    observed = observe_trace(lake.tasks, lake.instances, lake.sensors, lake.machines)
+    assert_rows(observed, [(20.0, 100 / 3, 100 / 3, 3.5, 1.0, 3.5 / 8)])
+    assert not re.search("gpu_type#|status#", physical_plan(observed))
+
+
 def test_an_empty_trace_has_an_empty_digest(spark, empty):
     assert_rows(digest_of(spark, empty), [])
 
