Cut hot keys into smaller parts for quality_gate

Symptom: When one worker held a large share of the instances, a task of quality_gate needed an extra page of memory.
Evidence: A hot key had at most four parts per partition. Each was too large for the window's plain row buffer, so the window opened a sorter.
Fix: The trace digest cuts hot keys into five times as many parts. profile_report shares this digest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 591 -> 280 s, shuffle 1.81 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 554 -> 340 MB; at 6 GB of input CPU 1743 -> 873 s, shuffle 11.25 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 4.20 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 478 -> 374 MB; with hot keys, at 1 GB of input CPU 384 -> 331 s, shuffle 1.73 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.70 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 570 -> 340 MB.

@@ -21,6 +21,8 @@ _MAX_SALTS_PER_PARTITION = 4
 # Where whole partitions must come out even, a key is hot from these shares of the setting and of a mean partition.
 _FINE_ROWS_SHARE = 0.01
 _FINE_PARTITION_SHARE = 0.05
+# It gets this many times the parts, so that a part stays near that share even if one key holds all rows.
+_FINE_PARTS = round(1 / (_FINE_PARTITION_SHARE * _MAX_SALTS_PER_PARTITION))
 
 
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -94,6 +96,11 @@ class FineHotKeys(HotKeys):
         least = F.greatest(F.lit(self._least_hits), _FINE_PARTITION_SHARE * mean_partition)
         return self.probe.where(F.col("hits") >= least).collect()
 
+    def salts(self, keys: Sequence[str]) -> Column | None:
+        """``HotKeys.salts`` with smaller parts. A key that isn't hot still has one."""
+        salts = super().salts(keys)
+        return None if salts is None else 1 + _FINE_PARTS * (salts - 1)
+
 
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: HotKeys | None = None

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators import digest
 from fleetledger.operators.digest import trace_digest
+from fleetledger.operators.joins import FineHotKeys
 from fleetledger.operators.quality import observe_trace
 from fleetledger.sources.lake import Lake
 from tests.clusters import HOUR, instance, sensor, task
@@ -127,3 +128,10 @@ def test_a_third_of_the_instances_in_one_task_are_spread(spark, tmp_path, monkey
         )
         assert_rows(totals, [(24_000, monitored, keys, 1)])
     assert max(sizes) < 24_000 / 4
+
+
+def test_the_parts_of_a_hot_key_are_small_beside_a_partition(spark):
+    rows = spark.range(240_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    salts = FineHotKeys(rows, ["key"], greatest="id").salts(["key"])
+    hot, other = (row[0] for row in rows.where("id < 2").orderBy("id").select(salts).collect())
+    assert other == 1 and 120_000 / hot < 240_000 / 8 / 20
